@@ -1,0 +1,49 @@
+"""Running totals along an order, spread over tasks even within one key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rillworks.functions.times import DAY, slot_of
+
+
+def accumulate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    order: Sequence[Column | str],
+    sums: Sequence[str] = (),
+    minima: Sequence[str] = (),
+) -> DataFrame:
+    """Replace the `sums` and `minima` columns by their sum or minimum over this and earlier rows.
+
+    `block` cuts each key's rows into stretches and must rise along `order`. A task sorts only one
+    stretch at a time, and what came before it is added from one total per stretch. Keys must not
+    be null.
+    """
+    blocked = rows.withColumn("_block", block)
+    totals = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(minima, F.min)}
+    start = Window.unboundedPreceding
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(start, -1)
+    block_so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(start, 0)
+
+    block_totals = blocked.groupBy(*keys, "_block").agg(
+        *(total(name).alias(name) for name, total in totals.items())
+    )
+    brought_forward = block_totals.select(
+        *keys,
+        "_block",
+        *(total(name).over(earlier_blocks).alias(f"_{name}") for name, total in totals.items()),
+    )
+    running = {
+        name: F.sum(name).over(block_so_far) + F.coalesce(f"_{name}", F.lit(0)) for name in sums
+    } | {name: F.least(F.min(name).over(block_so_far), f"_{name}") for name in minima}
+    joined = blocked.join(brought_forward, [*keys, "_block"])
+    return joined.withColumns(running).select(*rows.columns)
+
+
+def with_running_sum(rows: DataFrame, time: str, value: Column, name: str) -> DataFrame:
+    """Add `name`, the sum of `value` up to each row's `time`, which must be distinct."""
+    valued = rows.withColumn(name, value.cast("bigint"))
+    return accumulate(valued, [], slot_of(time, DAY), [time], sums=[name])

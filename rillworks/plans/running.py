@@ -1,0 +1,116 @@
+"""The ways in which a plan feeds stored tables to a job or a report."""
+
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rillworks.locations import new_work_folder
+from rillworks.operators.frames import with_utc_wall_clocks
+from rillworks.sources.parquet import DataFolder
+from rillworks.sources.replay import HourlyReplay
+from rillworks.streaming.job import Job, Malformed
+from rillworks.streaming.settings import IDLE_BATCHES, STATE_PARTITIONS
+from rillworks.streaming.tables import Result
+
+_STORED_BYTES_PER_PARTITION = 64 * 2**20
+
+
+class Workspace:
+    """A fresh shared folder for one run over some stored tables, and the jobs that use it.
+
+    On leaving, the replay's copy of the input and the jobs' progress go. The output stays, since
+    the returned DataFrame reads from it.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, tables: Sequence[str], label: str):
+        self.spark = spark
+        self._data = DataFolder(spark, data_dir)
+        self._tables = tables
+        self._folder = new_work_folder(spark, label)
+        self._scratch = self._folder / "scratch"
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._scratch.discard()
+
+    def streams(self) -> list[DataFrame]:
+        return [self._data.stream(name) for name in self._tables]
+
+    def replay(self, arrival: str = "arrived_at") -> HourlyReplay:
+        feeds = [self._data.table(name) for name in self._tables]
+        return HourlyReplay(feeds, arrival, self._scratch / "replay")
+
+    def job(self, malformed: Malformed = Malformed.SKIP, **options) -> Job:
+        """Return a job whose state is spread by the size of the input, and over all cores."""
+        by_size = self._data.size(*self._tables) // _STORED_BYTES_PER_PARTITION
+        partitions = max(by_size, self.spark.sparkContext.defaultParallelism)
+        return Job(
+            self.spark,
+            self._folder.name,
+            (self._folder / "output").path,
+            checkpoint=(self._scratch / "progress").path,
+            malformed=malformed,
+            settings={STATE_PARTITIONS: str(partitions)},
+            **options,
+        )
+
+    def following_job(self, malformed: Malformed = Malformed.SKIP, **options) -> Job:
+        """Return a job that keeps running and makes exactly one batch of each delivery."""
+        job = self.job(malformed, every=timedelta(0), **options)
+        job.settings[IDLE_BATCHES] = "false"
+        return job
+
+
+def run_at_once(
+    spark: SparkSession,
+    data_dir: str,
+    define: Callable[..., Result],
+    *tables: str,
+    malformed: Malformed = Malformed.SKIP,
+    **arguments,
+) -> DataFrame:
+    """Stream tables into a job whose result doesn't depend on the cut into batches."""
+    with Workspace(spark, data_dir, tables, define.__name__) as workspace:
+        job = workspace.job(malformed)
+        result = define(job, *workspace.streams(), **arguments)
+        job.run()
+    return with_utc_wall_clocks(result.read())
+
+
+def run_hourly(
+    spark: SparkSession,
+    data_dir: str,
+    define: Callable[..., Result],
+    *tables: str,
+    arrival: str = "arrived_at",
+    malformed: Malformed = Malformed.SKIP,
+    **arguments,
+) -> DataFrame:
+    """Stream tables into a job, one batch per clock hour of their `arrival` column."""
+    with Workspace(spark, data_dir, tables, define.__name__) as workspace:
+        replay = workspace.replay(arrival)
+        job = workspace.following_job(malformed)
+        result = define(job, *replay.streams, **arguments)
+        with job:
+            for _ in replay.deliveries():
+                job.catch_up()
+            if _has_watermark(job):
+                replay.deliver_nothing()
+                job.catch_up()
+    return with_utc_wall_clocks(result.read())
+
+
+def _has_watermark(job: Job) -> bool:
+    reports = (query.lastProgress for query in job.queries)
+    return any(report and "watermark" in report.eventTime for report in reports)
+
+
+def run_report(
+    spark: SparkSession, data_dir: str, report: Callable[..., DataFrame], *tables: str
+) -> DataFrame:
+    """Hand whole tables to a batch report."""
+    data = DataFolder(spark, data_dir)
+    return with_utc_wall_clocks(report(*map(data.table, tables)))

@@ -1,0 +1,139 @@
+"""How a plan's result is held against its SQL statement."""
+
+import inspect
+import math
+from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+from rillworks.plans import (
+    bookings,
+    enrichment,
+    ingest,
+    joins,
+    operations,
+    page_views,
+    topics,
+    visits,
+    words,
+)
+from rillworks.plans.sql import stated_plans, statement
+from rillworks.sources.schemas import BY_TABLE
+
+Rows = list[dict]
+
+PLANS: dict[str, Callable[..., DataFrame]] = {
+    name: function
+    for module in (bookings, enrichment, ingest, joins, operations, page_views, topics, visits, words)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if name in stated_plans()
+}
+
+
+def run_sql(sql: str, data_dir: Path) -> Rows:
+    with duckdb.connect() as connection:
+        for table in BY_TABLE:
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        found = connection.sql(sql)
+        return [dict(zip(found.columns, row)) for row in found.fetchall()]
+
+
+def _comparable(value):
+    if isinstance(value, float):
+        return float(f"{value:.9g}")
+    return tuple(value) if isinstance(value, list) else value
+
+
+def _bag(rows: Rows, without: tuple[str, ...] = ()) -> Counter:
+    return Counter(
+        tuple((name, _comparable(value)) for name, value in row.items() if name not in without)
+        for row in rows
+    )
+
+
+def assert_same(actual: Rows, expected: Rows, without: tuple[str, ...] = ()) -> None:
+    """The same rows equally often, with the same columns in the same order."""
+    ours, theirs = _bag(actual, without), _bag(expected, without)
+    surplus, missing = list(ours - theirs), list(theirs - ours)
+    assert not surplus and not missing, (
+        f"{len(surplus)} surplus, such as {surplus[:3]}; {len(missing)} missing, such as {missing[:3]}"
+    )
+
+
+def _uv_is_close(actual: Rows, expected: Rows) -> None:
+    assert_same(actual, expected, without=("uv",))
+
+    def key(row: dict) -> tuple:
+        return tuple(value for name, value in row.items() if name != "uv")
+
+    exact = {key(row): row["uv"] for row in expected}
+    errors = [(abs(row["uv"] - exact[key(row)]), exact[key(row)]) for row in actual]
+    assert all(error <= max(5, 0.3 * uv) for error, uv in errors)
+    if len(errors) >= 100:
+        assert sum(error / uv for error, uv in errors) / len(errors) <= 0.08
+
+
+def _one_allowed_visit_per_user(actual: Rows, allowed: Rows) -> None:
+    assert sorted(row["uid"] for row in actual) == sorted({row["uid"] for row in allowed})
+    assert set(_bag(actual)) <= set(_bag(allowed))
+
+
+def _frequent_words_are_found(actual: Rows, every_word: Rows) -> None:
+    exact = {row["word"]: row["cnt"] for row in every_word}
+    total = sum(exact.values())
+    reported = [row["word"] for row in actual]
+    assert len(reported) == len(set(reported))
+    assert {word for word, count in exact.items() if count >= 0.001 * total} <= set(reported)
+    for row in actual:
+        assert row["total_words"] == total
+        assert exact[row["word"]] >= 0.00075 * total
+        assert 0 <= exact[row["word"]] - row["cnt"] <= 0.00025 * total
+
+
+def _quantiles_are_close_in_rank(actual: Rows, expected: Rows) -> None:
+    all_delays = {(row["feed"], row["batch_hour"]): row["delays"] for row in expected}
+    assert sorted((row["feed"], row["batch_hour"]) for row in actual) == sorted(all_delays)
+    for row in actual:
+        delays = all_delays[row["feed"], row["batch_hour"]]
+        count, slack = len(delays), 0.001 * len(delays) + 1
+        assert row["line_count"] == count and math.isclose(row["max_delay"], delays[-1])
+        for percent in (50, 95, 99):
+            found = row[f"p{percent}_delay"]
+            first, last = bisect_left(delays, found) + 1, bisect_right(delays, found)
+            assert first <= last and first - slack <= percent / 100 * count <= last + slack
+
+
+def _stamps_are_recent(actual: Rows, expected: Rows) -> None:
+    assert_same(actual, expected, without=("stamped_at",))
+    now = datetime.now(UTC).replace(tzinfo=None)
+    assert all(now - timedelta(minutes=10) < row["stamped_at"] <= now for row in actual)
+
+
+def _one_query_id(actual: Rows, expected: Rows) -> None:
+    assert_same(actual, expected, without=("query_id",))
+    assert all(row["query_id"] and row["query_id"] == actual[0]["query_id"] for row in actual)
+
+
+_CHECKS = {
+    "arrival_delay_quantiles": _quantiles_are_close_in_rank,
+    "closed_window_pv_uv": _uv_is_close,
+    "dedup_visits_by_uid": _one_allowed_visit_per_user,
+    "event_window_pv_uv": _uv_is_close,
+    "frequent_words_approx": _frequent_words_are_found,
+    "join_watermark_progress": _one_query_id,
+    "sliding_visitors_approx": _uv_is_close,
+    "stamp_arrival_time": _stamps_are_recent,
+    "visitor_count_rollup_approx": _uv_is_close,
+    "watermarked_window_updates": _uv_is_close,
+    "word_reach_approx": _uv_is_close,
+}
+
+
+def assert_meets_statement(plan: str, result: DataFrame, data_dir: Path) -> None:
+    actual = [row.asDict() for row in result.collect()]
+    _CHECKS.get(plan, assert_same)(actual, run_sql(statement(plan), data_dir))
