@@ -10,11 +10,9 @@ from rillworks.operators.frames import with_utc_wall_clocks
 from rillworks.sources.parquet import DataFolder
 from rillworks.sources.replay import HourlyReplay
 from rillworks.streaming.job import Job, Malformed
-from rillworks.streaming.settings import IDLE_BATCHES, STATE_PARTITIONS
+from rillworks.streaming.settings import IDLE_BATCHES, STATE_PARTITIONS, state_partitions
 from rillworks.streaming.tables import Result
 
-_STORED_BYTES_PER_PARTITION = 64 * 2**20
-
 
 class Workspace:
     """A fresh shared folder for one run over some stored tables, and the jobs that use it.
@@ -44,9 +42,9 @@ class Workspace:
         return HourlyReplay(feeds, arrival, self._scratch / "replay")
 
     def job(self, malformed: Malformed = Malformed.SKIP, **options) -> Job:
-        """Return a job whose state is spread by the size of the input, and over all cores."""
-        by_size = self._data.size(*self._tables) // _STORED_BYTES_PER_PARTITION
-        partitions = max(by_size, self.spark.sparkContext.defaultParallelism)
+        """Return a job with as many partitions of state as the size of the input calls for."""
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = state_partitions(self._data.size(*self._tables), cores)
         return Job(
             self.spark,
             self._folder.name,

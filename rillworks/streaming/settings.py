@@ -1,5 +1,7 @@
 """The Spark settings under which streams start."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 from rillworks.locations import Location
@@ -34,7 +36,23 @@ _PREFERRED_ON_LOCAL_DISK = {
     ),
 }
 
+# Compressed bytes of input that are worth a partition of state, and that one should not exceed.
+_LEAST_PARTITION_BYTES = 2**20
+_MOST_PARTITION_BYTES = 64 * 2**20
+_MOST_PARTITIONS_PER_CORE = 8
+
 
 def stream_settings(spark: SparkSession, checkpoint: Location) -> dict[str, str]:
     preferred = _PREFERRED | (_PREFERRED_ON_LOCAL_DISK if checkpoint.is_local() else {})
     return {key: spark.conf.get(key, None) or value for key, value in preferred.items()} | _REQUIRED
+
+
+def state_partitions(input_bytes: int, cores: int) -> int:
+    """Choose how many partitions a stream's state gets for an input of known size.
+
+    Every partition is a store that each batch must open and commit, whether it has rows or not.
+    So a small input gets only a few, and even the largest no more than a few per core.
+    """
+    to_fill_cores = min(math.ceil(input_bytes / _LEAST_PARTITION_BYTES), cores)
+    to_stay_small = min(input_bytes // _MOST_PARTITION_BYTES, _MOST_PARTITIONS_PER_CORE * cores)
+    return max(1, to_fill_cores, to_stay_small)
