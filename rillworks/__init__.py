@@ -2,5 +2,6 @@
 
 from rillworks.session import build_session
 from rillworks.streaming.job import Job, Malformed, UnsoundJobError
+from rillworks.streaming.tables import Console
 
-__all__ = ["Job", "Malformed", "UnsoundJobError", "build_session"]
+__all__ = ["Console", "Job", "Malformed", "UnsoundJobError", "build_session"]

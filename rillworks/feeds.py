@@ -29,12 +29,18 @@ LOOSE_WORD_EVENTS = LineFormat(
 PHRASES = LineFormat("phrase_lines", (Field("words"), _time("ts")), time="ts")
 
 # A user's visit to a word.
-VISITS = LineFormat("visit_lines", (Field("uid"), Field("word"), _time("ts")), time="ts")
+VISITS = LineFormat(
+    "visit_lines", (Field("uid"), Field("word"), _time("ts")), time="ts", sender="uid"
+)
 
 # What people state about themselves.
-AGES = LineFormat("age_lines", (Field("name"), _AGE))
-SEX_EVENTS = LineFormat("sex_event_lines", (Field("name"), Field("sex"), _time("ts1")), time="ts1")
-AGE_EVENTS = LineFormat("age_event_lines", (Field("name"), _AGE, _time("ts2")), time="ts2")
+AGES = LineFormat("age_lines", (Field("name"), _AGE), sender="name")
+SEX_EVENTS = LineFormat(
+    "sex_event_lines", (Field("name"), Field("sex"), _time("ts1")), time="ts1", sender="name"
+)
+AGE_EVENTS = LineFormat(
+    "age_event_lines", (Field("name"), _AGE, _time("ts2")), time="ts2", sender="name"
+)
 
 FORMATS = {
     line_format.feed: line_format

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from rillworks.jobs.topics import decoded
 from rillworks.operators.lookups import lookup_join
 from rillworks.operators.offsets import PARTITION, end_offsets, group_positions
+from rillworks.sources.inputs import Commits, Records, RecordStream
 from rillworks.sources.kafka import subscribe
-from rillworks.streaming import sinks
+from rillworks.streaming.batches import each_batch
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import SEED_BATCH, LogTable, MergeTable, Result
 
@@ -21,7 +22,7 @@ _DELIVERED = (
 
 
 def resume_group(
-    job: Job, records: DataFrame, commits: DataFrame, *, group: str, topics: str | None = None
+    job: Job, records: RecordStream, commits: Commits, *, group: str, topics: str | None = None
 ) -> Result:
     """Deliver once each record at or after the position that a group last committed.
 
@@ -33,7 +34,7 @@ def resume_group(
 
 
 def tail_topics(
-    job: Job, records: DataFrame, backlog: DataFrame, *, group: str, topics: str | None = None
+    job: Job, records: RecordStream, backlog: Records, *, group: str, topics: str | None = None
 ) -> Result:
     """Join as a new group at the end of `backlog`, and deliver once each record sent after it."""
     start = end_offsets(subscribe(backlog, topics))
@@ -63,5 +64,5 @@ def _consume(
         save(end_offsets(delivered.read_batch(batch_id)), batch_id)
 
     save(start, SEED_BATCH)
-    sinks.each_batch(job, "records", deliver, records.select(*delivered.schema.names))
+    each_batch(job, "records", deliver, records.select(*delivered.schema.names))
     return delivered

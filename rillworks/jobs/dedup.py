@@ -2,15 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.feeds import VISITS
 from rillworks.functions.times import MINUTE, batch_hour
-from rillworks.operators.dedup import drop_repeats, thin_copies
+from rillworks.operators.dedup import drop_repeats, new_groups, thin_copies
 from rillworks.operators.frames import union_all
 from rillworks.operators.ranking import earliest_per_key
-from rillworks.operators.running import with_running_sum
+from rillworks.operators.running_totals import with_running_sum
 from rillworks.operators.windows import (
     aggregate_windows,
     pv_and_exact_uv,
@@ -18,67 +18,69 @@ from rillworks.operators.windows import (
     time_window,
     watermarked,
 )
+from rillworks.sources.inputs import LineStream
 from rillworks.streaming import sinks
+from rillworks.streaming.batches import TimedBatch, each_timed_batch
 from rillworks.streaming.intake import accept
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import LogTable, Result, SnapshotTable
-from rillworks.streaming.watermarks import WatermarkLedger
 
 _KEPT_VISITS = "line_id bigint, uid string, word string, ts timestamp_ltz, batch_hour timestamp_ltz"
 _OUTCOMES = "batch_hour timestamp_ltz, late_lines bigint, new_uids bigint, duplicate_lines bigint"
 
 
-def _append_first_visits(job: Job, lines: DataFrame, keys: list[str], delay: timedelta) -> Result:
-    visits = accept(job, lines, VISITS, delay).select("uid", "word", "ts", batch_hour())
-    return sinks.append(job, "visits", drop_repeats(visits, keys))
+def _visit_times() -> dict[str, Column]:
+    return {VISITS.feed: F.col("ts")}
 
 
-def keep_one_visit_per_user(job: Job, lines: DataFrame, *, delay: timedelta = MINUTE) -> Result:
+def keep_one_visit_per_user(job: Job, lines: LineStream, *, delay: timedelta = MINUTE) -> Result:
     """Append one visit per user, and never another however much later the user returns.
 
     That takes one entry of state per user for good; `keep_first_visit_for_a_while` forgets users.
     """
-    return _append_first_visits(job, lines, ["uid"], delay)
+    visits = accept(job, lines, VISITS, delay).select("uid", "word", "ts", batch_hour())
+    return sinks.append(job, "visits", drop_repeats(visits, ["uid"]))
 
 
-def drop_resent_visits(job: Job, lines: DataFrame, *, delay: timedelta = MINUTE) -> Result:
+def drop_resent_visits(job: Job, lines: LineStream, *, delay: timedelta = MINUTE) -> Result:
     """Append each distinct visit once, remembering only those that the watermark hasn't passed."""
-    return _append_first_visits(job, lines, ["uid", "word", "ts"], delay)
+    visits = accept(job, lines, VISITS, delay)
+    new_visits = new_groups(visits, ["uid", "word", "ts"], batch_hour(F.min("arrived_at")))
+    return sinks.log(job, "visits", new_visits, "update")
 
 
 def keep_first_visit_for_a_while(
-    job: Job, lines: DataFrame, *, delay: timedelta = MINUTE
+    job: Job, lines: LineStream, *, delay: timedelta = MINUTE
 ) -> Result:
     """Append a user's first visit to arrive, then none until the watermark is `delay` past it.
 
     `dropDuplicatesWithinWatermark` would keep any of a batch's visits, not the first to arrive,
     and forgets a batch too late. So the remembered users are a small table that each batch renews.
     """
-    ledger = WatermarkLedger(job, {VISITS.feed: F.col("ts")}, delay)
     kept = job.table(LogTable, "visits", _KEPT_VISITS)
     memory = SnapshotTable(job.checkpoint / "remembered", "uid string, ts timestamp_ltz")
 
-    def deduplicate(batch_id: int, visits: DataFrame) -> None:
-        on_time = visits.where(~ledger.advance(batch_id, visits).has_reached(F.col("ts")))
+    def deduplicate(batch: TimedBatch, visits: DataFrame) -> None:
+        on_time = visits.where(~batch.watermark.has_reached(F.col("ts")))
         firsts = earliest_per_key(on_time, ["uid"], ["arrived_at", "line_id"])
-        remembered = memory.read(before=batch_id)
-        kept.write(firsts.join(remembered, "uid", "left_anti").select("*", batch_hour()), batch_id)
+        remembered = memory.read(before=batch.id)
+        kept.write(firsts.join(remembered, "uid", "left_anti").select("*", batch_hour()), batch.id)
 
-        known = remembered.unionByName(kept.read_batch(batch_id).select("uid", "ts"))
-        expired = ledger.before(batch_id + 1).has_reached(F.col("ts") + delay)
-        memory.write(known.where(~expired), batch_id)
+        known = remembered.unionByName(kept.read_batch(batch.id).select("uid", "ts"))
+        expired = batch.next_watermark.has_reached(F.col("ts") + delay)
+        memory.write(known.where(~expired), batch.id)
 
-    sinks.each_batch(job, "visits", deduplicate, accept(job, lines, VISITS))
+    stream = accept(job, lines, VISITS)
+    each_timed_batch(job, "visits", deduplicate, stream, times=_visit_times(), delay=delay)
     return kept
 
 
-def account_for_user_dedup(job: Job, lines: DataFrame, *, delay: timedelta = MINUTE) -> Result:
+def account_for_user_dedup(job: Job, lines: LineStream, *, delay: timedelta = MINUTE) -> Result:
     """Count, per hour of arrival, what `keep_one_visit_per_user` finds late, new and repeated."""
-    ledger = WatermarkLedger(job, {VISITS.feed: F.col("ts")}, delay)
     outcomes = job.table(LogTable, "batches", _OUTCOMES)
 
-    def account(batch_id: int, visits: DataFrame, passed: DataFrame) -> None:
-        late = ledger.advance(batch_id, visits).has_reached(F.col("ts"))
+    def account(batch: TimedBatch, visits: DataFrame, passed: DataFrame) -> None:
+        late = batch.watermark.has_reached(F.col("ts"))
         arrivals = visits.select(batch_hour(), late.alias("late"))
         newcomers = passed.select(batch_hour(), F.lit(True).alias("new"))
         figures = (
@@ -90,7 +92,7 @@ def account_for_user_dedup(job: Job, lines: DataFrame, *, delay: timedelta = MIN
                 (F.count_if(~F.col("late")) - F.count_if("new")).alias("duplicate_lines"),
             )
         )
-        outcomes.write(figures, batch_id)
+        outcomes.write(figures, batch.id)
 
     def per_hour(batches: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in batches.columns if name != "batch_hour"]
@@ -99,12 +101,13 @@ def account_for_user_dedup(job: Job, lines: DataFrame, *, delay: timedelta = MIN
 
     all_visits = accept(job, lines, VISITS).select("uid", "ts", "arrived_at")
     first_visits = drop_repeats(watermarked(all_visits, "ts", delay), ["uid"])
-    sinks.each_batch(job, "batches", account, all_visits.drop("uid"), first_visits.drop("uid"))
+    streams = all_visits.drop("uid"), first_visits.select("arrived_at")
+    each_timed_batch(job, "batches", account, *streams, times=_visit_times(), delay=delay)
     return outcomes.view(per_hour)
 
 
 def count_deduplicated_visits(
-    job: Job, lines: DataFrame, *, window: timedelta = MINUTE, delay: timedelta = MINUTE
+    job: Job, lines: LineStream, *, window: timedelta = MINUTE, delay: timedelta = MINUTE
 ) -> Result:
     """Append each closed window's distinct visits as `pv` and its exact visitors as `uv`."""
     bounds = ["window_start", "window_end"]

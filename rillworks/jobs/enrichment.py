@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from rillworks.feeds import AGE_EVENTS, AGES, SEX_EVENTS
 from rillworks.functions.times import MINUTE, floor_divide
+from rillworks.operators.frames import cached
 from rillworks.operators.lookups import lookup_join
-from rillworks.operators.skew import HotKeys
 from rillworks.operators.windows import aggregate_windows, pv_and_exact_uv, row_count, time_window
+from rillworks.sources.inputs import Lines, LineStream, People
 from rillworks.streaming import sinks
+from rillworks.streaming.batches import each_batch
 from rillworks.streaming.intake import accept
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import SEED_BATCH, LogTable, MergeTable, Result
@@ -29,14 +31,25 @@ def listed_sex(people: DataFrame) -> DataFrame:
     return people_by_name(people).groupBy("name").agg(F.min("sex").alias("sex"))
 
 
-def enrich_ages(job: Job, lines: DataFrame, people: DataFrame, *, hot_names: HotKeys = ()) -> Result:
-    """Append each name and age once per matching row of `people`, or once without a sex."""
+def names_in(lines: Lines | None) -> DataFrame | None:
+    """Return the `name` of each line of a person feed, without the cost of checking the line."""
+    return None if lines is None else lines.select(F.substring_index("line", ",", 1).alias("name"))
+
+
+def enrich_ages(
+    job: Job, lines: LineStream, people: People, *, history: Lines | None = None
+) -> Result:
+    """Append each name and age once per matching row of `people`, or once without a sex.
+
+    If `people` is too large to broadcast, the names that are busiest in `history`, a stored stretch
+    of the feed, are spread over many tasks.
+    """
     ages = accept(job, lines, AGES).drop("arrived_at")
-    enriched = lookup_join(ages, people_by_name(people), ["name"], "left", hot_names)
+    enriched = lookup_join(ages, people_by_name(people), ["name"], history=names_in(history))
     return sinks.append(job, "ages", enriched.select("line_id", "name", "age", "sex"))
 
 
-def find_unknown_names(job: Job, lines: DataFrame, people: DataFrame) -> Result:
+def find_unknown_names(job: Job, lines: LineStream, people: People) -> Result:
     """Keep the names that `people` lacks, with how often and when they arrived.
 
     All names are tallied and the lookup applies on reading, so filling it shortens the list.
@@ -60,7 +73,7 @@ def find_unknown_names(job: Job, lines: DataFrame, people: DataFrame) -> Result:
     return names.view(lambda rows: rows.join(known, "name", "left_anti"))
 
 
-def total_ages_by_sex(job: Job, lines: DataFrame, people: DataFrame) -> Result:
+def total_ages_by_sex(job: Job, lines: LineStream, people: People) -> Result:
     """Keep lines, exact distinct names and mean age per sex and decade of age.
 
     Lines are totalled per name before the lookup, so a busy name costs the join no more than any.
@@ -92,8 +105,8 @@ def total_ages_by_sex(job: Job, lines: DataFrame, people: DataFrame) -> Result:
 
 def count_closed_windows_by_sex(
     job: Job,
-    lines: DataFrame,
-    people: DataFrame,
+    lines: LineStream,
+    people: People,
     *,
     window: timedelta = 2 * MINUTE,
     delay: timedelta = MINUTE,
@@ -111,7 +124,7 @@ def count_closed_windows_by_sex(
 
     events = accept(job, lines, AGE_EVENTS, delay)
     per_name = aggregate_windows(events, time_window("ts2", window), row_count("pv"), by=["name"])
-    sinks.each_batch(job, "windows", roll_up, per_name.drop("window_end"))
+    each_batch(job, "windows", roll_up, per_name.drop("window_end"))
     return windows
 
 
@@ -130,15 +143,15 @@ def _current_people(job: Job, people: DataFrame) -> MergeTable:
     return table
 
 
-def _merge_events(table: MergeTable, sex_events: DataFrame, batch_id: int) -> None:
-    table.write(_current_per_name(sex_events.withColumn("listed", F.lit(False))), batch_id)
+def _latest_events(sex_events: DataFrame) -> DataFrame:
+    return _current_per_name(sex_events.withColumn("listed", F.lit(False)))
 
 
-def upsert_people(job: Job, lines: DataFrame, people: DataFrame) -> Result:
+def upsert_people(job: Job, lines: LineStream, people: People) -> Result:
     """Merge sex events into a copy of `people`, which then holds one current row per name."""
     current = _current_people(job, people)
     events = accept(job, lines, SEX_EVENTS).drop("arrived_at")
-    sinks.each_batch(job, "people", lambda no, batch: _merge_events(current, batch, no), events)
+    sinks.into_table(job, current, events, _latest_events)
 
     outcome = (
         F.when(F.col("ts1").isNull(), "unchanged")
@@ -156,7 +169,7 @@ def upsert_people(job: Job, lines: DataFrame, people: DataFrame) -> Result:
 
 
 def enrich_ages_from_live_lookup(
-    job: Job, age_lines: DataFrame, sex_lines: DataFrame, people: DataFrame
+    job: Job, age_lines: LineStream, sex_lines: LineStream, people: People
 ) -> Result:
     """Append each age with the sex known when its batch began; sex events refresh the lookup."""
     current = _current_people(job, people)
@@ -166,10 +179,12 @@ def enrich_ages_from_live_lookup(
     source = F.when(F.col("ts1").isNotNull(), "event").when(F.col("sex").isNotNull(), "people")
 
     def enrich(batch_id: int, ages: DataFrame, sex_events: DataFrame) -> None:
-        known = current.read(before=batch_id).select("name", "sex", source.alias("sex_source"))
-        enriched.write(lookup_join(ages, known, ["name"]).fillna("none", ["sex_source"]), batch_id)
-        _merge_events(current, sex_events, batch_id)
+        wanted = current.read_matching(ages.select("name").distinct(), before=batch_id)
+        with cached(wanted.select("name", "sex", source.alias("sex_source"))) as known:
+            looked_up = lookup_join(ages, known, ["name"])
+            enriched.write(looked_up.fillna("none", ["sex_source"]), batch_id)
+        current.write(_latest_events(sex_events), batch_id)
 
     streams = accept(job, age_lines, AGES), accept(job, sex_lines, SEX_EVENTS)
-    sinks.each_batch(job, "ages", enrich, *(stream.drop("arrived_at") for stream in streams))
+    each_batch(job, "ages", enrich, *(stream.drop("arrived_at") for stream in streams))
     return enriched

@@ -9,7 +9,9 @@ from rillworks.feeds import AGE_EVENTS, AGES, FORMATS, SEX_EVENTS, VISITS, WORD_
 from rillworks.functions.times import wall_clock
 from rillworks.operators.frames import union_all
 from rillworks.operators.parsing import check_lines, describe_fault, malformed
+from rillworks.sources.inputs import LineStream
 from rillworks.streaming import sinks
+from rillworks.streaming.batches import each_batch
 from rillworks.streaming.intake import accept
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import LogTable, Result
@@ -19,32 +21,32 @@ class MalformedLineError(ValueError):
     """A strict load met a line that doesn't fit its feed's format."""
 
 
-def land_lines(job: Job, lines: DataFrame) -> Result:
+def land_lines(job: Job, lines: LineStream) -> Result:
     """Append every line to a table, unchanged and exactly once."""
     return sinks.append(job, "lines", lines)
 
 
-def stamp_lines(job: Job, lines: DataFrame) -> Result:
+def stamp_lines(job: Job, lines: LineStream) -> Result:
     """Append every line with the time at which its batch began; a restart keeps earlier stamps."""
     stamped = lines.select("line_id", "line", F.current_timestamp().alias("stamped_at"))
     return sinks.append(job, "lines", stamped)
 
 
-def load_word_events(job: Job, lines: DataFrame) -> Result:
+def load_word_events(job: Job, lines: LineStream) -> Result:
     """Parse `event_time,word` lines into a typed table."""
     event_date = wall_clock("event_time").cast("date").alias("event_date")
     events = accept(job, lines, WORD_EVENTS).select("line_id", "event_time", event_date, "word")
     return sinks.append(job, "word_events", events)
 
 
-def load_visits(job: Job, lines: DataFrame) -> Result:
+def load_visits(job: Job, lines: LineStream) -> Result:
     """Parse `uid,word,ts` lines into a typed table."""
     visits = accept(job, lines, VISITS).select("line_id", "uid", "word", "ts")
     return sinks.append(job, "visits", visits)
 
 
 def load_person_feeds(
-    job: Job, age_lines: DataFrame, sex_event_lines: DataFrame, age_event_lines: DataFrame
+    job: Job, age_lines: LineStream, sex_event_lines: LineStream, age_event_lines: LineStream
 ) -> Result:
     """Parse the three person feeds into one table, in which a column that a feed lacks is null."""
     feeds = [(age_lines, AGES), (sex_event_lines, SEX_EVENTS), (age_event_lines, AGE_EVENTS)]
@@ -57,13 +59,13 @@ def load_person_feeds(
     return sinks.append(job, "persons", typed.select("feed", "line_id", "name", "sex", "age", "ts"))
 
 
-def quarantine_feeds(job: Job, feeds: Mapping[str, DataFrame]) -> Result:
+def quarantine_feeds(job: Job, feeds: Mapping[str, LineStream]) -> Result:
     """Collect the malformed lines of several feeds in one table, each with its first fault."""
     faults = union_all(malformed(lines, FORMATS[feed]) for feed, lines in feeds.items())
     return sinks.append(job, "quarantine", faults.select("feed", "line_id", "line", "reason"))
 
 
-def load_strictly(job: Job, lines: DataFrame, *, feed: str) -> Result:
+def load_strictly(job: Job, lines: LineStream, *, feed: str) -> Result:
     """Load a feed batch by batch, and stop at the first batch that holds a malformed line.
 
     The error names the first such line to have arrived, and nothing of its batch is published.
@@ -77,5 +79,5 @@ def load_strictly(job: Job, lines: DataFrame, *, feed: str) -> Result:
             raise MalformedLineError(first_fault[0])
         typed.write(batch, batch_id)
 
-    sinks.each_batch(job, "rows", gate, checked)
+    each_batch(job, "rows", gate, checked)
     return typed

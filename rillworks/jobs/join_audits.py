@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from rillworks.feeds import AGE_EVENTS, SEX_EVENTS
 from rillworks.functions.times import LOCAL_ZONE, MINUTE, batch_hour, local_text
-from rillworks.jobs.joins import ANSWER_TIME, JOIN_STREAM, PAIR_COLUMNS, person_pairs
-from rillworks.operators.frames import union_all
+from rillworks.jobs.joins import ANSWER_TIME, JOIN_STREAM, PAIR_COLUMNS, person_join
+from rillworks.operators.frames import unchanged, union_all
 from rillworks.operators.matches import near, with_partners
 from rillworks.operators.parsing import LineFormat, check_lines
-from rillworks.operators.skew import HotKeys
 from rillworks.operators.windows import row_count
-from rillworks.streaming import sinks
+from rillworks.sources.inputs import Lines, LineStream
+from rillworks.streaming.batches import TimedBatch, each_timed_batch
 from rillworks.streaming.intake import accept
 from rillworks.streaming.job import Job
-from rillworks.streaming.tables import LogTable, Result, SnapshotTable, View
-from rillworks.streaming.watermarks import Watermark, WatermarkLedger
+from rillworks.streaming.tables import LogTable, MergeTable, Result, SnapshotTable
+from rillworks.streaming.watermarks import Watermark
 
+_SIGHTING = "feed string, name string, ts timestamp_ltz"
 _EVENT = "feed string, line_id bigint, name string, ts timestamp_ltz"
 _PROGRESS = (
     "query_id string, query_name string, batch_hour timestamp_ltz, input_lines bigint, "
@@ -43,10 +44,9 @@ def _both_feeds(job: Job, sex_lines: DataFrame, age_lines: DataFrame) -> DataFra
     return union_all([tagged(sex_lines, SEX_EVENTS), tagged(age_lines, AGE_EVENTS)])
 
 
-def _ledger(job: Job, delay: timedelta) -> WatermarkLedger:
+def _times_by_feed() -> dict[str, Column]:
     feeds = (SEX_EVENTS.feed, AGE_EVENTS.feed)
-    times = {feed: F.when(F.col("feed") == feed, F.col("ts")) for feed in feeds}
-    return WatermarkLedger(job, times, delay)
+    return {feed: F.when(F.col("feed") == feed, F.col("ts")) for feed in feeds}
 
 
 def _count_partners(asking: DataFrame, events: DataFrame, within: timedelta) -> DataFrame:
@@ -64,8 +64,8 @@ def _count_partners(asking: DataFrame, events: DataFrame, within: timedelta) ->
 
 def keep_late_join_events(
     job: Job,
-    sex_lines: DataFrame,
-    age_lines: DataFrame,
+    sex_lines: LineStream,
+    age_lines: LineStream,
     *,
     within: timedelta = ANSWER_TIME,
     delay: timedelta = MINUTE,
@@ -74,29 +74,27 @@ def keep_late_join_events(
 
     Partners of a late event may come later still, so they are counted when the result is read.
     """
-    ledger = _ledger(job, delay)
     late = job.table(LogTable, "late_events", f"{_EVENT}, batch_hour timestamp_ltz")
-    history = LogTable(job.output / "history", "feed string, name string, ts timestamp_ltz")
+    all_events = MergeTable(job.output / "all_events", _SIGHTING, unchanged)
 
-    def set_aside(batch_id: int, events: DataFrame) -> None:
-        watermark = ledger.advance(batch_id, events)
-        history.write(events, batch_id)
-        late.write(events.where(watermark.has_reached(F.col("ts"))), batch_id)
+    def set_aside(batch: TimedBatch, events: DataFrame) -> None:
+        all_events.write(events, batch.id)
+        late.write(events.where(batch.watermark.has_reached(F.col("ts"))), batch.id)
 
-    def with_losses() -> DataFrame:
-        dropped = late.read()
-        nearby = near(history.read(), "ts", dropped, "ts", ["name"], within)
+    def with_losses(dropped: DataFrame) -> DataFrame:
+        nearby = near(all_events.read(), "ts", dropped, "ts", ["name"], within)
         counted = _count_partners(dropped, nearby, within)
         return counted.withColumnRenamed("partners", "lost_matches")
 
-    sinks.each_batch(job, "late_events", set_aside, _both_feeds(job, sex_lines, age_lines))
-    return View(with_losses)
+    stream = _both_feeds(job, sex_lines, age_lines)
+    each_timed_batch(job, "late_events", set_aside, stream, times=_times_by_feed(), delay=delay)
+    return late.view(with_losses)
 
 
 def track_pending_join_events(
     job: Job,
-    sex_lines: DataFrame,
-    age_lines: DataFrame,
+    sex_lines: LineStream,
+    age_lines: LineStream,
     *,
     within: timedelta = ANSWER_TIME,
     delay: timedelta = MINUTE,
@@ -105,52 +103,58 @@ def track_pending_join_events(
 
     These and their partners are at most `within` behind the watermark; older events are let go.
     """
-    ledger = _ledger(job, delay)
     recent = job.table(SnapshotTable, "recent_events", f"{_EVENT}, pending boolean")
 
-    def renew(batch_id: int, events: DataFrame) -> None:
-        time = F.col("ts")
-        on_time = events.where(~ledger.advance(batch_id, events).has_reached(time))
-        watermark = ledger.before(batch_id + 1)
-        held = union_all([recent.read(before=batch_id), on_time])
-        pending = _is_sex_event() | ~watermark.has_passed(time)
-        kept = held.where(~watermark.has_passed(time + within)).withColumn("pending", pending)
-        recent.write(kept, batch_id)
-
-    sinks.each_batch(job, "recent_events", renew, _both_feeds(job, sex_lines, age_lines))
-    return recent.view(
-        lambda events: _count_partners(events.where("pending").drop("pending"), events, within)
-    )
+    def renew(batch: TimedBatch, events: DataFrame) -> None:
+        time, expired = F.col("ts"), batch.next_watermark.has_passed
+        on_time = events.where(~batch.watermark.has_reached(time))
+        held = union_all([recent.read(before=batch.id), on_time]).where(~expired(time + within))
+        recent.write(held.withColumn("pending", _is_sex_event() | ~expired(time)), batch.id)
+
+    def pending_with_partners(events: DataFrame) -> DataFrame:
+        return _count_partners(events.where("pending").drop("pending"), events, within)
+
+    stream = _both_feeds(job, sex_lines, age_lines)
+    each_timed_batch(job, "recent_events", renew, stream, times=_times_by_feed(), delay=delay)
+    return recent.view(pending_with_partners)
 
 
 def report_join_progress(
     job: Job,
-    sex_lines: DataFrame,
-    age_lines: DataFrame,
+    sex_lines: LineStream,
+    age_lines: LineStream,
     *,
     within: timedelta = ANSWER_TIME,
     delay: timedelta = MINUTE,
     zone: str = LOCAL_ZONE,
-    hot_sex_names: HotKeys = (),
-    hot_age_names: HotKeys = (),
+    sex_history: Lines | None = None,
+    age_history: Lines | None = None,
 ) -> Result:
     """Run the join and record each batch's input, losses, watermark and slowest feed."""
     sexes, ages = accept(job, sex_lines, SEX_EVENTS), accept(job, age_lines, AGE_EVENTS)
-    joined = person_pairs(job, sexes, ages, within, delay, (hot_sex_names, hot_age_names))
-    pair_stream = joined.select(*PAIR_COLUMNS)
-    ledger = _ledger(job, delay)
+    join = person_join(job, sexes, ages, within, delay, sex_history, age_history)
+    pair_stream = join.pairs().select(*PAIR_COLUMNS)
     pairs = job.table(LogTable, "pairs", pair_stream.schema)
     progress = job.table(LogTable, "batches", _PROGRESS)
 
-    def record(batch_id: int, new_pairs: DataFrame, arrivals: DataFrame) -> None:
-        pairs.write(new_pairs, batch_id)
+    def record(batch: TimedBatch, arrivals: DataFrame, new_pairs: DataFrame) -> None:
+        pairs.write(new_pairs, batch.id)
         query = next(query for query in job.spark.streams.active if query.name == JOIN_STREAM)
-        figures = _batch_figures(arrivals, ledger.advance(batch_id, arrivals), zone)
         identity = {"query_id": F.lit(query.id), "query_name": F.lit(query.name)}
-        progress.write(figures.withColumns(identity), batch_id)
+        figures = _batch_figures(arrivals, batch.watermark, zone)
+        progress.write(figures.withColumns(identity), batch.id)
 
     all_arrivals = union_all([_arrivals(sex_lines, SEX_EVENTS), _arrivals(age_lines, AGE_EVENTS)])
-    sinks.each_batch(job, "pairs", record, pair_stream, all_arrivals, label=JOIN_STREAM)
+    each_timed_batch(
+        job,
+        "pairs",
+        record,
+        all_arrivals,
+        pair_stream,
+        times=_times_by_feed(),
+        delay=delay,
+        label=JOIN_STREAM,
+    )
     return progress
 
 

@@ -1,28 +1,33 @@
 """Joins of two streams: an event is paired with those of the same key that follow it closely.
 
-`hot_...` options name the keys that a feed has very many rows of, so that these are spread over
-more tasks. They never change the result, and those of a job's first run stay in force.
+A `history` is a stored stretch of the same feed. The keys that are very busy in it get spread over
+more tasks. That never changes the result, and is settled for good at a job's first run.
 """
 
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.feeds import AGE_EVENTS, SEX_EVENTS
 from rillworks.functions.times import HOUR, LOCAL_ZONE, MINUTE
-from rillworks.jobs.enrichment import listed_sex, people_by_name
-from rillworks.operators.interval_joins import Side, interval_join
+from rillworks.jobs.enrichment import listed_sex, names_in, people_by_name
+from rillworks.operators.frames import unchanged
+from rillworks.operators.interval_joins import IntervalJoin, Outer, Side, settle_leftovers
 from rillworks.operators.lookups import lookup_join
 from rillworks.operators.matches import near, with_partners
 from rillworks.operators.ranking import latest_per_key
-from rillworks.operators.skew import HotKeys
+from rillworks.operators.skew import HotKeys, find_hot_keys
 from rillworks.operators.windows import watermarked
+from rillworks.session import shuffle_tasks
+from rillworks.sources.inputs import Events, EventStream, Lines, LineStream, People
 from rillworks.streaming import sinks
+from rillworks.streaming.batches import each_batch
 from rillworks.streaming.intake import accept
 from rillworks.streaming.job import Job
 from rillworks.streaming.listeners import WatermarkLogger
-from rillworks.streaming.tables import LogTable, MergeTable, Result
+from rillworks.streaming.tables import MergeTable, Result
 
 JOIN_STREAM = "join_stream"
 
@@ -41,35 +46,44 @@ def _identified(events: DataFrame, id_name: str) -> DataFrame:
     return events.drop("arrived_at").withColumnRenamed("line_id", id_name)
 
 
-def person_pairs(
+def _hot_keys(job: Job, label: str, history: DataFrame | None, key: str) -> HotKeys:
+    def find() -> HotKeys:
+        if history is None:
+            return {}
+        return find_hot_keys(history, F.col(key), shuffle_tasks(job.spark))
+
+    return job.pinned(f"hot_{label}", find)
+
+
+def person_join(
     job: Job,
     sex_events: DataFrame,
     age_events: DataFrame,
     within: timedelta,
     delay: timedelta | None,
-    hot_names: tuple[HotKeys, HotKeys],
-    how: str = "inner",
-) -> DataFrame:
-    """Join typed sex and age events. Without `delay`, none is late and none is forgotten."""
+    sex_history: Lines | None,
+    age_history: Lines | None,
+) -> IntervalJoin:
+    """Set up the join of typed sex and age events. Without `delay`, none is late or forgotten."""
     sexes, ages = _identified(sex_events, "sex_line_id"), _identified(age_events, "age_line_id")
     if delay is not None:
         sexes, ages = watermarked(sexes, "ts1", delay), watermarked(ages, "ts2", delay)
-    hot_sex_names, hot_age_names = job.pinned("hot_names", hot_names)
-    left, right = Side(sexes, "ts1", hot_sex_names), Side(ages, "ts2", hot_age_names)
-    return interval_join(left, right, "name", within, how, unbounded_state=delay is None)
+    left = Side(sexes, "ts1", _hot_keys(job, "sex_names", names_in(sex_history), "name"))
+    right = Side(ages, "ts2", _hot_keys(job, "age_names", names_in(age_history), "name"))
+    return IntervalJoin(left, right, "name", within)
 
 
 def pair_person_events(
     job: Job,
-    sex_lines: DataFrame,
-    age_lines: DataFrame,
+    sex_lines: LineStream,
+    age_lines: LineStream,
     *,
-    how: str = "inner",
+    how: Literal["inner", Outer] = "inner",
     within: timedelta = ANSWER_TIME,
     delay: timedelta = MINUTE,
     zone: str = LOCAL_ZONE,
-    hot_sex_names: HotKeys = (),
-    hot_age_names: HotKeys = (),
+    sex_history: Lines | None = None,
+    age_history: Lines | None = None,
 ) -> Result:
     """Append each pair of a sex event and an age event that answers it, dropping late events.
 
@@ -77,56 +91,62 @@ def pair_person_events(
     watermark rules out a partner. The stream's start, end and watermarks are logged.
     """
     sexes, ages = accept(job, sex_lines, SEX_EVENTS), accept(job, age_lines, AGE_EVENTS)
-    pairs = person_pairs(job, sexes, ages, within, delay, (hot_sex_names, hot_age_names), how)
+    join = person_join(job, sexes, ages, within, delay, sex_history, age_history)
     job.add_watcher(WatermarkLogger(zone))
-    label = JOIN_STREAM if how == "inner" else f"{how}_{JOIN_STREAM}"
-    return sinks.append(job, "pairs", pairs.select(*PAIR_COLUMNS), label)
+    if how == "inner":
+        return sinks.append(job, "pairs", join.pairs().select(*PAIR_COLUMNS), JOIN_STREAM)
+
+    def settled(batch: DataFrame) -> DataFrame:
+        return settle_leftovers(batch).select(*PAIR_COLUMNS)
+
+    return sinks.log(job, f"{how}_pairs", join.pairs_and_leftovers(how), finish=settled)
 
 
 def pair_person_events_however_late(
     job: Job,
-    sex_lines: DataFrame,
-    age_lines: DataFrame,
+    sex_lines: LineStream,
+    age_lines: LineStream,
     *,
     within: timedelta = ANSWER_TIME,
-    hot_sex_names: HotKeys = (),
-    hot_age_names: HotKeys = (),
+    sex_history: Lines | None = None,
+    age_history: Lines | None = None,
 ) -> Result:
     """Append every pair of a sex event and its answers, at the price of keeping all as state."""
     sexes, ages = accept(job, sex_lines, SEX_EVENTS), accept(job, age_lines, AGE_EVENTS)
-    pairs = person_pairs(job, sexes, ages, within, None, (hot_sex_names, hot_age_names))
-    return sinks.append(job, "pairs", pairs.select(*PAIR_COLUMNS))
+    join = person_join(job, sexes, ages, within, None, sex_history, age_history)
+    return sinks.append(job, "pairs", join.pairs(unbounded_state=True).select(*PAIR_COLUMNS))
 
 
 def flag_sex_conflicts(
     job: Job,
-    sex_lines: DataFrame,
-    age_lines: DataFrame,
-    people: DataFrame,
+    sex_lines: LineStream,
+    age_lines: LineStream,
+    people: People,
     *,
     within: timedelta = ANSWER_TIME,
-    hot_sex_names: HotKeys = (),
-    hot_age_names: HotKeys = (),
+    sex_history: Lines | None = None,
+    age_history: Lines | None = None,
 ) -> Result:
     """Append the pairs whose stated sex is none of those that `people` lists for the name.
 
     The lookup is consulted first, so the join remembers only the few contradicted sex events.
     """
-    listed = listed_sex(people).dropna().withColumnRenamed("sex", "listed_sex")
     sexes, ages = accept(job, sex_lines, SEX_EVENTS), accept(job, age_lines, AGE_EVENTS)
-    unconfirmed = lookup_join(
-        sexes, people_by_name(people).distinct(), ["name", "sex"], "left_anti", hot_sex_names
-    )
-    contradicted = lookup_join(unconfirmed, listed, ["name"], "inner", hot_sex_names)
-    pairs = person_pairs(job, contradicted, ages, within, None, (hot_sex_names, hot_age_names))
-    conflicts = pairs.select(
+    names = names_in(sex_history)
+    statements = people_by_name(people).distinct()
+    unconfirmed = lookup_join(sexes, statements, ["name", "sex"], "left_anti", history=names)
+    listed = listed_sex(people).dropna().withColumnRenamed("sex", "listed_sex")
+    contradicted = lookup_join(unconfirmed, listed, ["name"], "inner", history=names)
+
+    join = person_join(job, contradicted, ages, within, None, sex_history, age_history)
+    conflicts = join.pairs(unbounded_state=True).select(
         "sex_line_id", "age_line_id", "name", "age", F.col("sex").alias("stated_sex"), "listed_sex"
     )
     return sinks.append(job, "conflicts", conflicts)
 
 
 def keep_first_answers(
-    job: Job, sex_lines: DataFrame, age_lines: DataFrame, *, within: timedelta = ANSWER_TIME
+    job: Job, sex_lines: LineStream, age_lines: LineStream, *, within: timedelta = ANSWER_TIME
 ) -> Result:
     """Keep each sex event's earliest answer and its number of answers, however late they come.
 
@@ -135,21 +155,21 @@ def keep_first_answers(
     """
     sexes = _identified(accept(job, sex_lines, SEX_EVENTS), "sex_line_id").drop("sex")
     ages = _identified(accept(job, age_lines, AGE_EVENTS), "age_line_id")
-    sex_history = LogTable(job.checkpoint / "sex_history", sexes.schema)
-    age_history = LogTable(job.checkpoint / "age_history", ages.schema)
+    all_sexes = MergeTable(job.checkpoint / "sex_events", sexes.schema, unchanged)
+    all_ages = MergeTable(job.checkpoint / "age_events", ages.schema, unchanged)
     answers = job.table(MergeTable, "answers", _FIRST_MATCHES, _best_informed)
 
     def match(batch_id: int, new_sexes: DataFrame, new_ages: DataFrame) -> None:
-        old_sexes, old_ages = sex_history.read(before=batch_id), age_history.read(before=batch_id)
+        old_sexes, old_ages = all_sexes.read(before=batch_id), all_ages.read(before=batch_id)
         asking = new_sexes.unionByName(near(old_sexes, "ts1", new_ages, "ts2", ["name"], within))
         offered = new_ages.unionByName(near(old_ages, "ts2", asking, "ts1", ["name"], within))
         earliest = F.struct("ts2", "age_line_id", "age")
         found = with_partners(asking, "ts1", offered, "ts2", ["name"], within, earliest)
         answers.write(found.where(F.col("partners") > 0).select("*", "first_partner.*"), batch_id)
-        sex_history.write(new_sexes, batch_id)
-        age_history.write(new_ages, batch_id)
+        all_sexes.write(new_sexes, batch_id)
+        all_ages.write(new_ages, batch_id)
 
-    sinks.each_batch(job, "answers", match, sexes, ages)
+    each_batch(job, "answers", match, sexes, ages)
     return answers
 
 
@@ -159,16 +179,17 @@ def _best_informed(versions: DataFrame) -> DataFrame:
 
 
 def pair_clicks_with_purchases(
-    job: Job, events: DataFrame, *, within: timedelta = 6 * HOUR, hot_users: HotKeys = ()
+    job: Job, events: EventStream, *, within: timedelta = 6 * HOUR, history: Events | None = None
 ) -> Result:
     """Append each click with every purchase that the same user makes soon after, however late."""
 
-    def of_type(kind: str) -> DataFrame:
-        return events.where(F.col("event_type") == kind).select(
+    def side(kind: str) -> Side:
+        of_kind = F.col("event_type") == kind
+        rows = events.where(of_kind).select(
             "user_id", F.col("event_id").alias(f"{kind}_id"), F.col("ts").alias(f"{kind}_ts")
         )
+        earlier = None if history is None else history.where(of_kind)
+        return Side(rows, f"{kind}_ts", _hot_keys(job, f"{kind}_users", earlier, "user_id"))
 
-    clicks = Side(of_type("click"), "click_ts", job.pinned("hot_users", hot_users))
-    purchases = Side(of_type("purchase"), "purchase_ts")
-    pairs = interval_join(clicks, purchases, "user_id", within, unbounded_state=True)
-    return sinks.append(job, "pairs", pairs)
+    join = IntervalJoin(side("click"), side("purchase"), "user_id", within)
+    return sinks.append(job, "pairs", join.pairs(unbounded_state=True))

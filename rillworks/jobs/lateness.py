@@ -11,11 +11,12 @@ from rillworks.jobs.page_views import pv_per_window
 from rillworks.operators.frames import union_all
 from rillworks.operators.parsing import check_lines
 from rillworks.operators.windows import row_count, watermarked
-from rillworks.streaming import sinks
+from rillworks.sources.inputs import LineStream
+from rillworks.streaming.batches import TimedBatch, each_timed_batch
 from rillworks.streaming.intake import accept
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import LogTable, MergeTable, Result
-from rillworks.streaming.watermarks import Watermark, WatermarkLedger
+from rillworks.streaming.watermarks import Watermark
 
 _WINDOWS = "window_start timestamp_ltz, pv bigint"
 _LATE_EVENTS = (
@@ -29,8 +30,8 @@ _PROGRESS = (
 )
 
 
-def _ledger(job: Job, delay: timedelta) -> WatermarkLedger:
-    return WatermarkLedger(job, {WORD_EVENTS.feed: F.col("event_time")}, delay)
+def _event_times() -> dict[str, Column]:
+    return {WORD_EVENTS.feed: F.col("event_time")}
 
 
 def _is_late(watermark: Watermark, window: timedelta) -> Column:
@@ -44,42 +45,41 @@ def _late_events(events: DataFrame, watermark: Watermark, window: timedelta) ->
 
 
 def keep_late_events(
-    job: Job, lines: DataFrame, *, window: timedelta = MINUTE, delay: timedelta = MINUTE
+    job: Job, lines: LineStream, *, window: timedelta = MINUTE, delay: timedelta = MINUTE
 ) -> Result:
-    """Append the events that the closed-window count drops, so they can be inspected or replayed."""
-    ledger = _ledger(job, delay)
+    """Append the events that the closed-window count drops, to be inspected or replayed."""
     late = job.table(LogTable, "late_events", _LATE_EVENTS)
 
-    def set_aside(batch_id: int, events: DataFrame) -> None:
-        late.write(_late_events(events, ledger.advance(batch_id, events), window), batch_id)
+    def set_aside(batch: TimedBatch, events: DataFrame) -> None:
+        late.write(_late_events(events, batch.watermark, window), batch.id)
 
-    sinks.each_batch(job, "late_events", set_aside, accept(job, lines, WORD_EVENTS))
+    stream = accept(job, lines, WORD_EVENTS)
+    each_timed_batch(job, "late_events", set_aside, stream, times=_event_times(), delay=delay)
     return late
 
 
 def backfill_closed_windows(
-    job: Job, lines: DataFrame, *, window: timedelta = MINUTE, delay: timedelta = MINUTE
+    job: Job, lines: LineStream, *, window: timedelta = MINUTE, delay: timedelta = MINUTE
 ) -> Result:
     """Store closed windows and late events apart, and merge both into corrected counts.
 
     One query feeds both tables, so each event is either in a window's count or among the late.
     """
-    ledger = _ledger(job, delay)
     windows = job.table(LogTable, "windows", _WINDOWS)
     late = job.table(LogTable, "late_events", _LATE_EVENTS)
     corrected = job.table(MergeTable, "corrected", _CORRECTED, _sum_per_window)
 
-    def store(batch_id: int, closed: DataFrame, events: DataFrame) -> None:
-        dropped = _late_events(events, ledger.advance(batch_id, events), window)
-        windows.write(closed, batch_id)
-        late.write(dropped, batch_id)
+    def store(batch: TimedBatch, events: DataFrame, closed: DataFrame) -> None:
+        dropped = _late_events(events, batch.watermark, window)
+        windows.write(closed, batch.id)
+        late.write(dropped, batch.id)
         streamed = closed.select("window_start", F.col("pv").alias("streamed_pv"))
         missed = dropped.select("window_start", F.lit(1).alias("late_pv"))
-        corrected.write(_sum_per_window(union_all([streamed, missed])), batch_id)
+        corrected.write(_sum_per_window(union_all([streamed, missed])), batch.id)
 
-    events = accept(job, lines, WORD_EVENTS)
-    counts = pv_per_window(watermarked(events, "event_time", delay), window)
-    sinks.each_batch(job, "corrected", store, counts, events)
+    stream = accept(job, lines, WORD_EVENTS)
+    counts = pv_per_window(watermarked(stream, "event_time", delay), window)
+    each_timed_batch(job, "corrected", store, stream, counts, times=_event_times(), delay=delay)
     return corrected.view(_with_outcome)
 
 
@@ -96,28 +96,26 @@ def _with_outcome(counts: DataFrame) -> DataFrame:
 
 def report_watermark_progress(
     job: Job,
-    lines: DataFrame,
+    lines: LineStream,
     *,
     window: timedelta = MINUTE,
     delay: timedelta = MINUTE,
     zone: str = LOCAL_ZONE,
 ) -> Result:
     """Record each batch's input, what the closed-window count loses of it, and its watermark."""
-    ledger = _ledger(job, delay)
     progress = job.table(LogTable, "batches", _PROGRESS)
 
-    def record(batch_id: int, checked: DataFrame) -> None:
-        watermark = ledger.advance(batch_id, checked)
+    def record(batch: TimedBatch, checked: DataFrame) -> None:
         figures = checked.agg(
             batch_hour(F.max("arrived_at")),
             row_count("input_lines"),
             F.count("reason").alias("malformed_lines"),
-            F.count_if(_is_late(watermark, window)).alias("late_lines"),
-            local_text(watermark.time, zone).alias("watermark_local"),
+            F.count_if(_is_late(batch.watermark, window)).alias("late_lines"),
+            local_text(batch.watermark.time, zone).alias("watermark_local"),
         )
-        progress.write(figures, batch_id)
+        progress.write(figures, batch.id)
 
     valid_time = F.when(F.col("reason").isNull(), F.col("event_time")).alias("event_time")
-    checked_lines = check_lines(lines, WORD_EVENTS).select("arrived_at", "reason", valid_time)
-    sinks.each_batch(job, "batches", record, checked_lines)
+    stream = check_lines(lines, WORD_EVENTS).select("arrived_at", "reason", valid_time)
+    each_timed_batch(job, "batches", record, stream, times=_event_times(), delay=delay)
     return progress

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rillworks.feeds import LOOSE_WORD_EVENTS, PHRASES, VISITS, WORD_EVENTS
 from rillworks.functions.times import HOUR, LOCAL_ZONE, MINUTE, batch_hour, wall_clock
-from rillworks.operators.frames import union_all
+from rillworks.operators.frames import unchanged, union_all
 from rillworks.operators.ranking import earliest_per_key, top_per_key
-from rillworks.operators.running import with_running_sum
+from rillworks.operators.running_totals import with_running_sum
 from rillworks.operators.windows import (
     aggregate_windows,
     pv_and_estimated_uv,
@@ -18,14 +18,19 @@ from rillworks.operators.windows import (
     time_window,
     watermarked,
 )
+from rillworks.sources.inputs import EventStream, LineStream
 from rillworks.streaming import settings, sinks
+from rillworks.streaming.batches import each_batch
 from rillworks.streaming.intake import accept
 from rillworks.streaming.job import Job
-from rillworks.streaming.tables import LogTable, Result
+from rillworks.streaming.tables import MergeTable, Result
+
+_ANNOUNCED = "word string, window_start timestamp_ltz, cnt bigint"
 
 
 def _pv_uv_per_window(events: DataFrame, window: timedelta) -> DataFrame:
-    return aggregate_windows(events, time_window("event_time", window), *pv_and_estimated_uv("word"))
+    event_window = time_window("event_time", window)
+    return aggregate_windows(events, event_window, *pv_and_estimated_uv("word"))
 
 
 def pv_per_window(events: DataFrame, window: timedelta, *by: str) -> DataFrame:
@@ -33,7 +38,7 @@ def pv_per_window(events: DataFrame, window: timedelta, *by: str) -> DataFrame:
     return aggregate_windows(events, time_window("event_time", window), row_count("pv"), by=by)
 
 
-def upsert_window_views(job: Job, lines: DataFrame, *, window: timedelta = 2 * MINUTE) -> Result:
+def upsert_window_views(job: Job, lines: LineStream, *, window: timedelta = 2 * MINUTE) -> Result:
     """Keep `pv` and estimated `uv` per window however late lines come, storing only changes.
 
     Times are read leniently, and a line whose time is still unreadable is skipped.
@@ -43,7 +48,7 @@ def upsert_window_views(job: Job, lines: DataFrame, *, window: timedelta = 2 * M
 
 
 def report_exact_window_views(
-    job: Job, lines: DataFrame, *, window: timedelta = 2 * MINUTE
+    job: Job, lines: LineStream, *, window: timedelta = 2 * MINUTE
 ) -> Result:
     """Keep a complete report of `pv` and exact `uv` per window, numbered and stored in order."""
 
@@ -57,7 +62,7 @@ def report_exact_window_views(
 
 
 def append_closed_window_views(
-    job: Job, lines: DataFrame, *, window: timedelta = MINUTE, delay: timedelta = MINUTE
+    job: Job, lines: LineStream, *, window: timedelta = MINUTE, delay: timedelta = MINUTE
 ) -> Result:
     """Append `pv` and estimated `uv` of each window once, when the watermark closes it.
 
@@ -67,8 +72,17 @@ def append_closed_window_views(
     return sinks.append(job, "windows", _pv_uv_per_window(events, window))
 
 
+def read_open_windows(job: Job) -> DataFrame:
+    """Return `pv` so far of the windows that `append_closed_window_views` is still holding."""
+    return job.state("windows").select(
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.window.end").alias("window_end"),
+        F.col("value.count").alias("pv"),
+    )
+
+
 def log_window_updates(
-    job: Job, lines: DataFrame, *, window: timedelta = MINUTE, delay: timedelta = MINUTE
+    job: Job, lines: LineStream, *, window: timedelta = MINUTE, delay: timedelta = MINUTE
 ) -> Result:
     """Log the running `pv` and estimated `uv` of each open window that a batch changes."""
     totals = aggregate_windows(
@@ -83,7 +97,7 @@ def log_window_updates(
 
 def append_windows_of_run(
     job: Job,
-    lines: DataFrame,
+    lines: LineStream,
     *,
     run_hour: datetime,
     window: timedelta = MINUTE,
@@ -98,7 +112,7 @@ def append_windows_of_run(
     return sinks.append(job, "windows", marked)
 
 
-def roll_up_closed_hours(job: Job, lines: DataFrame, *, delay: timedelta = MINUTE) -> Result:
+def roll_up_closed_hours(job: Job, lines: LineStream, *, delay: timedelta = MINUTE) -> Result:
     """Roll closed minutes up into hours, and append each closed hour with its busiest minute."""
     # For one window to feed another, Spark must judge lateness by the previous batch's watermark.
     # That equals a batch's own whenever the stream has had an idle batch before it.
@@ -126,9 +140,9 @@ def roll_up_closed_hours(job: Job, lines: DataFrame, *, delay: timedelta = MINUT
 
 def count_merged_feeds(
     job: Job,
-    word_lines: DataFrame,
-    visit_lines: DataFrame,
-    phrase_lines: DataFrame,
+    word_lines: LineStream,
+    visit_lines: LineStream,
+    phrase_lines: LineStream,
     *,
     window: timedelta = MINUTE,
     delay: timedelta = MINUTE,
@@ -152,14 +166,14 @@ def count_merged_feeds(
 
 
 def announce_new_words(
-    job: Job, lines: DataFrame, *, window: timedelta = MINUTE, delay: timedelta = MINUTE
+    job: Job, lines: LineStream, *, window: timedelta = MINUTE, delay: timedelta = MINUTE
 ) -> Result:
     """Append each word once, with the first closed window in which it was counted.
 
     One batch may close several windows, of which `dropDuplicates` would keep any. So the sink picks
     the earliest, and the words announced so far serve as the memory.
     """
-    announced = job.table(LogTable, "words", "word string, window_start timestamp_ltz, cnt bigint")
+    announced = job.table(MergeTable, "words", _ANNOUNCED, unchanged)
 
     def announce(batch_id: int, closed: DataFrame) -> None:
         firsts = earliest_per_key(closed, ["word"], ["window_start"])
@@ -167,12 +181,12 @@ def announce_new_words(
 
     counts = pv_per_window(accept(job, lines, WORD_EVENTS, delay), window, "word")
     closed_windows = counts.select("word", "window_start", F.col("pv").alias("cnt"))
-    sinks.each_batch(job, "words", announce, closed_windows)
+    each_batch(job, "words", announce, closed_windows)
     return announced
 
 
 def rank_words_per_window(
-    job: Job, lines: DataFrame, *, window: timedelta = 2 * MINUTE, places: int = 10
+    job: Job, lines: LineStream, *, window: timedelta = 2 * MINUTE, places: int = 10
 ) -> Result:
     """Keep a leaderboard of the most viewed words of every window, however late lines come.
 
@@ -190,7 +204,7 @@ def rank_words_per_window(
     return sinks.fold(job, "leaders", counts, leaders, merge, mode="update")
 
 
-def total_word_views(job: Job, lines: DataFrame) -> Result:
+def total_word_views(job: Job, lines: LineStream) -> Result:
     """Keep each word's page views and the hour of the last batch that held it."""
     totals = (
         accept(job, lines, WORD_EVENTS)
@@ -200,7 +214,7 @@ def total_word_views(job: Job, lines: DataFrame) -> Result:
     return sinks.upsert(job, "totals", totals, ["word"])
 
 
-def count_daily_visitors(job: Job, events: DataFrame, *, zone: str = LOCAL_ZONE) -> Result:
+def count_daily_visitors(job: Job, events: EventStream, *, zone: str = LOCAL_ZONE) -> Result:
     """Keep `pv` and exact `uv` of typed events per local calendar day and event type."""
     keys = ["local_date", "event_type"]
 

@@ -14,6 +14,8 @@ from rillworks.feeds import WORD_EVENTS
 from rillworks.functions.text import decode_utf8, split_at_non_word
 from rillworks.functions.times import HOUR, MINUTE, batch_hour, floor_time, local_text
 from rillworks.operators import offsets
+from rillworks.operators.frames import cached
+from rillworks.operators.lookups import broadcast_if_small
 from rillworks.operators.parsing import check_lines
 from rillworks.operators.ranking import latest_per_key
 from rillworks.operators.windows import (
@@ -25,8 +27,10 @@ from rillworks.operators.windows import (
 )
 from rillworks.operators.words import explode_words
 from rillworks.sources import schemas
+from rillworks.sources.inputs import LineStream, RecordStream
 from rillworks.sources.kafka import message_columns, subscribe
 from rillworks.streaming import sinks
+from rillworks.streaming.batches import each_batch
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import LogTable, MergeTable, Result
 
@@ -54,13 +58,16 @@ def _each_new_record(
     seen = MergeTable(job.checkpoint / "seen_offsets", offsets.BLOCKS, offsets.merge_offset_blocks)
 
     def deliver(batch_id: int, batch: DataFrame) -> None:
-        handle(batch_id, offsets.first_deliveries(batch, seen.read(before=batch_id)))
         seen.write(offsets.offset_blocks(batch), batch_id)
+        # Few of a batch's blocks were seen before, so the records seldom need a shuffle for this.
+        touched = seen.read_batch(batch_id).select(*offsets.BLOCK)
+        with cached(seen.read_matching(touched, before=batch_id)) as revisited:
+            handle(batch_id, offsets.first_deliveries(batch, broadcast_if_small(revisited)))
 
-    sinks.each_batch(job, name, deliver, records)
+    each_batch(job, name, deliver, records)
 
 
-def view_records(job: Job, records: DataFrame, *, topics: str | None = None) -> Result:
+def view_records(job: Job, records: RecordStream, *, topics: str | None = None) -> Result:
     """Append the key, value, offset and partition of every delivery as readable text."""
     readable = decoded(subscribe(records, topics))
     shown = readable.select("record_key", "record_value", "offset_no", "partition_no")
@@ -68,7 +75,7 @@ def view_records(job: Job, records: DataFrame, *, topics: str | None = None) ->
 
 
 def publish_to_topic(
-    job: Job, lines: DataFrame, *, to_topic: str, to_brokers: str | None = None
+    job: Job, lines: LineStream, *, to_topic: str, to_brokers: str | None = None
 ) -> Result | None:
     """Publish each line that is not null as a message without a key."""
     present = lines.where(F.col("line").isNotNull())
@@ -76,13 +83,13 @@ def publish_to_topic(
     return sinks.publish(job, "messages", messages, to_brokers)
 
 
-def count_topic_words(job: Job, records: DataFrame, *, topics: str | None = None) -> Result:
+def count_topic_words(job: Job, records: RecordStream, *, topics: str | None = None) -> Result:
     """Keep the count of each ASCII word over all deliveries, storing only the changed counts."""
     counts = _words(subscribe(records, topics)).groupBy("word").agg(row_count("cnt"))
     return sinks.upsert(job, "counts", counts, ["word"])
 
 
-def count_words_per_topic(job: Job, records: DataFrame, *, topics: str | None = None) -> Result:
+def count_words_per_topic(job: Job, records: RecordStream, *, topics: str | None = None) -> Result:
     """Keep the count of each ASCII word per topic, counting a redelivered record once."""
 
     def total(words: DataFrame) -> DataFrame:
@@ -100,7 +107,7 @@ def count_words_per_topic(job: Job, records: DataFrame, *, topics: str | None =
 
 def republish_word_totals(
     job: Job,
-    records: DataFrame,
+    records: RecordStream,
     *,
     topics: str | None = None,
     to_topic: str,
@@ -113,7 +120,7 @@ def republish_word_totals(
     return sinks.publish(job, "messages", messages, to_brokers, mode="update")
 
 
-def archive_records(job: Job, records: DataFrame, *, topics: str | None = None) -> Result:
+def archive_records(job: Job, records: RecordStream, *, topics: str | None = None) -> Result:
     """Store every record once, in folders by topic and hour. The result is their manifest."""
     layout = ["topic", "hour"]
     archive = job.table(LogTable, "records", f"{schemas.RECORDS}, hour string", partition_by=layout)
@@ -138,7 +145,7 @@ def _manifest(archived: DataFrame) -> DataFrame:
     )
 
 
-def keep_latest_by_key(job: Job, records: DataFrame, *, topics: str | None = None) -> Result:
+def keep_latest_by_key(job: Job, records: RecordStream, *, topics: str | None = None) -> Result:
     """Keep the record with the greatest offset for each key of each partition.
 
     A null value deletes its key. It stays stored, so that no older record can bring the key back.
@@ -152,7 +159,7 @@ def keep_latest_by_key(job: Job, records: DataFrame, *, topics: str | None = Non
 
 def count_closed_topic_windows(
     job: Job,
-    records: DataFrame,
+    records: RecordStream,
     *,
     topics: str | None = None,
     window: timedelta = MINUTE,
@@ -173,11 +180,15 @@ def count_closed_topic_windows(
     sinks.append(job, "quarantine", rejected)
 
     def roll_up(closed: DataFrame) -> DataFrame:
-        per_word = closed.groupBy("window_start", "word").agg(row_count("pv"))
+        records_once = F.sum(F.bit_count("mask")).alias("pv")
+        per_word = closed.groupBy("window_start", "word").agg(records_once)
         return pv_and_exact_uv(per_word, ["window_start"], "word")
 
     accepted = watermarked(checked.where(F.col("reason").isNull()), "event_time", delay)
-    once = aggregate_windows(
-        accepted, time_window("event_time", window), row_count("copies"), by=[*_RECORD_ID, "word"]
+    offsets_per_word = aggregate_windows(
+        accepted.withColumn("block", offsets.block_of("offset_no")),
+        time_window("event_time", window),
+        F.bit_or(offsets.bit_in_block("offset_no")).alias("mask"),
+        by=[*offsets.BLOCK, "word"],
     )
-    return sinks.log(job, "windows", once, finish=roll_up)
+    return sinks.log(job, "windows", offsets_per_word, finish=roll_up)

@@ -10,9 +10,12 @@ from rillworks.feeds import PHRASES
 from rillworks.functions.text import split_dropping_empty, split_dropping_trailing
 from rillworks.functions.times import MINUTE, batch_hour
 from rillworks.operators import frequent
+from rillworks.operators.frames import cached
 from rillworks.operators.windows import aggregate_windows, row_count, time_window
 from rillworks.operators.words import explode_words
+from rillworks.sources.inputs import LineStream
 from rillworks.streaming import sinks
+from rillworks.streaming.batches import each_batch
 from rillworks.streaming.intake import accept
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import Result, SnapshotTable
@@ -24,7 +27,7 @@ _COUNT_WORDS_SQL = """
 """
 
 
-def count_words(job: Job, lines: DataFrame, *, view: str = "lines") -> Result:
+def count_words(job: Job, lines: LineStream, *, view: str = "lines") -> Result:
     """Keep the complete tally of every piece between spaces, empty pieces too.
 
     The stream stays available to other SQL under the name `view`, which a later job may replace.
@@ -33,7 +36,7 @@ def count_words(job: Job, lines: DataFrame, *, view: str = "lines") -> Result:
     return sinks.replace(job, "counts", job.spark.sql(_COUNT_WORDS_SQL, args={"view": view}))
 
 
-def log_word_count_changes(job: Job, lines: DataFrame) -> Result:
+def log_word_count_changes(job: Job, lines: LineStream) -> Result:
     """Log, for each batch, the new running total of every word that occurs in it."""
     words = explode_words(lines, "line", split_dropping_trailing)
     totals = words.groupBy("word").agg(batch_hour(F.max("arrived_at")), row_count("cnt"))
@@ -42,7 +45,8 @@ def log_word_count_changes(job: Job, lines: DataFrame) -> Result:
 
 def _word_counts_by_arrival(lines: DataFrame, window: timedelta) -> DataFrame:
     words = explode_words(lines, "line", split_dropping_trailing)
-    return aggregate_windows(words, time_window("arrived_at", window), row_count("cnt"), by=["word"])
+    arrival_window = time_window("arrived_at", window)
+    return aggregate_windows(words, arrival_window, row_count("cnt"), by=["word"])
 
 
 def _in_window_order(counts: DataFrame) -> DataFrame:
@@ -50,12 +54,12 @@ def _in_window_order(counts: DataFrame) -> DataFrame:
     return counts.orderBy("window_start", "word")
 
 
-def count_words_by_arrival(job: Job, lines: DataFrame, *, window: timedelta = MINUTE) -> Result:
+def count_words_by_arrival(job: Job, lines: LineStream, *, window: timedelta = MINUTE) -> Result:
     """Keep the complete count of each word per window of arrival time, in window order."""
     return sinks.replace(job, "counts", _word_counts_by_arrival(lines, window), _in_window_order)
 
 
-def list_words_by_arrival(job: Job, lines: DataFrame, *, window: timedelta = MINUTE) -> Result:
+def list_words_by_arrival(job: Job, lines: LineStream, *, window: timedelta = MINUTE) -> Result:
     """Keep the sorted list of distinct words, and their number, per window of arrival time.
 
     The state holds a row per window and word; only the distinct words are gathered, for output.
@@ -70,7 +74,7 @@ def list_words_by_arrival(job: Job, lines: DataFrame, *, window: timedelta = MIN
     return sinks.replace(job, "words", _word_counts_by_arrival(lines, window), gather)
 
 
-def track_frequent_words(job: Job, lines: DataFrame, *, share: float = 0.001) -> Result:
+def track_frequent_words(job: Job, lines: LineStream, *, share: float = 0.001) -> Result:
     """Track the words that hold `share` of all words, in memory that ignores the vocabulary.
 
     Every such word is reported, and none with less than three quarters of that share. Counts are
@@ -81,18 +85,15 @@ def track_frequent_words(job: Job, lines: DataFrame, *, share: float = 0.001) ->
 
     def add_batch(batch_id: int, batch: DataFrame) -> None:
         words = explode_words(batch, "line", split_dropping_empty)
-        counts = words.groupBy("word").agg(row_count("cnt")).persist()
-        try:
+        with cached(words.groupBy("word").agg(row_count("cnt"))) as counts:
             merged = frequent.add_to_summary(summary.read(before=batch_id), counts, room)
             summary.write(merged, batch_id)
-        finally:
-            counts.unpersist()
 
-    sinks.each_batch(job, "summary", add_batch, lines.select("line"))
+    each_batch(job, "summary", add_batch, lines.select("line"))
     return summary.view(lambda rows: frequent.frequent_in_summary(rows, share, room))
 
 
-def explode_phrases(job: Job, lines: DataFrame) -> Result:
+def explode_phrases(job: Job, lines: LineStream) -> Result:
     """Append one timed, numbered row per word of each phrase."""
     phrases = accept(job, lines, PHRASES)
     words = explode_words(phrases, "words", split_dropping_trailing, numbered=True)
@@ -105,7 +106,7 @@ def _sliding_word_counts(phrases: DataFrame, window: timedelta, slide: timedelta
 
 
 def count_sliding_words(
-    job: Job, lines: DataFrame, *, window: timedelta = 10 * MINUTE, slide: timedelta = 5 * MINUTE
+    job: Job, lines: LineStream, *, window: timedelta = 10 * MINUTE, slide: timedelta = 5 * MINUTE
 ) -> Result:
     """Keep the complete count of each word of timed phrases in overlapping windows, in order."""
     counts = _sliding_word_counts(accept(job, lines, PHRASES), window, slide)
@@ -114,7 +115,7 @@ def count_sliding_words(
 
 def count_closed_sliding_words(
     job: Job,
-    lines: DataFrame,
+    lines: LineStream,
     *,
     window: timedelta = 10 * MINUTE,
     slide: timedelta = 5 * MINUTE,

@@ -42,12 +42,16 @@ class Location:
         """Return the bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def numbers(self, label: str) -> list[int]:
-        """Return, in rising order, the number of every entry named `<label>=<number>`."""
+    def names(self) -> list[str]:
+        """Return the names of this folder's entries, none if it doesn't exist."""
         if not self.exists():
             return []
         entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName().partition("=") for entry in entries)
+        return [entry.getPath().getName() for entry in entries]
+
+    def numbers(self, label: str) -> list[int]:
+        """Return, in rising order, the number of every entry named `<label>=<number>`."""
+        names = (name.partition("=") for name in self.names())
         return sorted(int(number) for prefix, _, number in names if prefix == label)
 
     def make_folder(self) -> None:

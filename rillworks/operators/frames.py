@@ -1,6 +1,7 @@
 """Small helpers on whole DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,10 @@ from pyspark.sql.types import StructType, TimestampType
 from rillworks.functions.times import wall_clock
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping equal rows. A column that a frame lacks is null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
@@ -21,6 +26,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows only once inside the block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def with_utc_wall_clocks(rows: DataFrame) -> DataFrame:
     """Turn every instant into its UTC reading, which looks the same in any session or client."""
     instants = [field.name for field in rows.schema if field.dataType == TimestampType()]

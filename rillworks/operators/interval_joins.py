@@ -1,16 +1,25 @@
-"""Joins of two streams on a key and a bounded distance in time."""
+"""Joins of two streams on a key and a bounded distance in time.
 
-from dataclasses import dataclass
+Joined on the key alone, all rows of a key would be compared with each other, in one task. Here
+time is cut into slots and a hot key into lanes, and a row is copied to every slot and lane in
+which a partner could lie.
+"""
+
+from dataclasses import dataclass, field
 from datetime import timedelta
+from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillworks.functions.times import SECOND, slot_of
-from rillworks.operators.skew import HotKeys, copy_into_lanes, deal_into_lanes
+from rillworks.operators.skew import HotKeys, dealt_lane, is_hot, lane_count, numbered_copies
+from rillworks.operators.windows import has_watermark
+
+Outer = Literal["left", "right", "full"]
 
-# Spark marks a watermarked column with this entry in its metadata.
-_WATERMARK_MARK = "spark.watermarkDelayMs"
+# Longer slots mean fewer copies and more comparisons, which pays for all but the hot keys.
+_INTERVALS_PER_SLOT = 4
 
 
 @dataclass(frozen=True)
@@ -22,75 +31,102 @@ class Side:
 
     rows: DataFrame
     time: str
-    hot: HotKeys = ()
+    hot: HotKeys = field(default_factory=dict)
 
     def keeps_rows_forever(self) -> bool:
-        return self.rows.isStreaming and _WATERMARK_MARK not in self.rows.schema[self.time].metadata
-
-
-def interval_join(
-    left: Side,
-    right: Side,
-    key: str,
-    within: timedelta,
-    how: str = "inner",
-    *,
-    after: timedelta = timedelta(0),
-    unbounded_state: bool = False,
-) -> DataFrame:
-    """Pair rows of equal `key` whose right time is `after` to `within` past the left, inclusive.
-
-    `how` is `inner`, `left`, `right` or `full`. Apart from the key, the sides' column names must
-    differ. With watermarks on both times, rows are forgotten once they can no longer match, and
-    an outer join emits the unmatched ones then. Without, only an inner join is possible, and only
-    with `unbounded_state`, as it must remember every row.
+        return self.rows.isStreaming and not has_watermark(self.rows, self.time)
+
+
+@dataclass(frozen=True)
+class IntervalJoin:
+    """Matches rows of equal `key` whose right time is 0 to `within` past the left, both included.
+
+    Apart from the key, the sides' column names must differ. Rows without a time are left out.
+    With watermarks on both times, a row is forgotten once it can no longer match.
     """
-    if how not in ("inner", "left", "right", "full"):
-        raise ValueError(f"unknown kind of join: {how!r}")
-    if within is None or within < after:
-        raise ValueError("an interval join needs a time bound: `within`, not less than `after`")
-    if left.keeps_rows_forever() or right.keeps_rows_forever():
-        if how != "inner":
-            raise ValueError("an outer join of streams needs a watermark on both time columns")
-        if not unbounded_state:
-            raise ValueError("a join without watermarks never forgets; pass unbounded_state=True")
 
-    columns = list(dict.fromkeys([key, *left.rows.columns, *right.rows.columns]))
-    if how == "right":
-        return _join_by_slot(right, left, key, -within, -after, "left").select(*columns)
-    joined = _join_by_slot(left, right, key, after, within, "inner" if how == "inner" else "left")
-    if how != "full":
-        return joined.select(*columns)
-    mirrored = _join_by_slot(right, left, key, -within, -after, "left")
-    unmatched_right = mirrored.where(F.col(left.time).isNull())
-    return joined.select(*columns).unionByName(unmatched_right.select(*columns))
+    left: Side
+    right: Side
+    key: str
+    within: timedelta
 
+    def __post_init__(self):
+        if self.within is None or self.within < timedelta(0):
+            raise ValueError("an interval join needs a time bound that is not negative")
 
-def _join_by_slot(
-    kept: Side, other: Side, key: str, nearest: timedelta, farthest: timedelta, how: str
-) -> DataFrame:
-    """Join on key and time slot, so that a busy key is split and only close rows are compared.
+    def pairs(self, unbounded_state: bool = False) -> DataFrame:
+        """Return the matches. Without watermarks, that takes a state that only ever grows."""
+        if self._keeps_rows_forever() and not unbounded_state:
+            raise ValueError("a join without watermarks never forgets; pass unbounded_state=True")
+        return self._joined("inner").select(*self._columns())
 
-    A slot is as long as the interval, so a row's partners lie in the slot where its interval
-    starts or in the next. Only `other` is repeated for that, which keeps a left join exact.
-    """
-    slot = max(farthest - nearest, SECOND)
-    kept_time, other_time = F.col(kept.time), F.col(other.time)
-    own_slot = slot_of(other_time, slot)
-    kept_rows = kept.rows.withColumn("_slot", slot_of(kept_time + nearest, slot))
-    other_rows = other.rows.withColumn("_slot", F.explode(F.array(own_slot, own_slot - 1)))
-    shared = [key, "_slot"]
-
-    if kept.hot:
-        kept_rows = deal_into_lanes(kept_rows, key, kept.hot, "_kept_lane")
-        other_rows = copy_into_lanes(other_rows, key, kept.hot, "_kept_lane")
-        shared.append("_kept_lane")
-    if other.hot and how == "inner":
-        other_rows = deal_into_lanes(other_rows, key, other.hot, "_other_lane")
-        kept_rows = copy_into_lanes(kept_rows, key, other.hot, "_other_lane")
-        shared.append("_other_lane")
-
-    other_rows = other_rows.withColumnsRenamed({name: f"_their_{name}" for name in shared})
-    same_place = [F.col(name) == F.col(f"_their_{name}") for name in shared]
-    in_time = [other_time >= kept_time + nearest, other_time <= kept_time + farthest]
-    return kept_rows.join(other_rows, same_place + in_time, how)
+    def pairs_and_leftovers(self, how: Outer) -> DataFrame:
+        """Return the matches and each unmatched copy of a row, for `settle_leftovers` to finish.
+
+        A stream gives up all copies of a row in the batch whose watermark rules out a partner.
+        """
+        if how not in get_args(Outer):
+            raise ValueError(f"unknown kind of outer join: {how!r}")
+        if self._keeps_rows_forever():
+            raise ValueError("an outer join of streams needs a watermark on both time columns")
+
+        def of_lone_side(name: str, if_paired: int) -> Column:
+            left, right = F.col(f"_left{name}"), F.col(f"_right{name}")
+            value = F.when(right.isNull(), left).when(left.isNull(), right).otherwise(if_paired)
+            return value.alias(name)
+
+        return self._joined(how).select(
+            *self._columns(), of_lone_side("_copy_no", 0), of_lone_side("_copies", 1)
+        )
+
+    def _keeps_rows_forever(self) -> bool:
+        return self.left.keeps_rows_forever() or self.right.keeps_rows_forever()
+
+    def _columns(self) -> list[str]:
+        return list(dict.fromkeys([self.key, *self.left.rows.columns, *self.right.rows.columns]))
+
+    def _joined(self, how: str) -> DataFrame:
+        start, time = F.col(self.left.time), F.col(self.right.time)
+        # A pair meets in the slot of its left row.
+        left = self._copies(self.left, self.right, "_left", start, start)
+        right = self._copies(self.right, self.left, "_right", time - self.within, time)
+        conditions = [
+            F.col("_left_key") == F.col("_right_key"),
+            F.col("_left_slot") == F.col("_right_slot"),
+            F.col("_left_lane") == F.col("_right_partner_lane"),
+            F.col("_left_partner_lane") == F.col("_right_lane"),
+            time >= start,
+            time <= start + self.within,
+        ]
+        joined = left.join(right, conditions, how)
+        return joined.withColumn(self.key, F.coalesce("_left_key", "_right_key"))
+
+    def _copies(
+        self, side: Side, other: Side, prefix: str, earliest: Column, latest: Column
+    ) -> DataFrame:
+        """Copy each row to all of the other side's lanes, in each slot between two times."""
+        lanes = lane_count(self.key, other.hot)
+        copies = ((self._slot(latest) - self._slot(earliest) + 1) * lanes).cast("int")
+        copy_no = F.col(f"{prefix}_copy_no")
+        return (
+            side.rows.withColumn(f"{prefix}_lane", dealt_lane(side.rows, self.key, side.hot))
+            .withColumn(f"{prefix}_copies", copies)
+            .withColumn(f"{prefix}_copy_no", numbered_copies(F.col(f"{prefix}_copies")))
+            .withColumn(f"{prefix}_slot", self._slot(earliest) + F.floor(copy_no / lanes))
+            .withColumn(f"{prefix}_partner_lane", copy_no % lanes)
+            .withColumnRenamed(self.key, f"{prefix}_key")
+        )
+
+    def _slot(self, time: Column) -> Column:
+        interval = max(self.within, SECOND)
+        hot = is_hot(self.key, {**self.left.hot, **self.right.hot})
+        long_slot = slot_of(time, _INTERVALS_PER_SLOT * interval)
+        return F.when(hot, slot_of(time, interval)).otherwise(long_slot)
+
+
+def settle_leftovers(batch: DataFrame) -> DataFrame:
+    """Keep the pairs of an outer join, and once each row of which no copy found a partner."""
+    columns = [name for name in batch.columns if name not in ("_copy_no", "_copies")]
+    copies_so_far = F.dense_rank().over(Window.partitionBy(*columns).orderBy("_copy_no"))
+    counted = batch.withColumn("_copies_so_far", copies_so_far)
+    return counted.where(F.col("_copies_so_far") == F.col("_copies")).select(*columns)

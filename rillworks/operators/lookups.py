@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.operators.skew import HotKeys, copy_into_lanes, deal_into_lanes, find_hot_keys
+from rillworks.operators.skew import dealt_lane, find_hot_keys, lane_count, numbered_copies
+from rillworks.session import shuffle_tasks
 
 BROADCAST_LIMIT = 64 * 2**20
 
@@ -22,26 +23,34 @@ def bytes_in_memory(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark one side of an evenly spread join for broadcasting, if it is measured to be small."""
+    return F.broadcast(rows) if bytes_in_memory(rows) <= BROADCAST_LIMIT else rows.hint("merge")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    hot: HotKeys = (),
+    *,
+    history: DataFrame | None = None,
     broadcast_limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Join rows with a static lookup on equally named keys.
 
     A lookup measured to fit `broadcast_limit` goes to every executor and the rows stay in place.
-    A larger one is joined by shuffle, with hot values of the first key spread over lanes. Those
-    of a table are found here; those of a stream cannot be seen in advance and are given as `hot`.
+    A larger one is joined by shuffle, with hot values of the first key spread over lanes. A stream
+    cannot be searched for those in advance, so they are looked for in its stored `history`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep the lookup's unmatched rows ({how!r})")
     if bytes_in_memory(lookup) <= broadcast_limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if not hot and not rows.isStreaming:
-        hot = find_hot_keys(rows, F.col(keys[0]))
-    dealt = deal_into_lanes(rows, keys[0], hot, "_lane")
-    copied = copy_into_lanes(lookup, keys[0], hot, "_lane")
+
+    key, known = keys[0], history if rows.isStreaming else rows
+    tasks = shuffle_tasks(rows.sparkSession)
+    hot = {} if known is None else find_hot_keys(known, F.col(key), tasks)
+    dealt = rows.withColumn("_lane", dealt_lane(rows, key, hot))
+    copied = lookup.withColumn("_lane", numbered_copies(lane_count(key, hot)))
     return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")

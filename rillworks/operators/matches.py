@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.times import SECOND, floor_divide, micros, slot_of
 from rillworks.operators.frames import union_all
-from rillworks.operators.running import accumulate
+from rillworks.operators.running_totals import accumulate
 
 # The events of one key are sorted in stretches of this length, each instant counted once.
 _STRETCH = 10 * SECOND
@@ -36,13 +36,13 @@ def with_partners(
     later = _events_from_each_end(rows, start, events, time, keys, length, first)
     is_start = F.col("_sign") == 1
     interval_start = F.col("_at") - F.when(is_start, 0).otherwise(micros(length) + 1)
-    intervals = later.groupBy(*keys, interval_start.alias("_start")).agg(
+    intervals = later.groupBy(*keys, F.timestamp_micros(interval_start).alias(start)).agg(
         F.sum(F.col("_sign") * F.col("partners")).alias("partners"),
         *(F.min(F.when(is_start, F.col(name))).alias(name) for name in minima),
     )
     answers = intervals.select(
         *keys,
-        F.timestamp_micros("_start").alias(start),
+        start,
         "partners",
         *(F.when(F.col("partners") > 0, F.col(name)).alias(name) for name in minima),
     )

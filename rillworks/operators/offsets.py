@@ -25,13 +25,16 @@ def place_in_block(offset: str) -> Column:
     return F.pmod(offset, F.lit(2**_BLOCK_BITS)).cast("int")
 
 
+def bit_in_block(offset: str) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place_in_block(offset))
+
+
 def offset_blocks(records: DataFrame) -> DataFrame:
     """Return, per partition and `block`, the `mask` of offsets present and their `deliveries`."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place_in_block("offset_no"))
     single = records.select(
         *PARTITION,
         block_of("offset_no").alias("block"),
-        bit.alias("mask"),
+        bit_in_block("offset_no").alias("mask"),
         F.lit(1).alias("deliveries"),
     )
     return merge_offset_blocks(single)

@@ -21,12 +21,14 @@ class LineFormat:
     """The fields of a feed's lines, by position.
 
     A line is split at every comma, without quoting, and empty fields at its end don't count.
-    Further fields are ignored, unless `exact` makes them a fault. `time` names the event time.
+    Further fields are ignored, unless `exact` makes them a fault. `time` and `sender` name the
+    fields that say when the event happened and who sent it, where the feed has them.
     """
 
     feed: str
     fields: tuple[Field, ...]
     time: str | None = None
+    sender: str | None = None
     exact: bool = False
 
 

@@ -1,49 +1,70 @@
-"""Finding the keys that would overload one join task, and spreading them over many."""
+"""Finding the keys that would overload one join task, and spreading them over many.
 
-from collections.abc import Sequence
+A hot key's rows are dealt into several lanes, and their possible partners are copied into each of
+these. Joined on key and lane, every pair still meets exactly once.
+"""
+
+import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Values of a key column, as text.
-HotKeys = Sequence[str]
+# The number of lanes of each hot value of a key column, which is given as text.
+HotKeys = Mapping[str, int]
 
-LANES = 32
+# A key's pairs grow with the square of its rows, so a small share is already worth a few lanes.
+_HOT_SHARE = 0.01
+_LEAST_LANES = 4
+_LEAST_HOT_ROWS = 5_000
 
-_SAMPLE_ROWS = 200_000
+# How often a key that is just hot should turn up in the sample.
+_SAMPLED_PER_HOT_KEY = 200
 
 
 def find_hot_keys(
-    rows: DataFrame, key: Column, share: float = 0.01, min_rows: int = 50_000
+    rows: DataFrame, key: Column, tasks: int, least_rows: int = _LEAST_HOT_ROWS
 ) -> HotKeys:
-    """Return the keys that hold about `share` of the rows or more, and at least `min_rows`.
+    """Return the keys that are too busy for one of `tasks`, each with enough lanes to even it out.
 
-    There can be only about `1 / share` of them. They are judged from a sample, which is enough:
-    the choice changes how a join is spread over tasks, never what it returns.
+    There can be only about `tasks` such keys, or a hundred if that is more. They are judged from a
+    sample, which is enough: lanes change how a join is spread, never what it returns.
     """
     total = rows.count()
-    if total < max(min_rows, 1):
-        return ()
-    fraction = min(1.0, _SAMPLE_ROWS / total)
-    counts = rows.sample(fraction, seed=0).groupBy(key.cast("string").alias("key")).count()
-    hot = counts.dropna().where(F.col("count") >= fraction * max(share * total, min_rows))
-    return tuple(sorted(row.key for row in hot.collect()))
+    hot_from = max(total * min(_HOT_SHARE, 1 / tasks), least_rows)
+    if total < hot_from:
+        return {}
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_from)
+    sampled = rows.sample(fraction, seed=0).groupBy(key.cast("string").alias("key")).count()
+    estimates = sampled.dropna().select("key", (F.col("count") / fraction).alias("rows"))
+    return {
+        hot.key: max(_LEAST_LANES, math.ceil(_LEAST_LANES * tasks * hot.rows / total))
+        for hot in estimates.where(F.col("rows") >= hot_from).collect()
+    }
+
+
+def is_hot(key: str, hot: HotKeys) -> Column:
+    return F.coalesce(F.col(key).cast("string").isin(list(hot)), F.lit(False))
 
 
-def _is_hot(key: str, hot: HotKeys) -> Column:
-    return F.col(key).cast("string").isin(list(hot))
+def lane_count(key: str, hot: HotKeys) -> Column:
+    """Return the number of lanes of a row's key: one, unless the key is hot."""
+    if not hot:
+        return F.lit(1)
+    lanes = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(is_hot(key, hot), lanes[F.col(key).cast("string")]).otherwise(1)
 
 
-def deal_into_lanes(rows: DataFrame, key: str, hot: HotKeys, lane: str) -> DataFrame:
-    """Add a `lane` column that scatters each hot key's rows; all other rows get lane 0.
+def dealt_lane(rows: DataFrame, key: str, hot: HotKeys) -> Column:
+    """Return one of its key's lanes for each row. Even equal rows part, if they are in many tasks.
 
     A retried task deals its rows in the same way, so losing an executor cannot lose a match.
     """
-    scattered = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(LANES))
-    return rows.withColumn(lane, F.when(_is_hot(key, hot), scattered).otherwise(0))
+    if not hot:
+        return F.lit(0)
+    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lane_count(key, hot))
 
 
-def copy_into_lanes(rows: DataFrame, key: str, hot: HotKeys, lane: str) -> DataFrame:
-    """Repeat each row for every lane that `deal_into_lanes` may give its key on the other side."""
-    last_lane = F.when(_is_hot(key, hot), LANES - 1).otherwise(0)
-    return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), last_lane)))
+def numbered_copies(copies: Column) -> Column:
+    """Repeat a row that many times, numbering the copies from 0."""
+    return F.explode(F.sequence(F.lit(0), copies - 1))

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.times import duration_text
 
+# Spark marks a watermarked column with this entry in its metadata.
+_WATERMARK_MARK = "spark.watermarkDelayMs"
+
 
 def watermarked(rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
     """Declare that rows more than `delay` behind the greatest `time` seen may be dropped."""
     return rows.withWatermark(time, duration_text(delay))
 
 
+def has_watermark(rows: DataFrame, time: str) -> bool:
+    return _WATERMARK_MARK in rows.schema[time].metadata
+
+
 def time_window(time: str, length: timedelta, slide: timedelta | None = None) -> Column:
     """Return the clock-aligned windows of a time; one starts every `slide`, else they tumble."""
     return F.window(time, duration_text(length), duration_text(slide or length))

@@ -24,4 +24,4 @@ def region_sum_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def increment_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booked value of the newest extract with its successor."""
-    return bookings.increment(DataFolder(spark, data_dir).table("region_values"))
+    return bookings.increment_table(DataFolder(spark, data_dir).table("region_values"))

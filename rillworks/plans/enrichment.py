@@ -1,11 +1,9 @@
 """The person feeds, looked up in `people`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillworks.jobs import enrichment
-from rillworks.operators.skew import find_hot_keys
-from rillworks.plans.running import run_at_once, run_hourly
+from rillworks.plans.workspace import run_at_once, run_hourly
 from rillworks.sources.parquet import DataFolder
 from rillworks.streaming.job import Malformed
 
@@ -16,7 +14,6 @@ def _people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_ages_with_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name and age with every sex listed for the name."""
-    lines = DataFolder(spark, data_dir).table("age_lines")
     return run_at_once(
         spark,
         data_dir,
@@ -24,7 +21,7 @@ def enrich_ages_with_sex(spark: SparkSession, data_dir: str) -> DataFrame:
         "age_lines",
         malformed=Malformed.QUARANTINE,
         people=_people(spark, data_dir),
-        hot_names=find_hot_keys(lines, F.substring_index("line", ",", 1)),
+        history=DataFolder(spark, data_dir).table("age_lines"),
     )
 
 

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.feeds import FORMATS
 from rillworks.jobs import ingest
-from rillworks.operators.frames import with_utc_wall_clocks
-from rillworks.plans.running import Workspace, run_at_once
-from rillworks.reports.feed_health import delay_quantiles, gate_batches
-from rillworks.sources.parquet import DataFolder
+from rillworks.plans.workspace import Workspace, run_at_once, run_feed_report
+from rillworks.reports.feed_health import gate_batches
 from rillworks.streaming.job import Malformed
 
 
@@ -49,12 +47,4 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_feed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a strict load would pass each hour of each feed, and where it would stop."""
-    data = DataFolder(spark, data_dir)
-    return with_utc_wall_clocks(gate_batches({feed: data.table(feed) for feed in FORMATS}))
-
-
-def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median, 95th and 99th percentile and maximum of the delay, per timed feed and hour."""
-    data = DataFolder(spark, data_dir)
-    timed = {feed: data.table(feed) for feed, line_format in FORMATS.items() if line_format.time}
-    return with_utc_wall_clocks(delay_quantiles(timed))
+    return run_feed_report(spark, data_dir, gate_batches, list(FORMATS))

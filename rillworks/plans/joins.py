@@ -4,39 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.jobs import join_audits, joins
-from rillworks.operators.skew import HotKeys, find_hot_keys
-from rillworks.plans.running import run_at_once, run_hourly, run_report
+from rillworks.plans.workspace import run_at_once, run_hourly, run_report
 from rillworks.reports.audience import measure_match_rates
 from rillworks.sources.parquet import DataFolder
 from rillworks.streaming.job import Malformed
 
 PERSON_EVENTS = ("sex_event_lines", "age_event_lines")
 
-# A key's pairs grow with the square of its rows, so it is worth spreading from few rows on.
-_HOT_FROM_ROWS = 5_000
 
-
-def hot_names(spark: SparkSession, data_dir: str) -> dict[str, HotKeys]:
-    """Find the busiest names of both feeds, as options for a join job."""
-    data = DataFolder(spark, data_dir)
-    name = F.substring_index("line", ",", 1)
-    return {
-        option: find_hot_keys(data.table(feed), name, min_rows=_HOT_FROM_ROWS)
-        for option, feed in zip(("hot_sex_names", "hot_age_names"), PERSON_EVENTS)
-    }
+def histories(data: DataFolder) -> dict[str, DataFrame]:
+    """Offer both stored feeds as their own history, from which a join learns the busy names."""
+    return dict(zip(("sex_history", "age_history"), map(data.table, PERSON_EVENTS)))
 
 
 def _hourly_pairs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    options |= hot_names(spark, data_dir)
+    options |= histories(DataFolder(spark, data_dir))
     return run_hourly(spark, data_dir, joins.pair_person_events, *PERSON_EVENTS, **options)
 
 
 def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of on-time events, with each side's columns kept together."""
-    return _hourly_pairs(spark, data_dir, malformed=Malformed.QUARANTINE).select(
-        *("sex_line_id", F.col("name").alias("name1"), "sex", "ts1"),
-        *("age_line_id", F.col("name").alias("name2"), "age", "ts2"),
-    )
+    sex_side = ["sex_line_id", F.col("name").alias("name1"), "sex", "ts1"]
+    age_side = ["age_line_id", F.col("name").alias("name2"), "age", "ts2"]
+    pairs = _hourly_pairs(spark, data_dir, malformed=Malformed.QUARANTINE)
+    return pairs.select(*sex_side, *age_side)
 
 
 def interval_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +35,11 @@ def interval_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hourly_pairs(spark, data_dir, how="left")
 
 
+def interval_right_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of on-time events, and the age events that turned out to answer nothing."""
+    return _hourly_pairs(spark, data_dir, how="right")
+
+
 def interval_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of on-time events, and the events of either feed that stayed alone."""
     return _hourly_pairs(spark, data_dir, how="full")
@@ -51,13 +47,14 @@ def interval_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_join_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs, however late their events came."""
-    job = joins.pair_person_events_however_late
-    return run_at_once(spark, data_dir, job, *PERSON_EVENTS, **hot_names(spark, data_dir))
+    job, options = joins.pair_person_events_however_late, histories(DataFolder(spark, data_dir))
+    return run_at_once(spark, data_dir, job, *PERSON_EVENTS, **options)
 
 
 def joined_sex_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs whose stated sex `people` contradicts."""
-    options = {"people": DataFolder(spark, data_dir).table("people"), **hot_names(spark, data_dir)}
+    data = DataFolder(spark, data_dir)
+    options = {"people": data.table("people"), **histories(data)}
     return run_at_once(spark, data_dir, joins.flag_sex_conflicts, *PERSON_EVENTS, **options)
 
 
@@ -73,8 +70,8 @@ def match_rate_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hourly batch of the join with its watermark and the feed that holds it back."""
-    job = join_audits.report_join_progress
-    return run_hourly(spark, data_dir, job, *PERSON_EVENTS, **hot_names(spark, data_dir))
+    job, options = join_audits.report_join_progress, histories(DataFolder(spark, data_dir))
+    return run_hourly(spark, data_dir, job, *PERSON_EVENTS, **options)
 
 
 def join_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +86,5 @@ def join_pending_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click in `events` with the same user's purchases of the next six hours."""
-    events = DataFolder(spark, data_dir).table("events")
-    hot = find_hot_keys(events, F.col("user_id"), min_rows=_HOT_FROM_ROWS)
-    return run_at_once(spark, data_dir, joins.pair_clicks_with_purchases, "events", hot_users=hot)
+    history = DataFolder(spark, data_dir).table("events")
+    return run_at_once(spark, data_dir, joins.pair_clicks_with_purchases, "events", history=history)

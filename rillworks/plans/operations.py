@@ -10,13 +10,16 @@ from rillworks.feeds import AGE_EVENTS, SEX_EVENTS, WORD_EVENTS
 from rillworks.functions.times import MINUTE
 from rillworks.jobs import joins, page_views
 from rillworks.operators.frames import with_utc_wall_clocks
+from rillworks.operators.interval_joins import IntervalJoin
 from rillworks.operators.parsing import well_formed
 from rillworks.operators.windows import watermarked
-from rillworks.plans.joins import PERSON_EVENTS, hot_names
-from rillworks.plans.running import Workspace
-from rillworks.streaming.job import Job, Malformed
+from rillworks.plans.joins import PERSON_EVENTS, histories
+from rillworks.plans.workspace import Workspace
+from rillworks.sources.parquet import DataFolder
+from rillworks.streaming.job import Malformed
 from rillworks.streaming.listeners import LifecycleLog
 from rillworks.streaming.precheck import Candidate, precheck
+from rillworks.streaming.settings import STATE_ROW_COUNTS
 
 
 def resume_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,52 +69,57 @@ def replay_safe_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_utc_wall_clocks(totals.read())
 
 
-def _candidates(
-    job: Job, hot: tuple, word_lines: DataFrame, sex_lines: DataFrame, age_lines: DataFrame
-) -> list[Candidate]:
-    """The window count and the join in their sound forms and with the usual mistakes."""
-    events = well_formed(word_lines, WORD_EVENTS)
-    sexes, ages = well_formed(sex_lines, SEX_EVENTS), well_formed(age_lines, AGE_EVENTS)
+def _window_candidates(events: DataFrame) -> list[Candidate]:
+    """The window count in its sound forms and with the usual mistakes."""
 
-    def minutes(rows: DataFrame) -> DataFrame:
-        return page_views.pv_per_window(rows, MINUTE)
+    def minutes(watermark_on: str | None = None) -> DataFrame:
+        timed = watermarked(events, watermark_on, MINUTE) if watermark_on else events
+        return page_views.pv_per_window(timed, MINUTE)
 
-    ordered = minutes(events).orderBy("window_start")
-    pairs = joins.person_pairs(job, sexes, ages, joins.ANSWER_TIME, MINUTE, hot, "left")
-    names = sexes.select("name", "ts1").join(ages.select("name", "ts2"), "name", "left")
+    ordered = minutes().orderBy("window_start")
+    marked_too_late = watermarked(minutes(), "window_end", MINUTE)
     return [
-        Candidate("closed_windows", minutes(watermarked(events, "event_time", MINUTE)), "append"),
-        Candidate("windows_without_watermark", minutes(events), "append"),
-        Candidate(
-            "watermark_on_other_column", minutes(watermarked(events, "arrived_at", MINUTE)), "append"
-        ),
-        Candidate(
-            "watermark_after_counting", watermarked(minutes(events), "window_end", MINUTE), "append"
-        ),
+        Candidate("closed_windows", minutes("event_time"), "append"),
+        Candidate("windows_without_watermark", minutes(), "append"),
+        Candidate("watermark_on_other_column", minutes("arrived_at"), "append"),
+        Candidate("watermark_after_counting", marked_too_late, "append"),
         Candidate("ordered_report", ordered, "complete"),
         Candidate("ordered_updates", ordered, "update"),
         Candidate("exact_distinct_count", events.agg(F.count_distinct("word")), "complete"),
+    ]
+
+
+def _join_candidates(join: IntervalJoin) -> list[Candidate]:
+    """The outer join in its sound form and with the usual mistakes."""
+    pairs = join.pairs_and_leftovers("left")
+    timeless = join.left.rows.join(join.right.rows, join.key, "left")
+    return [
         Candidate("left_join", pairs, "append"),
         Candidate("join_as_updates", pairs, "update"),
         Candidate("join_as_complete_result", pairs, "complete"),
-        Candidate("left_join_without_watermark", names, "append"),
+        Candidate("left_join_without_time_bound", timeless, "append"),
     ]
 
 
 def stream_job_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on sound and unsound jobs: why each is refused, or its rows in a trial run."""
-    with Workspace(spark, data_dir, [WORD_EVENTS.feed, *PERSON_EVENTS], "precheck") as workspace:
+    formats = (WORD_EVENTS, SEX_EVENTS, AGE_EVENTS)
+    with Workspace(spark, data_dir, [each.feed for each in formats], "precheck") as workspace:
         job = workspace.job()
-        hot = tuple(hot_names(spark, data_dir).values())
-        return precheck(job, _candidates(job, hot, *workspace.streams()))
+        events, sexes, ages = map(well_formed, workspace.streams(), formats)
+        options = histories(DataFolder(spark, data_dir))
+        join = joins.person_join(job, sexes, ages, joins.ANSWER_TIME, MINUTE, **options)
+        return precheck(job, [*_window_candidates(events), *_join_candidates(join)])
 
 
 def stream_lifecycle_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start, batches and end of the join's stream and of its two quarantine streams."""
     with Workspace(spark, data_dir, PERSON_EVENTS, "lifecycle") as workspace:
         job = workspace.job(Malformed.QUARANTINE)
+        job.settings[STATE_ROW_COUNTS] = "true"
         log = LifecycleLog(job.output / "lifecycle")
         job.add_watcher(log)
-        joins.pair_person_events(job, *workspace.streams(), **hot_names(spark, data_dir))
+        options = histories(DataFolder(spark, data_dir))
+        joins.pair_person_events(job, *workspace.streams(), **options)
         job.run()
     return with_utc_wall_clocks(log.read())

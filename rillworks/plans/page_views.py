@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.jobs import lateness, page_views
-from rillworks.plans.running import run_at_once, run_hourly, run_report
+from rillworks.locations import materialize
+from rillworks.operators.frames import with_utc_wall_clocks
+from rillworks.plans.workspace import Workspace, play_back, run_at_once, run_hourly, run_report
 from rillworks.reports.feed_health import sweep_watermark_delays
 from rillworks.streaming.job import Malformed
 
@@ -28,6 +30,15 @@ def closed_window_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_hourly(spark, data_dir, job, _EVENTS, malformed=Malformed.QUARANTINE)
 
 
+def open_window_pv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that the hourly job still holds in its state when the input ends."""
+    with Workspace(spark, data_dir, [_EVENTS], "open_windows") as workspace:
+        replay, job = workspace.replay(), workspace.following_job()
+        page_views.append_closed_window_views(job, *replay.streams)
+        play_back(replay, job)
+        return with_utc_wall_clocks(materialize(page_views.read_open_windows(job), "open_windows"))
+
+
 def watermarked_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running figures of every minute after each hourly batch that changed it."""
     return run_hourly(spark, data_dir, page_views.log_window_updates, _EVENTS)

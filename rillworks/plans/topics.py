@@ -1,19 +1,36 @@
 """Topic jobs, with `topic_records` standing in for the broker and folders for output topics."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.text import decode_utf8
 from rillworks.functions.times import HOUR, slot_of
 from rillworks.jobs import consumers, topics
-from rillworks.plans.running import run_at_once, run_hourly, run_report
+from rillworks.operators.frames import with_utc_wall_clocks
+from rillworks.plans.workspace import Workspace, play_back, run_at_once, run_report
 from rillworks.reports.message_log import audit_offsets, measure_group_lag
+from rillworks.sources.kafka import subscribe
 from rillworks.sources.parquet import DataFolder
+from rillworks.streaming.tables import Result
 
 _RECORDS = "topic_records"
 
 
-def _message_texts() -> list:
+def _run_topic_hourly(
+    spark: SparkSession, data_dir: str, define: Callable[..., Result], topic: str, **arguments
+) -> DataFrame:
+    """Stream one topic into a job, one batch per clock hour of its records' times."""
+    with Workspace(spark, data_dir, [_RECORDS], define.__name__) as workspace:
+        replay = workspace.replay("record_ts", lambda records: subscribe(records, topic))
+        job = workspace.following_job()
+        result = define(job, *replay.streams, **arguments)
+        play_back(replay, job)
+    return with_utc_wall_clocks(result.read())
+
+
+def _message_texts() -> list[Column]:
     return [decode_utf8(F.col(part)).alias(f"record_{part}") for part in ("key", "value")]
 
 
@@ -41,15 +58,8 @@ def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_word_counts_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word totals of the search topic that an hourly job sends to `word-totals`."""
-    sent = run_hourly(
-        spark,
-        data_dir,
-        topics.republish_word_totals,
-        _RECORDS,
-        arrival="record_ts",
-        topics="search-text",
-        to_topic="word-totals",
-    )
+    job = topics.republish_word_totals
+    sent = _run_topic_hourly(spark, data_dir, job, "search-text", to_topic="word-totals")
     return sent.select("topic", "batch_hour", *_message_texts())
 
 
@@ -65,8 +75,7 @@ def topic_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and exact distinct words per closed minute of the topic of word events."""
-    job = topics.count_closed_topic_windows
-    return run_hourly(spark, data_dir, job, _RECORDS, arrival="record_ts", topics="word-events")
+    return _run_topic_hourly(spark, data_dir, topics.count_closed_topic_windows, "word-events")
 
 
 def consumer_group_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.jobs import words
-from rillworks.plans.running import run_at_once, run_hourly, run_report
+from rillworks.plans.workspace import run_at_once, run_hourly, run_report
 from rillworks.reports.audience import find_trending_words
 from rillworks.streaming.job import Malformed
 

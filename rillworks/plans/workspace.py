@@ -6,12 +6,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.locations import new_work_folder
-from rillworks.operators.frames import with_utc_wall_clocks
+from rillworks.operators.frames import unchanged, with_utc_wall_clocks
+from rillworks.session import SHUFFLE_PARTITIONS
 from rillworks.sources.parquet import DataFolder
 from rillworks.sources.replay import HourlyReplay
 from rillworks.streaming.job import Job, Malformed
-from rillworks.streaming.settings import IDLE_BATCHES, STATE_PARTITIONS, state_partitions
-from rillworks.streaming.tables import Result
+from rillworks.streaming.settings import IDLE_BATCHES, STATE_ROW_COUNTS, state_partitions
+from rillworks.streaming.tables import Result, Transform
 
 
 class Workspace:
@@ -37,21 +38,26 @@ class Workspace:
     def streams(self) -> list[DataFrame]:
         return [self._data.stream(name) for name in self._tables]
 
-    def replay(self, arrival: str = "arrived_at") -> HourlyReplay:
-        feeds = [self._data.table(name) for name in self._tables]
+    def replay(self, arrival: str = "arrived_at", narrow: Transform = unchanged) -> HourlyReplay:
+        """Prepare the tables, or the part that `narrow` leaves, to be played back by the hour."""
+        feeds = [narrow(self._data.table(name)) for name in self._tables]
         return HourlyReplay(feeds, arrival, self._scratch / "replay")
 
     def job(self, malformed: Malformed = Malformed.SKIP, **options) -> Job:
         """Return a job with as many partitions of state as the size of the input calls for."""
         cores = self.spark.sparkContext.defaultParallelism
-        partitions = state_partitions(self._data.size(*self._tables), cores)
+        settings = {
+            SHUFFLE_PARTITIONS: str(state_partitions(self._data.size(*self._tables), cores)),
+            # Keeping count of the state costs a read per write, and helps only to watch it grow.
+            STATE_ROW_COUNTS: "false",
+        }
         return Job(
             self.spark,
             self._folder.name,
             (self._folder / "output").path,
             checkpoint=(self._scratch / "progress").path,
             malformed=malformed,
-            settings={STATE_PARTITIONS: str(partitions)},
+            settings=settings,
             **options,
         )
 
@@ -83,27 +89,26 @@ def run_hourly(
     data_dir: str,
     define: Callable[..., Result],
     *tables: str,
-    arrival: str = "arrived_at",
     malformed: Malformed = Malformed.SKIP,
     **arguments,
 ) -> DataFrame:
-    """Stream tables into a job, one batch per clock hour of their `arrival` column."""
+    """Stream tables of lines into a job, one batch per clock hour of their arrival."""
     with Workspace(spark, data_dir, tables, define.__name__) as workspace:
-        replay = workspace.replay(arrival)
-        job = workspace.following_job(malformed)
+        replay, job = workspace.replay(), workspace.following_job(malformed)
         result = define(job, *replay.streams, **arguments)
-        with job:
-            for _ in replay.deliveries():
-                job.catch_up()
-            if _has_watermark(job):
-                replay.deliver_nothing()
-                job.catch_up()
+        play_back(replay, job)
     return with_utc_wall_clocks(result.read())
 
 
-def _has_watermark(job: Job) -> bool:
-    reports = (query.lastProgress for query in job.queries)
-    return any(report and "watermark" in report.eventTime for report in reports)
+def play_back(replay: HourlyReplay, job: Job) -> None:
+    """Run a following job through all hours, and then let its last watermark take effect."""
+    with job:
+        for _ in replay.deliveries():
+            job.catch_up()
+        reports = (query.lastProgress for query in job.queries)
+        if any(report and "watermark" in report.eventTime for report in reports):
+            replay.deliver_nothing()
+            job.catch_up()
 
 
 def run_report(
@@ -112,3 +117,11 @@ def run_report(
     """Hand whole tables to a batch report."""
     data = DataFolder(spark, data_dir)
     return with_utc_wall_clocks(report(*map(data.table, tables)))
+
+
+def run_feed_report(
+    spark: SparkSession, data_dir: str, report: Callable[..., DataFrame], feeds: Sequence[str]
+) -> DataFrame:
+    """Hand whole feeds to a batch report that takes them by name."""
+    data = DataFolder(spark, data_dir)
+    return with_utc_wall_clocks(report({feed: data.table(feed) for feed in feeds}))

@@ -12,12 +12,13 @@ from rillworks.jobs.joins import ANSWER_TIME
 from rillworks.operators.matches import with_partners
 from rillworks.operators.parsing import well_formed
 from rillworks.operators.ranking import top_per_key
-from rillworks.operators.running import with_running_sum
+from rillworks.operators.running_totals import with_running_sum
 from rillworks.operators.windows import row_count
 from rillworks.operators.words import explode_words
+from rillworks.sources.inputs import Lines
 
 
-def split_new_from_returning(lines: DataFrame, *, window: timedelta = 2 * MINUTE) -> DataFrame:
+def split_new_from_returning(lines: Lines, *, window: timedelta = 2 * MINUTE) -> DataFrame:
     """Split each window's visitors into new and returning ones, with the audience so far."""
     presence = (
         well_formed(lines, VISITS)
@@ -36,7 +37,7 @@ def split_new_from_returning(lines: DataFrame, *, window: timedelta = 2 * MINUTE
 
 
 def find_trending_words(
-    lines: DataFrame,
+    lines: Lines,
     *,
     window: timedelta = 10 * MINUTE,
     slide: timedelta = 5 * MINUTE,
@@ -70,8 +71,8 @@ def find_trending_words(
 
 
 def measure_match_rates(
-    sex_lines: DataFrame,
-    age_lines: DataFrame,
+    sex_lines: Lines,
+    age_lines: Lines,
     *,
     window: timedelta = 10 * MINUTE,
     within: timedelta = ANSWER_TIME,
@@ -83,10 +84,12 @@ def measure_match_rates(
 
     events = F.sum("events")
     matched = F.sum(F.when(F.col("partners") > 0, F.col("events")).otherwise(0))
-    wait = (F.unix_micros("first_partner") - F.unix_micros("ts1")) / micros(SECOND)
+    # Summed in whole microseconds, so that the order of the rows cannot change the last digits.
+    wait = (F.unix_micros("first_partner") - F.unix_micros("ts1")).cast("decimal(20)")
+    seconds_waited = F.sum(wait * F.col("events")).cast("double") / micros(SECOND)
     return answered.groupBy(floor_time("ts1", window).alias("window_start")).agg(
         events.alias("sex_events"),
         matched.alias("matched_events"),
         (matched / events).alias("match_rate"),
-        F.try_divide(F.sum(wait * F.col("events")), matched).alias("mean_wait_seconds"),
+        F.try_divide(seconds_waited, matched).alias("mean_wait_seconds"),
     )

@@ -1,24 +1,25 @@
 """Totals of booked values per region and account. Null is a key value like any other."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.locations import Location
 from rillworks.operators.frames import union_all
+from rillworks.sources.inputs import Bookings
 from rillworks.streaming.tables import SnapshotTable
 
 _KEYS = ("region_code", "account_id")
 _TOTALS = "region_code int, account_id bigint, previous_sum bigint, sum_val bigint, outcome string"
 
 
-def total_bookings(extracts: Sequence[DataFrame]) -> DataFrame:
+def total_bookings(extracts: Sequence[Bookings]) -> DataFrame:
     """Stack extracts, keeping equal rows, and sum `val` per region and account."""
     return union_all(extracts).groupBy(*_KEYS).agg(F.sum("val").alias("sum_val"))
 
 
-def merge_extract(extract: DataFrame, *, totals: str, extract_no: int) -> DataFrame:
+def merge_extract(extract: Bookings, *, totals: str, extract_no: int) -> DataFrame:
     """Add an extract to the totals stored in a folder, and return the new totals.
 
     Extracts are numbered in rising order. One whose number has been applied changes nothing.
@@ -48,11 +49,11 @@ def merge_extract(extract: DataFrame, *, totals: str, extract_no: int) -> DataFr
     return stored.read()
 
 
-def values_frame(spark: SparkSession, values: Iterable[int | None]) -> DataFrame:
-    """Distribute a local list of integers as the column `val`."""
-    return spark.createDataFrame([(value,) for value in values], "val int")
+def increment_table(table: Bookings) -> DataFrame:
+    """Return each `val` of a table with its successor, which is exact at the 32-bit limit."""
+    return table.select("val", (F.col("val").cast("bigint") + 1).alias("next_val"))
 
 
-def increment(values: DataFrame) -> DataFrame:
-    """Return each `val` with its successor, which is exact at the 32-bit limit."""
-    return values.select("val", (F.col("val").cast("bigint") + 1).alias("next_val"))
+def increment_list(spark: SparkSession, values: Sequence[int]) -> DataFrame:
+    """Distribute a local list of integers, and return each with its successor."""
+    return increment_table(spark.createDataFrame([(value,) for value in values], "val int"))

@@ -13,19 +13,20 @@ from rillworks.operators.frames import union_all
 from rillworks.operators.lookups import lookup_join
 from rillworks.operators.parsing import malformed, well_formed
 from rillworks.operators.windows import row_count
+from rillworks.sources.inputs import Lines
 
 _FEED_HOUR = ["feed", "batch_hour"]
 _QUANTILES = {"p50_delay": 0.5, "p95_delay": 0.95, "p99_delay": 0.99}
 _RANK_ACCURACY = 10_000
 
 
-def count_copies(lines: DataFrame) -> DataFrame:
+def count_copies(lines: Lines) -> DataFrame:
     """Count how often each distinct line is stored, to reconcile a load with its source."""
     return lines.groupBy("line").agg(row_count("copies"))
 
 
-def gate_batches(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Tell for each feed and hour whether a strict load would pass, and else where it would stop."""
+def gate_batches(feeds: Mapping[str, Lines]) -> DataFrame:
+    """Tell for each feed and hour whether a strict load would pass, or where it would stop."""
     arrival = F.struct("arrived_at", "line_id")
     faults = (
         union_all(malformed(lines, FORMATS[feed]) for feed, lines in feeds.items())
@@ -50,7 +51,7 @@ def gate_batches(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def delay_quantiles(feeds: Mapping[str, DataFrame]) -> DataFrame:
+def estimate_delay_quantiles(feeds: Mapping[str, Lines]) -> DataFrame:
     """Estimate per feed and hour how many seconds lines take to arrive, to help set watermarks."""
 
     def delays(feed: str, lines: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def delay_quantiles(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def sweep_watermark_delays(
-    lines: DataFrame,
+    lines: Lines,
     *,
     delay_seconds: Sequence[int] = (0, 10, 60, 300, 600, 1800, 3600),
     window: timedelta = MINUTE,

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from rillworks.operators import offsets
 from rillworks.operators.frames import union_all
 from rillworks.operators.offsets import BLOCK, PARTITION
-from rillworks.operators.running import accumulate
+from rillworks.operators.running_totals import accumulate
+from rillworks.sources.inputs import Commits, Records
 
 # A partition's blocks are put in order 2**16 at a time.
 _STRETCH_BITS = 16
 
 
-def audit_offsets(records: DataFrame) -> DataFrame:
+def audit_offsets(records: Records) -> DataFrame:
     """Check each partition for redelivered records and for gaps in its offsets."""
     extent = F.col("last_offset") - F.col("first_offset") + 1
     return offsets.offset_spans(offsets.offset_blocks(records)).select(
@@ -27,13 +28,14 @@ def audit_offsets(records: DataFrame) -> DataFrame:
     )
 
 
-def measure_group_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
+def measure_group_lag(commits: Commits, records: Records) -> DataFrame:
     """Show how far each group is behind in each partition, in offsets and in actual records.
 
     Records are counted once, backwards from each partition's end, and each group then looks up the
     count at its position. More groups thus add no further passes over the log.
     """
-    positions = offsets.group_positions(commits).withColumn("block", offsets.block_of("next_offset"))
+    position_block = offsets.block_of("next_offset")
+    positions = offsets.group_positions(commits).withColumn("block", position_block)
     at_positions = positions.select(*BLOCK, F.lit(0).cast("bigint").alias("mask"))
     blocks = offsets.merge_offset_blocks(union_all([offsets.offset_blocks(records), at_positions]))
     from_block_on = accumulate(

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -17,6 +19,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     defaults = {
+        # Noting the Python line behind every column would add to the time of every batch.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -24,6 +28,11 @@ def build_session(
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Return how many tasks should share a large shuffle, at least one for each core."""
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside the block and put the earlier values back afterwards.

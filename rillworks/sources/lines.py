@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.text import decode_utf8
 
+_FILE_TIME = "_metadata.file_modification_time"
+
 
 def _as_lines(rows: DataFrame, arrived_at: Column) -> DataFrame:
     # These sources don't number their lines, so a random 64-bit number tells them apart.
@@ -15,6 +17,12 @@ def _as_lines(rows: DataFrame, arrived_at: Column) -> DataFrame:
     )
 
 
+def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Read the lines that `stream_text_folder` would find there now."""
+    rows = spark.read.option("recursiveFileLookup", True).text(path)
+    return _as_lines(rows, F.col(_FILE_TIME))
+
+
 def stream_text_folder(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -25,13 +33,14 @@ def stream_text_folder(
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_lines(reader.text(path), F.col("_metadata.file_modification_time"))
+    return _as_lines(reader.text(path), F.col(_FILE_TIME))
 
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Read lines from a TCP socket, each with the time it was received.
 
-    A socket cannot be read twice, so this suits trials only: a job on it cannot be resumed.
+    Every stream opens a connection of its own, so give a job these lines through `sinks.spool`.
+    All lines pass through one process, which suits trials only.
     """
     reader = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True)
     return _as_lines(reader.load(), F.col("timestamp"))

@@ -3,13 +3,19 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rillworks.locations import Location
 from rillworks.sources import schemas
 
 
+def _declared(rows: DataFrame, schema: str) -> DataFrame:
+    # Spark adds a column for each level of `name=value` folders, declared or not.
+    return rows.select(*StructType.fromDDL(schema).names)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    return _declared(spark.read.schema(schema).parquet(path), schema)
 
 
 def stream_parquet(
@@ -23,7 +29,14 @@ def stream_parquet(
         # The file source takes folders and patterns, so a file goes in as a pattern for itself.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return reader.parquet(path)
+    return _declared(reader.parquet(path), schema)
+
+
+def stream_parquet_tree(folder: Location, schema: StructType) -> DataFrame:
+    """Follow all files below a folder that may not exist yet, whatever its sub-folders' names."""
+    folder.make_folder()
+    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(folder.path)
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rillworks.functions.times import HOUR, slot_of
 from rillworks.locations import Location
 from rillworks.operators.frames import union_all
+from rillworks.sources.parquet import stream_parquet_tree
 
 _MIN_ROWS_PER_FILE = 10_000
 _FILES_PER_CORE = 8
@@ -32,10 +33,8 @@ class HourlyReplay:
         rows = union_all(feed.withColumn("feed_no", F.lit(no)) for no, feed in enumerate(feeds))
         self._sort_into_hours(rows, arrival)
         self._hours = self._waiting.numbers("hour")
-        self._delivered.make_folder()
 
-        reader = folder.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        arriving = reader.parquet(self._delivered.path)
+        arriving = stream_parquet_tree(self._delivered, rows.schema)
         self.streams = [
             arriving.where(F.col("feed_no") == no).drop("feed_no") for no in range(len(feeds))
         ]
@@ -45,12 +44,13 @@ class HourlyReplay:
 
     def _sort_into_hours(self, rows: DataFrame, arrival: str) -> None:
         files = _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        (
-            rows.withColumn("hour", slot_of(arrival, HOUR))
-            .write.partitionBy("hour")
-            .option("maxRecordsPerFile", max(_MIN_ROWS_PER_FILE, rows.count() // files))
-            .parquet(self._waiting.path)
-        )
+        options = {
+            "maxRecordsPerFile": max(_MIN_ROWS_PER_FILE, rows.count() // files),
+            # Lines seldom repeat, so building a dictionary of them would be wasted work.
+            "parquet.enable.dictionary": False,
+        }
+        hourly = rows.withColumn("hour", slot_of(arrival, HOUR))
+        hourly.write.partitionBy("hour").options(**options).parquet(self._waiting.path)
 
     def deliveries(self) -> Iterator[datetime]:
         """Deliver each hour that has rows and yield its start; the next waits for the caller."""

@@ -1,12 +1,13 @@
 """A set of streams that share an output folder and start, fail and stop together."""
 
 import json
+import uuid
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 from enum import StrEnum
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rillworks.functions.times import duration_text
@@ -14,7 +15,9 @@ from rillworks.locations import Location
 from rillworks.session import scoped_settings
 from rillworks.streaming.listeners import StreamWatcher
 from rillworks.streaming.settings import stream_settings
-from rillworks.streaming.tables import LogTable
+from rillworks.streaming.tables import Console, LogTable
+
+_IDENTITY_FILE = "_job_id"
 
 
 class Malformed(StrEnum):
@@ -26,10 +29,10 @@ class Malformed(StrEnum):
 
 
 class UnsoundJobError(ValueError):
-    """A stream was refused before it read anything, as its output could never be right."""
+    """A job was refused before it read anything, as its output could never be right."""
 
-    def __init__(self, stream: str, reason: str):
-        super().__init__(f"{stream}: {reason}")
+    def __init__(self, name: str, reason: str):
+        super().__init__(f"{name}: {reason}")
         self.reason = reason
 
 
@@ -39,8 +42,8 @@ class Job:
     Without `every`, a run handles the input that is there and ends. With it, the job looks for
     new input at that interval until it is stopped. Either way, a later run with the same folders
     goes on where this one ended. Progress is saved inside `output` unless `checkpoint` is given;
-    the two belong together. `after_batch` is called with a batch's number once a batch-wise sink
-    has stored it.
+    the two belong together. With `console`, every batch is printed as well as stored.
+    `after_batch` is called with a batch's number once a batch-wise sink has stored it.
     """
 
     def __init__(
@@ -52,7 +55,7 @@ class Job:
         checkpoint: str | None = None,
         every: timedelta | None = None,
         malformed: Malformed = Malformed.QUARANTINE,
-        console: bool = False,
+        console: Console | None = None,
         settings: Mapping[str, str] | None = None,
         after_batch: Callable[[int], None] = lambda batch_id: None,
     ):
@@ -72,9 +75,7 @@ class Job:
 
     def table[T: LogTable](self, kind: type[T], name: str, *arguments, **options) -> T:
         """Declare a table in the job's output folder."""
-        table = kind(self.output / name, *arguments, **options)
-        table.echo = self.console
-        return table
+        return kind(self.output / name, *arguments, console=self.console, **options)
 
     def add_stream(self, name: str, writer: DataStreamWriter, label: str | None = None) -> None:
         """Declare a stream. `name` keys its saved progress; `label` is the name Spark shows."""
@@ -87,17 +88,23 @@ class Job:
         """Have a listener attached to the session for as long as the job runs."""
         self._watchers.append(watcher)
 
-    def pinned[T](self, name: str, value: T) -> T:
-        """Return the value given at the job's first run, for choices that its state rests on."""
+    def pinned[T](self, name: str, choose: Callable[[], T]) -> T:
+        """Make a choice that the job's state rests on at its first run, and keep to it after."""
         file = self.checkpoint / f"{name}.json"
         if not file.exists():
-            self.checkpoint.add_file(file.name, json.dumps(value))
+            self.checkpoint.add_file(file.name, json.dumps(choose()))
         return json.loads(file.read_text())
 
+    def state(self, stream: str, **options) -> DataFrame:
+        """Return what a stream remembered after its last batch, as `key` and `value`."""
+        reader = self.spark.read.format("statestore").options(**options)
+        return reader.load((self.checkpoint / stream).path)
+
     def start(self) -> "Job":
         """Start the streams, the one declared last first: if it is refused, nothing has run."""
         if self._running:
             raise RuntimeError(f"job {self.name} is running already")
+        self._tie_output_to_progress()
         self._running, self.queries = True, []
         for watcher in self._watchers:
             self.spark.streams.addListener(watcher)
@@ -110,6 +117,16 @@ class Job:
             raise
         return self
 
+    def _tie_output_to_progress(self) -> None:
+        # With other progress, batch numbers would repeat and new batches be taken for stored ones.
+        identity = self.pinned("identity", lambda: uuid.uuid4().hex)
+        mark = self.output / _IDENTITY_FILE
+        if not mark.exists():
+            self.output.add_file(_IDENTITY_FILE, identity)
+        elif mark.read_text() != identity:
+            reason = f"{self.output.path} was not written with the progress in {self.checkpoint.path}"
+            raise UnsoundJobError(self.name, reason)
+
     def _start_stream(self, name: str) -> StreamingQuery:
         writer = self._writers[name]
         if self.every is None:
@@ -130,7 +147,8 @@ class Job:
 
     def catch_up(self) -> None:
         """Block until the running streams have handled all input that is there."""
-        for query in self.queries:
+        # In the order of declaration, since a stream may read what an earlier one writes.
+        for query in reversed(self.queries):
             query.processAllAvailable()
 
     def stop(self) -> None:

@@ -49,6 +49,7 @@ class StreamWatcher(StreamingQueryListener):
             "input_rows_per_second": progress.inputRowsPerSecond,
             "processed_rows_per_second": progress.processedRowsPerSecond,
             "state_rows": sum(operator.numRowsTotal for operator in state),
+            "state_bytes": sum(operator.memoryUsedBytes for operator in state),
             "watermark_local": self._local(progress.eventTime.get("watermark")),
         }
         self.record(self._entry("progress", progress, progress.timestamp) | figures)
@@ -64,7 +65,7 @@ class StreamWatcher(StreamingQueryListener):
                 self._changed.notify_all()
 
     def wait_for_end(self, run_ids: Iterable[str]) -> None:
-        """Block until the ends of these runs are recorded; events arrive a moment after the fact."""
+        """Block until the ends of these runs are recorded, which is a moment after the fact."""
         awaited = set(map(str, run_ids))
         with self._changed:
             if not self._changed.wait_for(lambda: awaited <= self._ended, _END_TIMEOUT_SECONDS):
@@ -111,7 +112,7 @@ class LifecycleLog(StreamWatcher, Result):
         "query_id string, run_id string, query_name string, event string, "
         "happened_at timestamp_ltz, batch_id bigint, batch_millis bigint, input_rows bigint, "
         "input_rows_per_second double, processed_rows_per_second double, state_rows bigint, "
-        "watermark_local string, failure string"
+        "state_bytes bigint, watermark_local string, failure string"
     )
 
     def __init__(self, folder: Location, zone: str = LOCAL_ZONE):

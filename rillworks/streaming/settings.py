@@ -10,7 +10,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 CHAINED_WINDOWS = "spark.sql.streaming.statefulOperator.allowMultiple"
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_ROW_COUNTS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 # These decide what a job returns.
 _REQUIRED = {
@@ -28,7 +28,7 @@ _PREFERRED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# On a local disk, Hadoop already keeps checksums, and its default renaming starts a process per file.
+# On a local disk, Hadoop keeps checksums anyway, and its default way to rename starts a process.
 _PREFERRED_ON_LOCAL_DISK = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -37,7 +37,7 @@ _PREFERRED_ON_LOCAL_DISK = {
 }
 
 # Compressed bytes of input that are worth a partition of state, and that one should not exceed.
-_LEAST_PARTITION_BYTES = 2**20
+_LEAST_PARTITION_BYTES = 256 * 2**10
 _MOST_PARTITION_BYTES = 64 * 2**20
 _MOST_PARTITIONS_PER_CORE = 8
 

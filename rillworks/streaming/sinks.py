@@ -1,15 +1,19 @@
-"""The ways in which a job can deliver a stream. Each stores every batch exactly once."""
+"""The ways in which a job can deliver a stream. Those to a folder store each batch exactly once."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rillworks.operators.frames import no_rows, union_all
+from rillworks.operators.frames import no_rows, unchanged
 from rillworks.operators.ranking import latest_per_key
+from rillworks.sources.parquet import stream_parquet_tree
+from rillworks.streaming.batches import each_batch
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import (
+    Console,
     LogTable,
     MergeTable,
     Result,
@@ -19,29 +23,27 @@ from rillworks.streaming.tables import (
 )
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
-def _schema_after(finish: Transform, rows: DataFrame) -> StructType:
-    return finish(no_rows(rows.sparkSession, rows.schema)).schema
-
-
 def append(job: Job, name: str, rows: DataFrame, label: str | None = None) -> Result:
     """Append a stream's final rows to a Parquet folder."""
-    path = (job.output / name).path
+    folder = job.output / name
     if job.console:
         show(job, f"{name}_console", rows)
-    job.add_stream(name, rows.writeStream.format("parquet").option("path", path), label)
-    return View(lambda: job.spark.read.schema(rows.schema).parquet(path))
+    job.add_stream(name, rows.writeStream.format("parquet").option("path", folder.path), label)
+
+    def read() -> DataFrame:
+        if not folder.exists():
+            return no_rows(job.spark, rows.schema)
+        return job.spark.read.schema(rows.schema).parquet(folder.path)
+
+    return View(read)
 
 
 def log(
-    job: Job, name: str, rows: DataFrame, mode: str = "append", finish: Transform = _unchanged
+    job: Job, name: str, rows: DataFrame, mode: str = "append", finish: Transform = unchanged
 ) -> LogTable:
     """Keep what each batch emits, after one pass through `finish`."""
     table = job.table(LogTable, name, _schema_after(finish, rows))
-    _store_batches(job, name, rows, mode, table, lambda batch, batch_id: finish(batch))
+    into_table(job, table, rows, finish, mode)
     return table
 
 
@@ -55,7 +57,7 @@ def upsert(job: Job, name: str, totals: DataFrame, keys: Sequence[str]) -> Resul
         return latest_per_key(versions, keys, ["batch_id"])
 
     table = job.table(MergeTable, name, _schema_after(numbered, totals), newest)
-    _store_batches(job, name, totals, "update", table, numbered)
+    _store_batches(job, table, totals, numbered, "update")
     return table.view(lambda rows: rows.drop("batch_id"))
 
 
@@ -72,80 +74,43 @@ def fold(
     This needs no stream state, so it suits totals too fine-grained to be worth keeping twice.
     """
     table = job.table(MergeTable, name, _schema_after(summarize, rows), merge)
-    _store_batches(job, name, rows, mode, table, lambda batch, batch_id: summarize(batch))
+    into_table(job, table, rows, summarize, mode)
     return table
 
 
-def replace(job: Job, name: str, totals: DataFrame, finish: Transform | None = None) -> Result:
+def replace(job: Job, name: str, totals: DataFrame, finish: Transform = unchanged) -> Result:
     """Replace the whole stored result of an aggregate after every batch.
 
-    `finish` may do anything to the complete result first, such as ordering it.
+    `finish` may do anything to the complete result first, even order it, which takes two passes.
     """
-    table = job.table(SnapshotTable, name, _schema_after(finish or _unchanged, totals))
-    if finish is None:
-        _store_batches(job, name, totals, "complete", table, lambda batch, batch_id: batch)
-    else:
+    table = job.table(SnapshotTable, name, _schema_after(finish, totals))
 
-        def store(batch_id: int, batch: DataFrame) -> None:
-            table.write(finish(batch), batch_id)
+    def store(batch_id: int, batch: DataFrame) -> None:
+        table.write(finish(batch), batch_id)
 
+    if finish is unchanged:
+        into_table(job, table, totals, mode="complete")
+    else:
         each_batch(job, name, store, totals, mode="complete")
     return table
 
 
-def _store_batches(
-    job: Job,
-    name: str,
-    rows: DataFrame,
-    mode: str,
-    table: LogTable,
-    prepare: Callable[[DataFrame, int], DataFrame],
+def into_table(
+    job: Job, table: LogTable, rows: DataFrame, finish: Transform = unchanged, mode: str = "append"
 ) -> None:
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if not table.write(prepare(batch, batch_id), batch_id):
-            # A repeated batch must still be computed, since that is what updates the state.
-            batch.write.format("noop").mode("append").save()
-        job.after_batch(batch_id)
-
-    job.add_stream(name, rows.writeStream.outputMode(mode).foreachBatch(store))
+    """Write each batch to a table that is declared already, after one pass through `finish`."""
+    _store_batches(job, table, rows, lambda batch, batch_id: finish(batch), mode)
 
 
-def each_batch(
-    job: Job,
-    name: str,
-    handle: Callable[..., None],
-    *streams: DataFrame,
-    mode: str = "append",
-    label: str | None = None,
-) -> None:
-    """Call `handle(batch_id, *batches)` for every batch that has rows, one frame per stream.
+def spool(job: Job, name: str, rows: DataFrame) -> DataFrame:
+    """Store a source that can be read only once, such as a socket, and stream it from there.
 
-    The streams run as one query, so they are cut into the same batches. Each batch is computed
-    once, however often it is used. After a failure the last call is made again, so `handle` must
-    read tables as they were `before` its batch.
+    Any number of streams can then read the rows, and resume after a stop.
     """
-
-    def dispatch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                handle(batch_id, *(_untagged(batch, no, rows) for no, rows in enumerate(streams)))
-        finally:
-            batch.unpersist()
-        job.after_batch(batch_id)
-
-    together = union_all(_tagged(rows, no) for no, rows in enumerate(streams))
-    job.add_stream(name, together.writeStream.outputMode(mode).foreachBatch(dispatch), label)
-
-
-def _tagged(rows: DataFrame, stream_no: int) -> DataFrame:
-    renamed = rows.toDF(*(f"{name}_{stream_no}" for name in rows.columns))
-    return renamed.withColumn("stream", F.lit(stream_no))
-
-
-def _untagged(batch: DataFrame, stream_no: int, like: DataFrame) -> DataFrame:
-    own = batch.where(F.col("stream") == stream_no)
-    return own.select(*(f"{name}_{stream_no}" for name in like.columns)).toDF(*like.columns)
+    folder = job.output / f"spool_{name}"
+    # The source has no position to return to, so each run counts its batches afresh.
+    into_table(job, LogTable(folder / f"run-{uuid.uuid4().hex}", rows.schema), rows)
+    return stream_parquet_tree(folder, rows.schema)
 
 
 def publish(
@@ -162,14 +127,33 @@ def publish(
     return None
 
 
-def show(
-    job: Job, name: str, rows: DataFrame, mode: str = "append", truncate: bool = False
-) -> None:
+def show(job: Job, name: str, rows: DataFrame, mode: str = "append") -> None:
     """Print each batch. Spark gathers the whole batch to do so, so keep this to small streams."""
-    writer = rows.writeStream.outputMode(mode).format("console").option("truncate", truncate)
-    job.add_stream(name, writer)
+    console = job.console or Console()
+    writer = rows.writeStream.outputMode(mode).format("console")
+    job.add_stream(name, writer.options(numRows=console.rows, truncate=console.truncate))
 
 
 def discard(job: Job, name: str, rows: DataFrame, mode: str = "append") -> None:
     """Compute a stream and keep nothing of it, for a trial run."""
     job.add_stream(name, rows.writeStream.outputMode(mode).format("noop"))
+
+
+def _schema_after(finish: Transform, rows: DataFrame) -> StructType:
+    return finish(no_rows(rows.sparkSession, rows.schema)).schema
+
+
+def _store_batches(
+    job: Job,
+    table: LogTable,
+    rows: DataFrame,
+    prepare: Callable[[DataFrame, int], DataFrame],
+    mode: str,
+) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if not table.write(prepare(batch, batch_id), batch_id):
+            # A repeated batch must still be computed, since that is what updates the state.
+            batch.write.format("noop").mode("append").save()
+        job.after_batch(batch_id)
+
+    job.add_stream(table.location.name, rows.writeStream.outputMode(mode).foreachBatch(store))

@@ -1,11 +1,13 @@
 """Result tables: plain Parquet, one sub-folder per batch.
 
 A batch is written under a hidden name and then renamed to `batch=<number>`. Readers thus never
-see half of one, and a batch that Spark delivers again after a failure is not stored twice.
+see half of one, and a batch that Spark delivers again after a failure is not stored twice. A table
+removes outdated folders only if it wrote them itself, in the current run.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -19,6 +21,14 @@ Transform = Callable[[DataFrame], DataFrame]
 SEED_BATCH = -1
 
 
+@dataclass(frozen=True)
+class Console:
+    """How batches are printed: how many rows of each, and whether long values are cut."""
+
+    rows: int = 20
+    truncate: bool = False
+
+
 class Result(ABC):
     """What a job has produced so far. It can be read while the job runs, and afterwards."""
 
@@ -45,45 +55,45 @@ class LogTable(Result):
     """Holds the rows of all its batches."""
 
     def __init__(
-        self, location: Location, schema: StructType | str, partition_by: Sequence[str] = ()
+        self,
+        location: Location,
+        schema: StructType | str,
+        *,
+        partition_by: Sequence[str] = (),
+        console: Console | None = None,
     ):
         self.location = location
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.echo = False
         self._partition_by = partition_by
-        self._made_in_this_run: list[tuple[int, Location]] = []
+        self._console = console
+        self._made_in_this_run: set[str] = set()
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is, or as it was before a batch."""
-        return self._load([f"batch={number}" for number in self._numbers("batch", before)])
+        return self._load([_batch_folder(number) for number in self.batch_ids(before)])
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self._load([f"batch={batch_id}"])
+        return self._load([_batch_folder(batch_id)])
 
-    def batch_ids(self) -> list[int]:
-        return self._numbers("batch")
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        return [no for no in self.location.numbers("batch") if before is None or no < before]
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch. If it is stored already, leave the rows uncomputed and return False."""
-        stored = self._store(rows, "batch", batch_id)
-        if stored and self.echo:
+        if (self.location / _batch_folder(batch_id)).exists():
+            return False
+        self._store(rows, _batch_folder(batch_id))
+        if self._console:
             print(f"{self.location.name}, batch {batch_id}")
-            self.read_batch(batch_id).show(truncate=False)
-        return stored
+            self.read_batch(batch_id).show(self._console.rows, self._console.truncate)
+        return True
 
-    def _store(self, rows: DataFrame, label: str, number: int) -> bool:
-        target = self.location / f"{label}={number}"
-        if target.exists():
-            return False
+    def _store(self, rows: DataFrame, folder: str) -> None:
         draft = self.location.draft()
         declared = [rows[field.name].cast(field.dataType.simpleString()) for field in self.schema]
         rows.select(*declared).write.partitionBy(*self._partition_by).parquet(draft.path)
-        draft.move_to(target)
-        self._made_in_this_run.append((number, target))
-        return True
-
-    def _numbers(self, label: str, before: int | None = None) -> list[int]:
-        return [no for no in self.location.numbers(label) if before is None or no < before]
+        draft.move_to(self.location / folder)
+        self._made_in_this_run.add(folder)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         spark = self.location.spark
@@ -95,9 +105,10 @@ class LogTable(Result):
         paths = [(self.location / folder).path for folder in folders]
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def _discard_own_before(self, number: int) -> None:
-        while self._made_in_this_run and self._made_in_this_run[0][0] < number:
-            self._made_in_this_run.pop(0)[1].discard()
+    def _discard_own_except(self, needed: Collection[str]) -> None:
+        for folder in self._made_in_this_run.difference(needed):
+            (self.location / folder).discard()
+            self._made_in_this_run.remove(folder)
 
 
 class SnapshotTable(LogTable):
@@ -109,42 +120,95 @@ class SnapshotTable(LogTable):
     versions_kept = 4
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._load([f"batch={number}" for number in self._numbers("batch", before)[-1:]])
+        return self._load([_batch_folder(number) for number in self.batch_ids(before)[-1:]])
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         stored = super().write(rows, batch_id)
-        self._discard_own_before(self.batch_ids()[-self.versions_kept :][0])
+        newest = self.batch_ids()[-self.versions_kept :]
+        self._discard_own_except([_batch_folder(number) for number in newest])
         return stored
 
 
+@dataclass(frozen=True)
+class _Span:
+    """The batches that one folder of a `MergeTable` stands for."""
+
+    first: int
+    last: int
+
+    @property
+    def folder(self) -> str:
+        single = self.first == self.last
+        return _batch_folder(self.last) if single else f"batches={self.first}..{self.last}"
+
+
 class MergeTable(LogTable):
     """Holds what `merge` makes of all its batches, so a batch costs only the rows it changes.
 
-    Each batch must be merged in itself. Now and then all batches are merged into one folder,
-    `upto=<number>`, so that reading never has more than a few folders to combine.
+    Each batch must be merged in itself. Every few batches, the newest folders are merged into one,
+    `batches=<first>..<last>`. An older folder joins in only once the newer ones have grown to half
+    its size. So reading has few folders to combine, and a large table is seldom written anew.
     """
 
-    most_folders = 16
+    batches_per_merge = 16
 
-    def __init__(self, location: Location, schema: StructType | str, merge: Transform):
-        super().__init__(location, schema)
+    def __init__(
+        self,
+        location: Location,
+        schema: StructType | str,
+        merge: Transform,
+        *,
+        console: Console | None = None,
+    ):
+        super().__init__(location, schema, console=console)
         self._merge = merge
 
     def read(self, before: int | None = None) -> DataFrame:
-        folders = self._current_folders(before)
-        rows = self._load(folders)
-        return self._merge(rows) if len(folders) > 1 else rows
+        return self._merged(self._spans(before))
+
+    def read_matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, but merge and return only rows whose key is among the distinct `keys`."""
+        versions = self._load([span.folder for span in self._spans(before)])
+        return self._merge(versions.join(keys, keys.columns, "left_semi"))
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
-        stored = super().write(rows, batch_id)
-        if len(self._current_folders()) >= self.most_folders:
-            previous = self._numbers("upto")
-            self._store(self.read(before=batch_id + 1), "upto", batch_id)
-            if previous:
-                self._discard_own_before(previous[-1])
-        return stored
+        spans = self._spans()
+        if any(span.first <= batch_id <= span.last for span in spans):
+            return False
+        super().write(rows, batch_id)
+        self._compact([*spans, _Span(batch_id, batch_id)])
+        return True
 
-    def _current_folders(self, before: int | None = None) -> list[str]:
-        base = self._numbers("upto", before)[-1:]
-        batches = [no for no in self._numbers("batch", before) if not base or no > base[0]]
-        return [f"upto={no}" for no in base] + [f"batch={no}" for no in batches]
+    def _merged(self, spans: Sequence[_Span]) -> DataFrame:
+        rows = self._load([span.folder for span in spans])
+        return self._merge(rows) if len(spans) > 1 else rows
+
+    def _spans(self, before: int | None = None) -> list[_Span]:
+        """Return the fewest folders that hold each batch once, the oldest first."""
+        stored = []
+        for label, _, numbers in (name.partition("=") for name in self.location.names()):
+            if label in ("batch", "batches"):
+                ends = numbers.split("..")
+                stored.append(_Span(int(ends[0]), int(ends[-1])))
+        chosen = []
+        for span in sorted(stored, key=lambda span: (span.first, -span.last)):
+            uncovered = not chosen or span.first > chosen[-1].last
+            if uncovered and (before is None or span.last < before):
+                chosen.append(span)
+        return chosen
+
+    def _compact(self, spans: list[_Span]) -> None:
+        due = sum(span.first == span.last for span in spans)
+        if due < self.batches_per_merge:
+            return
+        sizes = [(self.location / span.folder).size() for span in spans]
+        while due < len(spans) and sizes[-due - 1] <= 2 * sum(sizes[-due:]):
+            due += 1
+        merged = _Span(spans[-due].first, spans[-1].last)
+        self._store(self._merged(spans[-due:]), merged.folder)
+        # What was just merged stays until the next time, for readers and for a repeated batch.
+        self._discard_own_except([span.folder for span in (*spans, merged)])
+
+
+def _batch_folder(batch_id: int) -> str:
+    return f"batch={batch_id}"

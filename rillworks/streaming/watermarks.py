@@ -5,16 +5,15 @@ list or count late rows therefore note the greatest event times after each batch
 """
 
 import json
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rillworks.functions.times import micros
 from rillworks.locations import Location
-from rillworks.streaming.job import Job
 
 
 @dataclass(frozen=True)
@@ -47,40 +46,36 @@ class Watermark:
         """Tell whether a time is strictly before the watermark."""
         return F.coalesce(time < self.time, F.lit(False))
 
+    def after(self, seen_micros: Mapping[str, int | None]) -> "Watermark":
+        """Return the watermark once these event times have been seen too. It never goes back."""
+        greatest = {
+            feed: max({time, seen_micros[feed]} - {None}, default=None)
+            for feed, time in self.greatest_micros.items()
+        }
+        return replace(self, greatest_micros=greatest)
 
-class WatermarkLedger:
-    """Keeps the watermark from batch to batch, and across restarts, beside the job's progress.
 
-    `times` gives each feed's event time, as a column that is null in the rows of other feeds.
-    """
+class WatermarkLedger:
+    """Keeps the watermark of some feeds from batch to batch, and across restarts."""
 
-    def __init__(self, job: Job, times: Mapping[str, Column], delay: timedelta):
-        self._folder = job.checkpoint / "watermarks"
-        self._times = times
-        self._delay = delay
+    def __init__(self, folder: Location, feeds: Sequence[str], delay: timedelta):
+        self._folder = folder
+        self._initial = Watermark(dict.fromkeys(feeds), delay)
         self._made_in_this_run: list[Location] = []
 
     def before(self, batch_id: int) -> Watermark:
         """Return the watermark that judges a batch: the one that earlier batches have set."""
         earlier = [number for number in self._folder.numbers("batch") if number < batch_id]
         if not earlier:
-            return Watermark(dict.fromkeys(self._times), self._delay)
-        noted = (self._folder / f"batch={earlier[-1]}").read_text()
-        return Watermark(json.loads(noted), self._delay)
-
-    def advance(self, batch_id: int, rows: DataFrame) -> Watermark:
-        """Note a batch's event times for later batches, and return the batch's own watermark."""
-        watermark = self.before(batch_id)
-        if not (self._folder / f"batch={batch_id}").exists():
-            greatest = [
-                F.greatest(F.max(F.unix_micros(time)), F.lit(watermark.greatest_micros[feed]))
-                for feed, time in self._times.items()
-            ]
-            self._note(batch_id, dict(zip(self._times, rows.agg(*greatest).first())))
-        return watermark
-
-    def _note(self, batch_id: int, greatest_micros: Mapping[str, int | None]) -> None:
-        entry = self._folder.add_file(f"batch={batch_id}", json.dumps(greatest_micros))
+            return self._initial
+        return self._initial.after(json.loads((self._folder / f"batch={earlier[-1]}").read_text()))
+
+    def note(self, batch_id: int, watermark: Watermark) -> None:
+        """Note the watermark that a batch leaves behind, unless an earlier attempt has."""
+        entry = self._folder / f"batch={batch_id}"
+        if entry.exists():
+            return
+        self._folder.add_file(entry.name, json.dumps(watermark.greatest_micros))
         self._made_in_this_run.append(entry)
         # A repeated batch looks one entry back, and nothing looks further.
         if len(self._made_in_this_run) > 2:

@@ -1,39 +1,19 @@
 """How a plan's result is held against its SQL statement."""
 
-import inspect
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from rillworks.plans import (
-    bookings,
-    enrichment,
-    ingest,
-    joins,
-    operations,
-    page_views,
-    topics,
-    visits,
-    words,
-)
-from rillworks.plans.sql import stated_plans, statement
+from rillworks.plans.sql import statement
 from rillworks.sources.schemas import BY_TABLE
 
 Rows = list[dict]
 
-PLANS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (bookings, enrichment, ingest, joins, operations, page_views, topics, visits, words)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if name in stated_plans()
-}
-
 
 def run_sql(sql: str, data_dir: Path) -> Rows:
     with duckdb.connect() as connection:
