@@ -29,8 +29,9 @@ def _epoch() -> Column:
 
 
 def _read_as_utc(text: Column) -> Column:
-    since_epoch = F.timestamp_diff("MICROSECOND", _epoch(), text.try_cast("timestamp_ntz"))
-    return F.timestamp_micros(since_epoch)
+    # `timestamp_diff` would go through the session's zone, and shift times that its clocks skip.
+    since_epoch = text.try_cast("timestamp_ntz") - _epoch()
+    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
 
 
 def parse_time(text: Column) -> Column:

@@ -36,11 +36,11 @@ def run_sql(
     if people is not None:
         views["people"] = people
     rows = _select_from(job.spark, views, statement)
-    if mode == "append":
-        return sinks.append(job, "rows", rows)
     if mode == "complete":
         return sinks.replace(job, "rows", rows)
-    return sinks.upsert(job, "rows", rows, keys) if keys else sinks.log(job, "rows", rows, mode)
+    if mode == "update" and keys:
+        return sinks.upsert(job, "rows", rows, keys)
+    return sinks.log(job, "rows", rows, mode)
 
 
 def _feed_rows(job: Job, name: str, lines: DataFrame, delay: timedelta | None) -> DataFrame:

@@ -39,7 +39,7 @@ def keep_one_visit_per_user(job: Job, lines: LineStream, *, delay: timedelta = M
     That takes one entry of state per user for good; `keep_first_visit_for_a_while` forgets users.
     """
     visits = accept(job, lines, VISITS, delay).select("uid", "word", "ts", batch_hour())
-    return sinks.append(job, "visits", drop_repeats(visits, ["uid"]))
+    return sinks.log(job, "visits", drop_repeats(visits, ["uid"]))
 
 
 def drop_resent_visits(job: Job, lines: LineStream, *, delay: timedelta = MINUTE) -> Result:

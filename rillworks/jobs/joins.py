@@ -94,7 +94,7 @@ def pair_person_events(
     join = person_join(job, sexes, ages, within, delay, sex_history, age_history)
     job.add_watcher(WatermarkLogger(zone))
     if how == "inner":
-        return sinks.append(job, "pairs", join.pairs().select(*PAIR_COLUMNS), JOIN_STREAM)
+        return sinks.log(job, "pairs", join.pairs().select(*PAIR_COLUMNS), label=JOIN_STREAM)
 
     def settled(batch: DataFrame) -> DataFrame:
         return settle_leftovers(batch).select(*PAIR_COLUMNS)

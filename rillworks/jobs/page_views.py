@@ -26,6 +26,7 @@ from rillworks.streaming.job import Job
 from rillworks.streaming.tables import MergeTable, Result
 
 _ANNOUNCED = "word string, window_start timestamp_ltz, cnt bigint"
+_OPEN_WINDOWS = "window_start timestamp_ltz, window_end timestamp_ltz, pv bigint"
 
 
 def _pv_uv_per_window(events: DataFrame, window: timedelta) -> DataFrame:
@@ -69,12 +70,15 @@ def append_closed_window_views(
     A line is dropped if its window was closed before its batch began.
     """
     events = accept(job, lines, WORD_EVENTS, delay)
-    return sinks.append(job, "windows", _pv_uv_per_window(events, window))
+    return sinks.log(job, "windows", _pv_uv_per_window(events, window))
 
 
 def read_open_windows(job: Job) -> DataFrame:
     """Return `pv` so far of the windows that `append_closed_window_views` is still holding."""
-    return job.state("windows").select(
+    state = job.state("windows")
+    if state is None:
+        return job.spark.createDataFrame([], _OPEN_WINDOWS)
+    return state.select(
         F.col("key.window.start").alias("window_start"),
         F.col("key.window.end").alias("window_end"),
         F.col("value.count").alias("pv"),
@@ -109,7 +113,7 @@ def append_windows_of_run(
     """
     counts = pv_per_window(accept(job, lines, WORD_EVENTS, delay), window)
     marked = counts.select("window_start", "pv", F.lit(run_hour).alias("run_hour"))
-    return sinks.append(job, "windows", marked)
+    return sinks.log(job, "windows", marked)
 
 
 def roll_up_closed_hours(job: Job, lines: LineStream, *, delay: timedelta = MINUTE) -> Result:
@@ -135,7 +139,7 @@ def roll_up_closed_hours(job: Job, lines: LineStream, *, delay: timedelta = MINU
         F.timestamp_micros(F.min_by("minute", busiest_first)).alias("peak_minute"),
     )
     named = hours.drop("window_end").withColumnRenamed("window_start", "hour_start")
-    return sinks.append(job, "hours", named)
+    return sinks.log(job, "hours", named)
 
 
 def count_merged_feeds(
@@ -162,7 +166,7 @@ def count_merged_feeds(
     merged = union_all(watermarked(stream, "ts", delay) for stream in streams)
     per_feed = [F.count_if(F.col("feed") == feed).alias(feed) for feed in feeds]
     counts = aggregate_windows(merged, time_window("ts", window), *per_feed)
-    return sinks.append(job, "windows", counts.drop("window_end"))
+    return sinks.log(job, "windows", counts.drop("window_end"))
 
 
 def announce_new_words(

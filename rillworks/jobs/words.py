@@ -123,4 +123,4 @@ def count_closed_sliding_words(
 ) -> Result:
     """Append the word counts of each overlapping window once, when the watermark closes it."""
     counts = _sliding_word_counts(accept(job, lines, PHRASES, delay), window, slide)
-    return sinks.append(job, "counts", counts)
+    return sinks.log(job, "counts", counts)

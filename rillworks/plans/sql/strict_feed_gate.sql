@@ -3,7 +3,8 @@ SELECT feed, batch_hour, count(*) AS input_lines, count(reason) AS malformed_lin
     coalesce(min(place) FILTER (reason IS NOT NULL) - 1, count(*)) AS lines_before,
     count(reason) = 0 AS passed
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY feed, batch_hour ORDER BY arrived_at, line_id) AS place
+    SELECT *,
+        row_number() OVER (PARTITION BY feed, batch_hour ORDER BY arrived_at, line_id) AS place
     FROM checked_lines
 )
 GROUP BY feed, batch_hour

@@ -1,6 +1,7 @@
 """Topic jobs, with `topic_records` standing in for the broker and folders for output topics."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,7 @@ from pyspark.sql import functions as F
 from rillworks.functions.text import decode_utf8
 from rillworks.functions.times import HOUR, slot_of
 from rillworks.jobs import consumers, topics
-from rillworks.operators.frames import with_utc_wall_clocks
-from rillworks.plans.workspace import Workspace, play_back, run_at_once, run_report
+from rillworks.plans.workspace import run_at_once, run_hourly, run_report
 from rillworks.reports.message_log import audit_offsets, measure_group_lag
 from rillworks.sources.kafka import subscribe
 from rillworks.sources.parquet import DataFolder
@@ -22,12 +22,10 @@ def _run_topic_hourly(
     spark: SparkSession, data_dir: str, define: Callable[..., Result], topic: str, **arguments
 ) -> DataFrame:
     """Stream one topic into a job, one batch per clock hour of its records' times."""
-    with Workspace(spark, data_dir, [_RECORDS], define.__name__) as workspace:
-        replay = workspace.replay("record_ts", lambda records: subscribe(records, topic))
-        job = workspace.following_job()
-        result = define(job, *replay.streams, **arguments)
-        play_back(replay, job)
-    return with_utc_wall_clocks(result.read())
+    own_records = partial(subscribe, topics=topic)
+    return run_hourly(
+        spark, data_dir, define, _RECORDS, arrival="record_ts", narrow=own_records, **arguments
+    )
 
 
 def _message_texts() -> list[Column]:

@@ -89,12 +89,14 @@ def run_hourly(
     data_dir: str,
     define: Callable[..., Result],
     *tables: str,
+    arrival: str = "arrived_at",
+    narrow: Transform = unchanged,
     malformed: Malformed = Malformed.SKIP,
     **arguments,
 ) -> DataFrame:
-    """Stream tables of lines into a job, one batch per clock hour of their arrival."""
+    """Stream tables into a job, one batch per clock hour of their `arrival` column."""
     with Workspace(spark, data_dir, tables, define.__name__) as workspace:
-        replay, job = workspace.replay(), workspace.following_job(malformed)
+        replay, job = workspace.replay(arrival, narrow), workspace.following_job(malformed)
         result = define(job, *replay.streams, **arguments)
         play_back(replay, job)
     return with_utc_wall_clocks(result.read())

@@ -27,6 +27,8 @@ class Subscription:
     start: str = "latest"
 
     def __post_init__(self):
+        if not (self.brokers and topic_names(self.topics)):
+            raise ValueError("a subscription needs at least one broker")
         if self.start not in ("earliest", "latest"):
             raise ValueError(f"start must be 'earliest' or 'latest', not {self.start!r}")
 

@@ -95,10 +95,12 @@ class Job:
             self.checkpoint.add_file(file.name, json.dumps(choose()))
         return json.loads(file.read_text())
 
-    def state(self, stream: str, **options) -> DataFrame:
-        """Return what a stream remembered after its last batch, as `key` and `value`."""
-        reader = self.spark.read.format("statestore").options(**options)
-        return reader.load((self.checkpoint / stream).path)
+    def state(self, stream: str, **options) -> DataFrame | None:
+        """Return what a stream remembers, as `key` and `value`, or None before its first batch."""
+        progress = self.checkpoint / stream
+        if not any(name.isdigit() for name in (progress / "commits").names()):
+            return None
+        return self.spark.read.format("statestore").options(**options).load(progress.path)
 
     def start(self) -> "Job":
         """Start the streams, the one declared last first: if it is refused, nothing has run."""
@@ -124,7 +126,7 @@ class Job:
         if not mark.exists():
             self.output.add_file(_IDENTITY_FILE, identity)
         elif mark.read_text() != identity:
-            reason = f"{self.output.path} was not written with the progress in {self.checkpoint.path}"
+            reason = f"{self.output.path} doesn't belong to the progress in {self.checkpoint.path}"
             raise UnsoundJobError(self.name, reason)
 
     def _start_stream(self, name: str) -> StreamingQuery:

@@ -23,12 +23,16 @@ from rillworks.streaming.tables import (
 )
 
 
-def append(job: Job, name: str, rows: DataFrame, label: str | None = None) -> Result:
-    """Append a stream's final rows to a Parquet folder."""
+def append(job: Job, name: str, rows: DataFrame) -> Result:
+    """Append the rows of a stream that has no watermark, through Spark's own file sink.
+
+    After a failure, that sink skips a repeated batch unread, so the batch's event times would never
+    move the watermark. A stream with a watermark therefore goes to `log`, which computes it again.
+    """
     folder = job.output / name
     if job.console:
         show(job, f"{name}_console", rows)
-    job.add_stream(name, rows.writeStream.format("parquet").option("path", folder.path), label)
+    job.add_stream(name, rows.writeStream.format("parquet").option("path", folder.path))
 
     def read() -> DataFrame:
         if not folder.exists():
@@ -39,11 +43,16 @@ def append(job: Job, name: str, rows: DataFrame, label: str | None = None) -> Re
 
 
 def log(
-    job: Job, name: str, rows: DataFrame, mode: str = "append", finish: Transform = unchanged
+    job: Job,
+    name: str,
+    rows: DataFrame,
+    mode: str = "append",
+    finish: Transform = unchanged,
+    label: str | None = None,
 ) -> LogTable:
     """Keep what each batch emits, after one pass through `finish`."""
     table = job.table(LogTable, name, _schema_after(finish, rows))
-    into_table(job, table, rows, finish, mode)
+    _store_batches(job, table, rows, lambda batch, batch_id: finish(batch), mode, label)
     return table
 
 
@@ -149,6 +158,7 @@ def _store_batches(
     rows: DataFrame,
     prepare: Callable[[DataFrame, int], DataFrame],
     mode: str,
+    label: str | None = None,
 ) -> None:
     def store(batch: DataFrame, batch_id: int) -> None:
         if not table.write(prepare(batch, batch_id), batch_id):
@@ -156,4 +166,5 @@ def _store_batches(
             batch.write.format("noop").mode("append").save()
         job.after_batch(batch_id)
 
-    job.add_stream(table.location.name, rows.writeStream.outputMode(mode).foreachBatch(store))
+    writer = rows.writeStream.outputMode(mode).foreachBatch(store)
+    job.add_stream(table.location.name, writer, label)
