@@ -1,9 +1,15 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from rillworks import build_session
+from rillworks import Job, build_session
+from tests.support.feeding import Inbox
+from tests.support.odd_tables import write_empty_tables, write_odd_tables
+
+_CASES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +32,60 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> Path:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory) -> Path:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def started_cases():
+    with ThreadPoolExecutor(_CASES_AT_ONCE) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, spark, started_cases):
+    """Run `check(session, **parameters)` for this case, with the test's other cases alongside.
+
+    A small stream spends most of its time waiting, so one at a time would leave the cores idle.
+    """
+    pool, outcomes = started_cases
+
+    def run(check):
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in outcomes:
+                session = spark.newSession()
+                outcomes[case.nodeid] = pool.submit(check, session, **case.callspec.params)
+        outcomes[request.node.nodeid].result()
+
+    return run
+
+
+@pytest.fixture
+def new_job(spark, tmp_path):
+    """Make jobs that share one output folder, so that each resumes the one before."""
+    return lambda **options: Job(spark, "test", str(tmp_path / "output"), **options)
+
+
+@pytest.fixture
+def live_job(new_job):
+    """A job that keeps running and takes up new input at once."""
+    return new_job(every=timedelta(0), malformed="skip")
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox")
+
+
+@pytest.fixture
+def other_inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "other_inbox")

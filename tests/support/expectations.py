@@ -41,7 +41,8 @@ def assert_same(actual: Rows, expected: Rows, without: tuple[str, ...] = ()) ->
     ours, theirs = _bag(actual, without), _bag(expected, without)
     surplus, missing = list(ours - theirs), list(theirs - ours)
     assert not surplus and not missing, (
-        f"{len(surplus)} surplus, such as {surplus[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(surplus)} surplus, such as {surplus[:3]}; "
+        f"{len(missing)} missing, such as {missing[:3]}"
     )
 
 
@@ -99,7 +100,8 @@ def _one_query_id(actual: Rows, expected: Rows) -> None:
     assert all(row["query_id"] and row["query_id"] == actual[0]["query_id"] for row in actual)
 
 
-_CHECKS = {
+# The plans whose values are estimates, or are partly left open.
+LOOSER_CHECKS = {
     "arrival_delay_quantiles": _quantiles_are_close_in_rank,
     "closed_window_pv_uv": _uv_is_close,
     "dedup_visits_by_uid": _one_allowed_visit_per_user,
@@ -116,4 +118,4 @@ _CHECKS = {
 
 def assert_meets_statement(plan: str, result: DataFrame, data_dir: Path) -> None:
     actual = [row.asDict() for row in result.collect()]
-    _CHECKS.get(plan, assert_same)(actual, run_sql(statement(plan), data_dir))
+    LOOSER_CHECKS.get(plan, assert_same)(actual, run_sql(statement(plan), data_dir))
