@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,8 +71,12 @@ def _run_job(spark: SparkSession, given: Namespace) -> DataFrame | None:
         return rows if can_be_reread(address) else sinks.spool(job, name, rows)
 
     result = call(given.function, given, open_stream, job=job)
-    if not given.no_run:
+    if given.drain:
         job.run()
+    elif not given.no_run:
+        # Ctrl-C is the ordinary way to end a job that would run for good.
+        with suppress(KeyboardInterrupt):
+            job.run()
     return None if result is None else result.read()
 
 

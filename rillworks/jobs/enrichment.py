@@ -116,7 +116,7 @@ def count_closed_windows_by_sex(
     Events are counted per name first, so the lookup meets each name once per window.
     """
     windows = job.table(LogTable, "windows", _WINDOWS_BY_SEX)
-    sexes = listed_sex(people)
+    sexes = job.cache(listed_sex(people))
 
     def roll_up(batch_id: int, names: DataFrame) -> None:
         enriched = names.join(sexes, "name", "left")

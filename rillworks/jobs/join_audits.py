@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillworks.feeds import AGE_EVENTS, SEX_EVENTS
 from rillworks.functions.times import LOCAL_ZONE, MINUTE, batch_hour, local_text
-from rillworks.jobs.joins import ANSWER_TIME, JOIN_STREAM, PAIR_COLUMNS, person_join
+from rillworks.jobs.joins import ANSWER_TIME, JOIN_STREAM, PAIR_COLUMNS, hot_names, person_join
 from rillworks.operators.frames import unchanged, union_all
 from rillworks.operators.matches import near, with_partners
 from rillworks.operators.parsing import LineFormat, check_lines
@@ -57,8 +57,10 @@ def _count_partners(asking: DataFrame, events: DataFrame, within: timedelta) ->
             "since": F.when(_is_sex_event(), F.col("ts")).otherwise(F.col("ts") - within),
         }
     )
-    offered = events.withColumn("wants_sex_event", _is_sex_event())
-    counted = with_partners(sought, "since", offered, "ts", ["name", "wants_sex_event"], within)
+    nearby = near(events, "ts", asking, "ts", ["name"], within)
+    offered = nearby.withColumn("wants_sex_event", _is_sex_event())
+    keys = ["name", "wants_sex_event"]
+    counted = with_partners(sought, "since", offered, "ts", keys, within, hot=hot_names(events))
     return counted.select(*asking.columns, "partners")
 
 
@@ -82,8 +84,7 @@ def keep_late_join_events(
         late.write(events.where(batch.watermark.has_reached(F.col("ts"))), batch.id)
 
     def with_losses(dropped: DataFrame) -> DataFrame:
-        nearby = near(all_events.read(), "ts", dropped, "ts", ["name"], within)
-        counted = _count_partners(dropped, nearby, within)
+        counted = _count_partners(dropped, all_events.read(), within)
         return counted.withColumnRenamed("partners", "lost_matches")
 
     stream = _both_feeds(job, sex_lines, age_lines)

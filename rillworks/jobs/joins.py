@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from rillworks.feeds import AGE_EVENTS, SEX_EVENTS
 from rillworks.functions.times import HOUR, LOCAL_ZONE, MINUTE
 from rillworks.jobs.enrichment import listed_sex, names_in, people_by_name
-from rillworks.operators.frames import unchanged
+from rillworks.operators.frames import unchanged, union_all
 from rillworks.operators.interval_joins import IntervalJoin, Outer, Side, settle_leftovers
 from rillworks.operators.lookups import lookup_join
 from rillworks.operators.matches import near, with_partners
 from rillworks.operators.ranking import latest_per_key
 from rillworks.operators.skew import HotKeys, find_hot_keys
 from rillworks.operators.windows import watermarked
-from rillworks.session import shuffle_tasks
 from rillworks.sources.inputs import Events, EventStream, Lines, LineStream, People
 from rillworks.streaming import sinks
 from rillworks.streaming.batches import each_batch
@@ -47,12 +46,12 @@ def _identified(events: DataFrame, id_name: str) -> DataFrame:
 
 
 def _hot_keys(job: Job, label: str, history: DataFrame | None, key: str) -> HotKeys:
-    def find() -> HotKeys:
-        if history is None:
-            return {}
-        return find_hot_keys(history, F.col(key), shuffle_tasks(job.spark))
+    return job.pinned(label, lambda: {} if history is None else find_hot_keys(history, key))
 
-    return job.pinned(f"hot_{label}", find)
+
+def hot_names(*events: DataFrame) -> HotKeys:
+    """Find the names that are very busy in these tables together."""
+    return find_hot_keys(union_all(rows.select("name") for rows in events), "name")
 
 
 def person_join(
@@ -68,8 +67,8 @@ def person_join(
     sexes, ages = _identified(sex_events, "sex_line_id"), _identified(age_events, "age_line_id")
     if delay is not None:
         sexes, ages = watermarked(sexes, "ts1", delay), watermarked(ages, "ts2", delay)
-    left = Side(sexes, "ts1", _hot_keys(job, "sex_names", names_in(sex_history), "name"))
-    right = Side(ages, "ts2", _hot_keys(job, "age_names", names_in(age_history), "name"))
+    left = Side(sexes, "ts1", _hot_keys(job, "hot_sex_names", names_in(sex_history), "name"))
+    right = Side(ages, "ts2", _hot_keys(job, "hot_age_names", names_in(age_history), "name"))
     return IntervalJoin(left, right, "name", within)
 
 
@@ -163,8 +162,9 @@ def keep_first_answers(
         old_sexes, old_ages = all_sexes.read(before=batch_id), all_ages.read(before=batch_id)
         asking = new_sexes.unionByName(near(old_sexes, "ts1", new_ages, "ts2", ["name"], within))
         offered = new_ages.unionByName(near(old_ages, "ts2", asking, "ts1", ["name"], within))
-        earliest = F.struct("ts2", "age_line_id", "age")
-        found = with_partners(asking, "ts1", offered, "ts2", ["name"], within, earliest)
+        hot = hot_names(old_sexes, old_ages, new_sexes, new_ages)
+        first = F.struct("ts2", "age_line_id", "age")
+        found = with_partners(asking, "ts1", offered, "ts2", ["name"], within, hot=hot, first=first)
         answers.write(found.where(F.col("partners") > 0).select("*", "first_partner.*"), batch_id)
         all_sexes.write(new_sexes, batch_id)
         all_ages.write(new_ages, batch_id)
@@ -189,7 +189,7 @@ def pair_clicks_with_purchases(
             "user_id", F.col("event_id").alias(f"{kind}_id"), F.col("ts").alias(f"{kind}_ts")
         )
         earlier = None if history is None else history.where(of_kind)
-        return Side(rows, f"{kind}_ts", _hot_keys(job, f"{kind}_users", earlier, "user_id"))
+        return Side(rows, f"{kind}_ts", _hot_keys(job, f"hot_{kind}_users", earlier, "user_id"))
 
     join = IntervalJoin(side("click"), side("purchase"), "user_id", within)
     return sinks.append(job, "pairs", join.pairs(unbounded_state=True))

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.operators.skew import dealt_lane, find_hot_keys, lane_count, numbered_copies
-from rillworks.session import shuffle_tasks
+from rillworks.operators.skew import spread_join
 
 BROADCAST_LIMIT = 64 * 2**20
 
@@ -47,10 +46,4 @@ def lookup_join(
         raise ValueError(f"a lookup join cannot keep the lookup's unmatched rows ({how!r})")
     if bytes_in_memory(lookup) <= broadcast_limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-
-    key, known = keys[0], history if rows.isStreaming else rows
-    tasks = shuffle_tasks(rows.sparkSession)
-    hot = {} if known is None else find_hot_keys(known, F.col(key), tasks)
-    dealt = rows.withColumn("_lane", dealt_lane(rows, key, hot))
-    copied = lookup.withColumn("_lane", numbered_copies(lane_count(key, hot)))
-    return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+    return spread_join(rows, lookup, keys, how, like=history if rows.isStreaming else rows)

@@ -1,21 +1,22 @@
 """How many partners a row has within an interval, and which comes first, without listing pairs.
 
-Pairs grow with the square of a busy key's rows. Here the events at or after each end of an
-interval are counted by a running total, and the difference is the number of partners.
+Pairs grow with the square of a busy key's rows. Here the events from each end of an interval on
+are counted by a running total, and the difference is the number of partners.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillworks.functions.times import SECOND, floor_divide, micros, slot_of
 from rillworks.operators.frames import union_all
 from rillworks.operators.running_totals import accumulate
+from rillworks.operators.skew import HotKeys, is_hot, spread_join
 
-# The events of one key are sorted in stretches of this length, each instant counted once.
-_STRETCH = 10 * SECOND
+# The events of a hot key are sorted in stretches of this length, each instant counted once.
+_STRETCH = SECOND
 
 
 def with_partners(
@@ -25,68 +26,74 @@ def with_partners(
     time: str,
     keys: Sequence[str],
     length: timedelta,
+    *,
+    hot: HotKeys,
     first: Column | None = None,
 ) -> DataFrame:
     """Add `partners`: the events of equal keys from `start` to `length` later, both included.
 
-    If `first` is given, `first_partner` is its least value among those events, null without any.
-    It must order events by time before anything else: the time, or a struct that begins with it.
+    `first_partner` is the least value of `first` among these events, null without any. That is
+    their time, or a given struct that begins with it. `hot` holds the busy values of the first key.
     """
-    minima = [] if first is None else ["first_partner"]
-    later = _events_from_each_end(rows, start, events, time, keys, length, first)
-    is_start = F.col("_sign") == 1
-    interval_start = F.col("_at") - F.when(is_start, 0).otherwise(micros(length) + 1)
-    intervals = later.groupBy(*keys, F.timestamp_micros(interval_start).alias(start)).agg(
-        F.sum(F.col("_sign") * F.col("partners")).alias("partners"),
-        *(F.min(F.when(is_start, F.col(name))).alias(name) for name in minima),
-    )
-    answers = intervals.select(
+    asking = rows.withColumn("_at", F.unix_micros(start))
+    offered = events.dropna(subset=[*keys, time]).select(
         *keys,
-        start,
-        "partners",
-        *(F.when(F.col("partners") > 0, F.col(name)).alias(name) for name in minima),
+        F.unix_micros(time).alias("_at"),
+        (F.col(time) if first is None else first).alias("_event"),
     )
-    return rows.join(answers, [*keys, start], "left").fillna(0, ["partners"])
+    busy, span = is_hot(keys[0], hot), micros(length) + 1
+    found = _key_by_key(asking.where(~busy), offered.where(~busy), keys, span)
+    if hot:
+        of_busy = _stretch_by_stretch(asking.where(busy), offered.where(busy), keys, span)
+        found = found.unionByName(of_busy)
+    first_partner = F.when(F.col("partners") > 0, F.col("_event")).alias("first_partner")
+    return found.select(*rows.columns, "partners", first_partner)
 
 
-def _events_from_each_end(
-    rows: DataFrame,
-    start: str,
-    events: DataFrame,
-    time: str,
-    keys: Sequence[str],
-    length: timedelta,
-    first: Column | None,
+def _key_by_key(asking: DataFrame, offered: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
+    """Add `partners` and the next `_event` in one shuffle, which gives each key to one task."""
+    backwards = Window.partitionBy(*keys).orderBy(F.desc("_at"))
+    from_start = backwards.rangeBetween(Window.unboundedPreceding, 0)
+    past_end = backwards.rangeBetween(Window.unboundedPreceding, -span)
+    totals = {
+        "partners": F.count("_event").over(from_start) - F.count("_event").over(past_end),
+        "_event": F.min("_event").over(from_start),
+    }
+    together = union_all([asking.withColumn("_asks", F.lit(True)), offered])
+    return together.withColumns(totals).where("_asks").drop("_asks")
+
+
+def _stretch_by_stretch(
+    asking: DataFrame, offered: DataFrame, keys: Sequence[str], span: int
 ) -> DataFrame:
-    """Total the events from each interval's start on (`_sign` 1) and past its end (`_sign` -1)."""
-    firsts = {} if first is None else {"first_partner": first}
-    opening = F.unix_micros(start)
+    """Add the same columns in several shuffles, none of which gives a key to one task."""
+    at, is_start = F.col("_at"), F.col("_sign") == 1
     ends = F.array(
-        F.struct(opening.alias("_at"), F.lit(1).alias("_sign")),
-        F.struct((opening + micros(length) + 1).alias("_at"), F.lit(-1).alias("_sign")),
-    )
-    end_points = rows.select(*keys, F.inline(ends), F.lit(0).alias("partners"))
-    event_points = events.select(
-        *keys,
-        F.unix_micros(time).alias("_at"),
-        F.lit(0).alias("_sign"),
-        F.lit(1).alias("partners"),
-        *(value.alias(name) for name, value in firsts.items()),
+        F.struct(at, F.lit(1).alias("_sign")),
+        F.struct((at + span).alias("_at"), F.lit(-1).alias("_sign")),
     )
     points = (
-        union_all([end_points, event_points])
+        union_all([asking.select(*keys, F.inline(ends)), offered.withColumn("_sign", F.lit(0))])
         .groupBy(*keys, "_at", "_sign")
-        .agg(F.sum("partners").alias("partners"), *(F.min(name).alias(name) for name in firsts))
+        .agg(F.count("_event").alias("_events"), F.min("_event").alias("_event"))
     )
-    backwards = accumulate(
+    from_point_on = accumulate(
         points,
         keys,
-        block=-floor_divide(F.col("_at"), micros(_STRETCH)),
-        order=[F.desc("_at"), F.abs("_sign")],
-        sums=["partners"],
-        minima=list(firsts),
+        block=-floor_divide(at, micros(_STRETCH)),
+        order=[at.desc(), F.abs("_sign")],
+        sums=["_events"],
+        minima=["_event"],
+    )
+    intervals = (
+        from_point_on.where(F.col("_sign") != 0)
+        .groupBy(*keys, F.when(is_start, at).otherwise(at - span).alias("_at"))
+        .agg(
+            F.sum(F.col("_sign") * F.col("_events")).alias("partners"),
+            F.min(F.when(is_start, F.col("_event"))).alias("_event"),
+        )
     )
-    return backwards.where(F.col("_sign") != 0)
+    return spread_join(asking, intervals, ["_at", *keys], "inner", like=asking)
 
 
 def near(

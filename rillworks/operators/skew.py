@@ -5,11 +5,13 @@ these. Joined on key and lane, every pair still meets exactly once.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.session import shuffle_tasks
+
 # The number of lanes of each hot value of a key column, which is given as text.
 HotKeys = Mapping[str, int]
 
@@ -22,21 +24,19 @@ _LEAST_HOT_ROWS = 5_000
 _SAMPLED_PER_HOT_KEY = 200
 
 
-def find_hot_keys(
-    rows: DataFrame, key: Column, tasks: int, least_rows: int = _LEAST_HOT_ROWS
-) -> HotKeys:
+def find_hot_keys(rows: DataFrame, key: str, tasks: int | None = None) -> HotKeys:
     """Return the keys that are too busy for one of `tasks`, each with enough lanes to even it out.
 
     There can be only about `tasks` such keys, or a hundred if that is more. They are judged from a
     sample, which is enough: lanes change how a join is spread, never what it returns.
     """
-    total = rows.count()
-    hot_from = max(total * min(_HOT_SHARE, 1 / tasks), least_rows)
+    tasks, total = tasks or shuffle_tasks(rows.sparkSession), rows.count()
+    hot_from = max(total * min(_HOT_SHARE, 1 / tasks), _LEAST_HOT_ROWS)
     if total < hot_from:
         return {}
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_from)
-    sampled = rows.sample(fraction, seed=0).groupBy(key.cast("string").alias("key")).count()
-    estimates = sampled.dropna().select("key", (F.col("count") / fraction).alias("rows"))
+    sampled = rows.sample(fraction, seed=0).select(F.col(key).cast("string").alias("key"))
+    estimates = sampled.dropna().groupBy("key").agg((F.count("key") / fraction).alias("rows"))
     return {
         hot.key: max(_LEAST_LANES, math.ceil(_LEAST_LANES * tasks * hot.rows / total))
         for hot in estimates.where(F.col("rows") >= hot_from).collect()
@@ -68,3 +68,14 @@ def dealt_lane(rows: DataFrame, key: str, hot: HotKeys) -> Column:
 def numbered_copies(copies: Column) -> Column:
     """Repeat a row that many times, numbering the copies from 0."""
     return F.explode(F.sequence(F.lit(0), copies - 1))
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, like: DataFrame | None
+) -> DataFrame:
+    """Join by shuffle, with lanes for those values of the first key that are hot in `like`."""
+    key = keys[0]
+    hot = {} if like is None else find_hot_keys(like, key)
+    dealt = rows.withColumn("_lane", dealt_lane(rows, key, hot))
+    copied = lookup.withColumn("_lane", numbered_copies(lane_count(key, hot)))
+    return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")

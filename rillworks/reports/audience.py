@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from rillworks.feeds import AGE_EVENTS, PHRASES, SEX_EVENTS, VISITS
 from rillworks.functions.text import split_dropping_empty
 from rillworks.functions.times import MINUTE, SECOND, floor_time, micros
-from rillworks.jobs.joins import ANSWER_TIME
+from rillworks.jobs.enrichment import names_in
+from rillworks.jobs.joins import ANSWER_TIME, hot_names
 from rillworks.operators.matches import with_partners
 from rillworks.operators.parsing import well_formed
 from rillworks.operators.ranking import top_per_key
 from rillworks.operators.running_totals import with_running_sum
-from rillworks.operators.windows import row_count
 from rillworks.operators.words import explode_words
 from rillworks.sources.inputs import Lines
 
@@ -78,15 +78,14 @@ def measure_match_rates(
     within: timedelta = ANSWER_TIME,
 ) -> DataFrame:
     """Measure per window how many sex events get an age event in time, and how soon."""
-    asked = well_formed(sex_lines, SEX_EVENTS).groupBy("name", "ts1").agg(row_count("events"))
-    ages = well_formed(age_lines, AGE_EVENTS)
-    answered = with_partners(asked, "ts1", ages, "ts2", ["name"], within, first=F.col("ts2"))
+    sexes, ages = well_formed(sex_lines, SEX_EVENTS), well_formed(age_lines, AGE_EVENTS)
+    hot = hot_names(names_in(sex_lines), names_in(age_lines))
+    answered = with_partners(sexes, "ts1", ages, "ts2", ["name"], within, hot=hot)
 
-    events = F.sum("events")
-    matched = F.sum(F.when(F.col("partners") > 0, F.col("events")).otherwise(0))
+    events, matched = F.count("ts1"), F.count("first_partner")
     # Summed in whole microseconds, so that the order of the rows cannot change the last digits.
-    wait = (F.unix_micros("first_partner") - F.unix_micros("ts1")).cast("decimal(20)")
-    seconds_waited = F.sum(wait * F.col("events")).cast("double") / micros(SECOND)
+    wait = (F.unix_micros("first_partner") - F.unix_micros("ts1")).cast("decimal(28)")
+    seconds_waited = F.sum(wait).cast("double") / micros(SECOND)
     return answered.groupBy(floor_time("ts1", window).alias("window_start")).agg(
         events.alias("sex_events"),
         matched.alias("matched_events"),

@@ -71,6 +71,7 @@ class Job:
         self.queries: list[StreamingQuery] = []
         self._writers: dict[str, DataStreamWriter] = {}
         self._watchers: list[StreamWatcher] = []
+        self._lookups: list[DataFrame] = []
         self._running = False
 
     def table[T: LogTable](self, kind: type[T], name: str, *arguments, **options) -> T:
@@ -88,6 +89,11 @@ class Job:
         """Have a listener attached to the session for as long as the job runs."""
         self._watchers.append(watcher)
 
+    def cache(self, lookup: DataFrame) -> DataFrame:
+        """Have a static table that every batch needs computed only once per run."""
+        self._lookups.append(lookup)
+        return lookup
+
     def pinned[T](self, name: str, choose: Callable[[], T]) -> T:
         """Make a choice that the job's state rests on at its first run, and keep to it after."""
         file = self.checkpoint / f"{name}.json"
@@ -108,6 +114,8 @@ class Job:
             raise RuntimeError(f"job {self.name} is running already")
         self._tie_output_to_progress()
         self._running, self.queries = True, []
+        for lookup in self._lookups:
+            lookup.persist()
         for watcher in self._watchers:
             self.spark.streams.addListener(watcher)
         try:
@@ -123,9 +131,10 @@ class Job:
         # With other progress, batch numbers would repeat and new batches be taken for stored ones.
         identity = self.pinned("identity", lambda: uuid.uuid4().hex)
         mark = self.output / _IDENTITY_FILE
-        if not mark.exists():
+        has_run = any((self.checkpoint / name).exists() for name in self._writers)
+        if not (has_run or mark.exists()):
             self.output.add_file(_IDENTITY_FILE, identity)
-        elif mark.read_text() != identity:
+        elif not mark.exists() or mark.read_text() != identity:
             reason = f"{self.output.path} doesn't belong to the progress in {self.checkpoint.path}"
             raise UnsoundJobError(self.name, reason)
 
@@ -159,6 +168,8 @@ class Job:
         self._running = False
         for query in self.queries:
             query.stop()
+        for lookup in self._lookups:
+            lookup.unpersist()
         for watcher in self._watchers:
             watcher.wait_for_end(query.runId for query in self.queries)
             self.spark.streams.removeListener(watcher)

@@ -36,10 +36,12 @@ _PREFERRED_ON_LOCAL_DISK = {
     ),
 }
 
-# Compressed bytes of input that are worth a partition of state, and that one should not exceed.
+# Compressed bytes of input for one partition of state.
 _LEAST_PARTITION_BYTES = 256 * 2**10
-_MOST_PARTITION_BYTES = 64 * 2**20
-_MOST_PARTITIONS_PER_CORE = 8
+_USUAL_PARTITION_BYTES = 64 * 2**20
+_MOST_PARTITION_BYTES = 4 * 2**30
+
+_PARTITIONS_PER_CORE = 8
 
 
 def stream_settings(spark: SparkSession, checkpoint: Location) -> dict[str, str]:
@@ -51,8 +53,9 @@ def state_partitions(input_bytes: int, cores: int) -> int:
     """Choose how many partitions a stream's state gets for an input of known size.
 
     Every partition is a store that each batch must open and commit, whether it has rows or not.
-    So a small input gets only a few, and even the largest no more than a few per core.
+    So a small input gets only a few, and a large one a few per core, unless these would be huge:
+    a cluster that grows on demand has hardly any cores yet when a job starts.
     """
     to_fill_cores = min(math.ceil(input_bytes / _LEAST_PARTITION_BYTES), cores)
-    to_stay_small = min(input_bytes // _MOST_PARTITION_BYTES, _MOST_PARTITIONS_PER_CORE * cores)
-    return max(1, to_fill_cores, to_stay_small)
+    to_stay_small = min(input_bytes // _USUAL_PARTITION_BYTES, _PARTITIONS_PER_CORE * cores)
+    return max(1, to_fill_cores, to_stay_small, input_bytes // _MOST_PARTITION_BYTES)

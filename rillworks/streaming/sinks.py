@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def append(job: Job, name: str, rows: DataFrame) -> Result:
     """
     folder = job.output / name
     if job.console:
-        show(job, f"{name}_console", rows)
+        show(job, name, rows)
     job.add_stream(name, rows.writeStream.format("parquet").option("path", folder.path))
 
     def read() -> DataFrame:
@@ -137,10 +138,9 @@ def publish(
 
 
 def show(job: Job, name: str, rows: DataFrame, mode: str = "append") -> None:
-    """Print each batch. Spark gathers the whole batch to do so, so keep this to small streams."""
+    """Print the first rows of each batch. Spark's console sink would gather all of them first."""
     console = job.console or Console()
-    writer = rows.writeStream.outputMode(mode).format("console")
-    job.add_stream(name, writer.options(numRows=console.rows, truncate=console.truncate))
+    each_batch(job, f"{name}_console", partial(console.show, name), rows, mode=mode)
 
 
 def discard(job: Job, name: str, rows: DataFrame, mode: str = "append") -> None:

@@ -28,6 +28,10 @@ class Console:
     rows: int = 20
     truncate: bool = False
 
+    def show(self, name: str, batch_id: int, batch: DataFrame) -> None:
+        print(f"{name}, batch {batch_id}")
+        batch.show(self.rows, self.truncate)
+
 
 class Result(ABC):
     """What a job has produced so far. It can be read while the job runs, and afterwards."""
@@ -84,8 +88,7 @@ class LogTable(Result):
             return False
         self._store(rows, _batch_folder(batch_id))
         if self._console:
-            print(f"{self.location.name}, batch {batch_id}")
-            self.read_batch(batch_id).show(self._console.rows, self._console.truncate)
+            self._console.show(self.location.name, batch_id, self.read_batch(batch_id))
         return True
 
     def _store(self, rows: DataFrame, folder: str) -> None:

@@ -70,10 +70,11 @@ def test_interval_join(spark, how, left_hot, right_hot, within):
     assert found == nested_loop_join(how, within)
 
 
-def test_partners_are_counted_and_the_first_is_found(spark):
+@pytest.mark.parametrize("hot", [{}, {"hot": 4, "": 4, "only-1": 4}])
+def test_partners_are_counted_and_the_first_is_found(spark, hot):
     rows, events = frame(spark, LEFT, "left"), frame(spark, RIGHT, "right")
-    first = F.struct("right_ts", "right_id")
-    found = with_partners(rows, "left_ts", events, "right_ts", ["key"], WITHIN, first)
+    options = {"hot": hot, "first": F.struct("right_ts", "right_id")}
+    found = with_partners(rows, "left_ts", events, "right_ts", ["key"], WITHIN, **options)
 
     expected = Counter()
     for left in LEFT:
@@ -102,19 +103,19 @@ def skewed_rows(spark):
 
 
 def test_hot_keys_get_lanes_in_proportion_to_their_share(spark):
-    hot = find_hot_keys(skewed_rows(spark), F.col("key"), tasks=100)
+    hot = find_hot_keys(skewed_rows(spark), "key", tasks=100)
     assert hot == {"hot": pytest.approx(133, rel=0.2), "warm": pytest.approx(20, rel=0.3)}
 
 
 def test_no_lane_of_a_hot_key_exceeds_a_fair_share(spark):
     rows = skewed_rows(spark).dropna()
-    hot = find_hot_keys(rows, F.col("key"), tasks=100)
+    hot = find_hot_keys(rows, "key", tasks=100)
     lanes = rows.withColumn("lane", dealt_lane(rows, "key", hot)).groupBy("key", "lane").count()
     assert lanes.agg(F.max("count")).first()[0] < 120_000 / 100
 
 
 def test_a_few_rows_have_no_hot_keys(spark):
-    assert find_hot_keys(spark.range(100), F.lit("same"), tasks=100) == {}
+    assert find_hot_keys(spark.range(100).withColumn("key", F.lit("same")), "key") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

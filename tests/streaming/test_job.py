@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from rillworks import Console, UnsoundJobError
+from rillworks import Console, Job, UnsoundJobError
 from rillworks.functions.times import MINUTE
 from rillworks.jobs import ingest, words
 from rillworks.operators.interval_joins import IntervalJoin, Side
@@ -50,15 +50,16 @@ def test_one_failing_stream_stops_the_others(spark, new_job, inbox):
     assert not spark.streams.active
 
 
-def test_an_output_is_refused_with_the_progress_of_another_run(new_job, inbox, tmp_path):
-    def run(checkpoint: str) -> None:
-        job = new_job(checkpoint=str(tmp_path / checkpoint))
+def test_output_and_progress_are_accepted_only_together(spark, inbox, tmp_path):
+    def run(output: str, checkpoint: str) -> None:
+        job = Job(spark, "test", str(tmp_path / output), checkpoint=str(tmp_path / checkpoint))
         words.count_words(job, inbox.stream())
         job.run()
 
-    run("first")
-    with pytest.raises(UnsoundJobError, match="doesn't belong"):
-        run("second")
+    run("output", "progress")
+    for folders in [("output", "new progress"), ("new output", "progress")]:
+        with pytest.raises(UnsoundJobError, match="doesn't belong"):
+            run(*folders)
 
 
 def test_a_pinned_choice_outlasts_the_run(new_job):
@@ -100,13 +101,14 @@ def test_a_spooled_source_serves_several_streams_and_runs(spark, new_job, inbox,
     assert spark.read.parquet((job.output / "quarantine_visit_lines").path).count() == 2
 
 
+@pytest.mark.parametrize("define", [words.count_words, ingest.land_lines])
 @pytest.mark.parametrize("truncate", [True, False])
-def test_the_console_shows_each_batch_cut_or_uncut(new_job, inbox, capsys, truncate):
+def test_the_console_shows_each_batch_cut_or_uncut(new_job, inbox, capsys, define, truncate):
     job = new_job(console=Console(truncate=truncate))
-    words.count_words(job, inbox.send("w" * 40).stream())
+    define(job, inbox.send("w" * 40).stream())
     job.run()
     printed = capsys.readouterr().out
-    assert "counts, batch 0" in printed and ("w" * 40 in printed) != truncate
+    assert ", batch 0" in printed and ("w" * 40 in printed) != truncate
 
 
 def test_a_complete_result_needs_an_aggregate(new_job, inbox):
@@ -135,7 +137,7 @@ def test_a_join_of_streams_needs_watermarks_and_a_time_bound(inbox):
 
 @pytest.mark.parametrize(
     "input_bytes, cores, partitions",
-    [(0, 8, 1), (2**20, 8, 4), (2**28, 8, 8), (2**31, 8, 32), (10**14, 4_000, 32_000)],
+    [(0, 8, 1), (2**20, 8, 4), (2**28, 8, 8), (2**46, 4000, 32000), (2**42, 2, 1024)],
 )
 def test_state_is_partitioned_by_the_size_of_input_and_cluster(input_bytes, cores, partitions):
     assert state_partitions(input_bytes, cores) == partitions

@@ -39,5 +39,4 @@ def test_rows_are_combined_before_their_first_shuffle(spark, odd_data, plan):
 
 def test_matches_are_rated_without_listing_pairs(spark, odd_data):
     text = plan_text(PLANS["match_rate_by_window"](spark, str(odd_data)))
-    joins = [line for line in text.splitlines() if "Join" in line or "Cartesian" in line]
-    assert joins and not any("ts2" in line or "NestedLoop" in line for line in joins)
+    assert "Join" not in text and "Cartesian" not in text and text.count("Exchange") == 2
