@@ -55,10 +55,10 @@ def duration_text(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
-def floor_divide(number: Column, divisor: int) -> Column:
+def floor_divide(number: Column, divisor: Column | int) -> Column:
     """Divide integers exactly, towards minus infinity."""
-    number = number.cast("bigint")
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+    number, divisor = number.cast("bigint"), F.lit(divisor)
+    return F.call_function("div", number - F.pmod(number, divisor), divisor)
 
 
 def slot_of(time: Column | str, length: timedelta) -> Column:

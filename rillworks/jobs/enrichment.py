@@ -10,6 +10,7 @@ from rillworks.functions.times import MINUTE, floor_divide
 from rillworks.operators.frames import cached
 from rillworks.operators.lookups import lookup_join
 from rillworks.operators.windows import aggregate_windows, pv_and_exact_uv, row_count, time_window
+from rillworks.persons import listed_sex, names_in, people_by_name
 from rillworks.sources.inputs import Lines, LineStream, People
 from rillworks.streaming import sinks
 from rillworks.streaming.batches import each_batch
@@ -21,21 +22,6 @@ _CURRENT_PEOPLE = "name string, sex string, ts1 timestamp_ltz, line_id bigint, l
 _WINDOWS_BY_SEX = "window_start timestamp_ltz, sex string, pv bigint, uv bigint"
 
 
-def people_by_name(people: DataFrame) -> DataFrame:
-    """Return the `name` and `sex` of every row that has a name; a name may come several times."""
-    return people.select(F.col("person_name").alias("name"), "sex").dropna(subset=["name"])
-
-
-def listed_sex(people: DataFrame) -> DataFrame:
-    """Return one row per name, with the least sex that is listed for it, or null."""
-    return people_by_name(people).groupBy("name").agg(F.min("sex").alias("sex"))
-
-
-def names_in(lines: Lines | None) -> DataFrame | None:
-    """Return the `name` of each line of a person feed, without the cost of checking the line."""
-    return None if lines is None else lines.select(F.substring_index("line", ",", 1).alias("name"))
-
-
 def enrich_ages(
     job: Job, lines: LineStream, people: People, *, history: Lines | None = None
 ) -> Result:

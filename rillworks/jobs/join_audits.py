@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from rillworks.feeds import AGE_EVENTS, SEX_EVENTS
 from rillworks.functions.times import LOCAL_ZONE, MINUTE, batch_hour, local_text
-from rillworks.jobs.joins import ANSWER_TIME, JOIN_STREAM, PAIR_COLUMNS, hot_names, person_join
-from rillworks.operators.frames import unchanged, union_all
+from rillworks.jobs.joins import JOIN_STREAM, person_join
+from rillworks.operators.frames import union_all
 from rillworks.operators.matches import near, with_partners
 from rillworks.operators.parsing import LineFormat, check_lines
 from rillworks.operators.windows import row_count
+from rillworks.persons import ANSWER_TIME, PAIR_COLUMNS, hot_names
 from rillworks.sources.inputs import Lines, LineStream
 from rillworks.streaming.batches import TimedBatch, each_timed_batch
 from rillworks.streaming.intake import accept
@@ -77,7 +78,7 @@ def keep_late_join_events(
     Partners of a late event may come later still, so they are counted when the result is read.
     """
     late = job.table(LogTable, "late_events", f"{_EVENT}, batch_hour timestamp_ltz")
-    all_events = MergeTable(job.output / "all_events", _SIGHTING, unchanged)
+    all_events = MergeTable(job.output / "all_events", _SIGHTING)
 
     def set_aside(batch: TimedBatch, events: DataFrame) -> None:
         all_events.write(events, batch.id)
@@ -132,8 +133,7 @@ def report_join_progress(
     age_history: Lines | None = None,
 ) -> Result:
     """Run the join and record each batch's input, losses, watermark and slowest feed."""
-    sexes, ages = accept(job, sex_lines, SEX_EVENTS), accept(job, age_lines, AGE_EVENTS)
-    join = person_join(job, sexes, ages, within, delay, sex_history, age_history)
+    join = person_join(job, sex_lines, age_lines, within, delay, sex_history, age_history)
     pair_stream = join.pairs().select(*PAIR_COLUMNS)
     pairs = job.table(LogTable, "pairs", pair_stream.schema)
     progress = job.table(LogTable, "batches", _PROGRESS)

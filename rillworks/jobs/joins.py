@@ -1,6 +1,6 @@
-"""Joins of two streams: an event is paired with those of the same key that follow it closely.
+"""The watermarked join of two streams: a sex event is paired with the age events that answer it.
 
-A `history` is a stored stretch of the same feed. The keys that are very busy in it get spread over
+A `history` is a stored stretch of the same feed. The names that are very busy in it get spread over
 more tasks. That never changes the result, and is settled for good at a job's first run.
 """
 
@@ -8,68 +8,44 @@ from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rillworks.feeds import AGE_EVENTS, SEX_EVENTS
-from rillworks.functions.times import HOUR, LOCAL_ZONE, MINUTE
-from rillworks.jobs.enrichment import listed_sex, names_in, people_by_name
-from rillworks.operators.frames import unchanged, union_all
+from rillworks.functions.times import LOCAL_ZONE, MINUTE
 from rillworks.operators.interval_joins import IntervalJoin, Outer, Side, settle_leftovers
-from rillworks.operators.lookups import lookup_join
-from rillworks.operators.matches import near, with_partners
-from rillworks.operators.ranking import latest_per_key
-from rillworks.operators.skew import HotKeys, find_hot_keys
+from rillworks.operators.skew import HotKeys
 from rillworks.operators.windows import watermarked
-from rillworks.sources.inputs import Events, EventStream, Lines, LineStream, People
+from rillworks.persons import ANSWER_TIME, PAIR_COLUMNS, age_side, hot_names, names_in, sex_side
+from rillworks.sources.inputs import Lines, LineStream
 from rillworks.streaming import sinks
-from rillworks.streaming.batches import each_batch
 from rillworks.streaming.intake import accept
 from rillworks.streaming.job import Job
 from rillworks.streaming.listeners import WatermarkLogger
-from rillworks.streaming.tables import MergeTable, Result
+from rillworks.streaming.tables import Result
 
 JOIN_STREAM = "join_stream"
 
-# How long after a sex event an age event of the same name still answers it.
-ANSWER_TIME = 10 * MINUTE
-
-PAIR_COLUMNS = ("sex_line_id", "age_line_id", "name", "sex", "ts1", "age", "ts2")
-
-_FIRST_MATCHES = (
-    "sex_line_id bigint, name string, ts1 timestamp_ltz, "
-    "age_line_id bigint, age int, ts2 timestamp_ltz, partners bigint"
-)
-
-
-def _identified(events: DataFrame, id_name: str) -> DataFrame:
-    return events.drop("arrived_at").withColumnRenamed("line_id", id_name)
-
-
-def _hot_keys(job: Job, label: str, history: DataFrame | None, key: str) -> HotKeys:
-    return job.pinned(label, lambda: {} if history is None else find_hot_keys(history, key))
-
-
-def hot_names(*events: DataFrame) -> HotKeys:
-    """Find the names that are very busy in these tables together."""
-    return find_hot_keys(union_all(rows.select("name") for rows in events), "name")
-
 
 def person_join(
     job: Job,
-    sex_events: DataFrame,
-    age_events: DataFrame,
+    sex_lines: LineStream,
+    age_lines: LineStream,
     within: timedelta,
-    delay: timedelta | None,
+    delay: timedelta,
     sex_history: Lines | None,
     age_history: Lines | None,
 ) -> IntervalJoin:
-    """Set up the join of typed sex and age events. Without `delay`, none is late or forgotten."""
-    sexes, ages = _identified(sex_events, "sex_line_id"), _identified(age_events, "age_line_id")
-    if delay is not None:
-        sexes, ages = watermarked(sexes, "ts1", delay), watermarked(ages, "ts2", delay)
-    left = Side(sexes, "ts1", _hot_keys(job, "hot_sex_names", names_in(sex_history), "name"))
-    right = Side(ages, "ts2", _hot_keys(job, "hot_age_names", names_in(age_history), "name"))
-    return IntervalJoin(left, right, "name", within)
+    """Set up the join of both feeds, each with its watermark and its hot names."""
+
+    def prepared(side: Side, feed: str, history: Lines | None) -> Side:
+        def find_hot_names() -> HotKeys:
+            return {} if history is None else hot_names(names_in(history))
+
+        hot = job.pinned(f"hot_names_of_{feed}", find_hot_names)
+        return Side(watermarked(side.rows, side.time, delay), side.time, hot)
+
+    sexes = prepared(sex_side(accept(job, sex_lines, SEX_EVENTS)), SEX_EVENTS.feed, sex_history)
+    ages = prepared(age_side(accept(job, age_lines, AGE_EVENTS)), AGE_EVENTS.feed, age_history)
+    return IntervalJoin(sexes, ages, "name", within)
 
 
 def pair_person_events(
@@ -89,8 +65,7 @@ def pair_person_events(
     With `how` set to `left`, `right` or `full`, unmatched events are appended too, once the
     watermark rules out a partner. The stream's start, end and watermarks are logged.
     """
-    sexes, ages = accept(job, sex_lines, SEX_EVENTS), accept(job, age_lines, AGE_EVENTS)
-    join = person_join(job, sexes, ages, within, delay, sex_history, age_history)
+    join = person_join(job, sex_lines, age_lines, within, delay, sex_history, age_history)
     job.add_watcher(WatermarkLogger(zone))
     if how == "inner":
         return sinks.log(job, "pairs", join.pairs().select(*PAIR_COLUMNS), label=JOIN_STREAM)
@@ -99,97 +74,3 @@ def pair_person_events(
         return settle_leftovers(batch).select(*PAIR_COLUMNS)
 
     return sinks.log(job, f"{how}_pairs", join.pairs_and_leftovers(how), finish=settled)
-
-
-def pair_person_events_however_late(
-    job: Job,
-    sex_lines: LineStream,
-    age_lines: LineStream,
-    *,
-    within: timedelta = ANSWER_TIME,
-    sex_history: Lines | None = None,
-    age_history: Lines | None = None,
-) -> Result:
-    """Append every pair of a sex event and its answers, at the price of keeping all as state."""
-    sexes, ages = accept(job, sex_lines, SEX_EVENTS), accept(job, age_lines, AGE_EVENTS)
-    join = person_join(job, sexes, ages, within, None, sex_history, age_history)
-    return sinks.append(job, "pairs", join.pairs(unbounded_state=True).select(*PAIR_COLUMNS))
-
-
-def flag_sex_conflicts(
-    job: Job,
-    sex_lines: LineStream,
-    age_lines: LineStream,
-    people: People,
-    *,
-    within: timedelta = ANSWER_TIME,
-    sex_history: Lines | None = None,
-    age_history: Lines | None = None,
-) -> Result:
-    """Append the pairs whose stated sex is none of those that `people` lists for the name.
-
-    The lookup is consulted first, so the join remembers only the few contradicted sex events.
-    """
-    sexes, ages = accept(job, sex_lines, SEX_EVENTS), accept(job, age_lines, AGE_EVENTS)
-    names = names_in(sex_history)
-    statements = people_by_name(people).distinct()
-    unconfirmed = lookup_join(sexes, statements, ["name", "sex"], "left_anti", history=names)
-    listed = listed_sex(people).dropna().withColumnRenamed("sex", "listed_sex")
-    contradicted = lookup_join(unconfirmed, listed, ["name"], "inner", history=names)
-
-    join = person_join(job, contradicted, ages, within, None, sex_history, age_history)
-    conflicts = join.pairs(unbounded_state=True).select(
-        "sex_line_id", "age_line_id", "name", "age", F.col("sex").alias("stated_sex"), "listed_sex"
-    )
-    return sinks.append(job, "conflicts", conflicts)
-
-
-def keep_first_answers(
-    job: Job, sex_lines: LineStream, age_lines: LineStream, *, within: timedelta = ANSWER_TIME
-) -> Result:
-    """Keep each sex event's earliest answer and its number of answers, however late they come.
-
-    No pairs are listed. Both feeds are stored, and each batch works out anew only the sex events
-    that are new or lie near a new age event.
-    """
-    sexes = _identified(accept(job, sex_lines, SEX_EVENTS), "sex_line_id").drop("sex")
-    ages = _identified(accept(job, age_lines, AGE_EVENTS), "age_line_id")
-    all_sexes = MergeTable(job.checkpoint / "sex_events", sexes.schema, unchanged)
-    all_ages = MergeTable(job.checkpoint / "age_events", ages.schema, unchanged)
-    answers = job.table(MergeTable, "answers", _FIRST_MATCHES, _best_informed)
-
-    def match(batch_id: int, new_sexes: DataFrame, new_ages: DataFrame) -> None:
-        old_sexes, old_ages = all_sexes.read(before=batch_id), all_ages.read(before=batch_id)
-        asking = new_sexes.unionByName(near(old_sexes, "ts1", new_ages, "ts2", ["name"], within))
-        offered = new_ages.unionByName(near(old_ages, "ts2", asking, "ts1", ["name"], within))
-        hot = hot_names(old_sexes, old_ages, new_sexes, new_ages)
-        first = F.struct("ts2", "age_line_id", "age")
-        found = with_partners(asking, "ts1", offered, "ts2", ["name"], within, hot=hot, first=first)
-        answers.write(found.where(F.col("partners") > 0).select("*", "first_partner.*"), batch_id)
-        all_sexes.write(new_sexes, batch_id)
-        all_ages.write(new_ages, batch_id)
-
-    each_batch(job, "answers", match, sexes, ages)
-    return answers
-
-
-def _best_informed(versions: DataFrame) -> DataFrame:
-    # Answers are only ever added, so the version that counted the most has seen them all.
-    return latest_per_key(versions, ["sex_line_id"], ["partners"])
-
-
-def pair_clicks_with_purchases(
-    job: Job, events: EventStream, *, within: timedelta = 6 * HOUR, history: Events | None = None
-) -> Result:
-    """Append each click with every purchase that the same user makes soon after, however late."""
-
-    def side(kind: str) -> Side:
-        of_kind = F.col("event_type") == kind
-        rows = events.where(of_kind).select(
-            "user_id", F.col("event_id").alias(f"{kind}_id"), F.col("ts").alias(f"{kind}_ts")
-        )
-        earlier = None if history is None else history.where(of_kind)
-        return Side(rows, f"{kind}_ts", _hot_keys(job, f"hot_{kind}_users", earlier, "user_id"))
-
-    join = IntervalJoin(side("click"), side("purchase"), "user_id", within)
-    return sinks.append(job, "pairs", join.pairs(unbounded_state=True))

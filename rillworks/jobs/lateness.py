@@ -70,11 +70,10 @@ def backfill_closed_windows(
     corrected = job.table(MergeTable, "corrected", _CORRECTED, _sum_per_window)
 
     def store(batch: TimedBatch, events: DataFrame, closed: DataFrame) -> None:
-        dropped = _late_events(events, batch.watermark, window)
         windows.write(closed, batch.id)
-        late.write(dropped, batch.id)
-        streamed = closed.select("window_start", F.col("pv").alias("streamed_pv"))
-        missed = dropped.select("window_start", F.lit(1).alias("late_pv"))
+        late.write(_late_events(events, batch.watermark, window), batch.id)
+        streamed = windows.read_batch(batch.id).withColumnRenamed("pv", "streamed_pv")
+        missed = late.read_batch(batch.id).select("window_start", F.lit(1).alias("late_pv"))
         corrected.write(_sum_per_window(union_all([streamed, missed])), batch.id)
 
     stream = accept(job, lines, WORD_EVENTS)

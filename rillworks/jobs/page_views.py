@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillworks.feeds import LOOSE_WORD_EVENTS, PHRASES, VISITS, WORD_EVENTS
 from rillworks.functions.times import HOUR, LOCAL_ZONE, MINUTE, batch_hour, wall_clock
-from rillworks.operators.frames import unchanged, union_all
+from rillworks.operators.frames import union_all
 from rillworks.operators.ranking import earliest_per_key, top_per_key
 from rillworks.operators.running_totals import with_running_sum
 from rillworks.operators.windows import (
@@ -177,7 +177,7 @@ def announce_new_words(
     One batch may close several windows, of which `dropDuplicates` would keep any. So the sink picks
     the earliest, and the words announced so far serve as the memory.
     """
-    announced = job.table(MergeTable, "words", _ANNOUNCED, unchanged)
+    announced = job.table(MergeTable, "words", _ANNOUNCED)
 
     def announce(batch_id: int, closed: DataFrame) -> None:
         firsts = earliest_per_key(closed, ["word"], ["window_start"])

@@ -11,8 +11,9 @@ from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rillworks.functions.times import SECOND, slot_of
+from rillworks.functions.times import SECOND, floor_divide, micros
 from rillworks.operators.skew import HotKeys, dealt_lane, is_hot, lane_count, numbered_copies
 from rillworks.operators.windows import has_watermark
 
@@ -54,11 +55,18 @@ class IntervalJoin:
         if self.within is None or self.within < timedelta(0):
             raise ValueError("an interval join needs a time bound that is not negative")
 
+    @property
+    def schema(self) -> StructType:
+        """The columns of a pair: the key, then the rest of the left side and of the right."""
+        left, right = self.left.rows.schema, self.right.rows.schema
+        rest = [column for column in (*left, *right) if column.name != self.key]
+        return StructType([left[self.key], *rest])
+
     def pairs(self, unbounded_state: bool = False) -> DataFrame:
         """Return the matches. Without watermarks, that takes a state that only ever grows."""
         if self._keeps_rows_forever() and not unbounded_state:
             raise ValueError("a join without watermarks never forgets; pass unbounded_state=True")
-        return self._joined("inner").select(*self._columns())
+        return self._joined("inner").select(*self.schema.names)
 
     def pairs_and_leftovers(self, how: Outer) -> DataFrame:
         """Return the matches and each unmatched copy of a row, for `settle_leftovers` to finish.
@@ -76,20 +84,17 @@ class IntervalJoin:
             return value.alias(name)
 
         return self._joined(how).select(
-            *self._columns(), of_lone_side("_copy_no", 0), of_lone_side("_copies", 1)
+            *self.schema.names, of_lone_side("_copy_no", 0), of_lone_side("_copies", 1)
         )
 
     def _keeps_rows_forever(self) -> bool:
         return self.left.keeps_rows_forever() or self.right.keeps_rows_forever()
 
-    def _columns(self) -> list[str]:
-        return list(dict.fromkeys([self.key, *self.left.rows.columns, *self.right.rows.columns]))
-
     def _joined(self, how: str) -> DataFrame:
-        start, time = F.col(self.left.time), F.col(self.right.time)
         # A pair meets in the slot of its left row.
-        left = self._copies(self.left, self.right, "_left", start, start)
-        right = self._copies(self.right, self.left, "_right", time - self.within, time)
+        left = self._copies(self.left, self.right, "_left", look_back=timedelta(0))
+        right = self._copies(self.right, self.left, "_right", look_back=self.within)
+        start, time = F.col(self.left.time), F.col(self.right.time)
         conditions = [
             F.col("_left_key") == F.col("_right_key"),
             F.col("_left_slot") == F.col("_right_slot"),
@@ -101,27 +106,25 @@ class IntervalJoin:
         joined = left.join(right, conditions, how)
         return joined.withColumn(self.key, F.coalesce("_left_key", "_right_key"))
 
-    def _copies(
-        self, side: Side, other: Side, prefix: str, earliest: Column, latest: Column
-    ) -> DataFrame:
-        """Copy each row to all of the other side's lanes, in each slot between two times."""
-        lanes = lane_count(self.key, other.hot)
-        copies = ((self._slot(latest) - self._slot(earliest) + 1) * lanes).cast("int")
-        copy_no = F.col(f"{prefix}_copy_no")
-        return (
-            side.rows.withColumn(f"{prefix}_lane", dealt_lane(side.rows, self.key, side.hot))
-            .withColumn(f"{prefix}_copies", copies)
-            .withColumn(f"{prefix}_copy_no", numbered_copies(F.col(f"{prefix}_copies")))
-            .withColumn(f"{prefix}_slot", self._slot(earliest) + F.floor(copy_no / lanes))
-            .withColumn(f"{prefix}_partner_lane", copy_no % lanes)
-            .withColumnRenamed(self.key, f"{prefix}_key")
+    def _copies(self, side: Side, other: Side, prefix: str, look_back: timedelta) -> DataFrame:
+        """Copy each row to all of the other side's lanes, in each slot that it looks back on."""
+        interval = micros(max(self.within, SECOND))
+        hot = is_hot(self.key, {**side.hot, **other.hot})
+        slot_length = F.when(hot, interval).otherwise(_INTERVALS_PER_SLOT * interval)
+        time, lanes = F.unix_micros(side.time), lane_count(self.key, other.hot)
+        own_slot = floor_divide(time, slot_length)
+        slots = own_slot - floor_divide(time - micros(look_back), slot_length) + 1
+
+        copies, copy_no = f"{prefix}_copies", f"{prefix}_copy_no"
+        dealt = side.rows.withColumns(
+            {f"{prefix}_lane": dealt_lane(side.rows, self.key, side.hot), copies: slots * lanes}
         )
-
-    def _slot(self, time: Column) -> Column:
-        interval = max(self.within, SECOND)
-        hot = is_hot(self.key, {**self.left.hot, **self.right.hot})
-        long_slot = slot_of(time, _INTERVALS_PER_SLOT * interval)
-        return F.when(hot, slot_of(time, interval)).otherwise(long_slot)
+        place = {
+            f"{prefix}_slot": own_slot - F.floor(F.col(copy_no) / lanes),
+            f"{prefix}_partner_lane": F.col(copy_no) % lanes,
+        }
+        copied = dealt.withColumn(copy_no, numbered_copies(F.col(copies))).withColumns(place)
+        return copied.withColumnRenamed(self.key, f"{prefix}_key")
 
 
 def settle_leftovers(batch: DataFrame) -> DataFrame:

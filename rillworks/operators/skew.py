@@ -44,6 +44,8 @@ def find_hot_keys(rows: DataFrame, key: str, tasks: int | None = None) -> HotKey
 
 
 def is_hot(key: str, hot: HotKeys) -> Column:
+    if not hot:
+        return F.lit(False)
     return F.coalesce(F.col(key).cast("string").isin(list(hot)), F.lit(False))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillworks.jobs import join_audits, joins
+from rillworks.jobs import join_audits, joins, unbounded_joins
 from rillworks.plans.workspace import run_at_once, run_hourly, run_report
 from rillworks.reports.audience import measure_match_rates
 from rillworks.sources.parquet import DataFolder
@@ -47,20 +47,20 @@ def interval_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_join_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs, however late their events came."""
-    job, options = joins.pair_person_events_however_late, histories(DataFolder(spark, data_dir))
-    return run_at_once(spark, data_dir, job, *PERSON_EVENTS, **options)
+    job = unbounded_joins.pair_person_events_however_late
+    return run_at_once(spark, data_dir, job, *PERSON_EVENTS)
 
 
 def joined_sex_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs whose stated sex `people` contradicts."""
-    data = DataFolder(spark, data_dir)
-    options = {"people": data.table("people"), **histories(data)}
-    return run_at_once(spark, data_dir, joins.flag_sex_conflicts, *PERSON_EVENTS, **options)
+    job, data = unbounded_joins.flag_sex_conflicts, DataFolder(spark, data_dir)
+    options = {"people": data.table("people"), "sex_history": data.table("sex_event_lines")}
+    return run_at_once(spark, data_dir, job, *PERSON_EVENTS, **options)
 
 
 def first_match_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered sex event with its earliest answer and its number of answers."""
-    return run_at_once(spark, data_dir, joins.keep_first_answers, *PERSON_EVENTS)
+    return run_at_once(spark, data_dir, unbounded_joins.keep_first_answers, *PERSON_EVENTS)
 
 
 def match_rate_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +86,4 @@ def join_pending_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click in `events` with the same user's purchases of the next six hours."""
-    history = DataFolder(spark, data_dir).table("events")
-    return run_at_once(spark, data_dir, joins.pair_clicks_with_purchases, "events", history=history)
+    return run_at_once(spark, data_dir, unbounded_joins.pair_clicks_with_purchases, "events")

@@ -6,13 +6,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillworks.feeds import AGE_EVENTS, SEX_EVENTS, WORD_EVENTS
+from rillworks.feeds import WORD_EVENTS
 from rillworks.functions.times import MINUTE
 from rillworks.jobs import joins, page_views
 from rillworks.operators.frames import with_utc_wall_clocks
 from rillworks.operators.interval_joins import IntervalJoin
 from rillworks.operators.parsing import well_formed
 from rillworks.operators.windows import watermarked
+from rillworks.persons import ANSWER_TIME
 from rillworks.plans.joins import PERSON_EVENTS, histories
 from rillworks.plans.workspace import Workspace
 from rillworks.sources.parquet import DataFolder
@@ -103,12 +104,12 @@ def _join_candidates(join: IntervalJoin) -> list[Candidate]:
 
 def stream_job_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on sound and unsound jobs: why each is refused, or its rows in a trial run."""
-    formats = (WORD_EVENTS, SEX_EVENTS, AGE_EVENTS)
-    with Workspace(spark, data_dir, [each.feed for each in formats], "precheck") as workspace:
+    with Workspace(spark, data_dir, [WORD_EVENTS.feed, *PERSON_EVENTS], "precheck") as workspace:
         job = workspace.job()
-        events, sexes, ages = map(well_formed, workspace.streams(), formats)
+        word_lines, *person_lines = workspace.streams()
+        events = well_formed(word_lines, WORD_EVENTS)
         options = histories(DataFolder(spark, data_dir))
-        join = joins.person_join(job, sexes, ages, joins.ANSWER_TIME, MINUTE, **options)
+        join = joins.person_join(job, *person_lines, ANSWER_TIME, MINUTE, **options)
         return precheck(job, [*_window_candidates(events), *_join_candidates(join)])
 
 

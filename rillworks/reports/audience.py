@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from rillworks.feeds import AGE_EVENTS, PHRASES, SEX_EVENTS, VISITS
 from rillworks.functions.text import split_dropping_empty
 from rillworks.functions.times import MINUTE, SECOND, floor_time, micros
-from rillworks.jobs.enrichment import names_in
-from rillworks.jobs.joins import ANSWER_TIME, hot_names
 from rillworks.operators.matches import with_partners
 from rillworks.operators.parsing import well_formed
 from rillworks.operators.ranking import top_per_key
 from rillworks.operators.running_totals import with_running_sum
 from rillworks.operators.words import explode_words
+from rillworks.persons import ANSWER_TIME, hot_names, names_in
 from rillworks.sources.inputs import Lines
 
 

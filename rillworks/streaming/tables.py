@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rillworks.locations import Location
-from rillworks.operators.frames import no_rows
+from rillworks.operators.frames import no_rows, unchanged
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -56,7 +56,7 @@ class View(Result):
 
 
 class LogTable(Result):
-    """Holds the rows of all its batches."""
+    """Holds the rows of all its batches, in sub-folders by `partition_by`, sorted by `sort_by`."""
 
     def __init__(
         self,
@@ -64,11 +64,13 @@ class LogTable(Result):
         schema: StructType | str,
         *,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         console: Console | None = None,
     ):
         self.location = location
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
+        self._sort_by = sort_by
         self._console = console
         self._made_in_this_run: set[str] = set()
 
@@ -94,7 +96,10 @@ class LogTable(Result):
     def _store(self, rows: DataFrame, folder: str) -> None:
         draft = self.location.draft()
         declared = [rows[field.name].cast(field.dataType.simpleString()) for field in self.schema]
-        rows.select(*declared).write.partitionBy(*self._partition_by).parquet(draft.path)
+        rows = rows.select(*declared)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._sort_by)
+        rows.write.partitionBy(*self._partition_by).parquet(draft.path)
         draft.move_to(self.location / folder)
         self._made_in_this_run.add(folder)
 
@@ -159,16 +164,20 @@ class MergeTable(LogTable):
         self,
         location: Location,
         schema: StructType | str,
-        merge: Transform,
+        merge: Transform = unchanged,
         *,
+        sort_by: Sequence[str] = (),
         console: Console | None = None,
     ):
-        super().__init__(location, schema, console=console)
+        super().__init__(location, schema, sort_by=sort_by, console=console)
         self._merge = merge
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._merged(self._spans(before))
 
+    def has_batches(self, before: int | None = None) -> bool:
+        return bool(self._spans(before))
+
     def read_matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, but merge and return only rows whose key is among the distinct `keys`."""
         versions = self._load([span.folder for span in self._spans(before)])

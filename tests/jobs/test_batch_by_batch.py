@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from rillworks.jobs import dedup, joins, page_views, words
+from rillworks.jobs import dedup, joins, page_views, unbounded_joins, words
 from rillworks.streaming.tables import LogTable
 from tests.support.feeding import DAY, rows_of
 
@@ -145,12 +145,12 @@ def test_an_unmatched_event_comes_out_only_when_no_partner_can_come(live_job, in
     ]
     found = changes(live_job, rows, [step[:2] for step in steps], "ts1", "ts2")
     assert found == [step[2] for step in steps]
-    assert live_job.pinned("hot_age_names", dict)["ada"] > 1
+    assert live_job.pinned("hot_names_of_age_event_lines", dict)["ada"] > 1
 
 
 def test_an_earlier_answer_replaces_the_stored_one(live_job, inbox, other_inbox):
     sexes, ages = inbox, other_inbox
-    answers = joins.keep_first_answers(live_job, sexes.stream(), ages.stream())
+    answers = unbounded_joins.keep_first_answers(live_job, sexes.stream(), ages.stream())
     steps = [
         (ages, "ada,31,@10:08:00", []),
         (sexes, "ada,female,@10:00:00", [(31, 1)]),

@@ -123,6 +123,17 @@ def test_a_watermark_needs_a_time(inbox):
         watermarked(inbox.stream(), "line", MINUTE)
 
 
+def test_an_inner_join_of_streams_may_go_without_watermarks_on_request(new_job, inbox, other_inbox):
+    left = Side(inbox.stream().select("line", "arrived_at"), "arrived_at")
+    right = Side(other_inbox.stream().select("line", F.col("arrived_at").alias("ts")), "ts")
+    job, join = new_job(), IntervalJoin(left, right, "line", MINUTE)
+    pairs = sinks.append(job, "pairs", join.pairs(unbounded_state=True))
+    for sender in (other_inbox, inbox):
+        sender.send("both", sender.folder.name)
+        job.run()
+    assert rows_of(pairs.read(), "line") == [("both",)]
+
+
 def test_a_join_of_streams_needs_watermarks_and_a_time_bound(inbox):
     lines = inbox.stream()
     left = Side(watermarked(lines.select("line", "arrived_at"), "arrived_at", MINUTE), "arrived_at")

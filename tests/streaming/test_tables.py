@@ -2,9 +2,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rillworks.functions.times import HOUR, MINUTE
 from rillworks.locations import Location
+from rillworks.streaming.past_events import PastEvents
 from rillworks.streaming.tables import SEED_BATCH, LogTable, MergeTable, SnapshotTable
-from tests.support.feeding import rows_of
+from tests.support.feeding import plan_text, rows_of
 
 COUNTS = "word string, cnt bigint"
 
@@ -79,3 +81,18 @@ def test_small_batches_do_not_make_a_large_table_be_written_anew(spark, folder,
         table.write(counts("7", 1), batch_id)
     assert {"batches=0..1", "batches=2..5"} <= set(folder.names())
     assert rows_of(table.read_matching(counts("7", 0).select("word"))) == [("7", 12)]
+
+
+def test_past_events_are_read_only_for_the_hours_that_a_batch_touches(spark, folder):
+    def at_minutes(start, stop, step=1):
+        minutes = spark.range(start, stop, step)
+        return minutes.withColumn("ts", F.timestamp_seconds(F.col("id") * 60))
+
+    past = PastEvents(folder, at_minutes(0, 0), "ts")
+    past.add(at_minutes(0, 300, 30), 0)
+    past.add(at_minutes(61, 62), 1)
+
+    nearby = past.around(at_minutes(119, 120), "ts", MINUTE, before=1)
+    assert rows_of(nearby, "id") == [(60,), (90,), (120,), (150,)]
+    assert "PushedFilters: [In(_hour" in plan_text(nearby)
+    assert past.around(at_minutes(0, 1), "ts", 2_000 * HOUR, before=2).count() == 11
