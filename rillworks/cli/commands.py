@@ -2,9 +2,11 @@
 
 import inspect
 import logging
+import signal
+import threading
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,12 +76,23 @@ def _run_job(spark: SparkSession, given: Namespace) -> DataFrame | None:
     if given.drain:
         job.run()
     elif not given.no_run:
-        # Ctrl-C is the ordinary way to end a job that would run for good.
-        with suppress(KeyboardInterrupt):
-            job.run()
+        with _stop_request() as requested:
+            job.run(until=requested)
     return None if result is None else result.read()
 
 
+@contextmanager
+def _stop_request() -> Iterator[threading.Event]:
+    """Let Ctrl-C and SIGTERM set an event. Raised as errors, they would break a call to Spark."""
+    requested = threading.Event()
+    with ExitStack() as handlers:
+        if threading.current_thread() is threading.main_thread():
+            for number in (signal.SIGINT, signal.SIGTERM):
+                earlier = signal.signal(number, lambda *_: requested.set())
+                handlers.callback(signal.signal, number, earlier)
+        yield requested
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rillworks", description=rillworks.__doc__)
     groups = parser.add_subparsers(required=True, metavar="KIND")

@@ -46,3 +46,9 @@ FORMATS = {
     line_format.feed: line_format
     for line_format in (WORD_EVENTS, PHRASES, VISITS, AGES, SEX_EVENTS, AGE_EVENTS)
 }
+
+
+def format_of(feed: str) -> LineFormat:
+    if feed not in FORMATS:
+        raise ValueError(f"unknown feed {feed!r}; the known ones are {', '.join(FORMATS)}")
+    return FORMATS[feed]

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -31,7 +32,7 @@ def _epoch() -> Column:
 def _read_as_utc(text: Column) -> Column:
     # `timestamp_diff` would go through the session's zone, and shift times that its clocks skip.
     since_epoch = text.try_cast("timestamp_ntz") - _epoch()
-    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
+    return F.timestamp_micros(F.call_function("div", since_epoch, F.lit(MICROSECOND)))
 
 
 def parse_time(text: Column) -> Column:
@@ -47,7 +48,7 @@ def parse_loose_time(text: Column) -> Column:
 
 
 def micros(duration: timedelta) -> int:
-    return duration // timedelta(microseconds=1)
+    return duration // MICROSECOND
 
 
 def duration_text(duration: timedelta) -> str:

@@ -11,7 +11,7 @@ from rillworks.operators.lookups import lookup_join
 from rillworks.operators.offsets import PARTITION, end_offsets, group_positions
 from rillworks.sources.inputs import Commits, Records, RecordStream
 from rillworks.sources.kafka import subscribe
-from rillworks.streaming.batches import each_batch
+from rillworks.streaming.batches import each_uncached_batch
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import SEED_BATCH, LogTable, MergeTable, Result
 
@@ -64,5 +64,5 @@ def _consume(
         save(end_offsets(delivered.read_batch(batch_id)), batch_id)
 
     save(start, SEED_BATCH)
-    each_batch(job, "records", deliver, records.select(*delivered.schema.names))
+    each_uncached_batch(job, "records", deliver, records.select(*delivered.schema.names))
     return delivered

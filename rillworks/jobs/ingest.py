@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.feeds import AGE_EVENTS, AGES, FORMATS, SEX_EVENTS, VISITS, WORD_EVENTS
+from rillworks.feeds import AGE_EVENTS, AGES, SEX_EVENTS, VISITS, WORD_EVENTS, format_of
 from rillworks.functions.times import wall_clock
 from rillworks.operators.frames import union_all
 from rillworks.operators.parsing import check_lines, describe_fault, malformed
@@ -61,7 +61,7 @@ def load_person_feeds(
 
 def quarantine_feeds(job: Job, feeds: Mapping[str, LineStream]) -> Result:
     """Collect the malformed lines of several feeds in one table, each with its first fault."""
-    faults = union_all(malformed(lines, FORMATS[feed]) for feed, lines in feeds.items())
+    faults = union_all(malformed(lines, format_of(feed)) for feed, lines in feeds.items())
     return sinks.append(job, "quarantine", faults.select("feed", "line_id", "line", "reason"))
 
 
@@ -70,7 +70,7 @@ def load_strictly(job: Job, lines: LineStream, *, feed: str) -> Result:
 
     The error names the first such line to have arrived, and nothing of its batch is published.
     """
-    checked = check_lines(lines, FORMATS[feed])
+    checked = check_lines(lines, format_of(feed))
     typed = job.table(LogTable, "rows", checked.drop("line", "reason").schema)
 
     def gate(batch_id: int, batch: DataFrame) -> None:

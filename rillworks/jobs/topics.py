@@ -30,7 +30,7 @@ from rillworks.sources import schemas
 from rillworks.sources.inputs import LineStream, RecordStream
 from rillworks.sources.kafka import message_columns, subscribe
 from rillworks.streaming import sinks
-from rillworks.streaming.batches import each_batch
+from rillworks.streaming.batches import each_uncached_batch
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import LogTable, MergeTable, Result
 
@@ -64,7 +64,7 @@ def _each_new_record(
         with cached(seen.read_matching(touched, before=batch_id)) as revisited:
             handle(batch_id, offsets.first_deliveries(batch, broadcast_if_small(revisited)))
 
-    each_batch(job, name, deliver, records)
+    each_uncached_batch(job, name, deliver, records)
 
 
 def view_records(job: Job, records: RecordStream, *, topics: str | None = None) -> Result:
@@ -150,11 +150,14 @@ def keep_latest_by_key(job: Job, records: RecordStream, *, topics: str | None =
 
     A null value deletes its key. It stays stored, so that no older record can bring the key back.
     """
-    keys = [*offsets.PARTITION, "record_key"]
-    keyed = subscribe(records, topics).dropna(subset=["record_key"]).drop("timestamp_type")
-    latest = sinks.upsert(job, "records", latest_per_key(keyed, keys, ["offset_no"]), keys)
-    shown = [*_RECORD_ID, "record_key", "record_value", "record_ts"]
-    return latest.view(lambda rows: decoded(rows.dropna(subset=["record_value"])).select(*shown))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [*offsets.PARTITION, "record_key"], ["offset_no"])
+
+    keyed = subscribe(records, topics).dropna(subset=["record_key"])
+    changes = keyed.select(*_RECORD_ID, "record_key", "record_value", "record_ts")
+    current = sinks.fold(job, "records", changes, latest, latest)
+    return current.view(lambda rows: decoded(rows.dropna(subset=["record_value"])))
 
 
 def count_closed_topic_windows(

@@ -15,7 +15,7 @@ from rillworks.operators.windows import aggregate_windows, row_count, time_windo
 from rillworks.operators.words import explode_words
 from rillworks.sources.inputs import LineStream
 from rillworks.streaming import sinks
-from rillworks.streaming.batches import each_batch
+from rillworks.streaming.batches import each_uncached_batch
 from rillworks.streaming.intake import accept
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import Result, SnapshotTable
@@ -89,7 +89,7 @@ def track_frequent_words(job: Job, lines: LineStream, *, share: float = 0.001) -
             merged = frequent.add_to_summary(summary.read(before=batch_id), counts, room)
             summary.write(merged, batch_id)
 
-    each_batch(job, "summary", add_batch, lines.select("line"))
+    each_uncached_batch(job, "summary", add_batch, lines.select("line"))
     return summary.view(lambda rows: frequent.frequent_in_summary(rows, share, room))
 
 

@@ -28,6 +28,13 @@ def _run_topic_hourly(
     )
 
 
+def _run_consumer(
+    spark: SparkSession, data_dir: str, define: Callable[..., Result], **arguments
+) -> DataFrame:
+    """Give a consumer the log as one batch, since its files need not be in the order of offsets."""
+    return run_at_once(spark, data_dir, define, _RECORDS, one_batch=True, **arguments)
+
+
 def _message_texts() -> list[Column]:
     return [decode_utf8(F.col(part)).alias(f"record_{part}") for part in ("key", "value")]
 
@@ -80,7 +87,7 @@ def consumer_group_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat messages that the group `archiver` has not read."""
     commits = DataFolder(spark, data_dir).table("offset_commits")
     options = {"commits": commits, "group": "archiver", "topics": "chat-text"}
-    return run_at_once(spark, data_dir, consumers.resume_group, _RECORDS, **options).drop("topic")
+    return _run_consumer(spark, data_dir, consumers.resume_group, **options).drop("topic")
 
 
 def topic_tail_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +95,7 @@ def topic_tail_live(spark: SparkSession, data_dir: str) -> DataFrame:
     log = DataFolder(spark, data_dir).table(_RECORDS)
     hour = slot_of("record_ts", HOUR)
     backlog = log.where(hour == F.lit(log.agg(F.min(hour)).first()[0]))
-    return run_at_once(
-        spark, data_dir, consumers.tail_topics, _RECORDS, backlog=backlog, group="tail"
-    )
+    return _run_consumer(spark, data_dir, consumers.tail_topics, backlog=backlog, group="tail")
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ from rillworks.streaming.job import Job, Malformed
 from rillworks.streaming.settings import IDLE_BATCHES, STATE_ROW_COUNTS, state_partitions
 from rillworks.streaming.tables import Result, Transform
 
+# A batch takes at most this much stored input per partition, which bounds its cache and shuffle.
+_BATCH_BYTES_PER_PARTITION = 128 * 2**20
+
 
 class Workspace:
     """A fresh shared folder for one run over some stored tables, and the jobs that use it.
@@ -28,6 +31,8 @@ class Workspace:
         self._tables = tables
         self._folder = new_work_folder(spark, label)
         self._scratch = self._folder / "scratch"
+        cores = spark.sparkContext.defaultParallelism
+        self._partitions = state_partitions(self._data.size(*tables), cores)
 
     def __enter__(self) -> "Workspace":
         return self
@@ -35,8 +40,10 @@ class Workspace:
     def __exit__(self, *failure) -> None:
         self._scratch.discard()
 
-    def streams(self) -> list[DataFrame]:
-        return [self._data.stream(name) for name in self._tables]
+    def streams(self, one_batch: bool = False) -> list[DataFrame]:
+        """Return the tables as streams, cut into batches of a size that suits the job."""
+        limit = None if one_batch else self._partitions * _BATCH_BYTES_PER_PARTITION
+        return [self._data.stream(name, limit) for name in self._tables]
 
     def replay(self, arrival: str = "arrived_at", narrow: Transform = unchanged) -> HourlyReplay:
         """Prepare the tables, or the part that `narrow` leaves, to be played back by the hour."""
@@ -45,9 +52,8 @@ class Workspace:
 
     def job(self, malformed: Malformed = Malformed.SKIP, **options) -> Job:
         """Return a job with as many partitions of state as the size of the input calls for."""
-        cores = self.spark.sparkContext.defaultParallelism
         settings = {
-            SHUFFLE_PARTITIONS: str(state_partitions(self._data.size(*self._tables), cores)),
+            SHUFFLE_PARTITIONS: str(self._partitions),
             # Keeping count of the state costs a read per write, and helps only to watch it grow.
             STATE_ROW_COUNTS: "false",
         }
@@ -73,13 +79,14 @@ def run_at_once(
     data_dir: str,
     define: Callable[..., Result],
     *tables: str,
+    one_batch: bool = False,
     malformed: Malformed = Malformed.SKIP,
     **arguments,
 ) -> DataFrame:
-    """Stream tables into a job whose result doesn't depend on the cut into batches."""
+    """Stream tables into a job in one run, cut into batches by size alone, or not at all."""
     with Workspace(spark, data_dir, tables, define.__name__) as workspace:
         job = workspace.job(malformed)
-        result = define(job, *workspace.streams(), **arguments)
+        result = define(job, *workspace.streams(one_batch), **arguments)
         job.run()
     return with_utc_wall_clocks(result.read())
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillworks.feeds import FORMATS, WORD_EVENTS
+from rillworks.feeds import WORD_EVENTS, format_of
 from rillworks.functions.times import MINUTE, SECOND, batch_hour, floor_time, micros
 from rillworks.locations import materialize
 from rillworks.operators.frames import union_all
@@ -29,7 +29,7 @@ def gate_batches(feeds: Mapping[str, Lines]) -> DataFrame:
     """Tell for each feed and hour whether a strict load would pass, or where it would stop."""
     arrival = F.struct("arrived_at", "line_id")
     faults = (
-        union_all(malformed(lines, FORMATS[feed]) for feed, lines in feeds.items())
+        union_all(malformed(lines, format_of(feed)) for feed, lines in feeds.items())
         .groupBy("feed", batch_hour())
         .agg(row_count("faults"), F.min(arrival).alias("first_fault"))
     )
@@ -55,8 +55,11 @@ def estimate_delay_quantiles(feeds: Mapping[str, Lines]) -> DataFrame:
     """Estimate per feed and hour how many seconds lines take to arrive, to help set watermarks."""
 
     def delays(feed: str, lines: DataFrame) -> DataFrame:
-        waited = F.unix_micros("arrived_at") - F.unix_micros(FORMATS[feed].time)
-        return well_formed(lines, FORMATS[feed]).select(
+        line_format = format_of(feed)
+        if line_format.time is None:
+            raise ValueError(f"the lines of {feed} carry no time")
+        waited = F.unix_micros("arrived_at") - F.unix_micros(line_format.time)
+        return well_formed(lines, line_format).select(
             F.lit(feed).alias("feed"), batch_hour(), (waited / micros(SECOND)).alias("delay")
         )
 

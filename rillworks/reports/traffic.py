@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillworks.feeds import FORMATS
+from rillworks.feeds import format_of
 from rillworks.functions.times import MINUTE, SECOND, micros, slot_of
 from rillworks.operators.frames import union_all
 from rillworks.operators.parsing import well_formed
@@ -26,7 +26,7 @@ def rank_busiest_senders(feeds: Mapping[str, Lines], *, places: int = 10) -> Dat
     """
 
     def senders(feed: str, lines: DataFrame) -> DataFrame:
-        line_format = FORMATS[feed]
+        line_format = format_of(feed)
         if line_format.sender is None:
             raise ValueError(f"the lines of {feed} don't say who sent them")
         sender = F.col(line_format.sender).alias("sender")

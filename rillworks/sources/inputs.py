@@ -14,8 +14,8 @@ ADDRESS_FORMS = """an ADDRESS is one of:
   PATH                                     Parquet, one file or a folder
   text:PATH                                a folder of UTF-8 text files, as lines
   socket://HOST:PORT                       a TCP socket, as a stream of lines
-  kafka://BROKERS/TOPICS?group=G&start=S   topics, as a stream of records or of lines;
-                                           G is optional, S is latest (default) or earliest
+  kafka://BROKERS/TOPICS?OPTION&OPTION     topics, as a stream of records or of lines; the options
+                                           are group=NAME, start=earliest and per_batch=RECORDS
 """
 
 
@@ -33,7 +33,6 @@ EventStream = Annotated[DataFrame, InputKind(schemas.EVENTS, streaming=True)]
 
 Lines = Annotated[DataFrame, InputKind(schemas.LINES)]
 Records = Annotated[DataFrame, InputKind(schemas.RECORDS)]
-Events = Annotated[DataFrame, InputKind(schemas.EVENTS)]
 Commits = Annotated[DataFrame, InputKind(schemas.COMMITS)]
 People = Annotated[DataFrame, InputKind(schemas.PEOPLE)]
 Bookings = Annotated[DataFrame, InputKind(schemas.BOOKINGS)]
@@ -44,12 +43,13 @@ def can_be_reread(address: str) -> bool:
 
 
 def subscription_at(address: str) -> Subscription:
-    """Read `kafka://BROKERS/TOPICS`, both comma-separated, with optional `group` and `start`."""
+    """Read `kafka://BROKERS/TOPICS`, both comma-separated, and any options after a `?`."""
     parts = urlsplit(address)
     options = dict(parse_qsl(parts.query))
-    if unknown := options.keys() - {"group", "start"}:
+    if unknown := options.keys() - {"group", "start", "per_batch"}:
         raise ValueError(f"{address}: unknown option {min(unknown)!r}")
-    return Subscription(parts.netloc, parts.path.lstrip("/"), **options)
+    per_batch = int(options.pop("per_batch", 0)) or None
+    return Subscription(parts.netloc, parts.path.lstrip("/"), per_batch=per_batch, **options)
 
 
 def open_input(

@@ -19,12 +19,17 @@ def topic_names(topics: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Subscription:
-    """What to read from a broker. `start` matters only until the job has saved a position."""
+    """What to read from a broker.
+
+    `start` matters only until the job has saved a position. With `per_batch`, a backlog is worked
+    off in batches of about that many records.
+    """
 
     brokers: str
     topics: str
     group: str | None = None
     start: str = "latest"
+    per_batch: int | None = None
 
     def __post_init__(self):
         if not (self.brokers and topic_names(self.topics)):
@@ -40,6 +45,8 @@ class Subscription:
         }
         if self.group:
             options["kafka.group.id"] = self.group
+        if self.per_batch:
+            options["maxOffsetsPerTrigger"] = str(self.per_batch)
         return options
 
 

@@ -19,12 +19,18 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow a folder of Parquet files as they appear, or read a single file as a stream."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if Location(spark, path).is_file():
         # The file source takes folders and patterns, so a file goes in as a pattern for itself.
         folder, separator, name = path.rpartition("/")
@@ -52,8 +58,9 @@ class DataFolder:
     def table(self, name: str) -> DataFrame:
         return read_parquet(self.spark, self._location(name).path, schemas.BY_TABLE[name])
 
-    def stream(self, name: str) -> DataFrame:
-        return stream_parquet(self.spark, self._location(name).path, schemas.BY_TABLE[name])
+    def stream(self, name: str, bytes_per_batch: int | None = None) -> DataFrame:
+        path, schema = self._location(name).path, schemas.BY_TABLE[name]
+        return stream_parquet(self.spark, path, schema, bytes_per_batch=bytes_per_batch)
 
     def size(self, *names: str) -> int:
         """Return the stored bytes of the named tables."""

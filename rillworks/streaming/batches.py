@@ -41,6 +41,21 @@ def each_batch(
     _each_measured_batch(job, name, unmeasured, streams, [], mode, None)
 
 
+def each_uncached_batch(
+    job: Job, name: str, handle: Callable[[int, DataFrame], None], rows: DataFrame
+) -> None:
+    """Call `handle(batch_id, rows)` for every batch of a stream that has no state.
+
+    Each use of the rows reads them anew, which for a plain scan costs less than caching them.
+    """
+
+    def dispatch(batch: DataFrame, batch_id: int) -> None:
+        handle(batch_id, batch)
+        job.after_batch(batch_id)
+
+    job.add_stream(name, rows.writeStream.foreachBatch(dispatch))
+
+
 def each_timed_batch(
     job: Job,
     name: str,

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 from enum import StrEnum
+from threading import Event
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -150,10 +151,10 @@ class Job:
             reason = str(refusal).splitlines()[0].rstrip(";")
             raise UnsoundJobError(f"{self.name}.{name}", reason) from refusal
 
-    def wait(self) -> None:
-        """Block until all streams have ended; raise as soon as one of them fails."""
+    def wait(self, until: Event | None = None) -> None:
+        """Block until all streams have ended or the event is set; raise as soon as one fails."""
         waiting = list(self.queries)
-        while waiting:
+        while waiting and not (until and until.is_set()):
             waiting = [query for query in waiting if not query.awaitTermination(1)]
 
     def catch_up(self) -> None:
@@ -174,10 +175,10 @@ class Job:
             watcher.wait_for_end(query.runId for query in self.queries)
             self.spark.streams.removeListener(watcher)
 
-    def run(self) -> None:
-        """Start the job and stay with it until it is drained, stopped or has failed."""
+    def run(self, until: Event | None = None) -> None:
+        """Start the job and stay with it until it is drained, has failed or the event is set."""
         with self:
-            self.wait()
+            self.wait(until)
 
     def __enter__(self) -> "Job":
         return self.start()

@@ -1,3 +1,4 @@
+import signal
 import time
 from argparse import ArgumentTypeError
 from concurrent.futures import ThreadPoolExecutor
@@ -66,20 +67,27 @@ def test_a_job_takes_its_options_and_exports_its_result(spark, command, inbox, t
     assert rows_of(log.where("input_rows > 0"), "input_rows") == [(1,), (2,)]
 
 
-def test_a_live_job_runs_until_it_is_stopped(spark, command, inbox, tmp_path):
-    line = f"job land-lines --lines text:{inbox.folder} --output {tmp_path}/output --show"
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(command, line)
-        while not (spark.streams.active or running.done()):
+@pytest.mark.parametrize("request_to_stop", [signal.SIGINT, signal.SIGTERM])
+def test_a_live_job_runs_until_it_is_stopped(spark, command, inbox, tmp_path, request_to_stop):
+    def feed_and_stop():
+        deadline = time.monotonic() + 60
+        while not spark.streams.active and time.monotonic() < deadline:
             time.sleep(0.05)
         [query] = spark.streams.active
-        try:
-            for text in ("first", "second"):
-                inbox.send(text)
-                query.processAllAvailable()
-        finally:
-            query.stop()
-    assert sorted(row[-1] for row in running.result()) == ["first", "second"]
+        for text in ("first", "second"):
+            inbox.send(text)
+            query.processAllAvailable()
+        signal.raise_signal(request_to_stop)
+
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(feed_and_stop)
+        rows = command(f"job land-lines --lines text:{inbox.folder} --output {tmp_path}/out --show")
+    assert sorted(row[-1] for row in rows) == ["first", "second"] and not spark.streams.active
+
+
+def test_a_mistyped_feed_is_named_with_the_known_ones(command, inbox):
+    with pytest.raises(ValueError, match="'visits'.*visit_lines"):
+        command(f"report gate-batches --feeds visits=text:{inbox.folder}")
 
 
 def test_a_job_takes_feeds_by_name(command, inbox, other_inbox, tmp_path):

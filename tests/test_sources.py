@@ -47,7 +47,7 @@ def asked(spark, monkeypatch) -> dict:
 
 
 def test_a_kafka_address_gives_brokers_topics_group_and_start(spark, asked):
-    address = "kafka://one:9092,two:9093/news,sport?group=readers&start=earliest"
+    address = "kafka://one:9092,two:9093/news,sport?group=readers&start=earliest&per_batch=500"
     records = open_input(spark, address, RECORD_STREAM)
     assert asked == {
         "format": "kafka",
@@ -55,6 +55,7 @@ def test_a_kafka_address_gives_brokers_topics_group_and_start(spark, asked):
         "subscribe": "news,sport",
         "kafka.group.id": "readers",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
     }
     assert records.dtypes == spark.createDataFrame([], schemas.RECORDS).dtypes
     assert rows_of(records) == [(None, b"hi", "news", 3, 41, "12:00:00", 0)]
