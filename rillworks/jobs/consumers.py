@@ -1,6 +1,6 @@
-"""Consumer groups on a stored message log: deliver what is unread, then save the new positions.
+"""Consumer groups: deliver what is unread, then save the new positions.
 
-As with a broker, each partition's records must reach the job in rising order from batch to batch.
+As from a broker, each partition's records must reach the job in rising order from batch to batch.
 """
 
 from pyspark.sql import DataFrame
@@ -34,10 +34,19 @@ def resume_group(
 
 
 def tail_topics(
-    job: Job, records: RecordStream, backlog: Records, *, group: str, topics: str | None = None
+    job: Job,
+    records: RecordStream,
+    *,
+    group: str,
+    topics: str | None = None,
+    backlog: Records | None = None,
 ) -> Result:
-    """Join as a new group at the end of `backlog`, and deliver once each record sent after it."""
-    start = end_offsets(subscribe(backlog, topics))
+    """Join as a new group at the latest offsets, and deliver once each record sent after that.
+
+    A broker's subscription starts there by itself. For a stored log, the latest offsets are those
+    of `backlog`, the records that it holds when the group joins.
+    """
+    start = None if backlog is None else end_offsets(subscribe(backlog, topics))
     return _consume(job, subscribe(records, topics), group, start, take_new_partitions=True)
 
 
@@ -48,7 +57,7 @@ def _furthest(positions: DataFrame) -> DataFrame:
 
 
 def _consume(
-    job: Job, records: DataFrame, group: str, start: DataFrame, take_new_partitions: bool
+    job: Job, records: DataFrame, group: str, start: DataFrame | None, take_new_partitions: bool
 ) -> Result:
     """Read from `start` at the job's first run, and from the saved `positions` ever after."""
     positions = job.table(MergeTable, "positions", _POSITIONS, _furthest)
@@ -63,6 +72,7 @@ def _consume(
         delivered.write(decoded(placed.where(unread).select(*batch.columns).distinct()), batch_id)
         save(end_offsets(delivered.read_batch(batch_id)), batch_id)
 
-    save(start, SEED_BATCH)
+    if start is not None:
+        save(start, SEED_BATCH)
     each_uncached_batch(job, "records", deliver, records.select(*delivered.schema.names))
     return delivered

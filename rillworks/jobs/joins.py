@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from rillworks.feeds import AGE_EVENTS, SEX_EVENTS
 from rillworks.functions.times import LOCAL_ZONE, MINUTE
 from rillworks.operators.interval_joins import IntervalJoin, Outer, Side, settle_leftovers
-from rillworks.operators.skew import HotKeys
+from rillworks.operators.skew import HotKeys, find_hot_keys
 from rillworks.operators.windows import watermarked
-from rillworks.persons import ANSWER_TIME, PAIR_COLUMNS, age_side, hot_names, names_in, sex_side
+from rillworks.persons import ANSWER_TIME, PAIR_COLUMNS, age_side, names_in, sex_side
 from rillworks.sources.inputs import Lines, LineStream
 from rillworks.streaming import sinks
 from rillworks.streaming.intake import accept
@@ -38,7 +38,8 @@ def person_join(
 
     def prepared(side: Side, feed: str, history: Lines | None) -> Side:
         def find_hot_names() -> HotKeys:
-            return {} if history is None else hot_names(names_in(history))
+            names = names_in(history)
+            return {} if names is None else find_hot_keys(names, "name", job.partitions)
 
         hot = job.pinned(f"hot_names_of_{feed}", find_hot_names)
         return Side(watermarked(side.rows, side.time, delay), side.time, hot)

@@ -142,7 +142,7 @@ def keep_first_answers(
         old_ages = past_ages.around(asking, "ts1", within, before=batch_id)
         offered = new_ages.unionByName(near(old_ages, "ts2", asking, "ts1", ["name"], within))
 
-        hot = hot_names(old_sexes, old_ages, new_sexes, new_ages)
+        hot = hot_names(new_sexes, new_ages, old_sexes, old_ages)
         first = F.struct("ts2", "age_line_id", "age")
         found = with_partners(asking, "ts1", offered, "ts2", ["name"], within, hot=hot, first=first)
         answers.write(found.where(F.col("partners") > 0).select("*", "first_partner.*"), batch_id)

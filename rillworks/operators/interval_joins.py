@@ -16,12 +16,17 @@ from pyspark.sql.types import StructType
 from rillworks.functions.times import SECOND, floor_divide, micros
 from rillworks.operators.skew import HotKeys, dealt_lane, is_hot, lane_count, numbered_copies
 from rillworks.operators.windows import has_watermark
+from rillworks.session import shuffle_tasks
 
 Outer = Literal["left", "right", "full"]
 
 # Longer slots mean fewer copies and more comparisons, which pays for all but the hot keys.
 _INTERVALS_PER_SLOT = 4
 
+# Two copies meet if they agree in these columns.
+_LEFT_PLACE = ("_left_key", "_left_slot", "_left_lane", "_left_partner_lane")
+_RIGHT_PLACE = ("_right_key", "_right_slot", "_right_partner_lane", "_right_lane")
+
 
 @dataclass(frozen=True)
 class Side:
@@ -94,16 +99,15 @@ class IntervalJoin:
         # A pair meets in the slot of its left row.
         left = self._copies(self.left, self.right, "_left", look_back=timedelta(0))
         right = self._copies(self.right, self.left, "_right", look_back=self.within)
+        if (self.left.hot or self.right.hot) and not left.isStreaming:
+            # Spark would size the tasks by their input, blind to how many pairs a hot key makes.
+            tasks = shuffle_tasks(left.sparkSession)
+            left = left.repartition(tasks, *_LEFT_PLACE).hint("merge")
+            right = right.repartition(tasks, *_RIGHT_PLACE)
+
         start, time = F.col(self.left.time), F.col(self.right.time)
-        conditions = [
-            F.col("_left_key") == F.col("_right_key"),
-            F.col("_left_slot") == F.col("_right_slot"),
-            F.col("_left_lane") == F.col("_right_partner_lane"),
-            F.col("_left_partner_lane") == F.col("_right_lane"),
-            time >= start,
-            time <= start + self.within,
-        ]
-        joined = left.join(right, conditions, how)
+        meet = [F.col(ours) == F.col(theirs) for ours, theirs in zip(_LEFT_PLACE, _RIGHT_PLACE)]
+        joined = left.join(right, [*meet, time >= start, time <= start + self.within], how)
         return joined.withColumn(self.key, F.coalesce("_left_key", "_right_key"))
 
     def _copies(self, side: Side, other: Side, prefix: str, look_back: timedelta) -> DataFrame:
@@ -121,7 +125,7 @@ class IntervalJoin:
         )
         place = {
             f"{prefix}_slot": own_slot - F.floor(F.col(copy_no) / lanes),
-            f"{prefix}_partner_lane": F.col(copy_no) % lanes,
+            f"{prefix}_partner_lane": (F.col(copy_no) % lanes).cast("int"),
         }
         copied = dealt.withColumn(copy_no, numbered_copies(F.col(copies))).withColumns(place)
         return copied.withColumnRenamed(self.key, f"{prefix}_key")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.operators.skew import spread_join
-
-BROADCAST_LIMIT = 64 * 2**20
+from rillworks.session import broadcast_limit
 
 _BYTES_PER_VALUE = 16
 
@@ -22,9 +21,14 @@ def bytes_in_memory(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = broadcast_limit(rows.sparkSession)
+    return limit >= 0 and bytes_in_memory(rows) <= limit
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark one side of an evenly spread join for broadcasting, if it is measured to be small."""
-    return F.broadcast(rows) if bytes_in_memory(rows) <= BROADCAST_LIMIT else rows.hint("merge")
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows.hint("merge")
 
 
 def lookup_join(
@@ -34,16 +38,15 @@ def lookup_join(
     how: str = "left",
     *,
     history: DataFrame | None = None,
-    broadcast_limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Join rows with a static lookup on equally named keys.
 
-    A lookup measured to fit `broadcast_limit` goes to every executor and the rows stay in place.
-    A larger one is joined by shuffle, with hot values of the first key spread over lanes. A stream
-    cannot be searched for those in advance, so they are looked for in its stored `history`.
+    A lookup measured to fit the session's broadcast threshold goes to every executor, and the rows
+    stay in place. A larger one is joined by shuffle, with hot values of the first key spread over
+    lanes. A stream cannot be searched for those in advance, so its stored `history` is.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep the lookup's unmatched rows ({how!r})")
-    if bytes_in_memory(lookup) <= broadcast_limit:
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return spread_join(rows, lookup, keys, how, like=history if rows.isStreaming else rows)

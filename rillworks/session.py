@@ -1,5 +1,6 @@
 """Spark sessions, and settings that apply to one stream only."""
 
+import re
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 _SETTINGS_LOCK = threading.RLock()
 
@@ -33,6 +35,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the most bytes that the session allows to be broadcast; below 0 it allows none."""
+    setting = spark.conf.get(BROADCAST_THRESHOLD).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside the block and put the earlier values back afterwards.

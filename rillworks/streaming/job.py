@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rillworks.functions.times import duration_text
 from rillworks.locations import Location
-from rillworks.session import scoped_settings
+from rillworks.session import SHUFFLE_PARTITIONS, scoped_settings
 from rillworks.streaming.listeners import StreamWatcher
 from rillworks.streaming.settings import stream_settings
 from rillworks.streaming.tables import Console, LogTable
@@ -75,6 +75,11 @@ class Job:
         self._lookups: list[DataFrame] = []
         self._running = False
 
+    @property
+    def partitions(self) -> int:
+        """The number of tasks that share the job's state."""
+        return int(self.settings.get(SHUFFLE_PARTITIONS) or self.spark.conf.get(SHUFFLE_PARTITIONS))
+
     def table[T: LogTable](self, kind: type[T], name: str, *arguments, **options) -> T:
         """Declare a table in the job's output folder."""
         return kind(self.output / name, *arguments, console=self.console, **options)

@@ -5,16 +5,13 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from rillworks.jobs import consumers, enrichment, ingest, page_views, topics
-from rillworks.operators.lookups import lookup_join
+from rillworks.jobs import consumers, ingest, page_views, topics
 from rillworks.plans import operations
 from rillworks.reports.bookings import merge_extract
 from rillworks.sources import schemas
-from rillworks.sources.parquet import DataFolder, stream_parquet
+from rillworks.sources.parquet import stream_parquet
 from rillworks.streaming.listeners import LifecycleLog
-from tests.support.expectations import assert_meets_statement
 from tests.support.feeding import DAY, rows_of
 
 NOON = datetime.fromisoformat(f"{DAY} 12:00:00").replace(tzinfo=UTC)
@@ -34,6 +31,9 @@ class Topic:
         ]
         self._spark.createDataFrame(records, schemas.RECORDS).write.parquet(self._path, "append")
 
+    def table(self):
+        return self._spark.read.parquet(self._path)
+
     def stream(self):
         return stream_parquet(self._spark, self._path, schemas.RECORDS)
 
@@ -92,6 +92,18 @@ def test_a_group_goes_on_from_its_own_saved_position(spark, new_job, topic):
     assert rows_of(positions, "next_offset") == [(11,), (14,), (15,)]
 
 
+@pytest.mark.parametrize("stored_log, expected", [(True, [(8,)]), (False, [(7,), (8,)])])
+def test_a_new_group_skips_only_what_was_there_when_it_first_joined(
+    new_job, topic, stored_log, expected
+):
+    for sent in ({7: "a"}, {7: "a", 8: "b"}):
+        topic.send(sent)
+        job, backlog = new_job(), topic.table() if stored_log else None
+        delivered = consumers.tail_topics(job, topic.stream(), group="new", backlog=backlog)
+        job.run()
+    assert rows_of(delivered.read(), "offset_no") == expected
+
+
 def test_the_archive_is_laid_out_by_topic_and_hour(new_job, topic):
     topic.send({1: "a"})
     job = new_job()
@@ -120,17 +132,6 @@ def test_published_messages_have_a_topic_no_key_and_bytes(new_job, inbox):
     assert rows_of(sent.read()) == [("news", None, b""), ("news", None, "é".encode())]
 
 
-def test_a_stream_is_enriched_alike_from_a_lookup_too_large_to_broadcast(
-    spark, new_job, odd_data, monkeypatch
-):
-    monkeypatch.setattr(enrichment, "lookup_join", partial(lookup_join, broadcast_limit=0))
-    data, job = DataFolder(spark, str(odd_data)), new_job()
-    busy = spark.range(6_000).select(F.lit("ada,30").alias("line"))
-    ages = enrichment.enrich_ages(job, data.stream("age_lines"), data.table("people"), history=busy)
-    job.run()
-    assert_meets_statement("enrich_ages_with_sex", ages.read(), odd_data)
-
-
 def test_an_extract_is_merged_once_and_in_order(spark, tmp_path):
     extract = spark.createDataFrame([(1, None, 5), (1, None, 5)], schemas.BOOKINGS)
     merge = partial(merge_extract, extract, totals=str(tmp_path / "totals"))

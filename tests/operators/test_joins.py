@@ -12,6 +12,7 @@ from rillworks.operators.interval_joins import IntervalJoin, Side, settle_leftov
 from rillworks.operators.lookups import bytes_in_memory, lookup_join
 from rillworks.operators.matches import near, with_partners
 from rillworks.operators.skew import dealt_lane, find_hot_keys
+from rillworks.session import BROADCAST_THRESHOLD, broadcast_limit, scoped_settings
 from tests.support.feeding import plan_text
 
 WITHIN = 30 * SECOND
@@ -70,6 +71,15 @@ def test_interval_join(spark, how, left_hot, right_hot, within):
     assert found == nested_loop_join(how, within)
 
 
+def test_the_pairs_of_one_key_and_instant_are_shared_among_the_tasks(spark):
+    crowd = [("hot", no, 0) for no in range(60)]
+    left, right = (Side(frame(spark, crowd, name), f"{name}_ts", {"hot": 4}) for name in "ab")
+    pairs = IntervalJoin(left, right, "key", WITHIN).pairs()
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60 * 60 and max(per_task) < 0.75 * 60 * 60
+    assert "Broadcast" not in plan_text(pairs) and plan_text(pairs).count("Exchange") == 2
+
+
 @pytest.mark.parametrize("hot", [{}, {"hot": 4, "": 4, "only-1": 4}])
 def test_partners_are_counted_and_the_first_is_found(spark, hot):
     rows, events = frame(spark, LEFT, "left"), frame(spark, RIGHT, "right")
@@ -128,11 +138,18 @@ def test_a_lookup_gives_the_same_rows_whether_broadcast_or_shuffled(spark, how):
         return joined.agg(F.count("id"), F.sum(F.hash(*joined.columns))).first()
 
     small = lookup_join(rows, lookup, ["key"], how)
-    large = lookup_join(rows, lookup, ["key"], how, broadcast_limit=0)
+    with scoped_settings(spark, {BROADCAST_THRESHOLD: "100b"}):
+        large = lookup_join(rows, lookup, ["key"], how)
     assert "BroadcastHashJoin" in plan_text(small) and "Broadcast" not in plan_text(large)
     assert digest(small) == digest(large) == digest(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("setting, limit", [("-1", -1), ("9", 9), ("64MB", 2**26), ("1g", 2**30)])
+def test_the_broadcast_limit_is_the_sessions(spark, setting, limit):
+    with scoped_settings(spark, {BROADCAST_THRESHOLD: setting}):
+        assert broadcast_limit(spark) == limit
+
+
 def test_a_lookup_cannot_keep_its_own_unmatched_rows(spark):
     with pytest.raises(ValueError, match="unmatched"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "right")

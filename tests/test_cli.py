@@ -1,8 +1,11 @@
+import re
+import shlex
 import signal
 import time
 from argparse import ArgumentTypeError
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -35,6 +38,13 @@ def test_every_command_explains_itself(capsys):
             assert function.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
+def test_the_commands_in_the_readme_are_valid():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8").replace("\\\n", "")
+    examples = re.findall(r"(?:^rillworks|__main__\.py) (.+)", readme, re.MULTILINE)
+    parser = build_parser()
+    assert examples and all(parser.parse_args(shlex.split(example)) for example in examples)
+
+
 @pytest.mark.parametrize("text", ["60s", "1m", "1 minute", "1 minutes", "60 seconds"])
 def test_durations_have_several_spellings(text):
     assert duration(text) == timedelta(minutes=1)
@@ -74,10 +84,12 @@ def test_a_live_job_runs_until_it_is_stopped(spark, command, inbox, tmp_path, re
         while not spark.streams.active and time.monotonic() < deadline:
             time.sleep(0.05)
         [query] = spark.streams.active
-        for text in ("first", "second"):
-            inbox.send(text)
-            query.processAllAvailable()
-        signal.raise_signal(request_to_stop)
+        try:
+            for text in ("first", "second"):
+                inbox.send(text)
+                query.processAllAvailable()
+        finally:
+            signal.raise_signal(request_to_stop)
 
     with ThreadPoolExecutor(1) as pool:
         pool.submit(feed_and_stop)
