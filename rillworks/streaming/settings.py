@@ -37,7 +37,7 @@ _PREFERRED_ON_LOCAL_DISK = {
 }
 
 # Compressed bytes of input for one partition of state.
-_LEAST_PARTITION_BYTES = 256 * 2**10
+_LEAST_PARTITION_BYTES = 512 * 2**10
 _USUAL_PARTITION_BYTES = 64 * 2**20
 _MOST_PARTITION_BYTES = 4 * 2**30
 

@@ -148,7 +148,7 @@ def test_a_join_of_streams_needs_watermarks_and_a_time_bound(inbox):
 
 @pytest.mark.parametrize(
     "input_bytes, cores, partitions",
-    [(0, 8, 1), (2**20, 8, 4), (2**28, 8, 8), (2**46, 4000, 32000), (2**42, 2, 1024)],
+    [(0, 8, 1), (2**20, 8, 2), (2**28, 8, 8), (2**46, 4000, 32000), (2**42, 2, 1024)],
 )
 def test_state_is_partitioned_by_the_size_of_input_and_cluster(input_bytes, cores, partitions):
     assert state_partitions(input_bytes, cores) == partitions
