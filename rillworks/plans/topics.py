@@ -28,13 +28,6 @@ def _run_topic_hourly(
     )
 
 
-def _run_consumer(
-    spark: SparkSession, data_dir: str, define: Callable[..., Result], **arguments
-) -> DataFrame:
-    """Give a consumer the log as one batch, since its files need not be in the order of offsets."""
-    return run_at_once(spark, data_dir, define, _RECORDS, one_batch=True, **arguments)
-
-
 def _message_texts() -> list[Column]:
     return [decode_utf8(F.col(part)).alias(f"record_{part}") for part in ("key", "value")]
 
@@ -52,7 +45,7 @@ def topic_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_topic_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of the chat and search topics, with each record counted once."""
     job = topics.count_words_per_topic
-    return run_at_once(spark, data_dir, job, _RECORDS, topics="chat-text,search-text")
+    return run_at_once(spark, data_dir, job, _RECORDS, paced=True, topics="chat-text,search-text")
 
 
 def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +63,7 @@ def topic_word_counts_republish(spark: SparkSession, data_dir: str) -> DataFrame
 
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest, per topic and hour, of an archive of all records."""
-    return run_at_once(spark, data_dir, topics.archive_records, _RECORDS)
+    return run_at_once(spark, data_dir, topics.archive_records, _RECORDS, paced=True)
 
 
 def topic_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +80,7 @@ def consumer_group_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat messages that the group `archiver` has not read."""
     commits = DataFolder(spark, data_dir).table("offset_commits")
     options = {"commits": commits, "group": "archiver", "topics": "chat-text"}
-    return _run_consumer(spark, data_dir, consumers.resume_group, **options).drop("topic")
+    return run_at_once(spark, data_dir, consumers.resume_group, _RECORDS, **options).drop("topic")
 
 
 def topic_tail_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +88,8 @@ def topic_tail_live(spark: SparkSession, data_dir: str) -> DataFrame:
     log = DataFolder(spark, data_dir).table(_RECORDS)
     hour = slot_of("record_ts", HOUR)
     backlog = log.where(hour == F.lit(log.agg(F.min(hour)).first()[0]))
-    return _run_consumer(spark, data_dir, consumers.tail_topics, backlog=backlog, group="tail")
+    options = {"backlog": backlog, "group": "tail"}
+    return run_at_once(spark, data_dir, consumers.tail_topics, _RECORDS, **options)
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from rillworks.streaming.job import Job, Malformed
 from rillworks.streaming.settings import IDLE_BATCHES, STATE_ROW_COUNTS, state_partitions
 from rillworks.streaming.tables import Result, Transform
 
-# A batch takes at most this much stored input per partition, which bounds its cache and shuffle.
+# A paced batch takes at most this much stored input per partition.
 _BATCH_BYTES_PER_PARTITION = 128 * 2**20
 
 
@@ -40,9 +40,9 @@ class Workspace:
     def __exit__(self, *failure) -> None:
         self._scratch.discard()
 
-    def streams(self, one_batch: bool = False) -> list[DataFrame]:
-        """Return the tables as streams, cut into batches of a size that suits the job."""
-        limit = None if one_batch else self._partitions * _BATCH_BYTES_PER_PARTITION
+    def streams(self, paced: bool = False) -> list[DataFrame]:
+        """Return the tables as streams of one batch, or if `paced`, of batches of bounded size."""
+        limit = self._partitions * _BATCH_BYTES_PER_PARTITION if paced else None
         return [self._data.stream(name, limit) for name in self._tables]
 
     def replay(self, arrival: str = "arrived_at", narrow: Transform = unchanged) -> HourlyReplay:
@@ -79,14 +79,18 @@ def run_at_once(
     data_dir: str,
     define: Callable[..., Result],
     *tables: str,
-    one_batch: bool = False,
+    paced: bool = False,
     malformed: Malformed = Malformed.SKIP,
     **arguments,
 ) -> DataFrame:
-    """Stream tables into a job in one run, cut into batches by size alone, or not at all."""
+    """Stream tables into a job whose result doesn't depend on when their rows arrived.
+
+    One batch is the least work, as each further one would rewrite a complete result or read a
+    lookup again. A job that shuffles whole rows can be `paced`, to bound the disk that this takes.
+    """
     with Workspace(spark, data_dir, tables, define.__name__) as workspace:
         job = workspace.job(malformed)
-        result = define(job, *workspace.streams(one_batch), **arguments)
+        result = define(job, *workspace.streams(paced), **arguments)
         job.run()
     return with_utc_wall_clocks(result.read())
 
