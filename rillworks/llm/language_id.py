@@ -28,6 +28,7 @@ MAX_LANGUAGES = 300
 _FEATURES = 2**16
 _ORDERS = (2, 3, 4)
 _KMEANS_PASSES = 8
+_TIE = 1e-6
 _LETTER = r"\p{L}"
 
 # ASCII other than letters turns into spaces.
@@ -74,7 +75,7 @@ class LanguageModel:
         scores, rejected = np.zeros(len(texts)), np.ones(len(texts), bool)
         if self.languages:
             known = np.flatnonzero(columns.sizes)
-            best = cosines[known].argmax(axis=1)
+            best = (cosines >= cosines.max(axis=1, keepdims=True) - _TIE)[known].argmax(axis=1)
             floor, slope = self.spreads[best].T
             names[known] = np.array(self.languages, object)[best]
             scores[known] = cosines[known, best].clip(0, 1)
