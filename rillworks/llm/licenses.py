@@ -101,17 +101,20 @@ def _ancestors() -> Column:
 
 
 class _Words:
-    """The words of some texts, each with its line and with the pair that it begins."""
+    """The words of some texts, and the pair that each begins."""
 
     def __init__(self, texts: pa.Array):
         data = Ragged.from_arrow(texts)
         starts, sizes = find_words(data, _ALPHANUMERIC)
         self.hashes = starts.with_values(hash_spans(fold_case(data.values), starts.values, sizes))
         self.pairs = ngrams(self.hashes, 2).values
-        self._starts, self._line_ends = starts.values, np.flatnonzero(data.values == ord("\n"))
+        self._data, self._starts = data.values, starts.values
 
-    def lines(self, words: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._line_ends, self._starts[words])
+    def lines_and_sentences(self, words: np.ndarray) -> list[np.ndarray]:
+        """Number the lines, and the sentences, in which these words stand."""
+        points = np.flatnonzero(self._data[:-1] == ord("."))
+        ends = np.flatnonzero(self._data == ord("\n")), points[self._data[points + 1] <= ord(" ")]
+        return [np.searchsorted(each, self._starts[words]) for each in ends]
 
     def terms(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[Ragged, np.ndarray]:
         """Count the words and the pairs within each span of words."""
@@ -162,13 +165,13 @@ class _Matcher:
         return np.where(known, places, len(self._vocabulary))
 
     def _passages(self, words: _Words) -> np.ndarray:
-        """Return the row, first word and size of each passage, and of its part on each line."""
+        """Return the row, first word and size of each passage, whole and by line and sentence."""
         hits = np.flatnonzero(self._sieve[words.pairs >> (64 - _SIEVE_BITS)])
         hits = hits[self._columns(words.pairs[hits]) < len(self._vocabulary)]
         rows = np.searchsorted(words.hashes.offsets, hits, "right") - 1
         opens = changes(rows) | (np.diff(hits, prepend=0) > _REACH)
-        spans = []
-        for marks in (opens, opens | changes(words.lines(hits)) | changes(words.lines(hits + 1))):
+        units, spans = words.lines_and_sentences(np.stack([hits, hits + 1])), []
+        for marks in (opens, *(opens | changes(own) | changes(later) for own, later in units)):
             heads, n_hits = runs(marks)
             spans.append([rows[heads], hits[heads], hits[heads + n_hits - 1] - hits[heads] + 2])
         return np.unique(np.concatenate(spans, axis=1), axis=1)
