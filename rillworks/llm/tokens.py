@@ -105,9 +105,9 @@ class _WordEncoder:
         if self._words.nbytes > _KNOWN_WORD_BYTES:
             self._forget()
         split = pc.ascii_split_whitespace(texts.fill_null(""))
-        n_known = len(self._words)
+        n_known, words = len(self._words), split.values.cast(pa.string())
         # Words are numbered in the order in which they come, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self._words, split.values.cast(pa.string())]).dictionary_encode()
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = numbered.dictionary
         self._ids = Ragged.stack([self._ids, self._plain.encode(self._words[n_known:])])
         by_word = self._ids.take(numbered.indices[n_known:].to_numpy())
