@@ -58,7 +58,7 @@ class Kind:
 
     name: str
     shape: str
-    before: str = _OPEN
+    before: str = ""
     after: str = _CLOSE
     punctuated: bool = False
     head: str = ""
@@ -76,7 +76,7 @@ KINDS = (
         after="",
         tail=r"\.[^.]+",
     ),
-    Kind("ipv4", rf"(?:{_OCTET}\.){{3}}{_OCTET}", rf"{_OPEN}(?<!\d\.)", rf"{_CLOSE}(?!\.\d)"),
+    Kind("ipv4", rf"(?:{_OCTET}\.){{3}}{_OCTET}", r"(?<!\d\.)", rf"{_CLOSE}(?!\.\d)"),
     Kind(
         "ipv6",
         rf"(?:{_GROUP}:){{7}}{_GROUP}"
@@ -85,7 +85,7 @@ KINDS = (
     Kind(
         "card",
         r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
-        before=rf"{_OPEN}(?<!\d\.)",
+        before=r"(?<!\d\.)",
         punctuated=True,
         head=r"\d",
     ),
@@ -120,7 +120,9 @@ KINDS = (
     ),
 )
 
-MENTION = "|".join(f"{kind.before}(?:{kind.shape}){kind.after}" for kind in KINDS)
+# No mention starts within a word. Testing that first spares most places all the alternatives.
+_ALTERNATIVES = "|".join(f"{kind.before}(?:{kind.shape}){kind.after}" for kind in KINDS)
+MENTION = f"{_OPEN}(?:{_ALTERNATIVES})"
 
 # Every text with a mention has one of these, and they are far quicker to look for.
 HINTS = ("[0-9@=:_-]", "AKIA", rf"{_WORD_START}{_INTRODUCTION}\p{{Lu}}")
