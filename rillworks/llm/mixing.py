@@ -8,6 +8,7 @@ that must shrink gives them up first, which changes the fewest documents.
 All steps are Spark expressions, and nothing is collected, not even the list of sources.
 """
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +23,6 @@ _MAX_NEWTON_STEPS = 50
 _ADDED = ("source_size", "target", "rate", "copies")
 
 
-def measure_sources(docs: DataFrame) -> DataFrame:
-    """Return each `source`, null included, with the sum of its rows' `size` as `source_size`."""
-    return docs.groupBy("source").agg(F.sum(_size()).alias("source_size"))
-
-
 def share_by_weight(sources: DataFrame, scale: float, max_copies: int) -> DataFrame:
     """Add `target`: each source's share, by its `weight`, of `scale` times all `source_size`.
 
@@ -37,24 +33,31 @@ def share_by_weight(sources: DataFrame, scale: float, max_copies: int) -> DataFr
     limit = max_copies * F.col("source_size").cast("double")
     # Sources fill up in this order. Each row tries the level that holds if all before it are full.
     order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    everyone = order.rowsBetween(first, last)
-    spent = F.sum(limit).over(order.rowsBetween(first, 0)) - limit
-    left = scale * F.sum("source_size").over(everyone) - spent
-    level = F.try_divide(left, F.sum(weight).over(order.rowsBetween(0, last)))
+    everyone = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def before(value: Column) -> Column:
+        return F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, 0)) - value
+
+    words_left = scale * F.sum("source_size").over(everyone) - before(limit)
+    level = F.try_divide(words_left, F.sum(weight).over(everyone) - before(weight))
     tried = sources.withColumn("target", F.coalesce(level, F.lit(0.0)))
     return tried.withColumn("target", F.least(limit, weight * F.max("target").over(everyone)))
 
 
 def balance(
-    docs: DataFrame, targets: DataFrame, max_copies: int, seed: int = 0, tolerance: float = 1e-3
+    docs: DataFrame,
+    set_targets: Callable[[DataFrame], DataFrame],
+    max_copies: int,
+    seed: int = 0,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """Add `source_size, target, rate, copies` to rows of `doc_id, source, size`.
 
-    `targets` has one `target` for each `source`; a source without one gets no copies. Rates meet
-    each target to within `tolerance`, as far as `max_copies` allows. `copies` is the rate rounded
-    up or down, by lot, such that a source's `copies * size` misses its target by at most half a
-    document beyond that tolerance. The lots come from `seed`, id and size, so reruns agree.
+    `set_targets` gets each `source` with its `source_size`, and returns at most one `target` for
+    each; a source without one gets no copies. Rates meet each target to within `tolerance`, as far
+    as `max_copies` allows. `copies` is the rate rounded up or down, by lot, such that a source's
+    `copies * size` misses its target by at most half a document beyond that tolerance. The lots
+    come from `seed`, id and size, so reruns agree.
 
     A null source is a source of its own. A null or negative size is 0, and such a row gets one
     copy if its source has any. Rows with the same id and size, null ids included, draw the same
@@ -70,7 +73,9 @@ def balance(
     with Staging(docs.sparkSession, "mixing") as staging:
         lots = staging.table(docs.select(*keyed))
         cells = staging.table(lots.groupBy("key", "size").agg(F.count("*").alias("n")))
-        tilts = _solve_tilts(staging, cells, targets.select(key, "target"), max_copies, tolerance)
+        sources = cells.groupBy("key.source").agg(F.expr("sum(n * size) AS source_size"))
+        targets = set_targets(sources).select(key, F.col("target").cast("double"))
+        tilts = _solve_tilts(staging, cells, targets, max_copies, tolerance)
         plan = settle(_with_cut_offs(lots, tilts, max_copies), "mix")
 
     rows = docs.select(F.struct(*columns_except(docs, _ADDED)).alias("row"), *keyed)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rillworks.llm.columns import total, word_count
 from rillworks.llm.jaccard_join import link_similar_documents
 from rillworks.llm.language_id import train_language_model
-from rillworks.llm.mixing import balance, measure_sources, share_by_weight
+from rillworks.llm.mixing import balance, share_by_weight
 from rillworks.llm.packing import pack_best_fit
 from rillworks.llm.quality_classifier import train_quality_model
 from rillworks.llm.quality_rules import clean_lines
@@ -46,12 +46,11 @@ def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
 
 
-def source_targets(sizes: DataFrame) -> DataFrame:
+def source_targets(sources: DataFrame) -> DataFrame:
     """Share 150% of all words among the sources, weighted 3, 1, 2 in turn and at most doubled."""
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.lit(SOURCE_WEIGHTS)[turn % len(SOURCE_WEIGHTS)]
-    sources = measure_sources(sizes).withColumn("weight", weight)
-    return share_by_weight(sources, MIX_SCALE, MAX_COPIES)
+    return share_by_weight(sources.withColumn("weight", weight), MIX_SCALE, MAX_COPIES)
 
 
 def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -130,6 +129,6 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = read_table(spark, data_dir).select("doc_id", "source", word_count().alias("size"))
     sizes = settle(sizes, "sizes")
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return balance(sizes, source_targets(sizes), MAX_COPIES).select(
+    return balance(sizes, source_targets, MAX_COPIES).select(
         "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
     )

@@ -25,7 +25,7 @@ def test_tilted_rates_meet_the_targets_and_copies_come_close(spark):
     wanted = [(source, float(factor * sizes[source])) for source, factor in factors.items()]
     targets = spark.createDataFrame(wanted, "source string, target double")
 
-    mixed = balance(docs, targets, max_copies=2)
+    mixed = balance(docs, lambda _: targets, max_copies=2)
     found = mixed.collect()
     for source, factor in factors.items():
         own, goal = [row for row in found if row.source == source], min(factor, 2) * sizes[source]
@@ -36,14 +36,15 @@ def test_tilted_rates_meet_the_targets_and_copies_come_close(spark):
     assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 2 for row in found)
     assert not any(row.copies for row in found if row.source == "unwanted")
     assert repeat_rows(mixed).count() == sum(row.copies for row in found)
-    assert sorted(balance(docs.repartition(5), targets, max_copies=2).collect()) == sorted(found)
+    again = balance(docs.repartition(5), lambda _: targets, max_copies=2)
+    assert sorted(again.collect()) == sorted(found)
     assert "Python" not in plan_text(mixed)
 
 
 def test_odd_rows_and_none(odd_documents, no_documents):
     def mix(docs):
         sized = docs.withColumn("size", word_count())
-        return balance(sized, source_targets(sized), max_copies=2)
+        return balance(sized, source_targets, max_copies=2)
 
     rows = rows_of(mix(odd_documents), "source", "size", "copies")
     assert [copies for source, _, copies in rows if source] == [1, 2, 2, 2, 2, 1, 2, 2]
