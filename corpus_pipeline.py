@@ -51,7 +51,7 @@ def disguise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document once for every copy that the mix takes of it: never, once or twice."""
     sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count().alias("size"))
-    return repeat_rows(balance(sized, source_targets(sized), MAX_COPIES)).select("row.*")
+    return repeat_rows(balance(sized, source_targets, MAX_COPIES)).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
