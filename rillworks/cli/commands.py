@@ -14,6 +14,7 @@ import rillworks
 from rillworks.catalog import JOBS, PLANS, REPORTS
 from rillworks.cli.options import call, duration, options_of
 from rillworks.functions.times import SECOND
+from rillworks.locations import new_work_folder
 from rillworks.session import build_session
 from rillworks.sources.inputs import ADDRESS_FORMS, InputKind, can_be_reread, open_input
 from rillworks.streaming import sinks
@@ -55,7 +56,27 @@ def _run_batch(spark: SparkSession, given: Namespace) -> DataFrame:
     return call(given.function, given, open_table, spark=spark)
 
 
+def _check_job(spark: SparkSession, given: Namespace) -> None:
+    """Start the job on empty inputs in a work folder, which refuses it if it is unsound."""
+    folder = new_work_folder(spark, "check")
+    job = Job(spark, given.command, (folder / "output").path, malformed=given.malformed)
+
+    def open_nothing(name: str, address: str, kind: InputKind) -> DataFrame:
+        empty = folder / f"no_{name}"
+        empty.make_folder()
+        return open_input(spark, empty.path, kind)
+
+    try:
+        call(given.function, given, open_nothing, job=job)
+        job.run()
+    finally:
+        folder.discard()
+    print(f"{given.command} is sound")
+
+
 def _run_job(spark: SparkSession, given: Namespace) -> DataFrame | None:
+    if given.check:
+        return _check_job(spark, given)
     job = Job(
         spark,
         given.command,
@@ -162,5 +183,6 @@ def _job_options() -> ArgumentParser:
         help="look for new input at this interval until stopped (default: 1s)",
     )
     add("--drain", action="store_true", help="handle the input that is there, then stop")
+    add("--check", action="store_true", help="only tell whether the job is sound; read nothing")
     add("--no-run", action="store_true", help="only read what earlier runs have stored")
     return parser

@@ -1,5 +1,11 @@
 """The line formats of the comma-separated feeds."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from rillworks.functions.text import parse_int, trim_blanks
 from rillworks.functions.times import parse_loose_time, parse_time
 from rillworks.operators.parsing import Field, LineFormat
@@ -52,3 +58,28 @@ def format_of(feed: str) -> LineFormat:
     if feed not in FORMATS:
         raise ValueError(f"unknown feed {feed!r}; the known ones are {', '.join(FORMATS)}")
     return FORMATS[feed]
+
+
+def with_loose_time(line_format: LineFormat) -> LineFormat:
+    """Return the format with more notations allowed for its time, and all else as it was."""
+    if line_format.time is None:
+        raise ValueError(f"the lines of {line_format.feed} have no time")
+    return _reading_time_with(parse_loose_time, line_format)
+
+
+def from_1970_on(line_format: LineFormat) -> LineFormat:
+    """Return the format with any time before 1970 counted as a bad one."""
+
+    def read(text: Column) -> Column:
+        time = parse_time(text)
+        return F.when(F.unix_micros(time) >= 0, time)
+
+    return _reading_time_with(read, line_format)
+
+
+def _reading_time_with(read: Callable[[Column], Column], line_format: LineFormat) -> LineFormat:
+    fields = (
+        replace(field, read=read) if field.name == line_format.time else field
+        for field in line_format.fields
+    )
+    return replace(line_format, fields=tuple(fields))

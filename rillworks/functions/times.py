@@ -51,6 +51,11 @@ def micros(duration: timedelta) -> int:
     return duration // MICROSECOND
 
 
+def moved(time: Column | str, duration: timedelta) -> Column:
+    """Add a duration exactly. Spark would add whole days by the calendar of the session's zone."""
+    return F.timestamp_micros(F.unix_micros(time) + micros(duration))
+
+
 def duration_text(duration: timedelta) -> str:
     """Spell a duration the way `window`, `withWatermark` and triggers want it."""
     return f"{micros(duration)} microseconds"

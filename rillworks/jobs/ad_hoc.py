@@ -1,19 +1,26 @@
 """Your own SQL over the feeds, run as a job like any other."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from datetime import timedelta
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rillworks.feeds import FORMATS
+from rillworks.feeds import FORMATS, format_of, from_1970_on
+from rillworks.functions.times import DAY, MINUTE, micros
+from rillworks.operators.frames import union_all
+from rillworks.operators.parsing import LineFormat, well_formed
 from rillworks.operators.windows import watermarked
 from rillworks.sources.inputs import LineStream, People
+from rillworks.sources.parquet import stream_parquet_tree
 from rillworks.streaming import sinks
-from rillworks.streaming.intake import accept
-from rillworks.streaming.job import Job
-from rillworks.streaming.tables import Result
+from rillworks.streaming.batches import TimedBatch
+from rillworks.streaming.intake import accept, each_checked_batch, on_time
+from rillworks.streaming.job import Job, UnsoundJobError
+from rillworks.streaming.tables import LogTable, Result, SpoolTable
 
 
 def run_sql(
@@ -29,8 +36,9 @@ def run_sql(
     """Run a SQL statement over streams of lines, each of which is a view under its feed's name.
 
     A known feed's view has its typed fields; any other has `line_id`, `arrived_at` and `line`.
-    `delay` puts a watermark on each event time, or else on `arrived_at`. Updates are upserted by
-    `keys`, or logged if there are none.
+    `delay` puts a watermark on each event time, or else on `arrived_at`. Spark's watermark starts
+    at 1970, so a line dated earlier then counts as malformed, rather than vanish. Updates are
+    upserted by `keys`, or logged if there are none.
     """
     views = {name: _feed_rows(job, name, lines, delay) for name, lines in feeds.items()}
     if people is not None:
@@ -43,10 +51,68 @@ def run_sql(
     return sinks.log(job, "rows", rows, mode)
 
 
+def join_in_sql(
+    job: Job,
+    feeds: Mapping[str, LineStream],
+    *,
+    statement: str,
+    views: Sequence[str] = (),
+    mode: str = "append",
+    delay: timedelta = MINUTE,
+) -> Result:
+    """Run a SQL join of timed feeds as one stream, and append each of its rows once.
+
+    The feeds are typed views, each with a watermark, under their own names or else those in
+    `views`. Lines at or before the joint watermark are dropped first, to the microsecond, and the
+    join forgets the others as its time bounds allow. It is run as written, so all rows with the
+    same values of its equality keys meet in one task.
+    """
+    if mode != "append":
+        raise UnsoundJobError(job.name, f"a join of streams can only append, not {mode}")
+    formats = dict(zip(views or feeds, map(format_of, feeds), strict=True))
+    if len(formats) < len(feeds) or not all(each.time for each in formats.values()):
+        raise ValueError("each feed needs an event time and a view name of its own")
+    inputs = {each: feeds[each.feed] for each in formats.values()}
+
+    def tagged(rows_of: Callable[[LineFormat], DataFrame]) -> DataFrame:
+        return union_all(rows_of(each).withColumn("feed", F.lit(each.feed)) for each in inputs)
+
+    def answer(lines: DataFrame) -> DataFrame:
+        typed = {name: _view_of(lines, each, delay) for name, each in formats.items()}
+        return _select_from(job.spark, typed, statement)
+
+    # Spark's watermark starts at 1970, so the stream loses what is dated up to then. Lines from
+    # around that time, those of unset clocks, are therefore kept, to make up for it on reading.
+    time = F.unix_micros(F.coalesce(*(each.time for each in inputs)))
+    schema = tagged(lambda each: well_formed(inputs[each], each)).schema
+    admitted = SpoolTable(job.checkpoint / "on_time_lines", schema)
+    oldest = LogTable(job.output / "oldest_lines", schema)
+
+    def admit(batch: TimedBatch, lines: DataFrame) -> None:
+        admitted.write(tagged(partial(on_time, batch, lines)), batch.id)
+        oldest.write(admitted.read_batch(batch.id).where(time < micros(365 * DAY)), batch.id)
+
+    def with_oldest_lines(streamed: DataFrame) -> DataFrame:
+        lines = oldest.read()
+        return streamed.union(answer(lines).exceptAll(answer(lines.where(time > 0))))
+
+    stream = answer(stream_parquet_tree(admitted.location, schema))
+    each_checked_batch(job, "admission", admit, inputs, delay)
+    job.chain_streams()
+    return sinks.log(job, "rows", stream).view(with_oldest_lines)
+
+
+def _view_of(lines: DataFrame, line_format: LineFormat, delay: timedelta) -> DataFrame:
+    fields = (field.name for field in line_format.fields)
+    own = lines.where(F.col("feed") == line_format.feed).select("line_id", "arrived_at", *fields)
+    return watermarked(own, line_format.time, delay)
+
+
 def _feed_rows(job: Job, name: str, lines: DataFrame, delay: timedelta | None) -> DataFrame:
     rows, time = lines, "arrived_at"
     if line_format := FORMATS.get(name):
-        rows, time = accept(job, lines, line_format), line_format.time or time
+        rows = accept(job, lines, line_format if delay is None else from_1970_on(line_format))
+        time = line_format.time or time
     return rows if delay is None else watermarked(rows, time, delay)
 
 

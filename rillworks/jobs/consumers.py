@@ -1,38 +1,87 @@
 """Consumer groups: deliver what is unread, then save the new positions.
 
-As from a broker, each partition's records must reach the job in rising order from batch to batch.
+A record is unread if it lies at or after the position from which the job first started, and has
+not been delivered since. So records may come in any order, and more than once.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.jobs.topics import decoded
-from rillworks.operators.lookups import lookup_join
+from rillworks.operators.frames import no_rows
+from rillworks.operators.lookups import Lookup
 from rillworks.operators.offsets import PARTITION, end_offsets, group_positions
-from rillworks.sources.inputs import Commits, Records, RecordStream
-from rillworks.sources.kafka import subscribe
-from rillworks.streaming.batches import each_uncached_batch
+from rillworks.sources.inputs import Commits, Records, RecordStream, StoredRecordStream
+from rillworks.sources.kafka import LATEST_OFFSET, Subscription, stream_kafka, subscribe
+from rillworks.streaming.deliveries import each_new_record
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import SEED_BATCH, LogTable, MergeTable, Result
 
 _POSITIONS = "group_name string, topic string, partition_no bigint, next_offset bigint"
-_DELIVERED = (
-    "topic string, partition_no bigint, offset_no bigint, record_key string, record_value string"
-)
+_DELIVERED = (*PARTITION, "offset_no", "record_key", "record_value")
 
 
 def resume_group(
-    job: Job, records: RecordStream, commits: Commits, *, group: str, topics: str | None = None
+    job: Job,
+    records: StoredRecordStream,
+    commits: Commits,
+    *,
+    group: str,
+    topics: str | None = None,
 ) -> Result:
-    """Deliver once each record at or after the position that a group last committed.
+    """Deliver once each stored record at or after the position that a group last committed.
 
-    A partition for which the group has no commit is not one of its own and gives nothing.
+    A partition for which the group has no commit is not one of its own and gives nothing. To resume
+    on a broker, use `catch_up_group`.
     """
-    own_commits = subscribe(commits, topics).where(F.col("group_name") == group)
-    start = group_positions(own_commits)
+    start = _committed(commits, group, topics)
     return _consume(job, subscribe(records, topics), group, start, take_new_partitions=False)
 
 
+def catch_up_group(
+    job: Job,
+    commits: Commits,
+    *,
+    brokers: str,
+    topic: str,
+    group: str,
+    partitions: int,
+    per_batch: int | None = None,
+) -> Result:
+    """Restart a group on a broker from its commits: work off the backlog, then follow the topic.
+
+    Nothing before a committed position is fetched. Of the topic's `partitions`, those without a
+    commit start at their latest offset. A record's `phase` is `backlog` or `live`, by its time.
+    """
+
+    def read_from(positions: DataFrame) -> DataFrame:
+        own = positions.where(F.col("partition_no").between(0, partitions - 1))
+        committed = dict(own.select("partition_no", "next_offset").collect())
+        start = {topic: dict.fromkeys(range(partitions), LATEST_OFFSET) | committed}
+        records = stream_kafka(job.spark, Subscription(brokers, topic, group, start, per_batch))
+        return records.withColumn("appended_at", F.col("record_ts"))
+
+    restart = datetime.fromisoformat(job.pinned("restart", lambda: datetime.now(UTC).isoformat()))
+    return follow_from_commits(job, read_from, commits, group, topic, F.lit(restart))
+
+
+def follow_from_commits(
+    job: Job,
+    read_from: Callable[[DataFrame], DataFrame],
+    commits: DataFrame,
+    group: str,
+    topic: str,
+    restart: Column,
+) -> LogTable:
+    """Deliver what `read_from(positions)` streams: records, each with its `appended_at`."""
+    start = _committed(commits, group, topic)
+    phase = F.when(F.col("appended_at") <= restart, "backlog").otherwise("live").alias("phase")
+    return _consume(job, read_from(start), group, start, phase, take_new_partitions=True)
+
+
 def tail_topics(
     job: Job,
     records: RecordStream,
@@ -46,10 +95,15 @@ def tail_topics(
     A broker's subscription starts there by itself. For a stored log, the latest offsets are those
     of `backlog`, the records that it holds when the group joins.
     """
-    start = None if backlog is None else end_offsets(subscribe(backlog, topics))
+    stored = no_rows(job.spark, records.schema) if backlog is None else backlog
+    start = end_offsets(subscribe(stored, topics))
     return _consume(job, subscribe(records, topics), group, start, take_new_partitions=True)
 
 
+def _committed(commits: DataFrame, group: str, topics: str | None) -> DataFrame:
+    return group_positions(subscribe(commits, topics).where(F.col("group_name") == group))
+
+
 def _furthest(positions: DataFrame) -> DataFrame:
     return positions.groupBy("group_name", *PARTITION).agg(
         F.max("next_offset").alias("next_offset")
@@ -57,22 +111,30 @@ def _furthest(positions: DataFrame) -> DataFrame:
 
 
 def _consume(
-    job: Job, records: DataFrame, group: str, start: DataFrame | None, take_new_partitions: bool
-) -> Result:
-    """Read from `start` at the job's first run, and from the saved `positions` ever after."""
+    job: Job,
+    records: DataFrame,
+    group: str,
+    start: DataFrame,
+    *more_columns: Column,
+    take_new_partitions: bool,
+) -> LogTable:
+    """Read from `start` as it is at the job's first run, and note in `positions` how far it got."""
+    stream = records.select(*_DELIVERED, *more_columns)
+    delivered = job.table(LogTable, "records", decoded(stream).schema)
     positions = job.table(MergeTable, "positions", _POSITIONS, _furthest)
-    delivered = job.table(LogTable, "records", _DELIVERED)
-
-    def save(reached: DataFrame, batch_id: int) -> None:
+    first_start = LogTable(job.checkpoint / "start", _POSITIONS)
+    first_start.write(start.withColumn("group_name", F.lit(group)), SEED_BATCH)
+    positions.write(first_start.read(), SEED_BATCH)
+    starts = Lookup(first_start.read().drop("group_name"))
+
+    def unread(batch: DataFrame) -> DataFrame:
+        wanted = F.coalesce(F.col("offset_no") >= F.col("next_offset"), F.lit(take_new_partitions))
+        return starts.join(batch, PARTITION).where(wanted).select(*batch.columns)
+
+    def deliver(batch_id: int, new_records: DataFrame) -> None:
+        delivered.write(decoded(new_records), batch_id)
+        reached = end_offsets(delivered.read_batch(batch_id))
         positions.write(reached.withColumn("group_name", F.lit(group)), batch_id)
 
-    def deliver(batch_id: int, batch: DataFrame) -> None:
-        placed = lookup_join(batch, positions.read(before=batch_id), PARTITION)
-        unread = F.coalesce(F.col("offset_no") >= F.col("next_offset"), F.lit(take_new_partitions))
-        delivered.write(decoded(placed.where(unread).select(*batch.columns).distinct()), batch_id)
-        save(end_offsets(delivered.read_batch(batch_id)), batch_id)
-
-    if start is not None:
-        save(start, SEED_BATCH)
-    each_uncached_batch(job, "records", deliver, records.select(*delivered.schema.names))
+    each_new_record(job, "records", stream, deliver, unread)
     return delivered

@@ -1,88 +1,91 @@
-"""Deduplication of visits. In all these jobs a visit at or before the watermark is dropped."""
+"""Deduplication of visits. In all these jobs a visit at or before the watermark is dropped.
 
+A stream's `dropDuplicates` would send all copies of a key to one task, and judge lateness only to
+the millisecond. So each batch combines its on-time visits before the shuffle, and looks them up
+in a table with one row for each key that is remembered.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.feeds import VISITS
-from rillworks.functions.times import MINUTE, batch_hour
-from rillworks.operators.dedup import drop_repeats, new_groups, thin_copies
-from rillworks.operators.frames import union_all
-from rillworks.operators.ranking import earliest_per_key
+from rillworks.functions.times import MINUTE, batch_hour, floor_time, moved
+from rillworks.operators.dedup import first_arrivals
+from rillworks.operators.frames import cached, union_all
 from rillworks.operators.running_totals import with_running_sum
-from rillworks.operators.windows import (
-    aggregate_windows,
-    pv_and_exact_uv,
-    row_count,
-    time_window,
-    watermarked,
-)
+from rillworks.operators.windows import pv_and_exact_uv, row_count
 from rillworks.sources.inputs import LineStream
-from rillworks.streaming import sinks
-from rillworks.streaming.batches import TimedBatch, each_timed_batch
-from rillworks.streaming.intake import accept
+from rillworks.streaming.batches import TimedBatch
+from rillworks.streaming.intake import each_checked_batch, on_time
 from rillworks.streaming.job import Job
-from rillworks.streaming.tables import LogTable, Result, SnapshotTable
+from rillworks.streaming.tables import LogTable, MergeTable, Result, SnapshotTable
 
-_KEPT_VISITS = "line_id bigint, uid string, word string, ts timestamp_ltz, batch_hour timestamp_ltz"
+_VISIT = "uid string, word string, ts timestamp_ltz"
+_KEPT = f"{_VISIT}, batch_hour timestamp_ltz"
 _OUTCOMES = "batch_hour timestamp_ltz, late_lines bigint, new_uids bigint, duplicate_lines bigint"
+_WINDOWS = "window_start timestamp_ltz, window_end timestamp_ltz, pv bigint, uv bigint"
 
 
-def _visit_times() -> dict[str, Column]:
-    return {VISITS.feed: F.col("ts")}
+def _add_new_users(kept: MergeTable, batch: TimedBatch, lines: DataFrame) -> None:
+    firsts = first_arrivals(on_time(batch, lines, VISITS), ["uid"], kept.read(before=batch.id))
+    kept.write(firsts.select("*", batch_hour()), batch.id)
 
 
 def keep_one_visit_per_user(job: Job, lines: LineStream, *, delay: timedelta = MINUTE) -> Result:
-    """Append one visit per user, and never another however much later the user returns.
+    """Append each user's first visit to arrive, and never another however much later.
 
-    That takes one entry of state per user for good; `keep_first_visit_for_a_while` forgets users.
+    The visits appended so far are the memory; `keep_first_visit_for_a_while` forgets users.
     """
-    visits = accept(job, lines, VISITS, delay).select("uid", "word", "ts", batch_hour())
-    return sinks.log(job, "visits", drop_repeats(visits, ["uid"]))
+    kept = job.table(MergeTable, "visits", _KEPT)
+    each_checked_batch(job, "visits", partial(_add_new_users, kept), {VISITS: lines}, delay)
+    return kept
+
+
+def _keep_firsts_until(
+    job: Job, lines: DataFrame, schema: str, keys: Sequence[str], expiry: Column, delay: timedelta
+) -> Result:
+    """Append each key's first visit, and forget the key when the watermark reaches `expiry`."""
+    kept = job.table(LogTable, "visits", schema)
+    memory = SnapshotTable(job.checkpoint / "remembered", _VISIT)
+
+    def deduplicate(batch: TimedBatch, checked: DataFrame) -> None:
+        remembered = memory.read(before=batch.id)
+        firsts = first_arrivals(on_time(batch, checked, VISITS), keys, remembered)
+        kept.write(firsts.select("*", batch_hour()), batch.id)
+        known = union_all([remembered, kept.read_batch(batch.id)])
+        memory.write(known.where(~batch.next_watermark.has_reached(expiry)), batch.id)
+
+    each_checked_batch(job, "visits", deduplicate, {VISITS: lines}, delay)
+    return kept
 
 
 def drop_resent_visits(job: Job, lines: LineStream, *, delay: timedelta = MINUTE) -> Result:
     """Append each distinct visit once, remembering only those that the watermark hasn't passed."""
-    visits = accept(job, lines, VISITS, delay)
-    new_visits = new_groups(visits, ["uid", "word", "ts"], batch_hour(F.min("arrived_at")))
-    return sinks.log(job, "visits", new_visits, "update")
+    return _keep_firsts_until(job, lines, _KEPT, ["uid", "word", "ts"], F.col("ts"), delay)
 
 
 def keep_first_visit_for_a_while(
     job: Job, lines: LineStream, *, delay: timedelta = MINUTE
 ) -> Result:
-    """Append a user's first visit to arrive, then none until the watermark is `delay` past it.
-
-    `dropDuplicatesWithinWatermark` would keep any of a batch's visits, not the first to arrive,
-    and forgets a batch too late. So the remembered users are a small table that each batch renews.
-    """
-    kept = job.table(LogTable, "visits", _KEPT_VISITS)
-    memory = SnapshotTable(job.checkpoint / "remembered", "uid string, ts timestamp_ltz")
-
-    def deduplicate(batch: TimedBatch, visits: DataFrame) -> None:
-        on_time = visits.where(~batch.watermark.has_reached(F.col("ts")))
-        firsts = earliest_per_key(on_time, ["uid"], ["arrived_at", "line_id"])
-        remembered = memory.read(before=batch.id)
-        kept.write(firsts.join(remembered, "uid", "left_anti").select("*", batch_hour()), batch.id)
-
-        known = remembered.unionByName(kept.read_batch(batch.id).select("uid", "ts"))
-        expired = batch.next_watermark.has_reached(F.col("ts") + delay)
-        memory.write(known.where(~expired), batch.id)
-
-    stream = accept(job, lines, VISITS)
-    each_timed_batch(job, "visits", deduplicate, stream, times=_visit_times(), delay=delay)
-    return kept
+    """Append a user's first visit to arrive, then none until the watermark is `delay` past it."""
+    schema = f"line_id bigint, {_KEPT}"
+    return _keep_firsts_until(job, lines, schema, ["uid"], moved("ts", delay), delay)
 
 
 def account_for_user_dedup(job: Job, lines: LineStream, *, delay: timedelta = MINUTE) -> Result:
     """Count, per hour of arrival, what `keep_one_visit_per_user` finds late, new and repeated."""
     outcomes = job.table(LogTable, "batches", _OUTCOMES)
+    users = MergeTable(job.checkpoint / "known_users", "uid string, batch_hour timestamp_ltz")
 
-    def account(batch: TimedBatch, visits: DataFrame, passed: DataFrame) -> None:
+    def account(batch: TimedBatch, checked: DataFrame) -> None:
+        _add_new_users(users, batch, checked)
         late = batch.watermark.has_reached(F.col("ts"))
-        arrivals = visits.select(batch_hour(), late.alias("late"))
-        newcomers = passed.select(batch_hour(), F.lit(True).alias("new"))
+        arrivals = checked.dropna(subset=["ts"]).select(batch_hour(), late.alias("late"))
+        newcomers = users.read_batch(batch.id).select("batch_hour", F.lit(True).alias("new"))
         figures = (
             union_all([arrivals, newcomers])
             .groupBy("batch_hour")
@@ -99,10 +102,7 @@ def account_for_user_dedup(job: Job, lines: LineStream, *, delay: timedelta = MI
         hours = batches.groupBy("batch_hour").agg(*sums)
         return with_running_sum(hours, "batch_hour", F.col("new_uids"), "known_uids")
 
-    all_visits = accept(job, lines, VISITS).select("uid", "ts", "arrived_at")
-    first_visits = drop_repeats(watermarked(all_visits, "ts", delay), ["uid"])
-    streams = all_visits.drop("uid"), first_visits.select("arrived_at")
-    each_timed_batch(job, "batches", account, *streams, times=_visit_times(), delay=delay)
+    each_checked_batch(job, "batches", account, {VISITS: lines}, delay)
     return outcomes.view(per_hour)
 
 
@@ -110,14 +110,19 @@ def count_deduplicated_visits(
     job: Job, lines: LineStream, *, window: timedelta = MINUTE, delay: timedelta = MINUTE
 ) -> Result:
     """Append each closed window's distinct visits as `pv` and its exact visitors as `uv`."""
-    bounds = ["window_start", "window_end"]
-
-    def roll_up(visits: DataFrame) -> DataFrame:
-        return pv_and_exact_uv(visits.groupBy(*bounds, "uid").agg(row_count("pv")), bounds, "uid")
-
-    all_visits = accept(job, lines, VISITS, delay).select("uid", "word", "ts")
-    on_time = thin_copies(all_visits, all_visits.columns).withColumn("instant", F.unix_micros("ts"))
-    distinct_visits = aggregate_windows(
-        on_time, time_window("ts", window), row_count("copies"), by=["uid", "word", "instant"]
-    )
-    return sinks.log(job, "windows", distinct_visits, finish=roll_up)
+    windows = job.table(LogTable, "windows", _WINDOWS)
+    memory = SnapshotTable(job.checkpoint / "remembered", _VISIT)
+    start = floor_time("ts", window)
+    bounds = {"window_start": start, "window_end": moved(start, window)}
+
+    def count(batch: TimedBatch, checked: DataFrame) -> None:
+        arrived = on_time(batch, checked, VISITS).select(*memory.schema.names)
+        is_closed = batch.next_watermark.has_reached(bounds["window_end"])
+        with cached(memory.read(before=batch.id).union(arrived).distinct()) as visits:
+            closed = visits.where(is_closed).withColumns(bounds)
+            per_user = closed.groupBy(*bounds, "uid").agg(row_count("pv"))
+            windows.write(pv_and_exact_uv(per_user, list(bounds), "uid"), batch.id)
+            memory.write(visits.where(~is_closed), batch.id)
+
+    each_checked_batch(job, "windows", count, {VISITS: lines}, delay)
+    return windows

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from rillworks.feeds import AGE_EVENTS, AGES, SEX_EVENTS
 from rillworks.functions.times import MINUTE, floor_divide
 from rillworks.operators.frames import cached
-from rillworks.operators.lookups import lookup_join
-from rillworks.operators.windows import aggregate_windows, pv_and_exact_uv, row_count, time_window
-from rillworks.persons import listed_sex, names_in, people_by_name
-from rillworks.sources.inputs import Lines, LineStream, People
+from rillworks.operators.lookups import Lookup, lookup_join
+from rillworks.operators.windows import TimeWindow, aggregate_windows, pv_and_exact_uv, row_count
+from rillworks.persons import listed_sex, people_by_name
+from rillworks.sources.inputs import LineStream, People
 from rillworks.streaming import sinks
 from rillworks.streaming.batches import each_batch
-from rillworks.streaming.intake import accept
+from rillworks.streaming.intake import accept, load
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import SEED_BATCH, LogTable, MergeTable, Result
 
@@ -22,17 +22,18 @@ _CURRENT_PEOPLE = "name string, sex string, ts1 timestamp_ltz, line_id bigint, l
 _WINDOWS_BY_SEX = "window_start timestamp_ltz, sex string, pv bigint, uv bigint"
 
 
-def enrich_ages(
-    job: Job, lines: LineStream, people: People, *, history: Lines | None = None
-) -> Result:
+def enrich_ages(job: Job, lines: LineStream, people: People) -> Result:
     """Append each name and age once per matching row of `people`, or once without a sex.
 
-    If `people` is too large to broadcast, the names that are busiest in `history`, a stored stretch
-    of the feed, are spread over many tasks.
+    If `people` is too large to broadcast, each batch spreads its busiest names over many tasks.
     """
-    ages = accept(job, lines, AGES).drop("arrived_at")
-    enriched = lookup_join(ages, people_by_name(people), ["name"], history=names_in(history))
-    return sinks.append(job, "ages", enriched.select("line_id", "name", "age", "sex"))
+    lookup = Lookup(people_by_name(people), stored=True)
+
+    def enrich(ages: DataFrame) -> DataFrame:
+        enriched = lookup.join(ages.drop("arrived_at"), ["name"])
+        return enriched.select("line_id", "name", "age", "sex")
+
+    return load(job, "ages", lines, AGES, enrich)
 
 
 def find_unknown_names(job: Job, lines: LineStream, people: People) -> Result:
@@ -109,7 +110,7 @@ def count_closed_windows_by_sex(
         windows.write(pv_and_exact_uv(enriched, ["window_start", "sex"], "name"), batch_id)
 
     events = accept(job, lines, AGE_EVENTS, delay)
-    per_name = aggregate_windows(events, time_window("ts2", window), row_count("pv"), by=["name"])
+    per_name = aggregate_windows(events, TimeWindow("ts2", window), row_count("pv"), by=["name"])
     each_batch(job, "windows", roll_up, per_name.drop("window_end"))
     return windows
 

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.feeds import AGE_EVENTS, AGES, SEX_EVENTS, VISITS, WORD_EVENTS, format_of
-from rillworks.functions.times import wall_clock
+from rillworks.functions.times import HOUR, floor_time, wall_clock
 from rillworks.operators.frames import union_all
 from rillworks.operators.parsing import check_lines, describe_fault, malformed
+from rillworks.operators.windows import row_count
+from rillworks.sources import schemas
 from rillworks.sources.inputs import LineStream
 from rillworks.streaming import sinks
-from rillworks.streaming.batches import each_batch
-from rillworks.streaming.intake import accept
+from rillworks.streaming.batches import each_batch, each_uncached_batch
+from rillworks.streaming.hourly_table import HourlyTable
+from rillworks.streaming.intake import accept, load
 from rillworks.streaming.job import Job
-from rillworks.streaming.tables import LogTable, Result
+from rillworks.streaming.tables import LogTable, Result, View
 
 
 class MalformedLineError(ValueError):
@@ -23,26 +26,63 @@ class MalformedLineError(ValueError):
 
 def land_lines(job: Job, lines: LineStream) -> Result:
     """Append every line to a table, unchanged and exactly once."""
-    return sinks.append(job, "lines", lines)
+    return sinks.log(job, "lines", lines)
+
+
+def land_lines_by_hour(job: Job, lines: LineStream) -> Result:
+    """Append every line by hour of arrival, and merge each finished hour into few files.
+
+    The result is a manifest of the hours: their batches, lines, bytes and files.
+    """
+    table = HourlyTable(job.output / "lines", schemas.LINES, "arrived_at")
+    each_uncached_batch(job, "lines", lambda batch_id, batch: table.write(batch, batch_id), lines)
+
+    def manifest() -> DataFrame:
+        hour = floor_time("arrived_at", HOUR).alias("hour_start")
+        files = table.read_with_origins().groupBy(hour, "batch_id", "first_file", "file")
+        sizes = files.agg(row_count("lines"), F.sum(F.octet_length("line")).alias("bytes"))
+        return sizes.groupBy("hour_start").agg(
+            F.count_distinct("batch_id").alias("batches"),
+            F.sum("lines").alias("line_count"),
+            F.coalesce(F.sum("bytes"), F.lit(0)).alias("line_bytes"),
+            F.bool_and(F.col("file") != F.col("first_file")).alias("compacted"),
+            F.count_distinct("first_file").alias("files_written"),
+            F.count_distinct("file").alias("files_now"),
+        )
+
+    return View(manifest)
 
 
 def stamp_lines(job: Job, lines: LineStream) -> Result:
     """Append every line with the time at which its batch began; a restart keeps earlier stamps."""
     stamped = lines.select("line_id", "line", F.current_timestamp().alias("stamped_at"))
-    return sinks.append(job, "lines", stamped)
+    return sinks.log(job, "lines", stamped)
 
 
 def load_word_events(job: Job, lines: LineStream) -> Result:
     """Parse `event_time,word` lines into a typed table."""
     event_date = wall_clock("event_time").cast("date").alias("event_date")
-    events = accept(job, lines, WORD_EVENTS).select("line_id", "event_time", event_date, "word")
-    return sinks.append(job, "word_events", events)
+    columns = "line_id", "event_time", event_date, "word"
+    return load(job, "word_events", lines, WORD_EVENTS, lambda events: events.select(*columns))
 
 
 def load_visits(job: Job, lines: LineStream) -> Result:
     """Parse `uid,word,ts` lines into a typed table."""
-    visits = accept(job, lines, VISITS).select("line_id", "uid", "word", "ts")
-    return sinks.append(job, "visits", visits)
+    return load(job, "visits", lines, VISITS, lambda visits: visits.drop("arrived_at"))
+
+
+def load_feeds(job: Job, feeds: Mapping[str, LineStream]) -> Result:
+    """Parse several feeds, each into a typed table of its name. The result counts their rows.
+
+    `replay_quarantine` can later move mended lines into these tables.
+    """
+    tables = {feed: load(job, feed, lines, format_of(feed)) for feed, lines in feeds.items()}
+
+    def count_rows() -> DataFrame:
+        rows = (table.read().select(F.lit(feed).alias("feed")) for feed, table in tables.items())
+        return union_all(rows).groupBy("feed").count()
+
+    return View(count_rows)
 
 
 def load_person_feeds(
@@ -56,13 +96,13 @@ def load_person_feeds(
         .withColumnsRenamed({"ts1": "ts", "ts2": "ts"})
         for lines, line_format in feeds
     )
-    return sinks.append(job, "persons", typed.select("feed", "line_id", "name", "sex", "age", "ts"))
+    return sinks.log(job, "persons", typed.select("feed", "line_id", "name", "sex", "age", "ts"))
 
 
 def quarantine_feeds(job: Job, feeds: Mapping[str, LineStream]) -> Result:
     """Collect the malformed lines of several feeds in one table, each with its first fault."""
     faults = union_all(malformed(lines, format_of(feed)) for feed, lines in feeds.items())
-    return sinks.append(job, "quarantine", faults.select("feed", "line_id", "line", "reason"))
+    return sinks.log(job, "quarantine", faults.select("feed", "line_id", "line", "reason"))
 
 
 def load_strictly(job: Job, lines: LineStream, *, feed: str) -> Result:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from rillworks.feeds import AGE_EVENTS, SEX_EVENTS
 from rillworks.functions.times import LOCAL_ZONE, MINUTE, batch_hour, local_text
-from rillworks.jobs.joins import JOIN_STREAM, person_join
+from rillworks.jobs.joins import JOIN_STREAM, Pairing
 from rillworks.operators.frames import union_all
 from rillworks.operators.matches import near, with_partners
-from rillworks.operators.parsing import LineFormat, check_lines
+from rillworks.operators.parsing import LineFormat
 from rillworks.operators.windows import row_count
-from rillworks.persons import ANSWER_TIME, PAIR_COLUMNS, hot_names
-from rillworks.sources.inputs import Lines, LineStream
+from rillworks.persons import ANSWER_TIME, hot_names
+from rillworks.sources.inputs import LineStream
 from rillworks.streaming.batches import TimedBatch, each_timed_batch
 from rillworks.streaming.intake import accept
 from rillworks.streaming.job import Job
@@ -129,50 +129,26 @@ def report_join_progress(
     within: timedelta = ANSWER_TIME,
     delay: timedelta = MINUTE,
     zone: str = LOCAL_ZONE,
-    sex_history: Lines | None = None,
-    age_history: Lines | None = None,
 ) -> Result:
     """Run the join and record each batch's input, losses, watermark and slowest feed."""
-    join = person_join(job, sex_lines, age_lines, within, delay, sex_history, age_history)
-    pair_stream = join.pairs().select(*PAIR_COLUMNS)
-    pairs = job.table(LogTable, "pairs", pair_stream.schema)
     progress = job.table(LogTable, "batches", _PROGRESS)
 
-    def record(batch: TimedBatch, arrivals: DataFrame, new_pairs: DataFrame) -> None:
-        pairs.write(new_pairs, batch.id)
+    def record(batch: TimedBatch, lines: DataFrame) -> None:
         query = next(query for query in job.spark.streams.active if query.name == JOIN_STREAM)
         identity = {"query_id": F.lit(query.id), "query_name": F.lit(query.name)}
-        figures = _batch_figures(arrivals, batch.watermark, zone)
+        figures = _batch_figures(lines, batch.watermark, zone)
         progress.write(figures.withColumns(identity), batch.id)
 
-    all_arrivals = union_all([_arrivals(sex_lines, SEX_EVENTS), _arrivals(age_lines, AGE_EVENTS)])
-    each_timed_batch(
-        job,
-        "pairs",
-        record,
-        all_arrivals,
-        pair_stream,
-        times=_times_by_feed(),
-        delay=delay,
-        label=JOIN_STREAM,
-    )
+    Pairing(job, "inner", within, delay).follow(sex_lines, age_lines, record)
     return progress
 
 
-def _arrivals(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    """Return every line's feed and arrival, and its event time if it is well-formed."""
-    valid_time = F.when(F.col("reason").isNull(), F.col(line_format.time))
-    return check_lines(lines, line_format).select(
-        F.lit(line_format.feed).alias("feed"), "arrived_at", valid_time.alias("ts")
-    )
-
-
-def _batch_figures(arrivals: DataFrame, watermark: Watermark, zone: str) -> DataFrame:
+def _batch_figures(lines: DataFrame, watermark: Watermark, zone: str) -> DataFrame:
     slowest = watermark.slowest_feeds
-    return arrivals.agg(
+    return lines.agg(
         batch_hour(F.max("arrived_at")),
         row_count("input_lines"),
-        F.count_if(watermark.has_reached(F.col("ts"))).alias("late_lines"),
+        F.count_if(watermark.has_reached(F.coalesce("ts1", "ts2"))).alias("late_lines"),
         local_text(watermark.time, zone).alias("watermark_local"),
         F.lit("both" if len(slowest) > 1 else next(iter(slowest), None)).alias("slowest_feed"),
     )

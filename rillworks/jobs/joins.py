@@ -1,52 +1,86 @@
 """The watermarked join of two streams: a sex event is paired with the age events that answer it.
 
-A `history` is a stored stretch of the same feed. The names that are very busy in it get spread over
-more tasks. That never changes the result, and is settled for good at a job's first run.
+The events that could still be matched are a table that each batch renews. Unlike a stream's state,
+that is not tied to a layout, so each batch spreads its own busy names over many tasks.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
-from typing import Literal
+from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rillworks.feeds import AGE_EVENTS, SEX_EVENTS
-from rillworks.functions.times import LOCAL_ZONE, MINUTE
-from rillworks.operators.interval_joins import IntervalJoin, Outer, Side, settle_leftovers
-from rillworks.operators.skew import HotKeys, find_hot_keys
-from rillworks.operators.windows import watermarked
-from rillworks.persons import ANSWER_TIME, PAIR_COLUMNS, age_side, names_in, sex_side
-from rillworks.sources.inputs import Lines, LineStream
-from rillworks.streaming import sinks
-from rillworks.streaming.intake import accept
+from rillworks.functions.times import LOCAL_ZONE, MINUTE, moved
+from rillworks.operators.frames import union_all
+from rillworks.operators.interval_joins import GrowingJoin, IntervalJoin, require_bound
+from rillworks.persons import ANSWER_TIME, PAIRS, age_side, sex_side
+from rillworks.sources.inputs import LineStream
+from rillworks.streaming.batches import TimedBatch, side_by_side
+from rillworks.streaming.intake import each_checked_batch, on_time
 from rillworks.streaming.job import Job
 from rillworks.streaming.listeners import WatermarkLogger
-from rillworks.streaming.tables import Result
+from rillworks.streaming.tables import LogTable, Result, SnapshotTable
 
 JOIN_STREAM = "join_stream"
 
+How = Literal["inner", "left", "right", "full"]
 
-def person_join(
-    job: Job,
-    sex_lines: LineStream,
-    age_lines: LineStream,
-    within: timedelta,
-    delay: timedelta,
-    sex_history: Lines | None,
-    age_history: Lines | None,
-) -> IntervalJoin:
-    """Set up the join of both feeds, each with its watermark and its hot names."""
 
-    def prepared(side: Side, feed: str, history: Lines | None) -> Side:
-        def find_hot_names() -> HotKeys:
-            names = names_in(history)
-            return {} if names is None else find_hot_keys(names, "name", job.partitions)
+class Pairing:
+    """Appends the rows of the join to `table`, batch by batch."""
+
+    def __init__(self, job: Job, how: How, within: timedelta, delay: timedelta):
+        require_bound(within)
+        if delay is None:
+            raise ValueError("a join that forgets needs a watermark")
+        if how not in get_args(How):
+            raise ValueError(f"unknown kind of join: {how!r}")
+        self._job, self._how, self._within, self._delay = job, how, within, delay
+        self._held = SnapshotTable(job.checkpoint / "held_events", PAIRS)
+        self.table = job.table(LogTable, "pairs" if how == "inner" else f"{how}_pairs", PAIRS)
+
+    def follow(
+        self,
+        sex_lines: DataFrame,
+        age_lines: DataFrame,
+        audit: Callable[[TimedBatch, DataFrame], None] = lambda batch, lines: None,
+    ) -> None:
+        """Declare the stream. `audit` sees each batch's checked lines once they are joined."""
+
+        def handle(batch: TimedBatch, lines: DataFrame) -> None:
+            self._join(batch, lines)
+            audit(batch, lines)
 
-        hot = job.pinned(f"hot_names_of_{feed}", find_hot_names)
-        return Side(watermarked(side.rows, side.time, delay), side.time, hot)
+        feeds, name = {SEX_EVENTS: sex_lines, AGE_EVENTS: age_lines}, self.table.location.name
+        label = JOIN_STREAM if self._how == "inner" else None
+        each_checked_batch(self._job, name, handle, feeds, self._delay, label)
 
-    sexes = prepared(sex_side(accept(job, sex_lines, SEX_EVENTS)), SEX_EVENTS.feed, sex_history)
-    ages = prepared(age_side(accept(job, age_lines, AGE_EVENTS)), AGE_EVENTS.feed, age_history)
-    return IntervalJoin(sexes, ages, "name", within)
+    def _join(self, batch: TimedBatch, lines: DataFrame) -> None:
+        sexes = sex_side(on_time(batch, lines, SEX_EVENTS))
+        ages = age_side(on_time(batch, lines, AGE_EVENTS))
+        held = self._held.read(before=batch.id)
+        new = IntervalJoin(sexes, ages, "name", self._within)
+        join = GrowingJoin(new, sexes.share_of(held), ages.share_of(held))
+
+        def runs_out(time: Column) -> Column:
+            return batch.next_watermark.has_passed(time) & ~batch.watermark.has_passed(time)
+
+        rows = [join.new_pairs()]
+        if self._how in ("left", "full"):
+            rows.append(join.unmatched_left(runs_out(moved("ts1", self._within))))
+        if self._how in ("right", "full"):
+            rows.append(join.unmatched_right(runs_out(F.col("ts2"))))
+
+        # An age event stays as long as a sex event does, to show that this has been answered.
+        expired = batch.next_watermark.has_passed(moved(F.coalesce("ts1", "ts2"), self._within))
+        still_held = union_all([held, sexes.rows, ages.rows]).where(~expired)
+        side_by_side(
+            self._job.spark,
+            lambda: self.table.write(union_all(rows), batch.id),
+            lambda: self._held.write(still_held, batch.id),
+        )
 
 
 def pair_person_events(
@@ -54,24 +88,17 @@ def pair_person_events(
     sex_lines: LineStream,
     age_lines: LineStream,
     *,
-    how: Literal["inner", Outer] = "inner",
+    how: How = "inner",
     within: timedelta = ANSWER_TIME,
     delay: timedelta = MINUTE,
     zone: str = LOCAL_ZONE,
-    sex_history: Lines | None = None,
-    age_history: Lines | None = None,
 ) -> Result:
     """Append each pair of a sex event and an age event that answers it, dropping late events.
 
     With `how` set to `left`, `right` or `full`, unmatched events are appended too, once the
     watermark rules out a partner. The stream's start, end and watermarks are logged.
     """
-    join = person_join(job, sex_lines, age_lines, within, delay, sex_history, age_history)
+    pairing = Pairing(job, how, within, delay)
+    pairing.follow(sex_lines, age_lines)
     job.add_watcher(WatermarkLogger(zone))
-    if how == "inner":
-        return sinks.log(job, "pairs", join.pairs().select(*PAIR_COLUMNS), label=JOIN_STREAM)
-
-    def settled(batch: DataFrame) -> DataFrame:
-        return settle_leftovers(batch).select(*PAIR_COLUMNS)
-
-    return sinks.log(job, f"{how}_pairs", join.pairs_and_leftovers(how), finish=settled)
+    return pairing.table

@@ -10,7 +10,7 @@ from rillworks.functions.times import LOCAL_ZONE, MINUTE, batch_hour, floor_time
 from rillworks.jobs.page_views import pv_per_window
 from rillworks.operators.frames import union_all
 from rillworks.operators.parsing import check_lines
-from rillworks.operators.windows import row_count, watermarked
+from rillworks.operators.windows import row_count
 from rillworks.sources.inputs import LineStream
 from rillworks.streaming.batches import TimedBatch, each_timed_batch
 from rillworks.streaming.intake import accept
@@ -77,7 +77,7 @@ def backfill_closed_windows(
         corrected.write(_sum_per_window(union_all([streamed, missed])), batch.id)
 
     stream = accept(job, lines, WORD_EVENTS)
-    counts = pv_per_window(watermarked(stream, "event_time", delay), window)
+    counts = pv_per_window(job.closing_windows(stream, "event_time", delay), window)
     each_timed_batch(job, "corrected", store, stream, counts, times=_event_times(), delay=delay)
     return corrected.view(_with_outcome)
 

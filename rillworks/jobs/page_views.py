@@ -6,37 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.feeds import LOOSE_WORD_EVENTS, PHRASES, VISITS, WORD_EVENTS
-from rillworks.functions.times import HOUR, LOCAL_ZONE, MINUTE, batch_hour, wall_clock
-from rillworks.operators.frames import union_all
+from rillworks.functions.times import (
+    HOUR,
+    LOCAL_ZONE,
+    MINUTE,
+    batch_hour,
+    floor_time,
+    moved,
+    wall_clock,
+)
+from rillworks.operators.frames import cached, union_all
+from rillworks.operators.lookups import broadcast_if_small
 from rillworks.operators.ranking import earliest_per_key, top_per_key
 from rillworks.operators.running_totals import with_running_sum
 from rillworks.operators.windows import (
+    HEAD_START,
+    TimeWindow,
     aggregate_windows,
     pv_and_estimated_uv,
     pv_and_exact_uv,
     row_count,
-    time_window,
-    watermarked,
+    window_bounds,
 )
 from rillworks.sources.inputs import EventStream, LineStream
-from rillworks.streaming import settings, sinks
-from rillworks.streaming.batches import each_batch
-from rillworks.streaming.intake import accept
+from rillworks.streaming import sinks
+from rillworks.streaming.batches import TimedBatch, each_batch
+from rillworks.streaming.intake import accept, each_checked_batch, each_parsed_batch
 from rillworks.streaming.job import Job
-from rillworks.streaming.tables import MergeTable, Result
+from rillworks.streaming.tables import LogTable, MergeTable, Result, SnapshotTable
 
 _ANNOUNCED = "word string, window_start timestamp_ltz, cnt bigint"
-_OPEN_WINDOWS = "window_start timestamp_ltz, window_end timestamp_ltz, pv bigint"
+_WINDOW_VIEWS = "window_start timestamp_ltz, window_end timestamp_ltz, pv bigint"
+_HOURS = (
+    "hour_start timestamp_ltz, pv bigint, active_minutes bigint, "
+    "peak_pv bigint, peak_minute timestamp_ltz"
+)
 
 
 def _pv_uv_per_window(events: DataFrame, window: timedelta) -> DataFrame:
-    event_window = time_window("event_time", window)
+    event_window = TimeWindow("event_time", window)
     return aggregate_windows(events, event_window, *pv_and_estimated_uv("word"))
 
 
 def pv_per_window(events: DataFrame, window: timedelta, *by: str) -> DataFrame:
     """Count word events as `pv`, per window of their event time and any further columns."""
-    return aggregate_windows(events, time_window("event_time", window), row_count("pv"), by=by)
+    return aggregate_windows(events, TimeWindow("event_time", window), row_count("pv"), by=by)
 
 
 def upsert_window_views(job: Job, lines: LineStream, *, window: timedelta = 2 * MINUTE) -> Result:
@@ -51,15 +65,30 @@ def upsert_window_views(job: Job, lines: LineStream, *, window: timedelta = 2 *
 def report_exact_window_views(
     job: Job, lines: LineStream, *, window: timedelta = 2 * MINUTE
 ) -> Result:
-    """Keep a complete report of `pv` and exact `uv` per window, numbered and stored in order."""
+    """Keep a complete report of `pv` and exact `uv` per window, numbered and stored in order.
 
-    def report(views: DataFrame) -> DataFrame:
-        windows = pv_and_exact_uv(views, ["window_start", "window_end"], "word")
-        numbered = with_running_sum(windows, "window_start", F.lit(1), "row_no")
-        return numbered.select("row_no", *windows.columns).orderBy("row_no")
+    A batch works out only the windows that it touches; the others are carried over.
+    """
+    bounds = ["window_start", "window_end"]
 
-    events = accept(job, lines, LOOSE_WORD_EVENTS)
-    return sinks.replace(job, "report", pv_per_window(events, window, "word"), report)
+    def total(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*bounds, "word").agg(F.sum("pv").alias("pv"))
+
+    schema, order = f"{_WINDOW_VIEWS}, word string", ["window_start"]
+    views = MergeTable(job.checkpoint / "views_per_word", schema, total, sort_by=order)
+    report = job.table(SnapshotTable, "report", f"row_no bigint, {_WINDOW_VIEWS}, uv bigint")
+
+    def renew(batch_id: int, events: DataFrame) -> None:
+        views.write(pv_per_window(events, window, "word"), batch_id)
+        touched = broadcast_if_small(views.read_batch(batch_id).select("window_start").distinct())
+        carried = report.read(before=batch_id).join(touched, "window_start", "left_anti")
+        renewed = pv_and_exact_uv(views.read_matching(touched), bounds, "word")
+        with cached(renewed.unionByName(carried.drop("row_no"))) as windows:
+            numbered = with_running_sum(windows, "window_start", F.lit(1), "row_no")
+            report.write(numbered.orderBy("row_no"), batch_id)
+
+    each_parsed_batch(job, "report", renew, lines, LOOSE_WORD_EVENTS)
+    return report
 
 
 def append_closed_window_views(
@@ -77,12 +106,9 @@ def read_open_windows(job: Job) -> DataFrame:
     """Return `pv` so far of the windows that `append_closed_window_views` is still holding."""
     state = job.state("windows")
     if state is None:
-        return job.spark.createDataFrame([], _OPEN_WINDOWS)
-    return state.select(
-        F.col("key.window.start").alias("window_start"),
-        F.col("key.window.end").alias("window_end"),
-        F.col("value.count").alias("pv"),
-    )
+        return job.spark.createDataFrame([], _WINDOW_VIEWS)
+    bounds = window_bounds(F.col("key.window"), HEAD_START)
+    return state.select(*bounds, F.col("value.count").alias("pv"))
 
 
 def log_window_updates(
@@ -91,7 +117,7 @@ def log_window_updates(
     """Log the running `pv` and estimated `uv` of each open window that a batch changes."""
     totals = aggregate_windows(
         accept(job, lines, WORD_EVENTS, delay),
-        time_window("event_time", window),
+        TimeWindow("event_time", window),
         batch_hour(F.max("arrived_at")),
         *pv_and_estimated_uv("word"),
     )
@@ -118,28 +144,27 @@ def append_windows_of_run(
 
 def roll_up_closed_hours(job: Job, lines: LineStream, *, delay: timedelta = MINUTE) -> Result:
     """Roll closed minutes up into hours, and append each closed hour with its busiest minute."""
-    # For one window to feed another, Spark must judge lateness by the previous batch's watermark.
-    # That equals a batch's own whenever the stream has had an idle batch before it.
-    job.settings |= {settings.CHAINED_WINDOWS: "true", settings.IDLE_BATCHES: "true"}
-
-    events = accept(job, lines, WORD_EVENTS, delay)
-    minutes = events.groupBy(time_window("event_time", MINUTE)).agg(row_count("minute_pv"))
-    timed = minutes.select(
-        F.window_time("window").alias("closed_at"),
-        F.unix_micros("window.start").alias("minute"),
-        "minute_pv",
-    )
-    busiest_first = F.struct(-F.col("minute_pv"), "minute")
-    hours = aggregate_windows(
-        timed,
-        time_window("closed_at", HOUR),
+    hours = job.table(LogTable, "hours", _HOURS)
+    memory = SnapshotTable(job.checkpoint / "minutes", "minute timestamp_ltz, minute_pv bigint")
+    minute, hour = floor_time("event_time", MINUTE), floor_time("minute", HOUR)
+    figures = (
         F.sum("minute_pv").alias("pv"),
         row_count("active_minutes"),
         F.max("minute_pv").alias("peak_pv"),
-        F.timestamp_micros(F.min_by("minute", busiest_first)).alias("peak_minute"),
+        F.min_by("minute", F.struct(-F.col("minute_pv"), "minute")).alias("peak_minute"),
     )
-    named = hours.drop("window_end").withColumnRenamed("window_start", "hour_start")
-    return sinks.log(job, "hours", named)
+
+    def roll_up(batch: TimedBatch, checked: DataFrame) -> None:
+        counted = minute.isNotNull() & ~batch.watermark.has_reached(moved(minute, MINUTE))
+        views = memory.read(before=batch.id).union(checked.where(counted).select(minute, F.lit(1)))
+        is_closed = batch.next_watermark.has_reached(moved(hour, HOUR))
+        with cached(views.groupBy("minute").agg(F.sum("minute_pv").alias("minute_pv"))) as minutes:
+            closed = minutes.where(is_closed).groupBy(hour.alias("hour_start"))
+            hours.write(closed.agg(*figures), batch.id)
+            memory.write(minutes.where(~is_closed), batch.id)
+
+    each_checked_batch(job, "hours", roll_up, {WORD_EVENTS: lines}, delay)
+    return hours
 
 
 def count_merged_feeds(
@@ -163,9 +188,9 @@ def count_merged_feeds(
         )
         for feed, (lines, line_format) in feeds.items()
     ]
-    merged = union_all(watermarked(stream, "ts", delay) for stream in streams)
+    merged = union_all(job.closing_windows(stream, "ts", delay) for stream in streams)
     per_feed = [F.count_if(F.col("feed") == feed).alias(feed) for feed in feeds]
-    counts = aggregate_windows(merged, time_window("ts", window), *per_feed)
+    counts = aggregate_windows(merged, TimeWindow("ts", window), *per_feed)
     return sinks.log(job, "windows", counts.drop("window_end"))
 
 

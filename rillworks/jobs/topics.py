@@ -4,7 +4,6 @@ Topic, partition and offset identify a record, which a broker may deliver more t
 is a comma-separated subscription; without it, a job takes all the records it is given.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -14,27 +13,20 @@ from rillworks.feeds import WORD_EVENTS
 from rillworks.functions.text import decode_utf8, split_at_non_word
 from rillworks.functions.times import HOUR, MINUTE, batch_hour, floor_time, local_text
 from rillworks.operators import offsets
-from rillworks.operators.frames import cached
-from rillworks.operators.lookups import broadcast_if_small
 from rillworks.operators.parsing import check_lines
 from rillworks.operators.ranking import latest_per_key
-from rillworks.operators.windows import (
-    aggregate_windows,
-    pv_and_exact_uv,
-    row_count,
-    time_window,
-    watermarked,
-)
+from rillworks.operators.windows import TimeWindow, aggregate_windows, pv_and_exact_uv, row_count
 from rillworks.operators.words import explode_words
 from rillworks.sources import schemas
 from rillworks.sources.inputs import LineStream, RecordStream
 from rillworks.sources.kafka import message_columns, subscribe
 from rillworks.streaming import sinks
-from rillworks.streaming.batches import each_uncached_batch
+from rillworks.streaming.deliveries import each_new_record
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import LogTable, MergeTable, Result
 
 _RECORD_ID = ("topic", "partition_no", "offset_no")
+_OFFSET_BITS_PER_FILE = 20
 
 
 def decoded(records: DataFrame) -> DataFrame:
@@ -48,30 +40,11 @@ def _words(records: DataFrame, *carried: str) -> DataFrame:
     return explode_words(values, "record_value", split_at_non_word)
 
 
-def _each_new_record(
-    job: Job, name: str, records: DataFrame, handle: Callable[[int, DataFrame], None]
-) -> None:
-    """Call `handle(batch_id, records)` with each record once, however late it is delivered again.
-
-    The memory for that is one bit per offset, where `dropDuplicates` would keep a row of state.
-    """
-    seen = MergeTable(job.checkpoint / "seen_offsets", offsets.BLOCKS, offsets.merge_offset_blocks)
-
-    def deliver(batch_id: int, batch: DataFrame) -> None:
-        seen.write(offsets.offset_blocks(batch), batch_id)
-        # Few of a batch's blocks were seen before, so the records seldom need a shuffle for this.
-        touched = seen.read_batch(batch_id).select(*offsets.BLOCK)
-        with cached(seen.read_matching(touched, before=batch_id)) as revisited:
-            handle(batch_id, offsets.first_deliveries(batch, broadcast_if_small(revisited)))
-
-    each_uncached_batch(job, name, deliver, records)
-
-
 def view_records(job: Job, records: RecordStream, *, topics: str | None = None) -> Result:
     """Append the key, value, offset and partition of every delivery as readable text."""
     readable = decoded(subscribe(records, topics))
     shown = readable.select("record_key", "record_value", "offset_no", "partition_no")
-    return sinks.append(job, "records", shown)
+    return sinks.log(job, "records", shown)
 
 
 def publish_to_topic(
@@ -101,7 +74,7 @@ def count_words_per_topic(job: Job, records: RecordStream, *, topics: str | None
         counts.write(total(_words(new_records, "topic").withColumn("cnt", F.lit(1))), batch_id)
 
     values = subscribe(records, topics).select(*_RECORD_ID, "record_value")
-    _each_new_record(job, "counts", values, count)
+    each_new_record(job, "counts", values, count)
     return counts
 
 
@@ -126,11 +99,16 @@ def archive_records(job: Job, records: RecordStream, *, topics: str | None = Non
     archive = job.table(LogTable, "records", f"{schemas.RECORDS}, hour string", partition_by=layout)
     hour = F.translate(F.substring_index(local_text("record_ts", "UTC"), ":", 1), " ", "T")
 
+    def by_file(deliveries: DataFrame) -> DataFrame:
+        # Copies agree in these columns, so one shuffle both lays out the files and finds them.
+        stretch = F.shiftright("offset_no", _OFFSET_BITS_PER_FILE)
+        placed = deliveries.withColumns({"hour": hour, "stretch": stretch})
+        return placed.repartition(*layout, "partition_no", "stretch")
+
     def store(batch_id: int, new_records: DataFrame) -> None:
-        # Rebalancing gives small folders one file each and splits the large ones over many tasks.
-        archive.write(new_records.withColumn("hour", hour).hint("rebalance", *layout), batch_id)
+        archive.write(new_records, batch_id)
 
-    _each_new_record(job, "records", subscribe(records, topics), store)
+    each_new_record(job, "records", subscribe(records, topics), store, by_file)
     return archive.view(_manifest)
 
 
@@ -180,17 +158,17 @@ def count_closed_topic_windows(
     future_dated = F.when(F.col("event_time") > F.col("record_ts") + clock_lead, "future_dated")
     checked = check_lines(lines, WORD_EVENTS).withColumn("reason", F.ifnull("reason", future_dated))
     rejected = checked.where(F.col("reason").isNotNull()).drop("line", "event_time", "word")
-    sinks.append(job, "quarantine", rejected)
+    job.set_aside("quarantine", rejected)
 
     def roll_up(closed: DataFrame) -> DataFrame:
         records_once = F.sum(F.bit_count("mask")).alias("pv")
         per_word = closed.groupBy("window_start", "word").agg(records_once)
         return pv_and_exact_uv(per_word, ["window_start"], "word")
 
-    accepted = watermarked(checked.where(F.col("reason").isNull()), "event_time", delay)
+    accepted = job.closing_windows(checked.where(F.col("reason").isNull()), "event_time", delay)
     offsets_per_word = aggregate_windows(
         accepted.withColumn("block", offsets.block_of("offset_no")),
-        time_window("event_time", window),
+        TimeWindow("event_time", window),
         F.bit_or(offsets.bit_in_block("offset_no")).alias("mask"),
         by=[*offsets.BLOCK, "word"],
     )

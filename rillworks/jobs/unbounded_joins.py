@@ -4,69 +4,91 @@ Without a watermark nothing may be forgotten, so past events are kept in tables
 state. Each batch is joined with those of the hours that it touches, and finds its own hot keys.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rillworks.feeds import AGE_EVENTS, SEX_EVENTS
 from rillworks.functions.times import HOUR
-from rillworks.operators.frames import no_rows, unchanged
-from rillworks.operators.interval_joins import IntervalJoin, Side
-from rillworks.operators.lookups import lookup_join
+from rillworks.operators.frames import no_rows, unchanged, union_all
+from rillworks.operators.interval_joins import GrowingJoin, IntervalJoin, Side
+from rillworks.operators.lookups import Lookup
 from rillworks.operators.matches import near, with_partners
 from rillworks.operators.ranking import latest_per_key
-from rillworks.operators.skew import find_hot_keys
 from rillworks.persons import (
     ANSWER_TIME,
-    PAIR_COLUMNS,
+    PAIRS,
     age_side,
     hot_names,
     listed_sex,
-    names_in,
     people_by_name,
     sex_side,
 )
-from rillworks.sources.inputs import EventStream, Lines, LineStream, People
-from rillworks.streaming.batches import each_batch
+from rillworks.sources.inputs import EventStream, LineStream, People
+from rillworks.streaming.batches import each_uncached_batch
 from rillworks.streaming.intake import accept
 from rillworks.streaming.job import Job
 from rillworks.streaming.past_events import PastEvents
 from rillworks.streaming.tables import LogTable, MergeTable, Result, Transform
 
+_CONFLICTS = (
+    "sex_line_id bigint, age_line_id bigint, name string, age int, "
+    "stated_sex string, listed_sex string"
+)
 _FIRST_ANSWERS = (
     "sex_line_id bigint, name string, ts1 timestamp_ltz, "
     "age_line_id bigint, age int, ts2 timestamp_ltz, partners bigint"
 )
 
 
-def _past_events(job: Job, side: Side) -> PastEvents:
-    return PastEvents(job.checkpoint / f"events_by_{side.time}", side.rows, side.time)
+def _each_stored_batch(
+    job: Job,
+    name: str,
+    join: IntervalJoin,
+    handle: Callable[[int, IntervalJoin, Callable[[Side, Side], DataFrame]], None],
+    screen: Transform = unchanged,
+) -> None:
+    """Store each batch's events once, and call `handle(batch_id, new, past)` on what is stored.
+
+    `new` joins the batch's own events, and `past(side, others)` gives a side's earlier events
+    around the others. Left rows go through `screen` first.
+    """
+    stream = union_all([join.left.rows, join.right.rows])
+
+    def screened(batch: DataFrame) -> list[DataFrame]:
+        return [screen(join.left.share_of(batch)), join.right.share_of(batch)]
+
+    shapes = screened(no_rows(job.spark, stream.schema))
+    left, right = Side(shapes[0], join.left.time), Side(shapes[1], join.right.time)
+    time = F.coalesce(left.time, right.time)
+    events = PastEvents(job.checkpoint / "past_events", union_all(shapes), time)
+
+    def store(batch_id: int, batch: DataFrame) -> None:
+        def past(side: Side, others: Side) -> DataFrame:
+            return side.share_of(events.around(others.rows, others.time, join.within, batch_id))
+
+        stored = events.add(batch if screen is unchanged else union_all(screened(batch)), batch_id)
+        sides = (replace(side, rows=side.share_of(stored)) for side in (left, right))
+        handle(batch_id, IntervalJoin(*sides, join.key, join.within), past)
 
+    each_uncached_batch(job, name, store, stream)
 
-def _append_pairs(job: Job, name: str, join: IntervalJoin, finish: Transform = unchanged) -> Result:
+
+def _append_pairs(
+    job: Job, name: str, join: IntervalJoin, schema: StructType | str, screen: Transform = unchanged
+) -> Result:
     """Append each pair of a join once, in the batch that brings the later of its two rows."""
-    left, right, within = join.left, join.right, join.within
-    past_left, past_right = _past_events(job, left), _past_events(job, right)
-    table = job.table(LogTable, name, finish(no_rows(job.spark, join.schema)).schema)
-
-    def pair(batch_id: int, new_left: DataFrame, new_right: DataFrame) -> None:
-        old_left = past_left.around(new_right, right.time, within, before=batch_id)
-        old_right = past_right.around(new_left, left.time, within, before=batch_id)
-        all_right = new_right.unionByName(old_right)
-        hot_left = find_hot_keys(new_left.unionByName(old_left), join.key)
-        hot_right = find_hot_keys(all_right, join.key)
-
-        def pairs(lefts: DataFrame, rights: DataFrame) -> DataFrame:
-            sides = Side(lefts, left.time, hot_left), Side(rights, right.time, hot_right)
-            return IntervalJoin(*sides, join.key, within).pairs()
-
-        table.write(finish(pairs(new_left, all_right).union(pairs(old_left, new_right))), batch_id)
-        past_left.add(new_left, batch_id)
-        past_right.add(new_right, batch_id)
-
-    each_batch(job, name, pair, left.rows, right.rows)
+    table = job.table(LogTable, name, schema)
+
+    def pair(batch_id: int, new: IntervalJoin, past: Callable) -> None:
+        step = GrowingJoin(new, past(new.left, new.right), past(new.right, new.left))
+        table.write(step.new_pairs(), batch_id)
+
+    _each_stored_batch(job, name, join, pair, screen)
     return table
 
 
@@ -76,8 +98,7 @@ def pair_person_events_however_late(
     """Append every pair of a sex event and an age event that answers it, however late either is."""
     sexes = sex_side(accept(job, sex_lines, SEX_EVENTS))
     ages = age_side(accept(job, age_lines, AGE_EVENTS))
-    join = IntervalJoin(sexes, ages, "name", within)
-    return _append_pairs(job, "pairs", join, lambda pairs: pairs.select(*PAIR_COLUMNS))
+    return _append_pairs(job, "pairs", IntervalJoin(sexes, ages, "name", within), PAIRS)
 
 
 def flag_sex_conflicts(
@@ -87,26 +108,22 @@ def flag_sex_conflicts(
     people: People,
     *,
     within: timedelta = ANSWER_TIME,
-    sex_history: Lines | None = None,
 ) -> Result:
     """Append the pairs whose stated sex is none of those that `people` lists for the name.
 
-    The lookup is consulted first, so only the few contradicted sex events are kept and paired. If
-    it is too large to broadcast, the names that are busiest in `sex_history` are spread out.
+    The lookup is consulted first, so only the few contradicted sex events are kept and paired.
     """
-    sexes, names = sex_side(accept(job, sex_lines, SEX_EVENTS)), names_in(sex_history)
-    known = job.cache(people_by_name(people).distinct())
-    listed = job.cache(listed_sex(people).dropna().withColumnRenamed("sex", "listed_sex"))
-    unconfirmed = lookup_join(sexes.rows, known, ["name", "sex"], "left_anti", history=names)
-    contradicted = lookup_join(unconfirmed, listed, ["name"], "inner", history=names)
+    known = Lookup(job.cache(people_by_name(people).distinct()), stored=True)
+    least_sexes = listed_sex(people).dropna().withColumnRenamed("sex", "listed_sex")
+    listed = Lookup(job.cache(least_sexes), stored=True)
 
-    def conflicts(pairs: DataFrame) -> DataFrame:
-        stated_sex = F.col("sex").alias("stated_sex")
-        return pairs.select("sex_line_id", "age_line_id", "name", "age", stated_sex, "listed_sex")
+    def contradicted(sexes: DataFrame) -> DataFrame:
+        unconfirmed = known.join(sexes, ["name", "sex"], "left_anti")
+        return listed.join(unconfirmed, ["name"], "inner").withColumnRenamed("sex", "stated_sex")
 
-    ages = age_side(accept(job, age_lines, AGE_EVENTS))
-    join = IntervalJoin(replace(sexes, rows=contradicted), ages, "name", within)
-    return _append_pairs(job, "conflicts", join, conflicts)
+    sexes = sex_side(accept(job, sex_lines, SEX_EVENTS))
+    join = IntervalJoin(sexes, age_side(accept(job, age_lines, AGE_EVENTS)), "name", within)
+    return _append_pairs(job, "conflicts", join, _CONFLICTS, contradicted)
 
 
 def pair_clicks_with_purchases(
@@ -120,7 +137,7 @@ def pair_clicks_with_purchases(
         return Side(rows.toDF("user_id", f"{kind}_id", f"{kind}_ts"), f"{kind}_ts")
 
     join = IntervalJoin(side("click"), side("purchase"), "user_id", within)
-    return _append_pairs(job, "pairs", join)
+    return _append_pairs(job, "pairs", join, join.schema)
 
 
 def keep_first_answers(
@@ -133,23 +150,20 @@ def keep_first_answers(
     """
     sexes = sex_side(accept(job, sex_lines, SEX_EVENTS).drop("sex"))
     ages = age_side(accept(job, age_lines, AGE_EVENTS))
-    past_sexes, past_ages = _past_events(job, sexes), _past_events(job, ages)
     answers = job.table(MergeTable, "answers", _FIRST_ANSWERS, _best_informed)
 
-    def match(batch_id: int, new_sexes: DataFrame, new_ages: DataFrame) -> None:
-        old_sexes = past_sexes.around(new_ages, "ts2", within, before=batch_id)
+    def match(batch_id: int, new: IntervalJoin, past: Callable) -> None:
+        new_sexes, new_ages, old_sexes = new.left.rows, new.right.rows, past(new.left, new.right)
         asking = new_sexes.unionByName(near(old_sexes, "ts1", new_ages, "ts2", ["name"], within))
-        old_ages = past_ages.around(asking, "ts1", within, before=batch_id)
+        old_ages = past(new.right, Side(asking, "ts1"))
         offered = new_ages.unionByName(near(old_ages, "ts2", asking, "ts1", ["name"], within))
 
         hot = hot_names(new_sexes, new_ages, old_sexes, old_ages)
         first = F.struct("ts2", "age_line_id", "age")
         found = with_partners(asking, "ts1", offered, "ts2", ["name"], within, hot=hot, first=first)
         answers.write(found.where(F.col("partners") > 0).select("*", "first_partner.*"), batch_id)
-        past_sexes.add(new_sexes, batch_id)
-        past_ages.add(new_ages, batch_id)
 
-    each_batch(job, "answers", match, sexes.rows, ages.rows)
+    _each_stored_batch(job, "answers", IntervalJoin(sexes, ages, "name", within), match)
     return answers
 
 

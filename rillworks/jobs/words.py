@@ -11,15 +11,20 @@ from rillworks.functions.text import split_dropping_empty, split_dropping_traili
 from rillworks.functions.times import MINUTE, batch_hour
 from rillworks.operators import frequent
 from rillworks.operators.frames import cached
-from rillworks.operators.windows import aggregate_windows, row_count, time_window
+from rillworks.operators.windows import TimeWindow, aggregate_windows, row_count
 from rillworks.operators.words import explode_words
 from rillworks.sources.inputs import LineStream
 from rillworks.streaming import sinks
 from rillworks.streaming.batches import each_uncached_batch
-from rillworks.streaming.intake import accept
+from rillworks.streaming.intake import accept, load
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import Result, SnapshotTable
 
+_WORD_LISTS = (
+    "window_start timestamp_ltz, window_end timestamp_ltz, "
+    "words_list array<string>, word_count bigint"
+)
+
 _COUNT_WORDS_SQL = """
     SELECT word, count(*) AS cnt
     FROM (SELECT explode(split(line, ' ')) AS word FROM IDENTIFIER(:view))
@@ -45,7 +50,7 @@ def log_word_count_changes(job: Job, lines: LineStream) -> Result:
 
 def _word_counts_by_arrival(lines: DataFrame, window: timedelta) -> DataFrame:
     words = explode_words(lines, "line", split_dropping_trailing)
-    arrival_window = time_window("arrived_at", window)
+    arrival_window = TimeWindow("arrived_at", window)
     return aggregate_windows(words, arrival_window, row_count("cnt"), by=["word"])
 
 
@@ -62,16 +67,21 @@ def count_words_by_arrival(job: Job, lines: LineStream, *, window: timedelta = M
 def list_words_by_arrival(job: Job, lines: LineStream, *, window: timedelta = MINUTE) -> Result:
     """Keep the sorted list of distinct words, and their number, per window of arrival time.
 
-    The state holds a row per window and word; only the distinct words are gathered, for output.
-    Where they are too many for one row, `count_words_by_arrival` gives them as rows.
+    A batch adds its distinct words to the lists of the windows that it touches, so the result is
+    the only memory. Where words are too many for one row, `count_words_by_arrival` gives rows.
     """
+    lists, bounds = job.table(SnapshotTable, "words", _WORD_LISTS), ["window_start", "window_end"]
 
-    def gather(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("window_start", "window_end").agg(
-            F.sort_array(F.collect_list("word")).alias("words_list"), row_count("word_count")
-        )
+    def renew(batch_id: int, batch: DataFrame) -> None:
+        by_window = _word_counts_by_arrival(batch, window).groupBy(*bounds)
+        added = by_window.agg(F.collect_list("word").alias("added"))
+        extended = F.sort_array(F.coalesce(F.array_union("words_list", "added"), "added"))
+        both = lists.read(before=batch_id).join(added, bounds, "full")
+        renewed = both.withColumn("words_list", F.coalesce(extended, "words_list"))
+        lists.write(renewed.withColumn("word_count", F.size("words_list")), batch_id)
 
-    return sinks.replace(job, "words", _word_counts_by_arrival(lines, window), gather)
+    each_uncached_batch(job, "words", renew, lines.select("arrived_at", "line"))
+    return lists
 
 
 def track_frequent_words(job: Job, lines: LineStream, *, share: float = 0.001) -> Result:
@@ -95,14 +105,17 @@ def track_frequent_words(job: Job, lines: LineStream, *, share: float = 0.001) -
 
 def explode_phrases(job: Job, lines: LineStream) -> Result:
     """Append one timed, numbered row per word of each phrase."""
-    phrases = accept(job, lines, PHRASES)
-    words = explode_words(phrases, "words", split_dropping_trailing, numbered=True)
-    return sinks.append(job, "words", words.select("line_id", "word_no", "word", "ts"))
+
+    def numbered_words(phrases: DataFrame) -> DataFrame:
+        words = explode_words(phrases, "words", split_dropping_trailing, numbered=True)
+        return words.select("line_id", "word_no", "word", "ts")
+
+    return load(job, "words", lines, PHRASES, numbered_words)
 
 
 def _sliding_word_counts(phrases: DataFrame, window: timedelta, slide: timedelta) -> DataFrame:
     words = explode_words(phrases, "words", split_dropping_trailing)
-    return aggregate_windows(words, time_window("ts", window, slide), row_count("cnt"), by=["word"])
+    return aggregate_windows(words, TimeWindow("ts", window, slide), row_count("cnt"), by=["word"])
 
 
 def count_sliding_words(

@@ -1,45 +1,16 @@
-"""Deduplication of watermarked streams that holds up under a flood of copies.
-
-Unlike an aggregation, a stream's `dropDuplicates` doesn't combine rows before the shuffle, so on
-its own it would send all copies of a key to one task.
-"""
+"""Deduplication that holds up under a flood of copies."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop late rows, and leave at most one row per key from each input task.
-
-    The state lasts only until the watermark passes, and a key's last on-time row is never removed.
-    """
-    if not rows.isStreaming:
-        return rows
-    by_task = rows.withColumn("_task", F.spark_partition_id())
-    return by_task.dropDuplicatesWithinWatermark([*keys, "_task"]).drop("_task")
-
+from pyspark.sql import DataFrame
 
-def drop_repeats(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Pass on one on-time row per key, from the first batch that has one, in append mode.
-
-    Without `keys`, all columns are compared. If the watermarked time is among the keys, a key is
-    forgotten when the watermark passes it; otherwise it is remembered for good.
-    """
-    keys = list(keys or rows.columns)
-    return thin_copies(rows, keys).dropDuplicates(keys)
+from rillworks.operators.ranking import earliest_per_key
 
 
-def new_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate per key and pass on each group only in its first batch, in update mode.
+def first_arrivals(rows: DataFrame, keys: Sequence[str], known: DataFrame) -> DataFrame:
+    """Return the first row to arrive of each key that is not yet `known`.
 
-    Where the watermarked time is among the keys, this does the work of `drop_repeats` with one
-    shuffle and half the state. Batches are told apart by the time at which they began.
+    Each task reduces its rows to one per key before the shuffle, which the lookup then shares.
     """
-    groups = (
-        rows.withColumn("_batch", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(*aggregates, (F.min("_batch") == F.max("_batch")).alias("_is_new"))
-    )
-    return groups.where("_is_new").drop("_is_new")
+    firsts = earliest_per_key(rows, keys, ["arrived_at", "line_id"])
+    return firsts.join(known.select(*keys), list(keys), "left_anti")

@@ -7,19 +7,24 @@ which a partner could lie.
 
 from dataclasses import dataclass, field
 from datetime import timedelta
-from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rillworks.functions.times import SECOND, floor_divide, micros
-from rillworks.operators.skew import HotKeys, dealt_lane, is_hot, lane_count, numbered_copies
+from rillworks.functions.times import SECOND, floor_divide, micros, moved
+from rillworks.operators.matches import with_partners
+from rillworks.operators.skew import (
+    HotKeys,
+    dealt_lane,
+    hot_keys_of_each,
+    is_hot,
+    lane_count,
+    numbered_copies,
+)
 from rillworks.operators.windows import has_watermark
 from rillworks.session import shuffle_tasks
 
-Outer = Literal["left", "right", "full"]
-
 # Longer slots mean fewer copies and more comparisons, which pays for all but the hot keys.
 _INTERVALS_PER_SLOT = 4
 
@@ -28,6 +33,11 @@ _LEFT_PLACE = ("_left_key", "_left_slot", "_left_lane", "_left_partner_lane")
 _RIGHT_PLACE = ("_right_key", "_right_slot", "_right_partner_lane", "_right_lane")
 
 
+def require_bound(within: timedelta | None) -> None:
+    if within is None or within < timedelta(0):
+        raise ValueError("an interval join needs a time bound that is not negative")
+
+
 @dataclass(frozen=True)
 class Side:
     """One input of a join: its rows, their time column, and the keys it has very many rows of.
@@ -39,6 +49,10 @@ class Side:
     time: str
     hot: HotKeys = field(default_factory=dict)
 
+    def share_of(self, events: DataFrame) -> DataFrame:
+        """Pick this side's rows and columns from a table that holds the events of both sides."""
+        return events.dropna(subset=[self.time]).select(*self.rows.columns)
+
     def keeps_rows_forever(self) -> bool:
         return self.rows.isStreaming and not has_watermark(self.rows, self.time)
 
@@ -57,8 +71,7 @@ class IntervalJoin:
     within: timedelta
 
     def __post_init__(self):
-        if self.within is None or self.within < timedelta(0):
-            raise ValueError("an interval join needs a time bound that is not negative")
+        require_bound(self.within)
 
     @property
     def schema(self) -> StructType:
@@ -69,33 +82,9 @@ class IntervalJoin:
 
     def pairs(self, unbounded_state: bool = False) -> DataFrame:
         """Return the matches. Without watermarks, that takes a state that only ever grows."""
-        if self._keeps_rows_forever() and not unbounded_state:
+        forgets = not (self.left.keeps_rows_forever() or self.right.keeps_rows_forever())
+        if not (forgets or unbounded_state):
             raise ValueError("a join without watermarks never forgets; pass unbounded_state=True")
-        return self._joined("inner").select(*self.schema.names)
-
-    def pairs_and_leftovers(self, how: Outer) -> DataFrame:
-        """Return the matches and each unmatched copy of a row, for `settle_leftovers` to finish.
-
-        A stream gives up all copies of a row in the batch whose watermark rules out a partner.
-        """
-        if how not in get_args(Outer):
-            raise ValueError(f"unknown kind of outer join: {how!r}")
-        if self._keeps_rows_forever():
-            raise ValueError("an outer join of streams needs a watermark on both time columns")
-
-        def of_lone_side(name: str, if_paired: int) -> Column:
-            left, right = F.col(f"_left{name}"), F.col(f"_right{name}")
-            value = F.when(right.isNull(), left).when(left.isNull(), right).otherwise(if_paired)
-            return value.alias(name)
-
-        return self._joined(how).select(
-            *self.schema.names, of_lone_side("_copy_no", 0), of_lone_side("_copies", 1)
-        )
-
-    def _keeps_rows_forever(self) -> bool:
-        return self.left.keeps_rows_forever() or self.right.keeps_rows_forever()
-
-    def _joined(self, how: str) -> DataFrame:
         # A pair meets in the slot of its left row.
         left = self._copies(self.left, self.right, "_left", look_back=timedelta(0))
         right = self._copies(self.right, self.left, "_right", look_back=self.within)
@@ -107,8 +96,8 @@ class IntervalJoin:
 
         start, time = F.col(self.left.time), F.col(self.right.time)
         meet = [F.col(ours) == F.col(theirs) for ours, theirs in zip(_LEFT_PLACE, _RIGHT_PLACE)]
-        joined = left.join(right, [*meet, time >= start, time <= start + self.within], how)
-        return joined.withColumn(self.key, F.coalesce("_left_key", "_right_key"))
+        joined = left.join(right, [*meet, time >= start, time <= start + self.within])
+        return joined.withColumnRenamed("_left_key", self.key).select(*self.schema.names)
 
     def _copies(self, side: Side, other: Side, prefix: str, look_back: timedelta) -> DataFrame:
         """Copy each row to all of the other side's lanes, in each slot that it looks back on."""
@@ -131,9 +120,42 @@ class IntervalJoin:
         return copied.withColumnRenamed(self.key, f"{prefix}_key")
 
 
-def settle_leftovers(batch: DataFrame) -> DataFrame:
-    """Keep the pairs of an outer join, and once each row of which no copy found a partner."""
-    columns = [name for name in batch.columns if name not in ("_copy_no", "_copies")]
-    copies_so_far = F.dense_rank().over(Window.partitionBy(*columns).orderBy("_copy_no"))
-    counted = batch.withColumn("_copies_so_far", copies_so_far)
-    return counted.where(F.col("_copies_so_far") == F.col("_copies")).select(*columns)
+class GrowingJoin:
+    """One step in the join of two growing tables: the `new` rows, and each side's older ones.
+
+    Hot keys are found afresh in these very rows, so a key is spread as soon as it turns hot.
+    """
+
+    def __init__(self, new: IntervalJoin, old_left: DataFrame, old_right: DataFrame):
+        self._new, self._old_left = new, old_left
+        self._all_left = new.left.rows.unionByName(old_left)
+        self._all_right = new.right.rows.unionByName(old_right)
+        self._hot = hot_keys_of_each([self._all_left, self._all_right], new.key)
+
+    def new_pairs(self) -> DataFrame:
+        """Return the matches in which at least one row is new."""
+        new, (hot_left, hot_right) = self._new, self._hot
+
+        def pairs(lefts: DataFrame, rights: DataFrame) -> DataFrame:
+            sides = Side(lefts, new.left.time, hot_left), Side(rights, new.right.time, hot_right)
+            return IntervalJoin(*sides, new.key, new.within).pairs()
+
+        return pairs(new.left.rows, self._all_right).union(pairs(self._old_left, new.right.rows))
+
+    def unmatched_left(self, among: Column) -> DataFrame:
+        """Return the left rows that meet a condition and have no partner."""
+        left, right = self._new.left, self._new.right
+        rows = self._all_left.where(among)
+        return self._unmatched(rows, F.col(left.time), self._all_right, right.time)
+
+    def unmatched_right(self, among: Column) -> DataFrame:
+        """Return the right rows that meet a condition and have no partner."""
+        left, right = self._new.left, self._new.right
+        since = moved(right.time, -self._new.within)
+        return self._unmatched(self._all_right.where(among), since, self._all_left, left.time)
+
+    def _unmatched(self, rows: DataFrame, since: Column, others: DataFrame, time: str) -> DataFrame:
+        """Count partners by running totals, so that no pair is listed or shuffled for this."""
+        asking, new, hot = rows.withColumn("_since", since), self._new, self._hot[0] | self._hot[1]
+        counted = with_partners(asking, "_since", others, time, [new.key], new.within, hot=hot)
+        return counted.where("partners = 0").select(*rows.columns)

@@ -1,4 +1,4 @@
-"""Joins of a stream or table with a static lookup of any size."""
+"""Joins of a batch or table with a static lookup of any size."""
 
 from collections.abc import Sequence
 
@@ -31,22 +31,34 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _fits_broadcast(rows) else rows.hint("merge")
 
 
+class Lookup:
+    """A table that is measured once, and then joined with any number of batches.
+
+    If it fits the session's broadcast threshold, it goes to every executor and the batch stays in
+    place. If not, it is joined by shuffle, with the batch's hot values of the first key spread over
+    lanes. A `stored` lookup whose files are over the threshold is not even read to be measured.
+    """
+
+    def __init__(self, rows: DataFrame, stored: bool = False):
+        self._rows = rows
+        too_large = stored and _bytes_in_files(rows) > broadcast_limit(rows.sparkSession)
+        self._is_small = not too_large and _fits_broadcast(rows)
+
+    def join(self, batch: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Join a batch with the lookup on equally named keys."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a lookup join cannot keep the lookup's unmatched rows ({how!r})")
+        if self._is_small:
+            return batch.join(F.broadcast(self._rows), list(keys), how)
+        return spread_join(batch, self._rows, keys, how)
+
+
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    history: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows with a static lookup on equally named keys.
+    """Join rows with a `Lookup` that is used only once."""
+    return Lookup(lookup).join(rows, keys, how)
 
-    A lookup measured to fit the session's broadcast threshold goes to every executor, and the rows
-    stay in place. A larger one is joined by shuffle, with hot values of the first key spread over
-    lanes. A stream cannot be searched for those in advance, so its stored `history` is.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup join cannot keep the lookup's unmatched rows ({how!r})")
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return spread_join(rows, lookup, keys, how, like=history if rows.isStreaming else rows)
+
+def _bytes_in_files(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

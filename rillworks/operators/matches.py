@@ -93,7 +93,7 @@ def _stretch_by_stretch(
             F.min(F.when(is_start, F.col("_event"))).alias("_event"),
         )
     )
-    return spread_join(asking, intervals, ["_at", *keys], "inner", like=asking)
+    return spread_join(asking, intervals, ["_at", *keys], "inner")
 
 
 def near(

@@ -46,11 +46,11 @@ def merge_offset_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(records: DataFrame, seen: DataFrame) -> DataFrame:
-    """Return each record once, leaving out those whose offset is in the `seen` blocks."""
-    once = records.distinct().withColumn("block", block_of("offset_no"))
+def unseen_deliveries(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """Leave out the records whose offset is in the `seen` blocks."""
+    placed = records.withColumn("block", block_of("offset_no"))
     seen_bit = F.coalesce(F.getbit("mask", place_in_block("offset_no")), F.lit(0))
-    return once.join(seen, list(BLOCK), "left").where(seen_bit == 0).select(*records.columns)
+    return placed.join(seen, list(BLOCK), "left").where(seen_bit == 0).select(*records.columns)
 
 
 def end_offsets(records: DataFrame) -> DataFrame:

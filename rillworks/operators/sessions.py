@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillworks.functions.times import slot_of
+from rillworks.operators.skew import spread_join
 
 
 def _extent() -> list[Column]:
@@ -48,7 +49,8 @@ def sessions_of(pieces: DataFrame, gap: timedelta) -> DataFrame:
         .withColumn("after_pause", after_pause)
         .select("uid", "slot", F.count_if("after_pause").over(in_order).alias("session_no"))
     )
-    words = pieces.join(slots, ["uid", "slot"]).groupBy("uid", "session_no", "word").agg(*_extent())
+    numbered = spread_join(pieces, slots, ["uid", "slot"], "inner")
+    words = numbered.groupBy("uid", "session_no", "word").agg(*_extent())
     return (
         words.groupBy("uid", "session_no")
         .agg(*_extent(), F.count("word").alias("distinct_words"))

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.operators.frames import union_all
 from rillworks.session import shuffle_tasks
 
 # The number of lanes of each hot value of a key column, which is given as text.
@@ -20,27 +21,39 @@ _HOT_SHARE = 0.01
 _LEAST_LANES = 4
 _LEAST_HOT_ROWS = 5_000
 
-# How often a key that is just hot should turn up in the sample.
-_SAMPLED_PER_HOT_KEY = 200
+# The sketch tracks this many keys for each one that could be hot.
+_TRACKED_PER_HOT_KEY = 20
 
 
 def find_hot_keys(rows: DataFrame, key: str, tasks: int | None = None) -> HotKeys:
     """Return the keys that are too busy for one of `tasks`, each with enough lanes to even it out.
 
     There can be only about `tasks` such keys, or a hundred if that is more. They are judged from a
-    sample, which is enough: lanes change how a join is spread, never what it returns.
+    sketch, which is enough: lanes change how a join is spread, never what it returns.
     """
-    tasks, total = tasks or shuffle_tasks(rows.sparkSession), rows.count()
-    hot_from = max(total * min(_HOT_SHARE, 1 / tasks), _LEAST_HOT_ROWS)
-    if total < hot_from:
-        return {}
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_from)
-    sampled = rows.sample(fraction, seed=0).select(F.col(key).cast("string").alias("key"))
-    estimates = sampled.dropna().groupBy("key").agg((F.count("key") / fraction).alias("rows"))
-    return {
-        hot.key: max(_LEAST_LANES, math.ceil(_LEAST_LANES * tasks * hot.rows / total))
-        for hot in estimates.where(F.col("rows") >= hot_from).collect()
-    }
+    return hot_keys_of_each([rows], key, tasks)[0]
+
+
+def hot_keys_of_each(
+    tables: Sequence[DataFrame], key: str, tasks: int | None = None
+) -> list[HotKeys]:
+    """Find the hot keys of several tables in a single pass."""
+    tasks = tasks or shuffle_tasks(tables[0].sparkSession)
+    most = max(round(1 / _HOT_SHARE), tasks)
+    keys = union_all(
+        rows.select(F.col(key).cast("string").alias(f"key{no}")) for no, rows in enumerate(tables)
+    )
+    tracked = min(_TRACKED_PER_HOT_KEY * most, 1_000_000)
+    sketch = f"struct(count({{0}}), approx_top_k({{0}}, {most}, {tracked}))"
+    sketches = keys.selectExpr(*map(sketch.format, keys.columns))
+    return [
+        {
+            value: max(_LEAST_LANES, math.ceil(_LEAST_LANES * tasks * count / total))
+            for value, count in busiest
+            if value is not None and count >= max(total / most, _LEAST_HOT_ROWS)
+        }
+        for total, busiest in sketches.first()
+    ]
 
 
 def is_hot(key: str, hot: HotKeys) -> Column:
@@ -72,12 +85,10 @@ def numbered_copies(copies: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), copies - 1))
 
 
-def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, like: DataFrame | None
-) -> DataFrame:
-    """Join by shuffle, with lanes for those values of the first key that are hot in `like`."""
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join by shuffle, with lanes for those values of the first key that are hot in `rows`."""
     key = keys[0]
-    hot = {} if like is None else find_hot_keys(like, key)
+    hot = find_hot_keys(rows, key)
     dealt = rows.withColumn("_lane", dealt_lane(rows, key, hot))
     copied = lookup.withColumn("_lane", numbered_copies(lane_count(key, hot)))
     return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")

@@ -1,15 +1,21 @@
 """Tumbling and sliding time windows, on streams and tables alike."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.functions.times import duration_text
+from rillworks.functions.times import DAY, duration_text, moved
+
+# Spark's watermark starts at 1970, and would find older lines late even in the first batch. Moved
+# ahead by this much, every date from the year 1 on lies after that.
+HEAD_START = 720_000 * DAY
 
 # Spark marks a watermarked column with this entry in its metadata.
 _WATERMARK_MARK = "spark.watermarkDelayMs"
+_HEAD_START_MARK = "rillworks.headStart"
 
 
 def watermarked(rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
@@ -17,28 +23,41 @@ def watermarked(rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
     return rows.withWatermark(time, duration_text(delay))
 
 
+def with_head_start(rows: DataFrame, time: str) -> DataFrame:
+    """Move a time ahead before it gets its watermark. `aggregate_windows` moves it back."""
+    ahead = rows.withColumn(time, moved(time, HEAD_START))
+    return ahead.withMetadata(time, {_HEAD_START_MARK: True})
+
+
 def has_watermark(rows: DataFrame, time: str) -> bool:
     return _WATERMARK_MARK in rows.schema[time].metadata
 
 
-def time_window(time: str, length: timedelta, slide: timedelta | None = None) -> Column:
-    """Return the clock-aligned windows of a time; one starts every `slide`, else they tumble."""
-    return F.window(time, duration_text(length), duration_text(slide or length))
+@dataclass(frozen=True)
+class TimeWindow:
+    """The clock-aligned windows of a time; one starts every `slide`, else they tumble."""
+
+    time: str
+    length: timedelta
+    slide: timedelta | None = None
 
 
 def aggregate_windows(
-    rows: DataFrame, window: Column, *aggregates: Column, by: Sequence[str] = ()
+    rows: DataFrame, window: TimeWindow, *aggregates: Column, by: Sequence[str] = ()
 ) -> DataFrame:
     """Aggregate per window and `by`, with the bounds as `window_start` and `window_end`.
 
     A window includes its start and excludes its end. Rows without a time are in no window.
     """
-    totals = rows.groupBy(window, *by).agg(*aggregates)
-    return totals.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *totals.columns[1:],
-    )
+    lead = HEAD_START if _HEAD_START_MARK in rows.schema[window.time].metadata else timedelta(0)
+    slide = window.slide or window.length
+    windows = F.window(window.time, *map(duration_text, (window.length, slide, lead % slide)))
+    totals = rows.groupBy(windows, *by).agg(*aggregates)
+    return totals.select(*window_bounds(F.col("window"), lead), *totals.columns[1:])
+
+
+def window_bounds(window: Column, lead: timedelta) -> list[Column]:
+    return [moved(window[edge], -lead).alias(f"window_{edge}") for edge in ("start", "end")]
 
 
 def row_count(name: str) -> Column:

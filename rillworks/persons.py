@@ -11,7 +11,11 @@ from rillworks.operators.skew import HotKeys, find_hot_keys
 # How long after a sex event an age event of the same name still answers it.
 ANSWER_TIME = 10 * MINUTE
 
-PAIR_COLUMNS = ("sex_line_id", "age_line_id", "name", "sex", "ts1", "age", "ts2")
+# An event on its own has these columns too, with those of the other feed null.
+PAIRS = (
+    "sex_line_id bigint, age_line_id bigint, name string, "
+    "sex string, ts1 timestamp_ltz, age int, ts2 timestamp_ltz"
+)
 
 
 def people_by_name(people: DataFrame) -> DataFrame:
@@ -32,9 +36,9 @@ def age_side(age_events: DataFrame) -> Side:
     return Side(age_events.drop("arrived_at").withColumnRenamed("line_id", "age_line_id"), "ts2")
 
 
-def names_in(lines: DataFrame | None) -> DataFrame | None:
+def names_in(lines: DataFrame) -> DataFrame:
     """Return the `name` of each line of a person feed, without the cost of checking the line."""
-    return None if lines is None else lines.select(F.substring_index("line", ",", 1).alias("name"))
+    return lines.select(F.substring_index("line", ",", 1).alias("name"))
 
 
 def hot_names(*tables: DataFrame) -> HotKeys:

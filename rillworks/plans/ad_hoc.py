@@ -1,11 +1,12 @@
-"""A question that no ready-made job answers, put to a feed in SQL."""
+"""Questions put to the feeds in SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.functions.times import MINUTE
-from rillworks.jobs.ad_hoc import run_sql
+from rillworks.jobs.ad_hoc import join_in_sql, run_sql
+from rillworks.plans.joins import PERSON_EVENTS
 from rillworks.plans.workspace import run_hourly
-from rillworks.streaming.job import Job
+from rillworks.streaming.job import Job, Malformed
 from rillworks.streaming.tables import Result
 
 _AGE_RANGE_SQL = """
@@ -15,11 +16,31 @@ _AGE_RANGE_SQL = """
     GROUP BY window(ts2, '5 minutes')
 """
 
+_PAIRS_SQL = """
+    SELECT sexes.name AS name1, sex, ts1, ages.name AS name2, age, ts2
+    FROM name_sex_tab AS sexes
+    JOIN name_age_tab AS ages
+        ON sexes.name = ages.name AND ts2 >= ts1 AND ts2 <= ts1 + INTERVAL 10 MINUTES
+"""
+
 
 def closed_window_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of age events and their range of ages, per closed five minutes."""
+    """The number of age events and their range of ages, per closed five minutes.
+
+    A statement's watermark starts at 1970, so lines dated earlier go to the quarantine.
+    """
 
     def age_range(job: Job, lines: DataFrame) -> Result:
         return run_sql(job, {"age_event_lines": lines}, statement=_AGE_RANGE_SQL, delay=MINUTE)
 
-    return run_hourly(spark, data_dir, age_range, "age_event_lines")
+    return run_hourly(spark, data_dir, age_range, "age_event_lines", malformed=Malformed.QUARANTINE)
+
+
+def sql_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of on-time sex and age events, from a statement over two views."""
+
+    def pairs(job: Job, *lines: DataFrame) -> Result:
+        feeds, views = dict(zip(PERSON_EVENTS, lines)), ["name_sex_tab", "name_age_tab"]
+        return join_in_sql(job, feeds, statement=_PAIRS_SQL, views=views)
+
+    return run_hourly(spark, data_dir, pairs, *PERSON_EVENTS, malformed=Malformed.QUARANTINE)

@@ -21,7 +21,6 @@ def enrich_ages_with_sex(spark: SparkSession, data_dir: str) -> DataFrame:
         "age_lines",
         malformed=Malformed.QUARANTINE,
         people=_people(spark, data_dir),
-        history=DataFolder(spark, data_dir).table("age_lines"),
     )
 
 

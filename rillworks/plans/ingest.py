@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.feeds import FORMATS
+from rillworks.functions.times import MINUTE
 from rillworks.jobs import ingest
-from rillworks.plans.workspace import Workspace, run_at_once, run_feed_report
+from rillworks.operators.frames import with_utc_wall_clocks
+from rillworks.plans.workspace import Workspace, play_back, run_at_once, run_feed_report
 from rillworks.reports.feed_health import gate_batches
+from rillworks.reports.quarantine import replay_quarantine
 from rillworks.streaming.job import Malformed
 
 
@@ -31,9 +34,8 @@ def ingest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_person_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the three person feeds as one typed table."""
     feeds = ("age_lines", "sex_event_lines", "age_event_lines")
-    return run_at_once(
-        spark, data_dir, ingest.load_person_feeds, *feeds, malformed=Malformed.QUARANTINE
-    )
+    job = ingest.load_person_feeds
+    return run_at_once(spark, data_dir, job, *feeds, paced=True, malformed=Malformed.QUARANTINE)
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +50,22 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_feed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a strict load would pass each hour of each feed, and where it would stop."""
     return run_feed_report(spark, data_dir, gate_batches, list(FORMATS))
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the timed feeds put in quarantine, and which of them a retry recovers."""
+    feeds = [feed for feed, line_format in FORMATS.items() if line_format.time]
+    with Workspace(spark, data_dir, feeds, "quarantine_replay") as workspace:
+        job = workspace.job(Malformed.QUARANTINE)
+        ingest.load_feeds(job, dict(zip(feeds, workspace.streams())))
+        job.run()
+    return with_utc_wall_clocks(replay_quarantine(spark, output=job.output.path, feeds=feeds))
+
+
+def compact_stream_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of the text lines, landed every ten minutes and merged hour by hour."""
+    with Workspace(spark, data_dir, ["text_lines"], "land_by_hour") as workspace:
+        replay, job = workspace.replay(period=10 * MINUTE), workspace.following_job()
+        manifest = ingest.land_lines_by_hour(job, *replay.streams)
+        play_back(replay, job)
+    return with_utc_wall_clocks(manifest.read())

@@ -12,13 +12,7 @@ from rillworks.streaming.job import Malformed
 PERSON_EVENTS = ("sex_event_lines", "age_event_lines")
 
 
-def histories(data: DataFolder) -> dict[str, DataFrame]:
-    """Offer both stored feeds as their own history, from which a join learns the busy names."""
-    return dict(zip(("sex_history", "age_history"), map(data.table, PERSON_EVENTS)))
-
-
 def _hourly_pairs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    options |= histories(DataFolder(spark, data_dir))
     return run_hourly(spark, data_dir, joins.pair_person_events, *PERSON_EVENTS, **options)
 
 
@@ -48,19 +42,19 @@ def interval_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_join_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs, however late their events came."""
     job = unbounded_joins.pair_person_events_however_late
-    return run_at_once(spark, data_dir, job, *PERSON_EVENTS)
+    return run_at_once(spark, data_dir, job, *PERSON_EVENTS, paced=True)
 
 
 def joined_sex_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs whose stated sex `people` contradicts."""
-    job, data = unbounded_joins.flag_sex_conflicts, DataFolder(spark, data_dir)
-    options = {"people": data.table("people"), "sex_history": data.table("sex_event_lines")}
-    return run_at_once(spark, data_dir, job, *PERSON_EVENTS, **options)
+    job, people = unbounded_joins.flag_sex_conflicts, DataFolder(spark, data_dir).table("people")
+    return run_at_once(spark, data_dir, job, *PERSON_EVENTS, paced=True, people=people)
 
 
 def first_match_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered sex event with its earliest answer and its number of answers."""
-    return run_at_once(spark, data_dir, unbounded_joins.keep_first_answers, *PERSON_EVENTS)
+    job = unbounded_joins.keep_first_answers
+    return run_at_once(spark, data_dir, job, *PERSON_EVENTS, paced=True)
 
 
 def match_rate_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +64,7 @@ def match_rate_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hourly batch of the join with its watermark and the feed that holds it back."""
-    job, options = join_audits.report_join_progress, histories(DataFolder(spark, data_dir))
-    return run_hourly(spark, data_dir, job, *PERSON_EVENTS, **options)
+    return run_hourly(spark, data_dir, join_audits.report_join_progress, *PERSON_EVENTS)
 
 
 def join_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +79,5 @@ def join_pending_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click in `events` with the same user's purchases of the next six hours."""
-    return run_at_once(spark, data_dir, unbounded_joins.pair_clicks_with_purchases, "events")
+    job = unbounded_joins.pair_clicks_with_purchases
+    return run_at_once(spark, data_dir, job, "events", paced=True)

@@ -1,26 +1,27 @@
 """Operating the jobs: scheduled runs, a recovery drill, prechecks and the lifecycle log."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillworks.feeds import WORD_EVENTS
+from rillworks.feeds import AGE_EVENTS, SEX_EVENTS, WORD_EVENTS
 from rillworks.functions.times import MINUTE
 from rillworks.jobs import joins, page_views
 from rillworks.operators.frames import with_utc_wall_clocks
 from rillworks.operators.interval_joins import IntervalJoin
 from rillworks.operators.parsing import well_formed
+from rillworks.operators.skew import hot_keys_of_each
 from rillworks.operators.windows import watermarked
-from rillworks.persons import ANSWER_TIME
-from rillworks.plans.joins import PERSON_EVENTS, histories
-from rillworks.plans.workspace import Workspace
+from rillworks.persons import ANSWER_TIME, age_side, names_in, sex_side
+from rillworks.plans.joins import PERSON_EVENTS
+from rillworks.plans.workspace import Workspace, play_back
 from rillworks.sources.parquet import DataFolder
 from rillworks.streaming.job import Malformed
 from rillworks.streaming.listeners import LifecycleLog
 from rillworks.streaming.precheck import Candidate, precheck
-from rillworks.streaming.settings import STATE_ROW_COUNTS
 
 
 def resume_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +91,19 @@ def _window_candidates(events: DataFrame) -> list[Candidate]:
     ]
 
 
-def _join_candidates(join: IntervalJoin) -> list[Candidate]:
-    """The outer join in its sound form and with the usual mistakes."""
-    pairs = join.pairs_and_leftovers("left")
-    timeless = join.left.rows.join(join.right.rows, join.key, "left")
+def _join_candidates(
+    sex_lines: DataFrame, age_lines: DataFrame, data: DataFolder
+) -> list[Candidate]:
+    """The join in its sound form and with the usual mistakes."""
+    sexes = sex_side(watermarked(well_formed(sex_lines, SEX_EVENTS), "ts1", MINUTE))
+    ages = age_side(watermarked(well_formed(age_lines, AGE_EVENTS), "ts2", MINUTE))
+    # A trial runs over stored lines, so its busy names can be known beforehand.
+    hot = hot_keys_of_each([names_in(data.table(feed)) for feed in PERSON_EVENTS], "name")
+    sides = replace(sexes, hot=hot[0]), replace(ages, hot=hot[1])
+    pairs = IntervalJoin(*sides, "name", ANSWER_TIME).pairs()
+    timeless = sexes.rows.join(ages.rows, "name", "left")
     return [
-        Candidate("left_join", pairs, "append"),
+        Candidate("interval_join", pairs, "append"),
         Candidate("join_as_updates", pairs, "update"),
         Candidate("join_as_complete_result", pairs, "complete"),
         Candidate("left_join_without_time_bound", timeless, "append"),
@@ -103,24 +111,22 @@ def _join_candidates(join: IntervalJoin) -> list[Candidate]:
 
 
 def stream_job_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on sound and unsound jobs: why each is refused, or its rows in a trial run."""
+    """A verdict on sound and unsound jobs: why each is refused, or its rows in an hourly trial."""
     with Workspace(spark, data_dir, [WORD_EVENTS.feed, *PERSON_EVENTS], "precheck") as workspace:
-        job = workspace.job()
-        word_lines, *person_lines = workspace.streams()
+        replay = workspace.replay()
+        word_lines, *person_lines = replay.streams
         events = well_formed(word_lines, WORD_EVENTS)
-        options = histories(DataFolder(spark, data_dir))
-        join = joins.person_join(job, *person_lines, ANSWER_TIME, MINUTE, **options)
-        return precheck(job, [*_window_candidates(events), *_join_candidates(join)])
+        data = DataFolder(spark, data_dir)
+        candidates = [*_window_candidates(events), *_join_candidates(*person_lines, data)]
+        return precheck(workspace.following_job(), candidates, replay.deliveries())
 
 
 def stream_lifecycle_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The start, batches and end of the join's stream and of its two quarantine streams."""
+    """The start, hourly batches and end of the join's stream."""
     with Workspace(spark, data_dir, PERSON_EVENTS, "lifecycle") as workspace:
-        job = workspace.job(Malformed.QUARANTINE)
-        job.settings[STATE_ROW_COUNTS] = "true"
+        replay, job = workspace.replay(), workspace.following_job(Malformed.QUARANTINE)
         log = LifecycleLog(job.output / "lifecycle")
         job.add_watcher(log)
-        options = histories(DataFolder(spark, data_dir))
-        joins.pair_person_events(job, *workspace.streams(), **options)
-        job.run()
+        joins.pair_person_events(job, *replay.streams)
+        play_back(replay, job)
     return with_utc_wall_clocks(log.read())

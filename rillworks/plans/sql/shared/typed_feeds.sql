@@ -40,17 +40,23 @@ word_events AS (
     SELECT line_id, batch_hour, ts, trimmed_second AS word
     FROM good_lines WHERE feed = 'word_event_lines'
 ),
+loose_lines AS (
+    SELECT *,
+        CASE WHEN time_text NOT LIKE '0000%'
+            AND regexp_full_match(time_text, '\d{4}-\d\d?-\d\d?([ T]([01]\d|2[0-3]):[0-5]\d'
+                || '(:[0-5]\d(\.\d{1,9})?(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?)?)?')
+        THEN try_cast(
+                regexp_replace(time_text, '(:\d\d(\.\d+)?)(Z|[+-]\d\d:\d\d)$', '\1') AS TIMESTAMP)
+            - CASE WHEN regexp_matches(time_text, ':.*[+-]\d\d:\d\d$')
+                THEN to_minutes((time_text[-6] || '1')::INT
+                    * (60 * time_text[-5:-4]::INT + time_text[-2:]::INT))
+                ELSE INTERVAL 0 MINUTE END
+        END AS loose_ts
+    FROM checked_lines
+),
 loose_word_events AS (
-    SELECT trimmed_second AS word,
-        try_cast(regexp_replace(time_text, '(:\d\d(\.\d+)?)(Z|[+-]\d\d:\d\d)$', '\1') AS TIMESTAMP)
-        - CASE WHEN regexp_matches(time_text, ':.*[+-]\d\d:\d\d$')
-            THEN to_minutes((time_text[-6] || '1')::INT
-                * (60 * time_text[-5:-4]::INT + time_text[-2:]::INT))
-            ELSE INTERVAL 0 MINUTE END AS ts
-    FROM read_lines
-    WHERE feed = 'word_event_lines' AND len(fields) = 2 AND time_text NOT LIKE '0000%'
-        AND regexp_full_match(time_text, '\d{4}-\d\d?-\d\d?([ T]([01]\d|2[0-3]):[0-5]\d'
-            || '(:[0-5]\d(\.\d{1,9})?(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?)?)?')
+    SELECT trimmed_second AS word, loose_ts AS ts
+    FROM loose_lines WHERE feed = 'word_event_lines' AND len(fields) = 2 AND loose_ts IS NOT NULL
 ),
 phrases AS (
     SELECT line_id, batch_hour, ts, fields[1] AS words FROM good_lines WHERE feed = 'phrase_lines'

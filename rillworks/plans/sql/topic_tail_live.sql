@@ -1,9 +1,4 @@
-WITH backlog_ends AS (
-    SELECT topic, partition_no, max(offset_no) AS last_offset
-    FROM records
-    WHERE date_trunc('hour', record_ts) = (SELECT date_trunc('hour', min(record_ts)) FROM records)
-    GROUP BY topic, partition_no
-)
 SELECT topic, partition_no, offset_no, record_key, record_value
-FROM records LEFT JOIN backlog_ends USING (topic, partition_no)
-WHERE last_offset IS NULL OR offset_no > last_offset
+FROM records
+WINDOW log AS (PARTITION BY topic, partition_no)
+QUALIFY offset_no - min(offset_no) OVER log > max(offset_no) OVER log - offset_no

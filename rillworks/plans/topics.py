@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.text import decode_utf8
-from rillworks.functions.times import HOUR, slot_of
-from rillworks.jobs import consumers, topics
-from rillworks.plans.workspace import run_at_once, run_hourly, run_report
+from rillworks.functions.times import HOUR, moved
+from rillworks.jobs import consumers, devices, topics
+from rillworks.operators.lookups import lookup_join
+from rillworks.operators.offsets import PARTITION
+from rillworks.plans.workspace import Workspace, play_back, run_at_once, run_hourly, run_report
 from rillworks.reports.message_log import audit_offsets, measure_group_lag
 from rillworks.sources.kafka import subscribe
 from rillworks.sources.parquet import DataFolder
+from rillworks.sources.replay import GrowingTopic
 from rillworks.streaming.tables import Result
 
 _RECORDS = "topic_records"
@@ -79,17 +82,40 @@ def topic_closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_group_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat messages that the group `archiver` has not read."""
     commits = DataFolder(spark, data_dir).table("offset_commits")
-    options = {"commits": commits, "group": "archiver", "topics": "chat-text"}
+    options = {"commits": commits, "group": "archiver", "topics": "chat-text", "paced": True}
     return run_at_once(spark, data_dir, consumers.resume_group, _RECORDS, **options).drop("topic")
 
 
 def topic_tail_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a group receives that joins at the latest offsets when the log's first hour is over."""
-    log = DataFolder(spark, data_dir).table(_RECORDS)
-    hour = slot_of("record_ts", HOUR)
-    backlog = log.where(hour == F.lit(log.agg(F.min(hour)).first()[0]))
+    """What a group receives that joins when each partition has the lower half of its offsets."""
+    log = DataFolder(spark, data_dir).table(_RECORDS).select(*PARTITION, "offset_no")
+    first, last = F.min("offset_no"), F.max("offset_no")
+    middles = log.groupBy(*PARTITION).agg((first + F.shiftright(last - first, 1)).alias("middle"))
+    backlog = lookup_join(log, middles, PARTITION).where("offset_no <= middle")
     options = {"backlog": backlog, "group": "tail"}
-    return run_at_once(spark, data_dir, consumers.tail_topics, _RECORDS, **options)
+    return run_at_once(spark, data_dir, consumers.tail_topics, _RECORDS, paced=True, **options)
+
+
+def live_group_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog and the live chat messages that `archiver` gets an hour after its last commit."""
+    group, topic = "archiver", "chat-text"
+    commits = subscribe(DataFolder(spark, data_dir).table("offset_commits"), topic)
+    own = commits.where(F.col("group_name") == group)
+    last_commit = own.agg(F.max(F.unix_micros("committed_at"))).first()[0]
+    restart = moved(F.timestamp_micros(F.lit(last_commit).cast("bigint")), HOUR)
+
+    with Workspace(spark, data_dir, [_RECORDS], "catch_up") as workspace:
+        job, log = workspace.following_job(), GrowingTopic(workspace.replay, topic, restart)
+        delivered = consumers.follow_from_commits(job, log.read_from, own, group, topic, restart)
+        play_back(log.replay, job)
+    columns = "partition_no", "offset_no", "phase", "record_key", "record_value"
+    return delivered.read().select(*columns)
+
+
+def device_mode_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans that each device of the status topic spent in one mode."""
+    job = devices.track_device_modes
+    return run_at_once(spark, data_dir, job, _RECORDS, paced=True, topic="device-state")
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def arrival_window_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth of all words, from a summary of bounded size."""
-    return run_at_once(spark, data_dir, words.track_frequent_words, "text_lines")
+    return run_at_once(spark, data_dir, words.track_frequent_words, "text_lines", paced=True)
 
 
 def explode_phrase_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillworks.functions.times import HOUR
 from rillworks.locations import new_work_folder
 from rillworks.operators.frames import unchanged, with_utc_wall_clocks
 from rillworks.session import SHUFFLE_PARTITIONS
 from rillworks.sources.parquet import DataFolder
-from rillworks.sources.replay import HourlyReplay
+from rillworks.sources.replay import Replay
 from rillworks.streaming.job import Job, Malformed
 from rillworks.streaming.settings import IDLE_BATCHES, STATE_ROW_COUNTS, state_partitions
 from rillworks.streaming.tables import Result, Transform
@@ -45,10 +46,12 @@ class Workspace:
         limit = self._partitions * _BATCH_BYTES_PER_PARTITION if paced else None
         return [self._data.stream(name, limit) for name in self._tables]
 
-    def replay(self, arrival: str = "arrived_at", narrow: Transform = unchanged) -> HourlyReplay:
-        """Prepare the tables, or the part that `narrow` leaves, to be played back by the hour."""
+    def replay(
+        self, arrival: str = "arrived_at", narrow: Transform = unchanged, period: timedelta = HOUR
+    ) -> Replay:
+        """Prepare the tables, or the part that `narrow` leaves, to be played back by period."""
         feeds = [narrow(self._data.table(name)) for name in self._tables]
-        return HourlyReplay(feeds, arrival, self._scratch / "replay")
+        return Replay(feeds, arrival, self._scratch / "replay", period)
 
     def job(self, malformed: Malformed = Malformed.SKIP, **options) -> Job:
         """Return a job with as many partitions of state as the size of the input calls for."""
@@ -113,7 +116,7 @@ def run_hourly(
     return with_utc_wall_clocks(result.read())
 
 
-def play_back(replay: HourlyReplay, job: Job) -> None:
+def play_back(replay: Replay, job: Job) -> None:
     """Run a following job through all hours, and then let its last watermark take effect."""
     with job:
         for _ in replay.deliveries():

@@ -52,17 +52,19 @@ def rank_busiest_senders(feeds: Mapping[str, Lines], *, places: int = 10) -> Dat
 def find_stalls(feeds: Mapping[str, Lines], *, longer_than: timedelta = 5 * MINUTE) -> DataFrame:
     """List the spans in which a feed delivered nothing, during which it holds back the watermark.
 
-    No such span fits inside a time slot of that length. So lines are reduced to slots first, and
-    only a feed's slots, which the calendar limits, are put in order.
+    That includes a feed that starts after the others, stops for good or has no lines at all. No
+    such span fits inside a time slot of that length. So lines are reduced to slots first, and only
+    a feed's slots, which the calendar limits, are put in order.
     """
-    slots = (
-        _all_lines(feeds)
-        .groupBy("feed", slot_of("arrived_at", longer_than).alias("slot"))
-        .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
-    )
+    lines, first, last = _all_lines(feeds), F.min("arrived_at"), F.max("arrived_at")
+    by_slot = lines.groupBy("feed", slot_of("arrived_at", longer_than).alias("slot"))
+    ends = lines.agg(F.array(first, last).alias("ends")).select(F.explode("ends").alias("first"))
+    bounds = ends.select(F.explode(F.lit(list(feeds))), "first", F.col("first").alias("last"))
+    slots = by_slot.agg(first.alias("first"), last.alias("last")).drop("slot").union(bounds)
+    in_order = Window.partitionBy("feed").orderBy("first", "last")
     pauses = slots.select(
         "feed",
-        F.lag("last").over(Window.partitionBy("feed").orderBy("slot")).alias("silent_from"),
+        F.lag("last").over(in_order).alias("silent_from"),
         F.col("first").alias("silent_until"),
     )
     length = F.unix_micros("silent_until") - F.unix_micros("silent_from")

@@ -21,14 +21,16 @@ ADDRESS_FORMS = """an ADDRESS is one of:
 
 @dataclass(frozen=True)
 class InputKind:
-    """The columns that an input must have, and whether it is followed or read as it is."""
+    """An input's columns, whether it is followed or read as it is, and whether it must be files."""
 
     schema: str
     streaming: bool = False
+    stored: bool = False
 
 
 LineStream = Annotated[DataFrame, InputKind(schemas.LINES, streaming=True)]
 RecordStream = Annotated[DataFrame, InputKind(schemas.RECORDS, streaming=True)]
+StoredRecordStream = Annotated[DataFrame, InputKind(schemas.RECORDS, streaming=True, stored=True)]
 EventStream = Annotated[DataFrame, InputKind(schemas.EVENTS, streaming=True)]
 
 Lines = Annotated[DataFrame, InputKind(schemas.LINES)]
@@ -58,7 +60,7 @@ def open_input(
     """Open an address as that kind of input. `files_per_batch` paces a stream of files."""
     scheme, _, rest = address.partition(":")
     match scheme, kind.schema, kind.streaming:
-        case "kafka", schemas.RECORDS, True:
+        case "kafka", schemas.RECORDS, True if not kind.stored:
             return stream_kafka(spark, subscription_at(address))
         case "kafka", schemas.LINES, True:
             return lines.lines_of_records(stream_kafka(spark, subscription_at(address)))

@@ -3,11 +3,16 @@
 Reaching a broker needs Spark's `spark-sql-kafka-0-10` package, which PySpark does not bundle.
 """
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# In place of an offset, this tells Spark's connector to start a partition at its end.
+LATEST_OFFSET = -1
+
 
 def topic_names(topics: str) -> list[str]:
     """Read a comma-separated subscription."""
@@ -21,27 +26,29 @@ def topic_names(topics: str) -> list[str]:
 class Subscription:
     """What to read from a broker.
 
-    `start` matters only until the job has saved a position. With `per_batch`, a backlog is worked
-    off in batches of about that many records.
+    `start` is `earliest`, `latest`, or for each topic the first offset of each of its partitions.
+    It matters only until the job has saved a position. With `per_batch`, a backlog is worked off
+    in batches of about that many records.
     """
 
     brokers: str
     topics: str
     group: str | None = None
-    start: str = "latest"
+    start: str | Mapping[str, Mapping[int, int]] = "latest"
     per_batch: int | None = None
 
     def __post_init__(self):
         if not (self.brokers and topic_names(self.topics)):
             raise ValueError("a subscription needs at least one broker")
-        if self.start not in ("earliest", "latest"):
+        if isinstance(self.start, str) and self.start not in ("earliest", "latest"):
             raise ValueError(f"start must be 'earliest' or 'latest', not {self.start!r}")
 
     def options(self) -> dict[str, str]:
+        start = self.start if isinstance(self.start, str) else json.dumps(self.start)
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": ",".join(topic_names(self.topics)),
-            "startingOffsets": self.start,
+            "startingOffsets": start,
         }
         if self.group:
             options["kafka.group.id"] = self.group

@@ -1,26 +1,54 @@
-"""Sources of bare text lines, brought into the shape `line_id, arrived_at, line`."""
+"""Sources of bare text lines, brought into the shape `line_id, arrived_at, line`.
 
+Ids rise from line to line of a file, a connection or a topic's partition, so they break ties in
+`arrived_at` by the order of sending. Each file or partition counts on from a hash of its name.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.text import decode_utf8
+from rillworks.sources.parquet import file_follower
+
+
+def _first_id(*names: str) -> Column:
+    return F.shiftright(F.xxhash64(*names), 1)
+
 
-_FILE_TIME = "_metadata.file_modification_time"
+def _counting_from(start: Column) -> Column:
+    """Number the successive rows that share a `start`. Spark's own counter is barred in streams."""
 
+    @F.arrow_udf("long")
+    def count_on(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_start, counted = None, 0
+        for starts in (batch.to_numpy() for batch in batches):
+            places = np.arange(len(starts))
+            heads = np.maximum.accumulate(places * (starts != np.roll(starts, 1)))
+            ranks = places - heads + (heads == 0) * (starts == last_start) * counted
+            last_start, counted = starts[-1], ranks[-1] + 1
+            yield pa.array(starts + ranks)
 
-def _as_lines(rows: DataFrame, arrived_at: Column) -> DataFrame:
-    # These sources don't number their lines, so a random 64-bit number tells them apart.
+    # No filter may then be moved ahead of the counting.
+    return count_on.asNondeterministic()(start)
+
+
+def _lines_of_files(rows: DataFrame) -> DataFrame:
+    # A part of a file has at most one line more than bytes, so its ids end before the next part's.
+    start = _first_id("_metadata.file_path") + 2 * F.col("_metadata.file_block_start")
     return rows.select(
-        F.xxhash64(F.expr("uuid()")).alias("line_id"),
-        arrived_at.alias("arrived_at"),
+        _counting_from(start).alias("line_id"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line"),
     )
 
 
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read the lines that `stream_text_folder` would find there now."""
-    rows = spark.read.option("recursiveFileLookup", True).text(path)
-    return _as_lines(rows, F.col(_FILE_TIME))
+    return _lines_of_files(spark.read.option("recursiveFileLookup", True).text(path))
 
 
 def stream_text_folder(
@@ -30,10 +58,10 @@ def stream_text_folder(
 
     A line's arrival time is when its file was last written, so reading it again gives the same.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = file_follower(spark).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_lines(reader.text(path), F.col(_FILE_TIME))
+    return _lines_of_files(reader.text(path))
 
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -42,14 +70,19 @@ def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     Every stream opens a connection of its own, so give a job these lines through `sinks.spool`.
     All lines pass through one process, which suits trials only.
     """
-    reader = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True)
-    return _as_lines(reader.load(), F.col("timestamp"))
+    options = {"host": host, "port": port, "includeTimestamp": True, "numPartitions": 1}
+    received = spark.readStream.format("socket").options(**options).load()
+    return received.select(
+        _counting_from(1000 * F.unix_micros(F.current_timestamp())).alias("line_id"),
+        F.col("timestamp").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
 
 
 def lines_of_records(records: DataFrame) -> DataFrame:
     """Treat each message of a topic as one line, so that any line job can read from a broker."""
     return records.select(
-        F.xxhash64("topic", "partition_no", "offset_no").alias("line_id"),
+        (_first_id("topic", "partition_no") + F.col("offset_no")).alias("line_id"),
         F.col("record_ts").alias("arrived_at"),
         decode_utf8(F.col("record_value")).alias("line"),
     )

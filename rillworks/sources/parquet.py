@@ -3,12 +3,18 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rillworks.locations import Location
 from rillworks.sources import schemas
 
 
+def file_follower(spark: SparkSession) -> DataStreamReader:
+    """Return a reader that takes up every new file. By default Spark skips those a week old."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _declared(rows: DataFrame, schema: str) -> DataFrame:
     # Spark adds a column for each level of `name=value` folders, declared or not.
     return rows.select(*StructType.fromDDL(schema).names)
@@ -26,7 +32,7 @@ def stream_parquet(
     bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow a folder of Parquet files as they appear, or read a single file as a stream."""
-    reader = spark.readStream.schema(schema)
+    reader = file_follower(spark).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if bytes_per_batch:
@@ -41,7 +47,7 @@ def stream_parquet(
 def stream_parquet_tree(folder: Location, schema: StructType) -> DataFrame:
     """Follow all files below a folder that may not exist yet, whatever its sub-folders' names."""
     folder.make_folder()
-    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = file_follower(folder.spark).schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(folder.path)
 
 

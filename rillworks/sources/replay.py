@@ -5,34 +5,41 @@ history as one batch would drop nothing and hold every window at once; played ba
 it gives what an hourly job would have given, with an hour's state.
 """
 
-from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterator, Sequence
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.functions.times import HOUR, slot_of
+from rillworks.functions.times import HOUR, moved, slot_of
 from rillworks.locations import Location
 from rillworks.operators.frames import union_all
+from rillworks.operators.lookups import lookup_join
+from rillworks.operators.offsets import PARTITION
+from rillworks.sources.kafka import subscribe
 from rillworks.sources.parquet import stream_parquet_tree
 
 _MIN_ROWS_PER_FILE = 10_000
 _FILES_PER_CORE = 8
 
 
-class HourlyReplay:
+class Replay:
     """Sorts feeds with equal columns into hourly folders and hands these to a stream in order.
 
     Sorting takes one pass and no shuffle. An hour is as many files as its size calls for, and it
-    reaches the stream by a single rename, so the feeds always advance together.
+    reaches the stream by a single rename, so the feeds always advance together. Another `period`
+    may take the place of the hour.
     """
 
-    def __init__(self, feeds: Sequence[DataFrame], arrival: str, folder: Location):
+    def __init__(
+        self, feeds: Sequence[DataFrame], arrival: str, folder: Location, period: timedelta = HOUR
+    ):
+        self._period = period
         self._waiting = folder / "waiting"
         self._delivered = folder / "delivered"
         rows = union_all(feed.withColumn("feed_no", F.lit(no)) for no, feed in enumerate(feeds))
-        self._sort_into_hours(rows, arrival)
-        self._hours = self._waiting.numbers("hour")
+        self._sort_into_periods(rows, arrival)
+        self._numbers = self._waiting.numbers("period")
 
         arriving = stream_parquet_tree(self._delivered, rows.schema)
         self.streams = [
@@ -40,24 +47,52 @@ class HourlyReplay:
         ]
 
     def __len__(self) -> int:
-        return len(self._hours)
+        return len(self._numbers)
 
-    def _sort_into_hours(self, rows: DataFrame, arrival: str) -> None:
+    def _sort_into_periods(self, rows: DataFrame, arrival: str) -> None:
         files = _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         options = {
             "maxRecordsPerFile": max(_MIN_ROWS_PER_FILE, rows.count() // files),
             # Lines seldom repeat, so building a dictionary of them would be wasted work.
             "parquet.enable.dictionary": False,
         }
-        hourly = rows.withColumn("hour", slot_of(arrival, HOUR))
-        hourly.write.partitionBy("hour").options(**options).parquet(self._waiting.path)
+        numbered = rows.withColumn("period", slot_of(arrival, self._period))
+        numbered.write.partitionBy("period").options(**options).parquet(self._waiting.path)
 
     def deliveries(self) -> Iterator[datetime]:
-        """Deliver each hour that has rows and yield its start; the next waits for the caller."""
-        for hour in self._hours:
-            (self._waiting / f"hour={hour}").move_to(self._delivered / f"hour={hour}")
-            yield datetime.fromtimestamp(0, UTC) + hour * HOUR
+        """Deliver each period that has rows and yield its start; the next waits for the caller."""
+        for number in self._numbers:
+            (self._waiting / f"period={number}").move_to(self._delivered / f"period={number}")
+            yield datetime.fromtimestamp(0, UTC) + number * self._period
 
     def deliver_nothing(self) -> None:
         """Cause one batch without rows, in which the last watermark takes effect."""
         self._delivered.add_file("end-of-input.parquet", "")
+
+
+class GrowingTopic:
+    """A stored topic as a reader that starts at `restart` finds it: a backlog, and then the rest.
+
+    A record is appended only after all before it in its partition, so the backlog ends at the first
+    offset that is dated after `restart`. With a null `restart`, nothing is delivered.
+    """
+
+    def __init__(self, make_replay: Callable[..., Replay], topic: str, restart: Column):
+        self._make_replay, self._topic, self._restart = make_replay, topic, restart
+        self.replay: Replay | None = None
+
+    def read_from(self, positions: DataFrame) -> DataFrame:
+        """Stream each partition from its `next_offset`, or without one from its latest offset."""
+
+        def fetched(log: DataFrame) -> DataFrame:
+            records, offset = subscribe(log, self._topic), F.col("offset_no")
+            later = records.where(F.col("record_ts") > self._restart)
+            ends = later.groupBy(*PARTITION).agg(F.min(offset).alias("latest"))
+            placed = lookup_join(records, ends.join(positions, list(PARTITION), "full"), PARTITION)
+            is_live = offset >= F.col("latest")
+            appended_at = F.when(is_live, moved(self._restart, HOUR)).otherwise(self._restart)
+            wanted = placed.where(offset >= F.coalesce("next_offset", "latest"))
+            return wanted.select(*log.columns, appended_at.alias("appended_at"))
+
+        self.replay = self._make_replay("appended_at", fetched)
+        return self.replay.streams[0]

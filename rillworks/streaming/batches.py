@@ -5,10 +5,12 @@ After a failure the last batch is handled again, so a handler must read tables a
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.operators.frames import cached, union_all
@@ -42,18 +44,34 @@ def each_batch(
 
 
 def each_uncached_batch(
-    job: Job, name: str, handle: Callable[[int, DataFrame], None], rows: DataFrame
+    job: Job,
+    name: str,
+    handle: Callable[[int, DataFrame], None],
+    rows: DataFrame,
+    mode: str = "append",
+    label: str | None = None,
 ) -> None:
-    """Call `handle(batch_id, rows)` for every batch of a stream that has no state.
+    """Call `handle(batch_id, rows)` for every batch, and store what the job has set aside.
 
-    Each use of the rows reads them anew, which for a plain scan costs less than caching them.
+    Each use of the rows computes them anew, which for a plain scan costs less than caching them.
+    Rows that are set aside travel in the same query, so each source has one reader.
     """
+    side_outputs = job.take_side_outputs()
+    bundle = _Bundle([rows, *(side for _, side in side_outputs)]) if side_outputs else None
 
     def dispatch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch_id, batch)
+        if bundle is None:
+            handle(batch_id, batch)
+        else:
+            with cached(batch):
+                own, *sides = bundle.split(batch)
+                handle(batch_id, own)
+                for (table, _), side in zip(side_outputs, sides):
+                    table.write(side, batch_id)
         job.after_batch(batch_id)
 
-    job.add_stream(name, rows.writeStream.foreachBatch(dispatch))
+    stream = rows if bundle is None else bundle.rows
+    job.add_stream(name, stream.writeStream.outputMode(mode).foreachBatch(dispatch), label)
 
 
 def each_timed_batch(
@@ -75,6 +93,7 @@ def each_timed_batch(
         watermark = ledger.before(batch_id)
         next_watermark = watermark.after(dict(zip(times, greatest)))
         ledger.note(batch_id, next_watermark)
+        job.announce_watermark(batch_id, watermark.micros)
         handle(TimedBatch(batch_id, watermark, next_watermark), *frames)
 
     figures = [F.max(F.unix_micros(time)) for time in times.values()]
@@ -90,25 +109,45 @@ def _each_measured_batch(
     mode: str,
     label: str | None,
 ) -> None:
-    # The streams travel as one, each in columns of its own. The first keeps its column names.
-    aliases = [
-        [f"{column}_{no}" if no else column for column in rows.columns]
-        for no, rows in enumerate(streams)
-    ]
-    together = union_all(
-        rows.toDF(*aliases[no]).withColumn("_stream", F.lit(no)) for no, rows in enumerate(streams)
-    )
+    bundle = _Bundle(streams)
 
-    def dispatch(batch: DataFrame, batch_id: int) -> None:
+    def measure(batch_id: int, batch: DataFrame) -> None:
         with cached(batch):
             # This pass also updates the streams' state, even if the handler has nothing to write.
             size, *measured = batch.agg(row_count("rows"), *figures).first()
             if size:
-                frames = [
-                    batch.where(F.col("_stream") == no).select(*aliases[no]).toDF(*rows.columns)
-                    for no, rows in enumerate(streams)
-                ]
-                handle(batch_id, measured, frames)
-        job.after_batch(batch_id)
+                handle(batch_id, measured, bundle.split(batch))
+
+    each_uncached_batch(job, name, measure, bundle.rows, mode, label)
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run a batch's independent writes at once, as small ones mostly wait for their planning."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        others = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes[1:]]
+        writes[0]()
+        for other in others:
+            other.result()
+
+
+class _Bundle:
+    """Streams that travel as one, each in columns of its own. The first keeps its column names."""
+
+    def __init__(self, streams: Sequence[DataFrame]):
+        self._columns = [rows.columns for rows in streams]
+        self._tag = "_stream"
+        while self._tag in self._columns[0]:
+            self._tag += "_"
+        self.rows = union_all(
+            rows.toDF(*self._aliases(no)).withColumn(self._tag, F.lit(no))
+            for no, rows in enumerate(streams)
+        )
+
+    def split(self, batch: DataFrame) -> list[DataFrame]:
+        return [
+            batch.where(F.col(self._tag) == no).select(*self._aliases(no)).toDF(*columns)
+            for no, columns in enumerate(self._columns)
+        ]
 
-    job.add_stream(name, together.writeStream.outputMode(mode).foreachBatch(dispatch), label)
+    def _aliases(self, no: int) -> list[str]:
+        return [f"{self._tag}{no}_{name}" if no else name for name in self._columns[no]]

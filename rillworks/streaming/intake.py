@@ -1,23 +1,123 @@
-"""A job's front door: well-formed lines go on, and the others as the job's policy says."""
+"""A job's front door: well-formed lines go on, and the others as the job's policy says.
 
+Malformed lines fail the job, are skipped, or land in `quarantine_<feed>` in its output. They are
+stored by the job's own stream, batch by batch, so a source never gets a second reader.
+"""
+
+from collections.abc import Callable, Iterable, Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rillworks.operators.parsing import LineFormat, malformed, well_formed
-from rillworks.operators.windows import watermarked
-from rillworks.streaming import sinks
+from rillworks.locations import Location
+from rillworks.operators.frames import no_rows, unchanged, union_all
+from rillworks.operators.parsing import LineFormat, check_lines, malformed, well_formed
+from rillworks.operators.windows import row_count
+from rillworks.sources import schemas
+from rillworks.streaming.batches import (
+    TimedBatch,
+    each_timed_batch,
+    each_uncached_batch,
+    side_by_side,
+)
 from rillworks.streaming.job import Job, Malformed
+from rillworks.streaming.tables import LogTable, Transform
+
+_QUARANTINED = f"feed string, {schemas.LINES}, reason string"
+
+
+def quarantine_in(output: Location, line_format: LineFormat) -> LogTable:
+    return LogTable(output / f"quarantine_{line_format.feed}", _QUARANTINED)
 
 
 def accept(
     job: Job, lines: DataFrame, line_format: LineFormat, delay: timedelta | None = None
 ) -> DataFrame:
-    """Return a feed's typed rows, with a watermark on their event time if `delay` is given.
-
-    Malformed lines fail the job, are skipped, or land in `quarantine_<feed>` in its output.
-    """
+    """Return a feed's typed rows as a stream; with `delay`, ready for windows that close."""
     if job.malformed is Malformed.QUARANTINE:
-        sinks.append(job, f"quarantine_{line_format.feed}", malformed(lines, line_format))
+        again = lines.observe(f"second scan of {line_format.feed}", row_count("rescanned"))
+        job.set_aside(f"quarantine_{line_format.feed}", malformed(again, line_format))
     rows = well_formed(lines, line_format, strict=job.malformed is Malformed.FAIL)
-    return rows if delay is None else watermarked(rows, line_format.time, delay)
+    return rows if delay is None else job.closing_windows(rows, line_format.time, delay)
+
+
+def each_parsed_batch(
+    job: Job,
+    name: str,
+    handle: Callable[[int, DataFrame], None],
+    lines: DataFrame,
+    line_format: LineFormat,
+) -> None:
+    """Call `handle(batch_id, typed_rows)` for every batch, keeping neither state nor a cache."""
+    strict, quarantines = job.malformed is Malformed.FAIL, _quarantines(job, [line_format])
+
+    def store(batch_id: int, batch: DataFrame) -> None:
+        set_aside = (
+            partial(quarantine.write, malformed(batch, line_format), batch_id)
+            for quarantine in quarantines.values()
+        )
+        rows = well_formed(batch, line_format, strict)
+        side_by_side(job.spark, partial(handle, batch_id, rows), *set_aside)
+
+    each_uncached_batch(job, name, store, lines)
+
+
+def load(
+    job: Job, name: str, lines: DataFrame, line_format: LineFormat, shape: Transform = unchanged
+) -> LogTable:
+    """Append a feed's typed rows to a table, after one pass through `shape`."""
+    schema = shape(well_formed(no_rows(job.spark, lines.schema), line_format)).schema
+    table = job.table(LogTable, name, schema)
+
+    def store(batch_id: int, rows: DataFrame) -> None:
+        table.write(shape(rows), batch_id)
+
+    each_parsed_batch(job, name, store, lines, line_format)
+    return table
+
+
+def each_checked_batch(
+    job: Job,
+    name: str,
+    handle: Callable[[TimedBatch, DataFrame], None],
+    feeds: Mapping[LineFormat, DataFrame],
+    delay: timedelta,
+    label: str | None = None,
+) -> None:
+    """Call `handle(batch, lines)` with the feeds' lines, parsed once, under their joint watermark.
+
+    `on_time` picks a feed's rows from these lines. A malformed line has a `reason` and no time.
+    """
+    strict, quarantines = job.malformed is Malformed.FAIL, _quarantines(job, feeds)
+    is_sound = F.col("reason").isNull()
+
+    def checked(line_format: LineFormat) -> DataFrame:
+        time = line_format.time
+        blanked = {"line": F.when(~is_sound, F.col("line")), time: F.when(is_sound, F.col(time))}
+        return check_lines(feeds[line_format], line_format, strict).withColumns(blanked)
+
+    def store(batch: TimedBatch, lines: DataFrame) -> None:
+        faulty = lines.where(~is_sound)
+        set_aside = (
+            partial(quarantine.write, faulty.where(F.col("feed") == each.feed), batch.id)
+            for each, quarantine in quarantines.items()
+        )
+        side_by_side(job.spark, partial(handle, batch, lines), *set_aside)
+
+    stream = union_all(checked(each).withColumn("feed", F.lit(each.feed)) for each in feeds)
+    times = {each.feed: F.when(F.col("feed") == each.feed, F.col(each.time)) for each in feeds}
+    each_timed_batch(job, name, store, stream, times=times, delay=delay, label=label)
+
+
+def on_time(batch: TimedBatch, lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    """Return a feed's well-formed rows whose time is after the batch's watermark."""
+    own, time = lines.where(F.col("feed") == line_format.feed), F.col(line_format.time)
+    fresh = own.where(time.isNotNull() & ~batch.watermark.has_reached(time))
+    return fresh.select("line_id", "arrived_at", *(field.name for field in line_format.fields))
+
+
+def _quarantines(job: Job, feeds: Iterable[LineFormat]) -> dict[LineFormat, LogTable]:
+    wanted = job.malformed is Malformed.QUARANTINE
+    return {each: quarantine_in(job.output, each) for each in feeds if wanted}

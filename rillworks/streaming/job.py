@@ -13,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rillworks.functions.times import duration_text
 from rillworks.locations import Location
-from rillworks.session import SHUFFLE_PARTITIONS, scoped_settings
+from rillworks.operators.windows import HEAD_START, watermarked, with_head_start
+from rillworks.session import scoped_settings
 from rillworks.streaming.listeners import StreamWatcher
 from rillworks.streaming.settings import stream_settings
 from rillworks.streaming.tables import Console, LogTable
@@ -73,13 +74,11 @@ class Job:
         self._writers: dict[str, DataStreamWriter] = {}
         self._watchers: list[StreamWatcher] = []
         self._lookups: list[DataFrame] = []
+        self._side_outputs: list[tuple[LogTable, DataFrame]] = []
+        self._head_start = timedelta(0)
+        self._chained = False
         self._running = False
 
-    @property
-    def partitions(self) -> int:
-        """The number of tasks that share the job's state."""
-        return int(self.settings.get(SHUFFLE_PARTITIONS) or self.spark.conf.get(SHUFFLE_PARTITIONS))
-
     def table[T: LogTable](self, kind: type[T], name: str, *arguments, **options) -> T:
         """Declare a table in the job's output folder."""
         return kind(self.output / name, *arguments, console=self.console, **options)
@@ -91,6 +90,28 @@ class Job:
         writer = writer.option("checkpointLocation", (self.checkpoint / name).path)
         self._writers[name] = writer.queryName(label or f"{self.name}.{name}")
 
+    def chain_streams(self) -> None:
+        """Note that each stream reads what the one before writes, so a drain must go in turn."""
+        self._chained = True
+
+    def set_aside(self, name: str, rows: DataFrame) -> None:
+        """Have rows stored by the sink that is declared next, so that they need no reader."""
+        self._side_outputs.append((LogTable(self.output / name, rows.schema), rows))
+
+    def take_side_outputs(self) -> list[tuple[LogTable, DataFrame]]:
+        taken, self._side_outputs = self._side_outputs, []
+        return taken
+
+    def closing_windows(self, rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
+        """Give `aggregate_windows` a watermark on `time` under which no first batch is late."""
+        self._head_start = HEAD_START
+        return watermarked(with_head_start(rows, time), time, delay)
+
+    def announce_watermark(self, batch_id: int, micros: int | None) -> None:
+        """Tell the watchers the watermark of a stream that keeps it outside Spark's state."""
+        for watcher in self._watchers:
+            watcher.watermarks[batch_id] = micros
+
     def add_watcher(self, watcher: StreamWatcher) -> None:
         """Have a listener attached to the session for as long as the job runs."""
         self._watchers.append(watcher)
@@ -118,11 +139,14 @@ class Job:
         """Start the streams, the one declared last first: if it is refused, nothing has run."""
         if self._running:
             raise RuntimeError(f"job {self.name} is running already")
+        if self._side_outputs:
+            raise UnsoundJobError(self.name, "no sink stores the rows that are set aside")
         self._tie_output_to_progress()
         self._running, self.queries = True, []
         for lookup in self._lookups:
             lookup.persist()
         for watcher in self._watchers:
+            watcher.head_start = self._head_start
             self.spark.streams.addListener(watcher)
         try:
             with scoped_settings(self.spark, self.settings):
@@ -146,10 +170,11 @@ class Job:
 
     def _start_stream(self, name: str) -> StreamingQuery:
         writer = self._writers[name]
-        if self.every is None:
+        follows_another = self._chained and name != next(iter(self._writers))
+        if self.every is None and not follows_another:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=duration_text(self.every))
+            writer = writer.trigger(processingTime=duration_text(self.every or timedelta(0)))
         try:
             return writer.start()
         except AnalysisException as refusal:
@@ -158,9 +183,12 @@ class Job:
 
     def wait(self, until: Event | None = None) -> None:
         """Block until all streams have ended or the event is set; raise as soon as one fails."""
-        waiting = list(self.queries)
+        in_turn = self._chained and self.every is None
+        waiting = self.queries[-1:] if in_turn else list(self.queries)
         while waiting and not (until and until.is_set()):
             waiting = [query for query in waiting if not query.awaitTermination(1)]
+        if in_turn and not waiting:
+            self.catch_up()
 
     def catch_up(self) -> None:
         """Block until the running streams have handled all input that is there."""

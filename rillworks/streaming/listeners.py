@@ -3,22 +3,26 @@
 import json
 import logging
 import threading
+import time
 import uuid
 from abc import abstractmethod
+from collections import Counter
 from collections.abc import Iterable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQueryListener
 
-from rillworks.functions.times import LOCAL_ZONE
+from rillworks.functions.times import LOCAL_ZONE, MICROSECOND, micros
 from rillworks.locations import Location
 from rillworks.streaming.tables import Result
 
 logger = logging.getLogger(__name__)
 
 _END_TIMEOUT_SECONDS = 60
+_SECONDS_PER_LOG_FILE = 60
 
 
 class StreamWatcher(StreamingQueryListener):
@@ -26,6 +30,8 @@ class StreamWatcher(StreamingQueryListener):
 
     def __init__(self, zone: str = LOCAL_ZONE):
         self.zone = ZoneInfo(zone)
+        self.head_start = timedelta(0)
+        self.watermarks: dict[int, int | None] = {}
         self._names: dict[str, str | None] = {}
         self._ended: set[str] = set()
         self._changed = threading.Condition()
@@ -41,16 +47,21 @@ class StreamWatcher(StreamingQueryListener):
     def onQueryProgress(self, event) -> None:
         progress = event.progress
         self._names[str(progress.runId)] = progress.name
-        state = progress.stateOperators
+        state, observed = progress.stateOperators, progress.observedMetrics.values()
+        scanned = progress.numInputRows
+        # Spark counts a row again if it is scanned a second time to be set aside.
+        rows = scanned - sum(figures.asDict().get("rescanned", 0) for figures in observed)
+        share = rows / max(scanned, 1)
         figures = {
             "batch_id": progress.batchId,
             "batch_millis": progress.batchDuration,
-            "input_rows": progress.numInputRows,
-            "input_rows_per_second": progress.inputRowsPerSecond,
-            "processed_rows_per_second": progress.processedRowsPerSecond,
+            "input_rows": rows,
+            "output_rows": progress.sink.numOutputRows,
+            "input_rows_per_second": share * progress.inputRowsPerSecond,
+            "processed_rows_per_second": share * progress.processedRowsPerSecond,
             "state_rows": sum(operator.numRowsTotal for operator in state),
             "state_bytes": sum(operator.memoryUsedBytes for operator in state),
-            "watermark_local": self._local(progress.eventTime.get("watermark")),
+            "watermark_local": self._local(self._watermark_micros(progress)),
         }
         self.record(self._entry("progress", progress, progress.timestamp) | figures)
 
@@ -80,14 +91,32 @@ class StreamWatcher(StreamingQueryListener):
             "query_name": self._names.get(str(source.runId)),
         }
 
-    def _local(self, watermark: str | None) -> str | None:
-        instant = datetime.fromisoformat(watermark) if watermark else None
+    def _watermark_micros(self, progress) -> int | None:
+        if "watermark" not in progress.eventTime:
+            return self.watermarks.pop(progress.batchId, None)
+        reported = int(np.datetime64(progress.eventTime["watermark"].strip("+Z"), "us").astype(int))
         # Until a stream has a watermark, Spark reports the start of 1970.
-        if instant is None or instant.timestamp() == 0:
+        return reported - micros(self.head_start) if reported else None
+
+    def _local(self, watermark: int | None) -> str | None:
+        if watermark is None:
             return None
+        instant = datetime.fromtimestamp(0, UTC) + watermark * MICROSECOND
         return instant.astimezone(self.zone).strftime("%Y-%m-%d %H:%M:%S")
 
 
+class RowTotals(StreamWatcher):
+    """Adds up the rows that each stream has `read` and `written`, by the stream's name."""
+
+    def __init__(self):
+        super().__init__()
+        self.read, self.written = Counter(), Counter()
+
+    def record(self, entry: dict) -> None:
+        self.read[entry["query_name"]] += entry.get("input_rows", 0)
+        self.written[entry["query_name"]] += entry.get("output_rows", 0)
+
+
 class WatermarkLogger(StreamWatcher):
     """Logs each start and end, and each batch's watermark in local time."""
 
@@ -106,7 +135,10 @@ class WatermarkLogger(StreamWatcher):
 
 
 class LifecycleLog(StreamWatcher, Result):
-    """Keeps every entry in a table of JSON files, written without a Spark job of its own."""
+    """Keeps every entry in a table of JSON files, written without a Spark job of its own.
+
+    Starts and ends are stored at once. Batches are gathered, so they add at most a file a minute.
+    """
 
     SCHEMA = (
         "query_id string, run_id string, query_name string, event string, "
@@ -118,10 +150,17 @@ class LifecycleLog(StreamWatcher, Result):
     def __init__(self, folder: Location, zone: str = LOCAL_ZONE):
         super().__init__(zone)
         self._folder = folder
+        self._unsaved: list[str] = []
+        self._next_save = 0.0
+        self._saving = threading.Lock()
         folder.make_folder()
 
     def record(self, entry: dict) -> None:
-        self._folder.add_file(f"{uuid.uuid4().hex}.json", json.dumps(entry) + "\n")
+        with self._saving:
+            self._unsaved.append(json.dumps(entry) + "\n")
+            if entry["event"] != "progress" or time.monotonic() >= self._next_save:
+                self._folder.add_file(f"{uuid.uuid4().hex}.json", "".join(self._unsaved))
+                self._unsaved, self._next_save = [], time.monotonic() + _SECONDS_PER_LOG_FILE
 
     def read(self) -> DataFrame:
         return self._folder.spark.read.schema(self.SCHEMA).json(self._folder.path)

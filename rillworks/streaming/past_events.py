@@ -6,36 +6,35 @@ whenever one is lost. Here they lie compressed in the job's folder, and are read
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.functions.times import HOUR, slot_of
+from rillworks.functions.times import HOUR, moved, slot_of
 from rillworks.locations import Location
+from rillworks.operators.lookups import broadcast_if_small
 from rillworks.streaming.tables import MergeTable
 
-# A batch that reaches into more hours than this is served from all past events.
-_MOST_HOURS_LISTED = 1_000
-
 
 class PastEvents:
-    """The events of a stream's earlier batches, sorted so that a scan can skip most hours."""
+    """The events of a stream's batches, sorted so that a scan can skip most hours."""
 
-    def __init__(self, folder: Location, stream: DataFrame, time: str):
+    def __init__(self, folder: Location, stream: DataFrame, time: Column | str):
         self._time = time
         self._table = MergeTable(folder, self._with_hour(stream).schema, sort_by=["_hour"])
 
-    def add(self, events: DataFrame, batch_id: int) -> None:
+    def add(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's events and return them as stored, so that they need no cache."""
         self._table.write(self._with_hour(events), batch_id)
+        return self._table.read_batch(batch_id).drop("_hour")
 
     def around(self, others: DataFrame, time: str, distance: timedelta, before: int) -> DataFrame:
-        """Return at least the events of earlier batches within `distance` of one of the others."""
-        events = self._table.read(before)
+        """Return the events of earlier batches in the hours within `distance` of the others."""
+        events, hour = self._table.read(before), F.col("_hour")
         if self._table.has_batches(before):
-            reach = [slot_of(F.col(time) + shift, HOUR) for shift in (-distance, distance)]
-            touched = others.select(F.explode(F.sequence(*reach))).distinct()
-            hours = [hour for (hour,) in touched.take(_MOST_HOURS_LISTED + 1)]
-            if len(hours) <= _MOST_HOURS_LISTED:
-                events = events.where(F.col("_hour").isin(hours))
+            reach = [slot_of(moved(time, shift), HOUR) for shift in (-distance, distance)]
+            touched = others.select(F.explode(F.sequence(*reach)).alias("_hour")).distinct()
+            in_range = events.where(hour.between(*touched.agg(F.min(hour), F.max(hour)).first()))
+            events = in_range.join(broadcast_if_small(touched), "_hour", "left_semi")
         return events.drop("_hour")
 
     def _with_hour(self, events: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 from collections.abc import Iterable
 from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from rillworks.streaming import sinks
 from rillworks.streaming.job import Job, UnsoundJobError
+from rillworks.streaming.listeners import RowTotals
 
 VERDICTS = (
     "job string, output_mode string, accepted boolean, reason string, "
@@ -24,11 +27,14 @@ class Candidate:
     mode: str
 
 
-def precheck(template: Job, candidates: Iterable[Candidate]) -> DataFrame:
+def precheck(
+    template: Job, candidates: Iterable[Candidate], deliveries: Iterable = ()
+) -> DataFrame:
     """Return a verdict on each candidate, tried with the template's settings and folder.
 
-    An unsound one is refused, with the reason, before it reads anything. A sound one runs over the
-    available input with its output discarded, to show how many rows it would read and write.
+    An unsound one is refused, with the reason, before it reads anything. A sound one runs with its
+    output discarded, to show how many rows it would read and write. It takes the input that is
+    there, and then what has come after each step through `deliveries`.
     """
     verdicts, running = [], []
     with ExitStack() as trials:
@@ -37,17 +43,20 @@ def precheck(template: Job, candidates: Iterable[Candidate]) -> DataFrame:
                 template.spark,
                 f"{template.name}-{number}",
                 (template.output / f"trial-{number}").path,
+                every=timedelta(0),
                 settings=template.settings,
             )
+            trial.add_watcher(totals := RowTotals())
             sinks.discard(trial, candidate.name, candidate.rows, candidate.mode)
             try:
-                running.append((candidate, trials.enter_context(trial)))
+                running.append((candidate, trials.enter_context(trial), totals))
             except UnsoundJobError as refusal:
                 verdicts.append((candidate.name, candidate.mode, False, refusal.reason, None, None))
-        for candidate, trial in running:
-            trial.wait()
-            batches = trial.queries[0].recentProgress
-            read = sum(batch.numInputRows for batch in batches)
-            written = sum(batch.sink.numOutputRows for batch in batches)
-            verdicts.append((candidate.name, candidate.mode, True, None, read, written))
+        for _ in chain([None], deliveries):
+            for _, trial, _ in running:
+                trial.catch_up()
+    for candidate, trial, totals in running:
+        stream = trial.queries[0].name
+        rows = totals.read[stream], totals.written[stream]
+        verdicts.append((candidate.name, candidate.mode, True, None, *rows))
     return template.spark.createDataFrame(verdicts, VERDICTS)

@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,38 +10,18 @@ from pyspark.sql.types import StructType
 from rillworks.operators.frames import no_rows, unchanged
 from rillworks.operators.ranking import latest_per_key
 from rillworks.sources.parquet import stream_parquet_tree
-from rillworks.streaming.batches import each_batch
+from rillworks.streaming.batches import each_batch, each_uncached_batch
 from rillworks.streaming.job import Job
 from rillworks.streaming.tables import (
-    Console,
     LogTable,
     MergeTable,
     Result,
     SnapshotTable,
+    SpoolTable,
     Transform,
-    View,
 )
 
 
-def append(job: Job, name: str, rows: DataFrame) -> Result:
-    """Append the rows of a stream that has no watermark, through Spark's own file sink.
-
-    After a failure, that sink skips a repeated batch unread, so the batch's event times would never
-    move the watermark. A stream with a watermark therefore goes to `log`, which computes it again.
-    """
-    folder = job.output / name
-    if job.console:
-        show(job, name, rows)
-    job.add_stream(name, rows.writeStream.format("parquet").option("path", folder.path))
-
-    def read() -> DataFrame:
-        if not folder.exists():
-            return no_rows(job.spark, rows.schema)
-        return job.spark.read.schema(rows.schema).parquet(folder.path)
-
-    return View(read)
-
-
 def log(
     job: Job,
     name: str,
@@ -119,7 +98,7 @@ def spool(job: Job, name: str, rows: DataFrame) -> DataFrame:
     """
     folder = job.output / f"spool_{name}"
     # The source has no position to return to, so each run counts its batches afresh.
-    into_table(job, LogTable(folder / f"run-{uuid.uuid4().hex}", rows.schema), rows)
+    into_table(job, SpoolTable(folder / f"run-{uuid.uuid4().hex}", rows.schema), rows)
     return stream_parquet_tree(folder, rows.schema)
 
 
@@ -131,18 +110,12 @@ def publish(
     Without `brokers`, a folder takes the messages, and can be read back as the result.
     """
     if brokers is None:
-        return append(job, name, messages) if mode == "append" else log(job, name, messages, mode)
+        return log(job, name, messages, mode)
     writer = messages.select("topic", "key", "value").writeStream.outputMode(mode)
     job.add_stream(name, writer.format("kafka").option("kafka.bootstrap.servers", brokers))
     return None
 
 
-def show(job: Job, name: str, rows: DataFrame, mode: str = "append") -> None:
-    """Print the first rows of each batch. Spark's console sink would gather all of them first."""
-    console = job.console or Console()
-    each_batch(job, f"{name}_console", partial(console.show, name), rows, mode=mode)
-
-
 def discard(job: Job, name: str, rows: DataFrame, mode: str = "append") -> None:
     """Compute a stream and keep nothing of it, for a trial run."""
     job.add_stream(name, rows.writeStream.outputMode(mode).format("noop"))
@@ -160,11 +133,9 @@ def _store_batches(
     mode: str,
     label: str | None = None,
 ) -> None:
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch_id: int, batch: DataFrame) -> None:
         if not table.write(prepare(batch, batch_id), batch_id):
             # A repeated batch must still be computed, since that is what updates the state.
             batch.write.format("noop").mode("append").save()
-        job.after_batch(batch_id)
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(store)
-    job.add_stream(table.location.name, writer, label)
+    each_uncached_batch(job, table.location.name, store, rows, mode, label)

@@ -8,6 +8,7 @@ removes outdated folders only if it wrote them itself, in the current run.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -20,6 +21,8 @@ Transform = Callable[[DataFrame], DataFrame]
 # The number under which a table holds what it had before the stream's first batch.
 SEED_BATCH = -1
 
+_SMALL_FOLDER_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Console:
@@ -55,8 +58,27 @@ class View(Result):
         return self._compute()
 
 
+@dataclass(frozen=True)
+class _Span:
+    """A folder, and the batches that it stands for."""
+
+    folder: str
+    first: int
+    last: int
+
+    @property
+    def merged(self) -> bool:
+        return ".." in self.folder
+
+
 class LogTable(Result):
-    """Holds the rows of all its batches, in sub-folders by `partition_by`, sorted by `sort_by`."""
+    """Holds the rows of all its batches, in sub-folders by `partition_by`, sorted by `sort_by`.
+
+    Once a run has written `batches_per_merge` small folders, one `batch=<first>..<last>` replaces
+    them. So the folders grow in number with the table's size, not with its batches.
+    """
+
+    batches_per_merge = 64
 
     def __init__(
         self,
@@ -73,35 +95,98 @@ class LogTable(Result):
         self._sort_by = sort_by
         self._console = console
         self._made_in_this_run: set[str] = set()
+        self._batches_written = 0
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is, or as it was before a batch."""
-        return self._load([_batch_folder(number) for number in self.batch_ids(before)])
+        return self._load([span.folder for span in self._spans(before)])
 
     def read_batch(self, batch_id: int) -> DataFrame:
+        """Return the rows of the batch that was written last."""
         return self._load([_batch_folder(batch_id)])
 
     def batch_ids(self, before: int | None = None) -> list[int]:
-        return [no for no in self.location.numbers("batch") if before is None or no < before]
+        """Return the last batch of each folder."""
+        return [span.last for span in self._spans(before)]
+
+    def paths(self) -> list[str]:
+        """Return the folders that hold each row once."""
+        return [(self.location / span.folder).path for span in self._spans()]
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch. If it is stored already, leave the rows uncomputed and return False."""
-        if (self.location / _batch_folder(batch_id)).exists():
+        return self._add(batch_id, lambda: self._draft(rows))
+
+    def adopt(self, draft: Location, batch_id: int) -> bool:
+        """Like `write`, for files that the caller has just written to a folder of its own."""
+        self.location.make_folder()
+        return self._add(batch_id, lambda: draft)
+
+    def rewrite(self, change: Transform) -> None:
+        """Replace all folders by one with the changed rows, unless no batch is new since then."""
+        spans = self._spans()
+        if not all(span.merged for span in spans):
+            self._replace(spans, change)
+
+    def _add(self, batch_id: int, draft: Callable[[], Location]) -> bool:
+        earlier = self._spans()
+        if any(span.first <= batch_id <= span.last for span in earlier):
             return False
-        self._store(rows, _batch_folder(batch_id))
+        added = self._publish(draft(), _Span(_batch_folder(batch_id), batch_id, batch_id))
         if self._console:
             self._console.show(self.location.name, batch_id, self.read_batch(batch_id))
+        self._batches_written += 1
+        self._compact([*earlier, added])
         return True
 
-    def _store(self, rows: DataFrame, folder: str) -> None:
+    def _compact(self, spans: list[_Span]) -> None:
+        def is_small_and_own(span: _Span) -> bool:
+            own = span.folder in self._made_in_this_run
+            return own and (self.location / span.folder).size() < _SMALL_FOLDER_BYTES
+
+        if self._batches_written % self.batches_per_merge == 0:
+            # The newest batch stays apart, as it may still be read by itself.
+            small = list(takewhile(is_small_and_own, reversed(spans[:-1])))[::-1]
+            if len(small) > 1:
+                self._replace(small, lambda rows: rows.hint("rebalance", *self._partition_by))
+
+    def _replace(self, spans: Sequence[_Span], change: Transform) -> None:
+        folders = [span.folder for span in spans]
+        self._publish(self._draft(change(self._load(folders))), self._covering(spans))
+        self._discard_own_except(self._made_in_this_run.difference(folders))
+
+    def _covering(self, spans: Sequence[_Span], label: str = "batch") -> _Span:
+        first, last = spans[0].first, spans[-1].last
+        return _Span(f"{label}={first}..{last}", first, last)
+
+    def _spans(self, before: int | None = None) -> list[_Span]:
+        """Return the fewest folders that hold each batch once, the oldest first."""
+        stored = []
+        for name in self.location.names():
+            label, _, numbers = name.partition("=")
+            if label in ("batch", "batches"):
+                ends = numbers.split("..")
+                stored.append(_Span(name, int(ends[0]), int(ends[-1])))
+        chosen = []
+        for span in sorted(stored, key=lambda span: (span.first, -span.last, not span.merged)):
+            uncovered = not chosen or span.first > chosen[-1].last
+            if uncovered and (before is None or span.last < before):
+                chosen.append(span)
+        return chosen
+
+    def _draft(self, rows: DataFrame) -> Location:
         draft = self.location.draft()
         declared = [rows[field.name].cast(field.dataType.simpleString()) for field in self.schema]
         rows = rows.select(*declared)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)
         rows.write.partitionBy(*self._partition_by).parquet(draft.path)
-        draft.move_to(self.location / folder)
-        self._made_in_this_run.add(folder)
+        return draft
+
+    def _publish(self, draft: Location, span: _Span) -> _Span:
+        draft.move_to(self.location / span.folder)
+        self._made_in_this_run.add(span.folder)
+        return span
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         spark = self.location.spark
@@ -119,6 +204,13 @@ class LogTable(Result):
             self._made_in_this_run.remove(folder)
 
 
+class SpoolTable(LogTable):
+    """Never merges by itself, so a stream can follow it: that knows the files by their names."""
+
+    def _compact(self, spans: list[_Span]) -> None:
+        pass
+
+
 class SnapshotTable(LogTable):
     """Holds the rows of its newest batch, which replaces all earlier ones.
 
@@ -130,24 +222,8 @@ class SnapshotTable(LogTable):
     def read(self, before: int | None = None) -> DataFrame:
         return self._load([_batch_folder(number) for number in self.batch_ids(before)[-1:]])
 
-    def write(self, rows: DataFrame, batch_id: int) -> bool:
-        stored = super().write(rows, batch_id)
-        newest = self.batch_ids()[-self.versions_kept :]
-        self._discard_own_except([_batch_folder(number) for number in newest])
-        return stored
-
-
-@dataclass(frozen=True)
-class _Span:
-    """The batches that one folder of a `MergeTable` stands for."""
-
-    first: int
-    last: int
-
-    @property
-    def folder(self) -> str:
-        single = self.first == self.last
-        return _batch_folder(self.last) if single else f"batches={self.first}..{self.last}"
+    def _compact(self, spans: list[_Span]) -> None:
+        self._discard_own_except([span.folder for span in spans[-self.versions_kept :]])
 
 
 class MergeTable(LogTable):
@@ -183,41 +259,19 @@ class MergeTable(LogTable):
         versions = self._load([span.folder for span in self._spans(before)])
         return self._merge(versions.join(keys, keys.columns, "left_semi"))
 
-    def write(self, rows: DataFrame, batch_id: int) -> bool:
-        spans = self._spans()
-        if any(span.first <= batch_id <= span.last for span in spans):
-            return False
-        super().write(rows, batch_id)
-        self._compact([*spans, _Span(batch_id, batch_id)])
-        return True
-
     def _merged(self, spans: Sequence[_Span]) -> DataFrame:
         rows = self._load([span.folder for span in spans])
         return self._merge(rows) if len(spans) > 1 else rows
 
-    def _spans(self, before: int | None = None) -> list[_Span]:
-        """Return the fewest folders that hold each batch once, the oldest first."""
-        stored = []
-        for label, _, numbers in (name.partition("=") for name in self.location.names()):
-            if label in ("batch", "batches"):
-                ends = numbers.split("..")
-                stored.append(_Span(int(ends[0]), int(ends[-1])))
-        chosen = []
-        for span in sorted(stored, key=lambda span: (span.first, -span.last)):
-            uncovered = not chosen or span.first > chosen[-1].last
-            if uncovered and (before is None or span.last < before):
-                chosen.append(span)
-        return chosen
-
     def _compact(self, spans: list[_Span]) -> None:
-        due = sum(span.first == span.last for span in spans)
+        due = sum(not span.merged for span in spans)
         if due < self.batches_per_merge:
             return
         sizes = [(self.location / span.folder).size() for span in spans]
         while due < len(spans) and sizes[-due - 1] <= 2 * sum(sizes[-due:]):
             due += 1
-        merged = _Span(spans[-due].first, spans[-1].last)
-        self._store(self._merged(spans[-due:]), merged.folder)
+        merged = self._covering(spans[-due:], "batches")
+        self._publish(self._draft(self._merged(spans[-due:])), merged)
         # What was just merged stays until the next time, for readers and for a repeated batch.
         self._discard_own_except([span.folder for span in (*spans, merged)])
 

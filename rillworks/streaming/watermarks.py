@@ -1,7 +1,8 @@
 """The watermark as a value that a sink can use.
 
-Spark drops late rows without a trace and doesn't tell a sink where the watermark stands. Jobs that
-list or count late rows therefore note the greatest event times after each batch.
+Spark's own is cut to milliseconds, drops rows without a trace and is hidden from sinks. That is
+enough to close windows. Jobs that judge each line by its own time, or that list or count late
+lines, note the greatest event times after each batch instead.
 """
 
 import json
@@ -31,12 +32,17 @@ class Watermark:
             return []
         return [feed for feed, time in times.items() if time == min(times.values())]
 
+    @property
+    def micros(self) -> int | None:
+        """The watermark in microseconds since 1970."""
+        if not self.slowest_feeds:
+            return None
+        return min(self.greatest_micros.values()) - micros(self.delay)
+
     @property
     def time(self) -> Column:
         """The watermark as a constant column, null if there is none."""
-        if not self.slowest_feeds:
-            return F.lit(None).cast("timestamp_ltz")
-        return F.timestamp_micros(F.lit(min(self.greatest_micros.values()) - micros(self.delay)))
+        return F.timestamp_micros(F.lit(self.micros).cast("bigint"))
 
     def has_reached(self, time: Column) -> Column:
         """Tell whether a time is at or before the watermark."""

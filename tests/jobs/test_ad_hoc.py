@@ -5,7 +5,8 @@ from pyspark.errors import AnalysisException
 
 from rillworks import UnsoundJobError
 from rillworks.functions.times import MINUTE
-from rillworks.jobs.ad_hoc import run_sql
+from rillworks.jobs.ad_hoc import join_in_sql, run_sql
+from rillworks.jobs.joins import pair_person_events
 from rillworks.jobs.words import count_words
 from tests.support.feeding import DAY, rows_of
 
@@ -15,6 +16,12 @@ VIEWS_PER_MINUTE = """
     GROUP BY window(event_time, '1 minute')
 """
 
+PAIRS = """
+    SELECT sex, age
+    FROM sex_event_lines AS sexes JOIN age_event_lines AS ages
+        ON sexes.name = ages.name AND ts2 >= ts1 AND ts2 <= ts1 + INTERVAL 10 MINUTES
+"""
+
 
 def after_a_late_event(job, inbox, **options):
     result = run_sql(job, {"word_event_lines": inbox.stream()}, delay=MINUTE, **options)
@@ -71,3 +78,33 @@ def test_the_word_count_replaces_its_view_but_a_statement_replaces_none(spark, n
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
         run_sql(new_job(), {"shared_lines": inbox.stream()}, statement="TABLE shared_lines")
     assert spark.table("shared_lines").isStreaming
+
+
+def ready_made_join(job, feeds, **_):
+    return pair_person_events(job, *feeds.values())
+
+
+@pytest.mark.parametrize("define", [run_sql, join_in_sql, ready_made_join])
+def test_a_join_of_two_views_gives_the_pairs_of_the_ready_made_one(
+    new_job, inbox, other_inbox, define
+):
+    lots = [
+        (["ada,waits,10:00:00", "bo,alone,10:03:00"], ["bo,1,10:02:00"]),
+        (["bo,late,10:01:00", "bo,on time,10:01:01"], ["ada,2,10:10:00", "ada,3,10:10:01"]),
+    ]
+    for lot in lots:
+        for feed, lines in zip((inbox, other_inbox), lot):
+            feed.send(*(line.replace(",10:", f",{DAY} 10:") for line in lines))
+        feeds = {"sex_event_lines": inbox.stream(), "age_event_lines": other_inbox.stream()}
+        job = new_job()
+        pairs = define(job, feeds, statement=PAIRS, delay=MINUTE)
+        job.run()
+    assert rows_of(pairs.read(), "sex", "age") == [("on time", 1), ("waits", 2)]
+
+
+def test_a_join_in_sql_only_appends_and_takes_no_view_name_twice(new_job, inbox):
+    feeds = dict.fromkeys(["sex_event_lines", "age_event_lines"], inbox.stream())
+    with pytest.raises(UnsoundJobError, match="only append"):
+        join_in_sql(new_job(), feeds, statement=PAIRS, mode="update")
+    with pytest.raises(ValueError, match="view name"):
+        join_in_sql(new_job(), feeds, statement=PAIRS, views=["same", "same"])

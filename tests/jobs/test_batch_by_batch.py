@@ -5,8 +5,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from rillworks.functions.times import MINUTE
 from rillworks.jobs import dedup, joins, page_views, unbounded_joins, words
-from rillworks.streaming.tables import LogTable
+from rillworks.sources.lines import stream_text_folder
+from rillworks.streaming.listeners import LifecycleLog
+from rillworks.streaming.tables import LogTable, SnapshotTable
 from tests.support.feeding import DAY, rows_of
 
 
@@ -23,6 +26,10 @@ def changes(job, result, deliveries, *columns) -> list[list[tuple]]:
     return added
 
 
+def remembered(job, name: str, schema: str) -> list[tuple]:
+    return rows_of(SnapshotTable(job.checkpoint / name, schema).read())
+
+
 def assert_steps(job, result, inbox, steps: list[tuple[str, list]], *columns) -> None:
     found = changes(job, result, [(inbox, line) for line, _ in steps], *columns)
     assert found == [rows for _, rows in steps]
@@ -88,7 +95,7 @@ def test_a_resent_visit_is_dropped_and_old_visits_are_forgotten(live_job, inbox)
         ("1,tea,@11:00:00", []),
     ]
     assert_steps(live_job, visits, inbox, steps, "uid", "ts")
-    assert rows_of(live_job.state("visits"), "key.ts") == [("11:01:00",)]
+    assert remembered(live_job, "remembered", "ts timestamp_ltz") == [("11:01:00",)]
 
 
 def test_a_user_passes_again_once_the_watermark_is_a_delay_past_the_kept_visit(live_job, inbox):
@@ -116,6 +123,7 @@ def test_the_join_waits_for_the_slower_feed_and_logs_its_watermark(
         (sexes, "ada,female,@10:42:00", []),
         (sexes, "ada,female,@10:42:01", [("10:42:01", "10:44:00")]),
         (sexes, "ada,female,@10:56:00", [("10:56:00", "10:56:00")]),
+        (ages, "ada,30,@10:55:00", []),
     ]
     with caplog.at_level(logging.INFO, "rillworks"):
         found = changes(live_job, pairs, [step[:2] for step in steps], "ts1", "ts2")
@@ -125,16 +133,13 @@ def test_the_join_waits_for_the_slower_feed_and_logs_its_watermark(
     logged = [record.message for record in caplog.records if record.name.startswith("rillworks")]
     assert (logged[0], logged[-1]) == (f"{stream} started", f"{stream} ended")
     assert logged[-2].endswith(f"watermark {DAY} 18:55:00 Asia/Shanghai")
-    for side, time in (("left", "value.ts1"), ("right", "value.ts2")):
-        assert set(rows_of(live_job.state("pairs", joinSide=side), time)) == {("10:56:00",)}
+    held = remembered(live_job, "held_events", "ts1 timestamp_ltz, ts2 timestamp_ltz")
+    assert held == [("10:56:00", None), (None, "10:56:00")]
 
 
 def test_an_unmatched_event_comes_out_only_when_no_partner_can_come(live_job, inbox, other_inbox):
     sexes, ages = inbox, other_inbox
-    busy = live_job.spark.range(6_000).select(F.lit("ada,").alias("line"))
-    rows = joins.pair_person_events(
-        live_job, sexes.stream(), ages.stream(), how="full", sex_history=busy, age_history=busy
-    )
+    rows = joins.pair_person_events(live_job, sexes.stream(), ages.stream(), how="full")
     steps = [
         (sexes, "ada,female,@10:00:00\nada,female,@10:09:00", []),
         (ages, "ada,30,@09:59:00", []),
@@ -145,7 +150,62 @@ def test_an_unmatched_event_comes_out_only_when_no_partner_can_come(live_job, in
     ]
     found = changes(live_job, rows, [step[:2] for step in steps], "ts1", "ts2")
     assert found == [step[2] for step in steps]
-    assert live_job.pinned("hot_names_of_age_event_lines", dict)["ada"] > 1
+
+
+def test_a_name_that_turns_hot_in_the_third_batch_is_spread_over_tasks(
+    live_job, inbox, other_inbox
+):
+    sexes, ages = inbox, other_inbox
+    pairs = joins.pair_person_events(live_job, sexes.stream(), ages.stream())
+    flood = "\n".join(["ada,female,@10:00:00"] * 6_000)
+    steps = [(ages, "ada,30,@10:05:00"), (sexes, "bo,male,@10:00:00"), (sexes, flood)]
+    changes(live_job, pairs, steps, "name")
+    per_task = [count for _, count in pairs.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 6_000 and max(per_task) < 5_500
+
+
+def test_the_join_judges_lines_to_the_microsecond_and_none_in_its_first_batch(
+    live_job, inbox, other_inbox
+):
+    sexes, ages = inbox, other_inbox
+    pairs = joins.pair_person_events(live_job, sexes.stream(), ages.stream())
+    steps = [
+        (sexes, "ada,female,@10:59:00.000500\nbo,male,1969-12-31 23:55:00", []),
+        (ages, "ada,30,@10:59:00.000500\nbo,30,1970-01-01 00:00:00", [("female",), ("male",)]),
+        (sexes, "ada,on it,@10:58:00.000500\nada,after it,@10:58:00.000501", [("after it",)]),
+    ]
+    found = changes(live_job, pairs, [step[:2] for step in steps], "sex")
+    assert found == [step[2] for step in steps]
+
+
+def test_every_visit_is_exactly_one_of_late_new_and_repeated(live_job, inbox):
+    outcomes = dedup.account_for_user_dedup(live_job, inbox.stream())
+    lots = [
+        "1,tea,@10:59:00.000500\n2,tea,1970-01-01 00:00:00\n3,tea,1969-12-31 16:00:00",
+        "4,on it,@10:58:00.000500\n5,after it,@10:58:00.000501\n2,again,@10:59:00",
+    ]
+    changes(live_job, outcomes, [(inbox, lot) for lot in lots])
+    totals = outcomes.read().groupBy().sum("late_lines", "new_uids", "duplicate_lines")
+    assert rows_of(totals) == [(1, 4, 1)]
+
+
+def test_windows_of_any_length_and_year_close_on_the_clock(live_job, inbox):
+    log = LifecycleLog(live_job.output / "lifecycle", zone="UTC")
+    live_job.add_watcher(log)
+    windows = page_views.append_closed_window_views(live_job, inbox.stream(), window=7 * MINUTE)
+    lines = "1969-12-31 23:59:59,tea\n1970-01-01 00:00:00,tea\n1970-01-01 00:08:00,tea"
+    closed = [("1969-12-31 23:53:00", 1), ("1970-01-01 00:00:00", 1)]
+    assert_steps(live_job, windows, inbox, [(lines, closed)], "window_start", "pv")
+    assert rows_of(log.read(), "watermark_local")[0] == ("1970-01-01 00:07:00",)
+
+
+def test_a_closed_hour_is_the_sum_of_its_closed_minutes_even_in_a_backlog(spark, new_job, inbox):
+    for clocks in (["10:00:10", "10:00:20", "10:30:00"], ["10:00:30"], ["11:01:00"]):
+        inbox.send(*(f"{DAY} {clock},tea" for clock in clocks))
+    job, backlog = new_job(), stream_text_folder(spark, str(inbox.folder), files_per_batch=1)
+    hours = page_views.roll_up_closed_hours(job, backlog)
+    job.run()
+    assert rows_of(hours.read()) == [("10:00:00", 3, 2, 2, "10:00:00")]
 
 
 def test_an_earlier_answer_replaces_the_stored_one(live_job, inbox, other_inbox):

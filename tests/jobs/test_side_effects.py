@@ -1,17 +1,22 @@
 """What jobs store and refuse besides their result. The bad lines are made up for the test."""
 
+import json
 from datetime import UTC, datetime
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rillworks.jobs import consumers, ingest, page_views, topics
+from rillworks.feeds import VISITS
+from rillworks.jobs import consumers, devices, ingest, page_views, topics
 from rillworks.plans import operations
 from rillworks.reports.bookings import merge_extract
+from rillworks.reports.quarantine import replay_quarantine
 from rillworks.sources import schemas
 from rillworks.sources.parquet import stream_parquet
+from rillworks.streaming.intake import quarantine_in
 from rillworks.streaming.listeners import LifecycleLog
+from rillworks.streaming.tables import LogTable
 from tests.support.feeding import DAY, rows_of
 
 NOON = datetime.fromisoformat(f"{DAY} 12:00:00").replace(tzinfo=UTC)
@@ -24,9 +29,9 @@ class Topic:
         self._spark, self._path = spark, str(folder)
         folder.mkdir()
 
-    def send(self, values_by_offset: dict[int, str]) -> None:
+    def send(self, values_by_offset: dict[int, str], key: bytes | None = None) -> None:
         records = [
-            (None, value.encode(), "news", 0, offset, NOON, 0)
+            (key, value.encode(), "news", 0, offset, NOON, 0)
             for offset, value in values_by_offset.items()
         ]
         self._spark.createDataFrame(records, schemas.RECORDS).write.parquet(self._path, "append")
@@ -92,6 +97,55 @@ def test_a_group_goes_on_from_its_own_saved_position(spark, new_job, topic):
     assert rows_of(positions, "next_offset") == [(11,), (14,), (15,)]
 
 
+def test_a_group_loses_nothing_when_files_come_out_of_order(spark, new_job, topic):
+    commits = spark.createDataFrame([(1, "readers", "news", 0, 1, NOON)], schemas.COMMITS)
+    for sent in ({5: "e", 6: "f"}, {0: "read", 1: "a", 2: "b", 6: "f"}):
+        topic.send(sent)
+        job = new_job()
+        delivered = consumers.resume_group(job, topic.stream(), commits, group="readers")
+        job.run()
+    assert rows_of(delivered.read(), "offset_no") == [(1,), (2,), (5,), (6,)]
+
+
+def test_a_record_that_comes_late_splits_a_stored_run(spark, new_job, topic):
+    def reading(mode: str, charge: int) -> str:
+        return json.dumps({"mode": mode, "charge": charge})
+
+    runs = []
+    for sent in ({1: reading("on", 9), 4: reading("on", 7)}, {2: "{", 3: reading("off", 8)}):
+        topic.send(sent, key=b"lamp")
+        job = new_job()
+        history = devices.track_device_modes(job, topic.stream(), topic="news")
+        job.run()
+        runs.append(rows_of(history.read(), "first_offset", "mode", "readings", "last_charge"))
+    assert runs == [[(1, "on", 2, 7)], [(1, "on", 1, 9), (3, "off", 1, 8), (4, "on", 1, 7)]]
+    quarantine = spark.read.parquet((job.output / "quarantine").path)
+    assert rows_of(quarantine, "partition_no", "offset_no", "reason") == [(0, 2, "undecodable")]
+
+
+def test_a_replay_moves_each_recovered_line_once_even_after_a_crash(
+    spark, new_job, inbox, monkeypatch
+):
+    def load(*lines: str):
+        job = new_job()
+        ingest.load_feeds(job, {"visit_lines": inbox.send(*lines).stream()})
+        job.run()
+        return job.output
+
+    output = load(f"1,tea,{DAY} 10:00:00", f"2,tea,{DAY}T18:01:00+08:00", "3,tea,never")
+    replay = partial(replay_quarantine, spark, output=output.path, feeds=["visit_lines"])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(LogTable, "rewrite", None)
+        replay()
+    load(f"4,tea,{DAY}")
+    assert rows_of(replay(), "ts") == [("00:00:00",), ("10:01:00",), (None,)]
+    assert rows_of(replay(), "line", "recovered") == [("3,tea,never", False)]
+
+    typed = spark.read.parquet((output / "visit_lines").path)
+    assert rows_of(typed, "uid", "word") == [("1", "tea"), ("2", "tea"), ("4", "tea")]
+    assert rows_of(quarantine_in(output, VISITS).read(), "line") == [("3,tea,never",)]
+
+
 @pytest.mark.parametrize("stored_log, expected", [(True, [(8,)]), (False, [(7,), (8,)])])
 def test_a_new_group_skips_only_what_was_there_when_it_first_joined(
     new_job, topic, stored_log, expected
@@ -158,20 +212,14 @@ def test_the_precheck_refuses_exactly_the_unsound_jobs(spark, odd_data):
     for name, reason in refusals.items():
         verdict = verdicts.pop(name)
         assert not verdict.accepted and reason in verdict.reason and verdict.input_rows is None
-    assert set(verdicts) == {"closed_windows", "ordered_report", "left_join"}
+    assert set(verdicts) == {"closed_windows", "ordered_report", "interval_join"}
     assert all(row.accepted and row.input_rows and row.output_rows for row in verdicts.values())
 
 
 def test_the_lifecycle_log_follows_every_stream_from_start_to_end(spark, odd_data):
     entries = operations.stream_lifecycle_log(spark, str(odd_data)).orderBy("happened_at").collect()
-    by_stream = {entry.query_name: [] for entry in entries}
-    for entry in entries:
-        by_stream[entry.query_name].append(entry)
-
-    assert len(by_stream) == 3
-    for first, *batches, last in by_stream.values():
-        assert (first.event, last.event, first.query_id) == ("started", "ended", last.query_id)
-        assert batches[0].input_rows > 0 and batches[0].processed_rows_per_second > 0
-    _, with_rows, without_rows, _ = by_stream["join_stream"]
-    assert with_rows.watermark_local is None and without_rows.watermark_local.startswith("2024-03")
-    assert 0 < without_rows.state_rows < with_rows.state_rows
+    first, *batches, last = entries
+    assert (first.event, last.event, first.query_id) == ("started", "ended", last.query_id)
+    assert {entry.query_name for entry in entries} == {"join_stream"} and len(batches) == 4
+    assert all(batch.input_rows > 0 and batch.processed_rows_per_second > 0 for batch in batches)
+    assert [batch.watermark_local for batch in batches[:2]] == [None, "2024-03-01 06:59:30"]

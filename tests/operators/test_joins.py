@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillworks.functions.times import SECOND, micros
-from rillworks.operators.interval_joins import IntervalJoin, Side, settle_leftovers
-from rillworks.operators.lookups import bytes_in_memory, lookup_join
+from rillworks.operators.frames import union_all
+from rillworks.operators.interval_joins import GrowingJoin, IntervalJoin, Side
+from rillworks.operators.lookups import Lookup, bytes_in_memory, lookup_join
 from rillworks.operators.matches import near, with_partners
 from rillworks.operators.skew import dealt_lane, find_hot_keys
 from rillworks.session import BROADCAST_THRESHOLD, broadcast_limit, scoped_settings
@@ -64,13 +65,25 @@ def test_interval_join(spark, how, left_hot, right_hot, within):
     left = Side(frame(spark, LEFT, "left"), "left_ts", left_hot)
     right = Side(frame(spark, RIGHT, "right"), "right_ts", right_hot)
     join = IntervalJoin(left, right, "key", within)
-    joined = join.pairs() if how == "inner" else settle_leftovers(join.pairs_and_leftovers(how))
+    step = GrowingJoin(join, left.rows.limit(0), right.rows.limit(0))
+    unmatched = {"left": step.unmatched_left, "right": step.unmatched_right}
+    lonely = [find(F.lit(True)) for side, find in unmatched.items() if how in (side, "full")]
+    joined = union_all([join.pairs(), *lonely])
 
     assert joined.columns == ["key", "left_id", "left_ts", "right_id", "right_ts"]
     found = Counter(map(tuple, joined.select("key", "left_id", "right_id").collect()))
     assert found == nested_loop_join(how, within)
 
 
+def test_a_growing_join_gives_exactly_the_pairs_with_a_new_row(spark):
+    new_left, old_left = frame(spark, LEFT[:40], "left"), frame(spark, LEFT[40:], "left")
+    new_right, old_right = frame(spark, RIGHT[:30], "right"), frame(spark, RIGHT[30:], "right")
+    new = IntervalJoin(Side(new_left, "left_ts"), Side(new_right, "right_ts"), "key", WITHIN)
+    pairs = GrowingJoin(new, old_left, old_right).new_pairs().select("key", "left_id", "right_id")
+    earlier = Counter((a[0], a[1], b[1]) for a in LEFT[40:] for b in RIGHT[30:] if is_match(a, b))
+    assert Counter(map(tuple, pairs.collect())) + earlier == nested_loop_join("inner", WITHIN)
+
+
 def test_the_pairs_of_one_key_and_instant_are_shared_among_the_tasks(spark):
     crowd = [("hot", no, 0) for no in range(60)]
     left, right = (Side(frame(spark, crowd, name), f"{name}_ts", {"hot": 4}) for name in "ab")
@@ -157,3 +170,7 @@ def test_a_lookup_cannot_keep_its_own_unmatched_rows(spark):
 
 def test_a_lookup_is_measured_uncompressed(spark):
     assert bytes_in_memory(spark.range(1_000).select(F.lit("x" * 500).alias("text"))) > 500_000
+
+
+def test_a_stored_lookup_that_is_plainly_too_large_is_not_read(spark):
+    Lookup(spark.range(10**9).select(F.raise_error("read").cast("long").alias("id")), stored=True)

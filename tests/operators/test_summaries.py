@@ -12,7 +12,7 @@ from rillworks.functions.times import SECOND
 from rillworks.operators import frequent, offsets, sessions
 from rillworks.operators.ranking import earliest_per_key, latest_per_key, top_per_key
 from rillworks.operators.running_totals import accumulate
-from rillworks.operators.windows import aggregate_windows, row_count, time_window
+from rillworks.operators.windows import TimeWindow, aggregate_windows, row_count
 from tests.support.feeding import plan_text, rows_of
 
 
@@ -115,7 +115,7 @@ def test_a_window_includes_its_start_and_excludes_its_end(spark, length, slide):
     seconds = range(-600, 600, 15)
     rows = spark.createDataFrame([(None,), *zip(seconds)], "ts bigint")
     timed = rows.select(F.timestamp_seconds("ts").alias("ts"))
-    window = time_window("ts", length * SECOND, slide * SECOND)
+    window = TimeWindow("ts", length * SECOND, slide * SECOND)
     counts = aggregate_windows(timed, window, row_count("pv"))
 
     starts = range(-1800, 600, slide)

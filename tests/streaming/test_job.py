@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from rillworks import Console, Job, UnsoundJobError
 from rillworks.functions.times import MINUTE
-from rillworks.jobs import ingest, words
+from rillworks.jobs import dedup, ingest, joins, visitors, words
 from rillworks.operators.interval_joins import IntervalJoin, Side
 from rillworks.operators.windows import watermarked
 from rillworks.streaming import sinks
 from rillworks.streaming.batches import each_batch
+from rillworks.streaming.precheck import Candidate, precheck
 from rillworks.streaming.settings import CHAINED_WINDOWS, state_partitions
-from tests.support.feeding import DAY, rows_of
+from tests.support.feeding import DAY, forget_last_batch, rows_of
 
 GOOD, BAD = f"u1,word,{DAY} 10:00:00", "u2;word"
 
@@ -30,6 +31,29 @@ def test_malformed_lines_go_to_the_quarantine_once(spark, new_job, inbox):
     assert rows_of(quarantine, "line", "reason") == [(BAD, "field_count")]
 
 
+@pytest.mark.parametrize(
+    "define", [ingest.load_visits, dedup.keep_one_visit_per_user, visitors.estimate_word_reach]
+)
+def test_result_quarantine_and_console_share_one_reader(spark, new_job, inbox, capsys, define):
+    inbox.send(GOOD, BAD)
+    for _ in range(2):
+        job = new_job(console=Console())
+        result = define(job, inbox.stream())
+        job.run()
+        forget_last_batch(job)
+    [query] = job.queries
+    quarantine = spark.read.parquet((job.output / "quarantine_visit_lines").path)
+    assert len(query.lastProgress.sources) == 1 and ", batch 0" in capsys.readouterr().out
+    assert rows_of(result.read(), "word") == [("word",)] and rows_of(quarantine, "line") == [(BAD,)]
+
+
+def test_a_trial_counts_more_batches_than_spark_remembers(new_job, inbox):
+    template = new_job(settings={"spark.sql.streaming.numRecentProgressUpdates": "3"})
+    deliveries = (inbox.send("a", "b") for _ in range(8))
+    verdicts = precheck(template, [Candidate("lines", inbox.stream(), "append")], deliveries)
+    assert rows_of(verdicts, "input_rows", "output_rows") == [(16, 16)]
+
+
 def test_a_strict_job_stops_at_a_malformed_line_and_publishes_nothing_of_its_batch(new_job, inbox):
     job = new_job(malformed="fail")
     visits = ingest.load_visits(job, inbox.send(GOOD).stream())
@@ -127,19 +151,19 @@ def test_an_inner_join_of_streams_may_go_without_watermarks_on_request(new_job,
     left = Side(inbox.stream().select("line", "arrived_at"), "arrived_at")
     right = Side(other_inbox.stream().select("line", F.col("arrived_at").alias("ts")), "ts")
     job, join = new_job(), IntervalJoin(left, right, "line", MINUTE)
-    pairs = sinks.append(job, "pairs", join.pairs(unbounded_state=True))
+    pairs = sinks.log(job, "pairs", join.pairs(unbounded_state=True))
     for sender in (other_inbox, inbox):
         sender.send("both", sender.folder.name)
         job.run()
     assert rows_of(pairs.read(), "line") == [("both",)]
 
 
-def test_a_join_of_streams_needs_watermarks_and_a_time_bound(inbox):
+def test_a_join_of_streams_needs_watermarks_and_a_time_bound(new_job, inbox):
     lines = inbox.stream()
     left = Side(watermarked(lines.select("line", "arrived_at"), "arrived_at", MINUTE), "arrived_at")
     right = Side(lines.select("line", F.col("arrived_at").alias("ts")), "ts")
-    with pytest.raises(ValueError, match="watermark on both"):
-        IntervalJoin(left, right, "line", MINUTE).pairs_and_leftovers("left")
+    with pytest.raises(ValueError, match="needs a watermark"):
+        joins.pair_person_events(new_job(), lines, lines, how="left", delay=None)
     with pytest.raises(ValueError, match="never forgets"):
         IntervalJoin(left, right, "line", MINUTE).pairs()
     with pytest.raises(ValueError, match="time bound"):

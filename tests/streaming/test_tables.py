@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.times import HOUR, MINUTE
 from rillworks.locations import Location
+from rillworks.streaming.hourly_table import HourlyTable
 from rillworks.streaming.past_events import PastEvents
 from rillworks.streaming.tables import SEED_BATCH, LogTable, MergeTable, SnapshotTable
 from tests.support.feeding import plan_text, rows_of
@@ -53,6 +54,43 @@ def test_no_reader_sees_a_batch_that_failed_halfway(spark, folder, counts):
     assert rows_of(table.read(before=1)) == [("a", 1)]
 
 
+def test_a_log_merges_the_small_folders_of_its_own_run(spark, folder, counts):
+    LogTable(folder, COUNTS).write(counts("a", 0), 0)
+    table = LogTable(folder, COUNTS)
+    table.batches_per_merge = 3
+    for batch_id in range(1, 7):
+        table.write(counts("a", batch_id), batch_id)
+
+    expected = [("a", number) for number in range(7)]
+    assert sorted(folder.names()) == ["batch=0", "batch=1..5", "batch=6"]
+    assert not table.write(counts("b", 1), 3) and rows_of(table.read()) == expected
+    assert rows_of(spark.read.parquet(folder.path), "word", "cnt") == expected
+
+
+def test_an_hour_survives_a_crash_at_any_point_of_its_merge(spark, folder, monkeypatch):
+    def at_minute(minute):
+        return spark.range(1).select(F.timestamp_seconds(F.lit(60 * minute)).alias("ts"))
+
+    def crash(*_):
+        raise OSError("planned failure")
+
+    def open_table():
+        return HourlyTable(folder, "ts timestamp_ltz", "ts")
+
+    table = open_table()
+    table.write(at_minute(1), 0)
+    table.write(at_minute(2), 1)
+    for step in ("_draft", "_discard_own_except"):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(LogTable, step, crash)
+            open_table().write(at_minute(61), 2)
+        assert open_table().read().count() == 3
+    for batch_id, minute in ((2, 61), (1, 2), (3, 3)):
+        open_table().write(at_minute(minute), batch_id)
+    per_file = open_table().read_with_origins().groupBy("file").count()
+    assert rows_of(per_file, "count") == [(1,), (3,)]
+
+
 def test_a_snapshot_lets_go_only_of_versions_from_its_own_run(folder, counts):
     SnapshotTable(folder, COUNTS).write(counts("a", 0), 0)
     table = SnapshotTable(folder, COUNTS)
@@ -94,5 +132,5 @@ def test_past_events_are_read_only_for_the_hours_that_a_batch_touches(spark, fol
 
     nearby = past.around(at_minutes(119, 120), "ts", MINUTE, before=1)
     assert rows_of(nearby, "id") == [(60,), (90,), (120,), (150,)]
-    assert "PushedFilters: [In(_hour" in plan_text(nearby)
+    assert "GreaterThanOrEqual(_hour,1), LessThanOrEqual(_hour,2)" in plan_text(nearby)
     assert past.around(at_minutes(0, 1), "ts", 2_000 * HOUR, before=2).count() == 11

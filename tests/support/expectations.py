@@ -100,10 +100,18 @@ def _one_query_id(actual: Rows, expected: Rows) -> None:
     assert all(row["query_id"] and row["query_id"] == actual[0]["query_id"] for row in actual)
 
 
+def _finished_hours_have_one_file(actual: Rows, expected: Rows) -> None:
+    assert_same(actual, expected, without=("files_written", "files_now"))
+    for row in actual:
+        assert row["files_written"] >= row["batches"]
+        assert row["files_now"] == (1 if row["compacted"] else row["files_written"])
+
+
 # The plans whose values are estimates, or are partly left open.
 LOOSER_CHECKS = {
     "arrival_delay_quantiles": _quantiles_are_close_in_rank,
     "closed_window_pv_uv": _uv_is_close,
+    "compact_stream_output": _finished_hours_have_one_file,
     "dedup_visits_by_uid": _one_allowed_visit_per_user,
     "event_window_pv_uv": _uv_is_close,
     "frequent_words_approx": _frequent_words_are_found,

@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillworks import Job
 from rillworks.operators.frames import with_utc_wall_clocks
 from rillworks.sources.lines import stream_text_folder
 
@@ -51,3 +52,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_text(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def forget_last_batch(job: Job) -> None:
+    """Take back the record that the last batch was done, as if the job had crashed just before."""
+    for commits in Path(job.checkpoint.path).glob("*/commits"):
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink()

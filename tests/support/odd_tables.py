@@ -2,6 +2,7 @@
 
 Times lie on a coarse grid, so that many fall exactly on a window's edge, a watermark or a join's
 bound. One key holds a third of each feed, one hour is missing and one has only malformed lines.
+Each timed feed also has unset clocks in its first hour, and lines a microsecond around a watermark.
 """
 
 import random
@@ -51,6 +52,13 @@ _ODD_TIMES = [
     "2024/02/29 22:30:00",
     "1709245800",
 ]
+_EDGE_LINES = {
+    "word_event_lines": "{1},{0}",
+    "phrase_lines": "{0},{1}",
+    "visit_lines": "{0},tea,{1}",
+    "sex_event_lines": "{0},other,{1}",
+    "age_event_lines": "{0},30,{1}",
+}
 
 
 class _Dice(random.Random):
@@ -93,6 +101,39 @@ def _feed(dice: _Dice, make_line) -> list[tuple]:
     return [(line_id, *line) for line_id, line in zip(ids, lines)]
 
 
+def _lines_on_the_edge(spell) -> list[tuple]:
+    """`spell(name, time)` makes a line. The first hour sets the watermark to 22:59:30.000500."""
+    timed = [
+        (0, "unset", "1970-01-01 00:00:00"),
+        (0, "unset", "1970-01-01 00:00:07"),
+        (0, "west", "1969-12-31 16:00:00"),
+        (0, "ahead", "2024-02-29 23:00:30.000500"),
+        (1, "before", "2024-02-29 22:59:30.000499"),
+        (1, "on", "2024-02-29 22:59:30.000500"),
+        (1, "after", "2024-02-29 22:59:30.000501"),
+    ]
+    return [
+        (-100 - number, _START + timedelta(hours=hour, minutes=59), spell(name, time))
+        for number, (hour, name, time) in enumerate(timed)
+    ]
+
+
+def _device_records(dice: _Dice) -> list[tuple]:
+    """Status messages in shuffled order, with offsets that are dense in places and far apart."""
+    modes = ["on"] * 5 + ["off", "On", ""]
+    odd_values = [None, None, None, b"", b"null", b"[]", b'{"mode":"on"}', b'{"mode":1,"charge":1}']
+    odd_values += [b'{"mode":"on","charge":%s}' % text for text in (b'"1"', b"1.5", b"2147483648")]
+    odd_values += [b'{"mode":"\xff","charge":1}', b'{"mode":"on","charge":1} x', b"{'mode':'on'}"]
+    records, offset = [], 0
+    for time in dice.arrivals():
+        offset += dice.choice([1] * 12 + [2**18])
+        reading = f'{{"more":[1],"mode":"{dice.choice(modes)}","charge":{dice.randint(-9, 99)}}}'
+        value = dice.choice(odd_values) if dice.random() < 0.3 else reading.encode()
+        key = dice.choice([b"gateway"] * 5 + [None, b"", b"\xff", b"\xfe"])
+        records.append((key, value, "device-state", dice.choice([0, 0, 0, 1]), offset, time, 0))
+    return dice.sample(records + records[:30], len(records) + 30)
+
+
 def _records(dice: _Dice) -> list[tuple]:
     keys = [b"gateway"] * 3 + [None, b"", b"k1", b"k2", b"\xff", b"\xfe"]
     odd_values = [None, None, b"", b"a\xffb", b"\xe2\x82 c", b"\xed\xa0\x80"]
@@ -158,8 +199,11 @@ def _odd_rows(seed: int) -> dict[str, list[tuple]]:
     people = [("ada", "female"), ("ada", "female"), ("ada", "Male"), ("ada", None), ("bo", None)]
     people += [("", "other"), (None, "male"), ("7", ""), ("cy", "male"), ("nobody", "male")]
     records = _records(dice)
-    return {feed: _feed(dice, make_line) for feed, make_line in line_makers.items()} | {
-        "topic_records": records,
+    feeds = {feed: _feed(dice, make_line) for feed, make_line in line_makers.items()}
+    for feed, template in _EDGE_LINES.items():
+        feeds[feed] += _lines_on_the_edge(template.format)
+    return feeds | {
+        "topic_records": records + _device_records(_Dice(seed)),
         "offset_commits": _commits(dice, records),
         "people": people,
         "region_values": _bookings(dice),

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from rillworks import UnsoundJobError
 from rillworks.catalog import JOBS, PLANS, REPORTS
 from rillworks.cli import main
 from rillworks.cli.commands import build_parser
@@ -97,6 +98,15 @@ def test_a_live_job_runs_until_it_is_stopped(spark, command, inbox, tmp_path, re
     assert sorted(row[-1] for row in rows) == ["first", "second"] and not spark.streams.active
 
 
+def test_a_job_can_be_checked_without_reading_or_writing_anything(command, tmp_path):
+    line = f"job run-sql --feeds visit_lines={tmp_path}/absent --output {tmp_path}/out --check"
+    statement = "--statement", "SELECT uid, count(*) AS pv FROM visit_lines GROUP BY uid"
+    command(line, *statement, "--mode", "update")
+    with pytest.raises(UnsoundJobError, match="without watermark"):
+        command(line, *statement)
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_mistyped_feed_is_named_with_the_known_ones(command, inbox):
     with pytest.raises(ValueError, match="'visits'.*visit_lines"):
         command(f"report gate-batches --feeds visits=text:{inbox.folder}")

@@ -4,6 +4,7 @@ import pytest
 
 from rillworks.catalog import PLANS
 from rillworks.feeds import VISITS
+from rillworks.operators.dedup import first_arrivals
 from rillworks.operators.parsing import well_formed
 from rillworks.sources.kafka import subscribe
 from rillworks.sources.parquet import DataFolder
@@ -40,3 +41,9 @@ def test_rows_are_combined_before_their_first_shuffle(spark, odd_data, plan):
 def test_matches_are_rated_without_listing_pairs(spark, odd_data):
     text = plan_text(PLANS["match_rate_by_window"](spark, str(odd_data)))
     assert "Join" not in text and "Cartesian" not in text and text.count("Exchange") == 2
+
+
+def test_copies_of_a_key_are_combined_before_they_are_shuffled(spark, data):
+    visits = well_formed(data.table("visit_lines"), VISITS)
+    text = plan_text(first_arrivals(visits, ["uid"], known=visits.limit(0)))
+    assert text.count("Exchange") == 1 and "partial_min_by" in text[text.index("Exchange") :]

@@ -1,16 +1,23 @@
 """Opening inputs. No broker or socket is reached: a stand-in notes what Spark is asked for."""
 
+import json
+import os
+import time
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from rillworks.jobs.consumers import catch_up_group
+from rillworks.jobs.dedup import keep_first_visit_for_a_while
 from rillworks.jobs.ingest import land_lines
 from rillworks.jobs.topics import publish_to_topic
 from rillworks.locations import Location, new_work_folder
+from rillworks.session import scoped_settings
 from rillworks.sources import schemas
 from rillworks.sources.inputs import InputKind, open_input, subscription_at
+from rillworks.sources.lines import lines_of_records, read_text_folder
 from tests.support.feeding import DAY, rows_of
 
 NOON = datetime.fromisoformat(f"{DAY} 12:00:00").replace(tzinfo=UTC)
@@ -80,7 +87,8 @@ def test_publishing_to_brokers_uses_the_kafka_sink(new_job, inbox, asked):
 
 def test_a_socket_gives_lines_with_their_arrival_time(spark, asked):
     lines = open_input(spark, "socket://feeder:7000", LINE_STREAM)
-    assert asked == {"format": "socket", "host": "feeder", "port": 7000, "includeTimestamp": True}
+    address = {"format": "socket", "host": "feeder", "port": 7000}
+    assert asked == address | {"includeTimestamp": True, "numPartitions": 1}
     assert rows_of(lines, "arrived_at", "line") == [("12:00:00", "hi")]
 
 
@@ -101,6 +109,60 @@ def test_text_files_land_unchanged_and_once_across_restarts(spark, new_job, inbo
     assert landed.read().select("line_id").distinct().count() == 6
 
 
+@pytest.mark.parametrize("kind", ["text", "parquet"])
+def test_a_new_file_lands_once_however_old_it_is(spark, new_job, tmp_path, kind):
+    folder = tmp_path / "files"
+    address = f"text:{folder}" if kind == "text" else str(folder)
+    for line, days in (("fresh", 0), ("a month old", 30), (None, None)):
+        if line:
+            known = set(folder.glob("part-*"))
+            rows = spark.createDataFrame([(days, NOON, line)], schemas.LINES).coalesce(1)
+            rows.select("line" if kind == "text" else "*").write.save(str(folder), kind, "append")
+            [file] = set(folder.glob("part-*")) - known
+            os.utime(file, (time.time() - 86_400 * days,) * 2)
+        job = new_job()
+        landed = land_lines(job, open_input(spark, address, LINE_STREAM))
+        job.run()
+    assert rows_of(landed.read(), "line") == [("a month old",), ("fresh",)]
+
+
+def test_the_first_visit_in_a_text_file_is_the_one_kept(new_job, inbox):
+    job = new_job()
+    inbox.send(*(f"u1,w{number},{DAY} 10:00:00" for number in range(50)))
+    kept = keep_first_visit_for_a_while(job, inbox.stream())
+    job.run()
+    assert rows_of(kept.read(), "word") == [("w0",)]
+
+
+def test_ids_rise_through_all_parts_and_batches_of_a_file(spark, inbox):
+    lines = [str(number) if number % 3 else "" for number in range(300)]
+    small_parts = {
+        "spark.sql.files.maxPartitionBytes": "200",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with scoped_settings(spark, small_parts):
+        read = read_text_folder(spark, str(inbox.send(*lines).folder))
+        numbered = dict(rows_of(read, "line_id", "line"))
+        assert list(numbered.values()) == lines
+        assert dict(rows_of(read, "line_id", "line")) == numbered
+
+
+def test_the_lines_of_a_partition_keep_the_order_of_their_offsets(spark):
+    records = [(None, b"%d" % offset, "news", 3, offset, NOON, 0) for offset in range(20)]
+    lines = lines_of_records(spark.createDataFrame(records, schemas.RECORDS))
+    assert [int(line) for _, line in rows_of(lines, "line_id", "line")] == list(range(20))
+
+
+def test_a_group_restarts_on_a_broker_at_its_commits(spark, new_job, asked, monkeypatch):
+    monkeypatch.setattr("rillworks.jobs.consumers.each_new_record", lambda *_: None)
+    commits = [(1, "readers", "news", 0, 90, NOON), (2, "readers", "news", 0, 41, NOON)]
+    commits += [(3, "readers", "news", 2, 7, NOON), (4, "others", "news", 1, 5, NOON)]
+    options = {"brokers": "one:9092", "topic": "news", "group": "readers", "partitions": 3}
+    catch_up_group(new_job(), spark.createDataFrame(commits, schemas.COMMITS), **options)
+    assert json.loads(asked["startingOffsets"]) == {"news": {"0": 41, "1": -1, "2": 7}}
+    assert asked["kafka.group.id"] == "readers"
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     first, second = new_work_folder(spark, "work"), new_work_folder(spark, "work")
     assert first.path != second.path and first.exists()
