@@ -1,8 +1,10 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-import re
+import os
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,10 @@ TOKEN_ID = np.dtype("<u4")
 
 _SLICE_BYTES = 2**22
 _KNOWN_WORD_BYTES = 2**24
+_LOT_BYTES = 2**12
+
+# The Latin letters up to Extended-A, and the basic Cyrillic ones.
+_COMMON_LETTERS = range(0x180), range(0x400, 0x460)
 
 
 def tokenize_into_pieces(
@@ -29,19 +35,17 @@ def tokenize_into_pieces(
     32-bit numbers. `tokenizer_file`, a JSON file of `tokenizers`, is read where this is called.
 
     With `by_word`, a task encodes each distinct word once, which is several times faster. That
-    needs a tokenizer that drops white space and joins nothing across it; others are refused.
+    needs a tokenizer that drops white space and parts words from punctuation. Each task tries
+    that on a sentence first, and fails if it doesn't hold.
 
     A null or empty text is one piece of just `end_id`. Each row is a document of its own, even if
     its id is null or repeats. Other columns are ignored, and no rows give no rows.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if by_word and not _ignores_white_space(tokenizer):
-        raise ValueError(f"{tokenizer_file} does not encode each word by itself")
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and each further thread would keep a cache that is never freed.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = (_WordEncoder if by_word else _Encoder)(Tokenizer.from_str(definition.value))
         for batch in batches:
             done = 0
@@ -53,12 +57,6 @@ def tokenize_into_pieces(
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    trial = " It's  a trial,\tof 12 words \n\nand (their) spaces. "
-    whole, words = _Encoder(tokenizer).encode, re.findall(r"\S+", trial)
-    return np.array_equal(whole(pa.array([trial])).values, whole(pa.array(words)).values)
-
-
 def _cut(doc_ids: pa.Array, tokens: Ragged, max_length: int, end_id: int) -> pa.RecordBatch:
     sizes = tokens.sizes + 1
     n_pieces = -(-sizes // max_length)
@@ -76,39 +74,89 @@ def _cut(doc_ids: pa.Array, tokens: Ragged, max_length: int, end_id: int) -> pa.
     )
 
 
+def _as_rows(ids: list[list[int]]) -> Ragged:
+    return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets_of([*map(len, ids)]))
+
+
+def _in_small_lots(texts: pa.Array) -> Iterator[list[str]]:
+    for part in slices(texts.fill_null(""), _LOT_BYTES):
+        yield part.to_numpy(zero_copy_only=False).tolist()
+
+
 class _Encoder:
     def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._tokenizer = tokenizer
 
     def encode(self, texts: pa.Array) -> Ragged:
-        return Ragged.stack([self._encode_few(part) for part in slices(texts, 2**16)])
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        lots = ([encoding.ids for encoding in encode(lot)] for lot in _in_small_lots(texts))
+        return Ragged.stack([*map(_as_rows, lots)])
+
 
-    def _encode_few(self, texts: pa.Array) -> Ragged:
-        strings = texts.fill_null("").to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets_of([*map(len, ids)]))
+class _PlainWordEncoder:
+    """Hands words of common letters straight to the model, which is a third of the work.
+
+    Such a word is never split, and its letters are normalised one by one, so a table can do that.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model, self._spellings = tokenizer.model, {}
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        for letter in filter(str.isalpha, map(chr, chain(*_COMMON_LETTERS))):
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(normalize(letter))
+            if len(parts) == 1:
+                self._spellings[ord(letter)] = parts[0][0]
+        self.pattern = f"^[{''.join(map(chr, self._spellings))}]+$"
+
+    def encode(self, words: pa.Array) -> Ragged:
+        cut, spellings = self._model.tokenize, self._spellings
+        lots = (
+            [[token.id for token in cut(word.translate(spellings))] for word in lot]
+            for lot in _in_small_lots(words)
+        )
+        return Ragged.stack([*map(_as_rows, lots)])
 
 
 class _WordEncoder:
     """Remembers the ids of the words that it has met, and starts afresh when they are too many."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._plain = _Encoder(tokenizer)
+        self._encoder, self._plain = _Encoder(tokenizer), _PlainWordEncoder(tokenizer)
         self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = self._plain.encode(self._words)
+        trial = pa.array([" It's  a trial,\tof 12 ÜnheardOfwörds.\n\nand (their) spaces... "])
+        if not np.array_equal(self.encode(trial).values, self._encoder.encode(trial).values):
+            raise ValueError("the tokenizer does not encode each word by itself")
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._words.nbytes > _KNOWN_WORD_BYTES:
             self._forget()
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
-        n_known, words = len(self._words), split.values.cast(pa.string())
+        split = pc.ascii_split_whitespace(_with_stops_apart(texts))
+        n_known = len(self._words)
         # Words are numbered in the order in which they come, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        numbered = pa.concat_arrays([self._words, split.values]).dictionary_encode()
         self._words = numbered.dictionary
-        self._ids = Ragged.stack([self._ids, self._plain.encode(self._words[n_known:])])
+        self._ids = Ragged.stack([self._ids, self._encode_new(self._words[n_known:])])
         by_word = self._ids.take(numbered.indices[n_known:].to_numpy())
         return Ragged(by_word.values, by_word.offsets[split.offsets.to_numpy()])
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), _as_rows([])
+
+    def _encode_new(self, words: pa.Array) -> Ragged:
+        is_plain = pc.match_substring_regex(words, self._plain.pattern)
+        others = self._encoder.encode(words.filter(pc.invert(is_plain)))
+        plain = self._plain.encode(words.filter(is_plain))
+        places = pc.rank(is_plain, tiebreaker="first").to_numpy().astype(np.int64) - 1
+        return Ragged.stack([others, plain]).take(places)
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a full stop or comma, which leaves fewer distinct words."""
+    rows = Ragged.from_arrow(texts)
+    data = rows.values
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    offsets = rows.offsets + np.searchsorted(stops, rows.offsets)
+    return Ragged(np.insert(data, stops, ord(" ")), offsets).to_arrow().cast(pa.string())

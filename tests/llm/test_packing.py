@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from rillworks.llm.packing import assemble_sequences, pack_best_fit
@@ -30,7 +31,7 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
     "file, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
 def test_pieces_hold_exactly_the_ids_of_the_whole_text(documents, file, by_word):
-    tricky = "It's ΟΔΟΣ e ́ a\xa0b\x1cc d  <|endoftext|>x 12.5😀\r\n'll"
+    tricky = "It's ΟΔΟΣ e ́ a\xa0b\x1cc d  <|endoftext|>x 12.5😀\r\n'll a.b,.c.'s ."
     rows, tokenizer = [*odd_rows(), (9, tricky)], Tokenizer.from_file(tokenizer_file(file))
     expected = []
     for doc_id, text, *_ in rows:
@@ -42,9 +43,10 @@ def test_pieces_hold_exactly_the_ids_of_the_whole_text(documents, file, by_word)
     assert sorted(rows_of(pieces), key=repr) == sorted(expected, key=repr)
 
 
-def test_a_tokenizer_that_keeps_spaces_cannot_go_word_by_word(no_documents):
-    with pytest.raises(ValueError, match="each word by itself"):
-        tokenize_into_pieces(no_documents, tokenizer_file("byte_bpe_50k.json"), 64, 0, by_word=True)
+def test_a_tokenizer_that_keeps_spaces_cannot_go_word_by_word(odd_documents):
+    pieces = tokenize_into_pieces(odd_documents, tokenizer_file("byte_bpe_50k.json"), 64, 0, True)
+    with pytest.raises(PythonException, match="each word by itself"):
+        pieces.collect()
 
 
 def test_sequences_are_gapless_and_about_as_few_as_one_by_one(spark):
