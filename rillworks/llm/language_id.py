@@ -137,7 +137,8 @@ def _count_ngrams(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), "   ", "")
     data = Ragged.from_arrow(padded)
     fours = loads(translate(data.values, _LETTERS_ONLY), 4).copy()
-    starts = data.with_values(fours).where(fours & 0xFFFF != 0x2020)
+    # This mask is zero for two spaces, and also for a space and the zero after the last text.
+    starts = data.with_values(fours).where(fours & 0xDFDF != 0)
     hashed = np.empty((len(starts.values), len(_ORDERS)), np.uint32)
     for column, order in enumerate(_ORDERS):
         hashed[:, column] = (starts.values & (256**order - 1)) * np.uint32(0x9E3779B1) >> 16
