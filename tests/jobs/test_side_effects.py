@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rillworks.feeds import VISITS
+from rillworks.functions.times import MINUTE
 from rillworks.jobs import consumers, devices, ingest, page_views, topics
 from rillworks.plans import operations
 from rillworks.reports.bookings import merge_extract
 from rillworks.reports.quarantine import replay_quarantine
+from rillworks.reports.traffic import find_stalls
 from rillworks.sources import schemas
 from rillworks.sources.parquet import stream_parquet
 from rillworks.streaming.intake import quarantine_in
@@ -196,6 +198,19 @@ def test_an_extract_is_merged_once_and_in_order(spark, tmp_path):
         merge(extract_no=2)
 
 
+def test_a_feed_that_starts_late_stops_for_good_or_is_empty_has_stalled(spark):
+    def arriving_at(*minutes: int):
+        lines = [(minute, NOON + minute * MINUTE, "") for minute in minutes]
+        return spark.createDataFrame(lines, schemas.LINES)
+
+    feeds = {"steady": arriving_at(*range(60)), "brief": arriving_at(6, 7), "empty": arriving_at()}
+    assert rows_of(find_stalls(feeds), "feed", "silent_from", "silent_until") == [
+        ("brief", "12:00:00", "12:06:00"),
+        ("brief", "12:07:00", "12:59:00"),
+        ("empty", "12:00:00", "12:59:00"),
+    ]
+
+
 def test_the_precheck_refuses_exactly_the_unsound_jobs(spark, odd_data):
     rows = operations.stream_job_precheck(spark, str(odd_data)).collect()
     verdicts = {row.job: row for row in rows}
