@@ -9,10 +9,11 @@ Only the number of pieces and gaps of each size is collected, whatever the size
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillworks.llm.columns import columns_except, constant, uniform
+from rillworks.llm.columns import columns_except, uniform
 from rillworks.llm.staging import Staging, settle
 from rillworks.operators.frames import union_all
 from rillworks.operators.running_totals import accumulate
@@ -134,10 +135,12 @@ def _match(unsettled: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataF
     )
     # The counts tell where each rank begins, so ranges are even and a frequent size spans several.
     bounds = _rank_bounds(waiting, gaps * (np.arange(len(gaps)) >= shortest), longest)
-    begins = constant((bounds * shuffle_tasks(unsettled.sparkSession)).tolist(), "array<double>")
-    begin, end = begins[F.col("rank")], begins[F.col("rank") + 1]
-    block = F.floor(F.least(begin + F.col("lot") * (end - begin), end))
-    swept = accumulate(brackets, [], block, ["rank", "lot"], sums=["depth"])
+    spark = unsettled.sparkSession
+    ranks = pa.table({"rank": range(len(bounds) - 1), "begin": bounds[:-1], "end": bounds[1:]})
+    ranged = brackets.join(F.broadcast(spark.createDataFrame(ranks)), "rank")
+    place = F.expr("least(begin + lot * (end - begin), end)")
+    block = F.floor(place * shuffle_tasks(spark))
+    swept = accumulate(ranged, [], block, ["rank", "lot"], sums=["depth"])
 
     # Slots and pieces alternate on a level, which holds at most one bracket of each rank.
     level = Window.partitionBy(F.col("depth") + is_piece).orderBy("rank")
