@@ -16,11 +16,16 @@ _AGE_RANGE_SQL = """
     GROUP BY window(ts2, '5 minutes')
 """
 
+# Joining on a ten-minute slot as well splits a busy name over tasks, and shortens each search.
 _PAIRS_SQL = """
+    WITH sexes AS (SELECT *, floor(unix_seconds(ts1) / 600) AS slot FROM name_sex_tab),
+    ages AS (
+        SELECT *, floor(unix_seconds(ts2) / 600) - slots_back AS slot
+        FROM name_age_tab LATERAL VIEW explode(array(0, 1)) AS slots_back
+    )
     SELECT sexes.name AS name1, sex, ts1, ages.name AS name2, age, ts2
-    FROM name_sex_tab AS sexes
-    JOIN name_age_tab AS ages
-        ON sexes.name = ages.name AND ts2 >= ts1 AND ts2 <= ts1 + INTERVAL 10 MINUTES
+    FROM sexes JOIN ages ON sexes.name = ages.name AND sexes.slot = ages.slot
+        AND ts2 >= ts1 AND ts2 <= ts1 + INTERVAL 10 MINUTES
 """
 
 
