@@ -11,7 +11,7 @@ All steps are Spark expressions, and nothing is collected, not even the list of
 from collections.abc import Callable
 from math import log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rillworks.llm.columns import columns_except, uniform
@@ -20,6 +20,7 @@ from rillworks.operators.running_totals import accumulate
 from rillworks.session import shuffle_tasks
 
 _MAX_NEWTON_STEPS = 50
+_BLOCKS_PER_TASK = 4
 _ADDED = ("source_size", "target", "rate", "copies")
 
 
@@ -76,7 +77,7 @@ def balance(
         sources = cells.groupBy("key.source").agg(F.expr("sum(n * size) AS source_size"))
         targets = set_targets(sources).select(key, F.col("target").cast("double"))
         tilts = _solve_tilts(staging, cells, targets, max_copies, tolerance)
-        plan = settle(_with_cut_offs(lots, tilts, max_copies), "mix")
+        plan = settle(_with_cut_offs(staging, lots, tilts, max_copies), "mix")
 
     rows = docs.select(F.struct(*columns_except(docs, _ADDED)).alias("row"), *keyed)
     rated = rows.join(plan, "key", "left").withColumn("rate", _rate(max_copies))
@@ -167,26 +168,33 @@ def _exact_sum(values: Column) -> Column:
     return F.sum(values.cast("decimal(38, 9)")).cast("double")
 
 
-def _with_cut_offs(lots: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
+def _by_source(rows: DataFrame, *more: str) -> GroupedData:
+    # Grouping by a fresh struct keeps Spark from relying on a join's layout, so it may split that.
+    return rows.groupBy(F.struct("key.source").alias("key"), *more)
+
+
+def _with_cut_offs(
+    staging: Staging, lots: DataFrame, tilts: DataFrame, max_copies: int
+) -> DataFrame:
     """Add each source's `cut_off`, the last turn that can be rounded up within its goal, and
     `closer`, the later turn whose document comes nearest to what is then still lacking."""
     rated = lots.join(tilts, "key").withColumn("rate", _rate(max_copies))
     size, turn = F.col("size"), F.col("turn")
     rounded_down = F.sum(F.floor("rate") * size)
-    lacking = rated.groupBy("key").agg((F.first("goal") - rounded_down).alias("lacking"))
+    lacking = _by_source(rated).agg((F.first("goal") - rounded_down).alias("lacking"))
 
     turns = rated.select("key", "size", _turn().alias("turn")).where(turn.isNotNull())
-    turns = turns.groupBy("key", "turn").agg(F.sum(size).alias("size"))
-    block = F.floor(turn * shuffle_tasks(lots.sparkSession))
+    turns = _by_source(turns, "turn").agg(F.sum(size).alias("size"))
+    block = F.floor(turn * _BLOCKS_PER_TASK * shuffle_tasks(lots.sparkSession))
     gains = accumulate(turns.withColumn("gained", size), ["key"], block, [turn], sums=["gained"])
     fits = F.col("gained") <= F.col("lacking")
     still_lacking = F.col("lacking") - F.when(fits, F.col("gained")).otherwise(0)
-    by_source = gains.join(lacking, "key").groupBy("key")
-    cuts = by_source.agg(
+    cuts = _by_source(gains.join(staging.table(lacking), "key")).agg(
         F.max(F.when(fits, turn)).alias("cut_off"), F.min(still_lacking).alias("lacking")
     )
 
     miss = F.abs(size - F.col("lacking"))
     helps = (turn > F.coalesce("cut_off", F.lit(0))) & (miss < F.col("lacking"))
     closer = F.min(F.when(helps, F.struct(miss, turn)))["turn"].alias("closer")
-    return tilts.join(turns.join(cuts, "key").groupBy("key", "cut_off").agg(closer), "key", "left")
+    closers = _by_source(turns.join(staging.table(cuts), "key"), "cut_off").agg(closer)
+    return tilts.join(closers, "key", "left")
