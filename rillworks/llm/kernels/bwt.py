@@ -7,8 +7,8 @@ import numpy as np
 
 from rillworks.llm.kernels.ragged import changes, offsets_of
 
-# Within a shard, a position or a rank takes 16 bits.
-SHARD_BYTES = 2**16
+# A few shards of this size merge within a processor's cache. Their positions must fit 16 bits.
+SHARD_BYTES = 2**13
 
 
 def sort_rotations(shard: np.ndarray, depth: int) -> np.ndarray:
@@ -39,22 +39,30 @@ def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarr
     that come from different intervals, or are dealt by different bytes, have stopped matching.
     """
     symbols = np.concatenate(transforms)
-    shards = np.arange(len(transforms), dtype=np.min_scalar_type(len(transforms)))
-    interleave = np.repeat(shards, [len(transform) for transform in transforms])
+    numbers = np.arange(len(transforms), dtype=np.min_scalar_type(len(transforms)))
+    shards = np.repeat(numbers, [len(transform) for transform in transforms])
     symbol_starts = offsets_of(np.bincount(symbols))[:-1]
 
-    merged = np.empty_like(symbols)
+    # The interleave names rows, not just shards, and follows each shard's last-to-first mapping.
+    interleave = np.arange(len(symbols))
+    last_to_first = np.empty_like(interleave)
+    last_to_first[np.lexsort((symbols, shards))] = interleave
+
     intervals = np.zeros(len(symbols), np.int32)
     common = np.full(len(symbols), depth, np.min_scalar_type(depth))
     for _ in range(depth):
-        merged[np.argsort(interleave, kind="stable")] = symbols
-        dealt = np.argsort(merged, kind="stable")
-        interleave = interleave.take(dealt)
-        parted = changes(intervals.take(dealt))
+        dealt = np.argsort(_gather(symbols, interleave), kind="stable")
+        interleave = _gather(_gather(last_to_first, interleave), dealt)
+        parted = changes(_gather(intervals, dealt))
         parted[symbol_starts] = True
-        common -= parted
+        common -= parted.view(np.uint8)
         np.cumsum(parted, dtype=np.int32, out=intervals)
-    return interleave, common
+    return shards[interleave], common
+
+
+def _gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # All places are in range, and this mode is twice as fast as the one that checks that.
+    return values.take(places, mode="wrap")
 
 
 def least_holders(text: np.ndarray, holders: np.ndarray, width: int) -> np.ndarray:
@@ -62,6 +70,8 @@ def least_holders(text: np.ndarray, holders: np.ndarray, width: int) -> np.ndarr
 
     Positions at which no window starts must have the greatest 64-bit integer as their holder.
     """
+    if not len(text):
+        return holders
     stride = SHARD_BYTES - width + 1
     transforms, positions = [], []
     for start in range(0, len(text), stride):

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from rillworks.session import shuffle_tasks
 
 # Text around an anchor with at most this many occurrences travels in long pieces.
 _FEW_OCCURRENCES = 12
-_MERGE_BYTES = 3 * SHARD_BYTES
+_MERGE_BYTES = 5 * SHARD_BYTES
 _SCAN_BYTES = 2**15
 
 _SPANS = "array<struct<start: long, end: long>>"
@@ -219,8 +220,8 @@ def _whole_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _judge_pieces(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List for each piece the spans that a piece of an earlier document has too."""
     for rows in _whole_routes(batches):
-        pieces = Ragged.from_arrow(rows["piece"])
-        n_windows = pieces.sizes - width + 1
+        pieces = Ragged.from_arrow(pc.if_else(_has_rivals(rows), rows["piece"], b""))
+        n_windows = np.maximum(pieces.sizes - width + 1, 0)
         windows = ranges(pieces.offsets[:-1], n_windows)
         holders = np.full(len(pieces.values), np.iinfo(np.int64).max)
         holders[windows] = np.repeat(rows["doc_id"].to_numpy(), n_windows)
@@ -234,6 +235,13 @@ def _judge_pieces(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield from verdicts.to_batches()
 
 
+def _has_rivals(rows: pa.Table) -> np.ndarray:
+    """Mark the pieces on routes that more than one document takes."""
+    heads, sizes = runs(changes(rows["route"].to_numpy()))
+    ids = rows["doc_id"].to_numpy()
+    return np.repeat(np.minimum.reduceat(ids, heads) < np.maximum.reduceat(ids, heads), sizes)
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each text's spans where they touch or overlap, and keep the bytes between them."""
     for batch in batches:
