@@ -29,8 +29,15 @@ class Findings(Protocol):
     marks: np.ndarray
 
 
+def corpus_bytes(texts: DataFrame) -> int:
+    """Measure the texts uncompressed, with a little for each row, so that empty ones count."""
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    return texts.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def with_corpus_counts[T: Findings](
     texts: DataFrame,
+    size: int,
     find: Callable[[pa.Table], T],
     use: Callable[[pa.Table, T, np.ndarray, np.ndarray], pa.Table],
     schema: str,
@@ -39,10 +46,8 @@ def with_corpus_counts[T: Findings](
 
     `counts` tells for each of `find(chunk).keys` how often the corpus has it, and `marks` the
     least mark that it has anywhere. Now and then two keys are counted as one, everywhere alike,
-    so a count is never too low and a count of 1 is certain.
+    so a count is never too low and a count of 1 is certain. `size` is `corpus_bytes(texts)`.
     """
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-    size = texts.agg(F.sum(row_bytes)).first()[0] or 0
     tasks = shuffle_tasks(texts.sparkSession)
     # A small corpus gets smaller chunks, so that every task has several.
     n_chunks = max(ceil(size / _CHUNK_BYTES), min(4 * tasks, isqrt(size) // 32), 1)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillworks.llm.census import with_corpus_counts
+from rillworks.llm.census import corpus_bytes, with_corpus_counts
 from rillworks.llm.components import connected_components
 from rillworks.llm.kernels.ragged import Ragged, contiguous
 from rillworks.llm.kernels.set_trie import SetTrie, reaches
@@ -47,7 +47,8 @@ def link_similar_documents(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     find, order = partial(_find_shingles, shingle_words), partial(_order_sets, percent)
     with Staging(docs.sparkSession, "jaccard-join") as staging:
-        members = staging.table(with_corpus_counts(texts, find, order, _ORDERED))
+        ordered = with_corpus_counts(texts, corpus_bytes(texts), find, order, _ORDERED)
+        members = staging.table(ordered)
         sets = staging.table(_distinct_sets(members, percent))
         postings = sets.select("digest", "set_id", F.explode("prefix").alias("key"))
         invitations, search = invite(staging, postings), partial(_search, percent)

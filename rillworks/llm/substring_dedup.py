@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.llm.census import with_corpus_counts
+from rillworks.llm.census import corpus_bytes, with_corpus_counts
 from rillworks.llm.kernels.bwt import SHARD_BYTES, least_holders
 from rillworks.llm.kernels.ragged import Ragged, changes, offsets_of, ranges, runs
 from rillworks.llm.kernels.words import hash_spans, loads, mix
@@ -30,6 +30,7 @@ from rillworks.session import shuffle_tasks
 
 # Text around an anchor with at most this many occurrences travels in long pieces.
 _FEW_OCCURRENCES = 12
+_LEAST_CROWD = 500
 _MERGE_BYTES = 5 * SHARD_BYTES
 _SCAN_BYTES = 2**15
 
@@ -50,15 +51,21 @@ def remove_repeated_passages(
     A null text is empty, and long texts count whole. Repeats within one document stay, as do
     repeated rows, since their ids tie. A row with a null id neither loses bytes nor causes others
     to. Other columns are ignored, and no rows give no rows. The text around an anchor with over
-    `crowded_anchor` occurrences is spread over all tasks, which does not change the result.
+    `crowded_anchor` occurrences, or with more than suit one task, is spread over all tasks, which
+    does not change the result.
     """
     if not 16 <= min_bytes <= SHARD_BYTES // 2:
         raise ValueError(f"min_bytes must be from 16 to {SHARD_BYTES // 2}")
     # The hash tells apart different texts that share an id.
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    find, cut = partial(_find_stretches, min_bytes), partial(_cut_pieces, min_bytes, crowded_anchor)
+    named = texts.where("doc_id IS NOT NULL")
+    size = corpus_bytes(named)
+    # An occurrence brings a piece of under two windows, so this fills a quarter of a task's share.
+    fair_share = size // (8 * min_bytes * shuffle_tasks(docs.sparkSession))
+    crowded = min(crowded_anchor, max(fair_share, _LEAST_CROWD))
+    find, cut = partial(_find_stretches, min_bytes), partial(_cut_pieces, min_bytes, crowded)
     with Staging(docs.sparkSession, "substring-dedup") as staging:
-        pieces = with_corpus_counts(texts.where("doc_id IS NOT NULL"), find, cut, _PIECES)
+        pieces = with_corpus_counts(named, size, find, cut, _PIECES)
         pieces = staging.table(pieces.withColumn("piece_hash", F.xxhash64("piece")))
         spans = settle(_repeated_spans(pieces, min_bytes), "repeated-spans")
     marked = texts.join(spans, ["doc_id", "text_hash"], "left").drop("text_hash")
