@@ -1,23 +1,27 @@
 """Tables between the steps of an operator, in the folder that all executors share."""
 
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.locations import Location, new_work_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Once a table is written, nothing needs the shuffle files behind it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each Python step of a task holds several copies of its batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def _write(rows: DataFrame, table: Location) -> DataFrame:
-    """Write rows, and free the shuffle files behind them, which the table makes needless."""
     spark = rows.sparkSession
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as settings:
+        for key, value in _WHILE_WRITING.items():
+            settings.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
         rows.write.parquet(table.path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
