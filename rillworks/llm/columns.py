@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+_SPACE = r"[\x20\x09-\x0D]"
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -14,7 +15,7 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, _SPACE), "")
 
 
 def word_count(text: Column | str = "text") -> Column:

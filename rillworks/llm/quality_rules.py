@@ -4,6 +4,7 @@ Everything is a Spark expression on one row, so the corpus is read once and neve
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,9 +135,6 @@ def _repeated_words(words: Column) -> Column:
     sorted, by hash and then by their words, so that equal ones become neighbours.
     """
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start + 1, _REPEAT_WINDOW)
-
     def covered(starts: Column) -> Column:
         def fresh_words(start: Column, at: Column) -> Column:
             return F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WINDOW))
@@ -150,16 +148,27 @@ def _repeated_words(words: Column) -> Column:
 
         return let(F.sort_array(F.filter(ordered, has_twin)["start"]), covered)
 
+    def entry(hashed: Column, start: Column) -> Column:
+        spelled = F.concat_ws(" ", F.slice(words, start + 1, _REPEAT_WINDOW))
+        return F.struct(hashed.alias("hash"), spelled.alias("words"), start.alias("start"))
+
     def count(hashes: Column) -> Column:
-        entries = F.transform(
-            hashes,
-            lambda hashed, start: F.struct(
-                hashed.alias("hash"), window(start).alias("words"), start.alias("start")
-            ),
-        )
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(entries), among_neighbours))
+        ordered = F.sort_array(F.transform(hashes, entry))
+        return F.when(all_differ, 0).otherwise(let(ordered, among_neighbours))
+
+    return F.when(F.size(words) > _REPEAT_WINDOW, let(_window_hashes(words), count)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """Hash each word once, and pair up the hashes into those of two, four and eight words."""
+
+    def doubled(width: int, hashes: Column) -> Column:
+        count = F.size(hashes) - width
+        halves = F.slice(hashes, 1, count), F.slice(hashes, width + 1, count)
+        return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
 
-    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    return F.when(F.size(words) > _REPEAT_WINDOW, let(hashes, count)).otherwise(0)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for width in (1, 2, 4):
+        hashes = let(hashes, partial(doubled, width))
+    return hashes
