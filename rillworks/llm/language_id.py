@@ -2,19 +2,19 @@
 
 A text is the normalised TF-IDF vector of its hashed byte n-grams. Spherical k-means gives each
 language a few centroids, for its registers and scripts. A text that lies much further from its
-nearest centroid than that language's examples of its length do is rejected.
+nearest centroid than that language's texts of its length do is rejected.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillworks.llm.columns import constant, uniform, with_fields
+from rillworks.llm.columns import constant, let, uniform, with_fields
 from rillworks.llm.kernels.ragged import Ragged, slices
 from rillworks.llm.kernels.sparse import SparseRows, inverse_frequency
 from rillworks.llm.kernels.words import loads, translate
@@ -31,6 +31,10 @@ _KMEANS_PASSES = 8
 _TIE = 1e-6
 _LETTER = r"\p{L}"
 
+# Keys, addresses and serial numbers say nothing of a language, and their rare n-grams would drown
+# out the words of a short text.
+_CODE = "[!-~]*[0-9@][!-~]*"
+
 # ASCII other than letters turns into spaces.
 _LETTERS_ONLY = bytes(byte if byte > 127 or bytes([byte]).isalpha() else 32 for byte in range(256))
 
@@ -40,13 +44,13 @@ class LanguageModel:
     """Centroids as the columns of a matrix, with the language of each.
 
     A text's cosine to its language grows with its number `n` of distinct n-grams and then levels
-    off, about as `(floor + slope / n) ** -0.5`. `spreads` holds each centroid's floor and slope.
+    off, about as `(floor + slope / n) ** -0.5`. `spreads` holds each language's floor and slope.
     """
 
     rarity: np.ndarray
     centroids: np.ndarray
     languages: tuple[str, ...]
-    spreads: np.ndarray
+    spreads: dict[str, tuple[float, float]]
 
     def identify(self, docs: DataFrame, min_closeness: float = 0.35) -> DataFrame:
         """Add `lang_pred`, `score` (the cosine to the nearest centroid) and `rejected`.
@@ -59,60 +63,98 @@ class LanguageModel:
         without examples is `und` with score 0, and rejected. Every row comes back, repeated ones
         too. Columns with the added names are replaced, and no rows give no rows.
         """
-        model = docs.sparkSession.sparkContext.broadcast(vars(self))
 
-        @F.arrow_udf("lang_pred string, score double, rejected boolean")
-        def nearest(texts: pa.Array) -> pa.Array:
+        def judge(found: Column) -> Column:
+            lang, score, n_ngrams = found["lang_pred"], found["score"], found["n_ngrams"]
+            spread = constant(self.spreads, "map<string, array<double>>")[lang]
+            usual = (spread[0] + F.try_divide(spread[1], n_ngrams)) ** -0.5
+            rejected = F.coalesce(score < min_closeness * usual, score == 0)
+            return found.dropFields("n_ngrams").withField("rejected", rejected)
+
+        return with_fields(docs, let(self.nearest(docs.sparkSession), judge))
+
+    def nearest(self, spark: SparkSession) -> Column:
+        """Return a struct of `lang_pred`, `score` and `n_ngrams` for the column `text`."""
+        model = spark.sparkContext.broadcast(vars(self))
+
+        @F.arrow_udf("lang_pred string, score double, n_ngrams long")
+        def compare(texts: pa.Array) -> pa.Array:
             own = LanguageModel(**model.value)
-            return pa.concat_arrays([own._judge(part, min_closeness) for part in slices(texts)])
+            return pa.concat_arrays([own._compare(part) for part in slices(texts)])
 
-        return with_fields(docs, nearest(F.when(F.col("text").rlike(_LETTER), _readable())))
+        return compare(F.when(F.col("text").rlike(_LETTER), _readable()))
 
-    def _judge(self, texts: pa.Array, min_closeness: float) -> pa.Array:
+    def _compare(self, texts: pa.Array) -> pa.Array:
         columns, counts = _count_ngrams(texts)
         cosines = SparseRows.tf_idf(columns, counts, self.rarity) @ self.centroids
-        names = np.full(len(texts), UNDETERMINED, object)
-        scores, rejected = np.zeros(len(texts)), np.ones(len(texts), bool)
+        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             known = np.flatnonzero(columns.sizes)
             best = (cosines >= cosines.max(axis=1, keepdims=True) - _TIE)[known].argmax(axis=1)
-            floor, slope = self.spreads[best].T
             names[known] = np.array(self.languages, object)[best]
             scores[known] = cosines[known, best].clip(0, 1)
-            usual = (floor + slope / columns.sizes[known]) ** -0.5
-            rejected[known] = scores[known] < min_closeness * usual
-        fields = [pa.array(names, pa.string()), scores, rejected]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "rejected"])
+        fields = [pa.array(names, pa.string()), scores, columns.sizes]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "n_ngrams"])
 
 
 def train_language_model(
     docs: DataFrame, max_examples: int = 1_500, centroids_per_language: int = 4
 ) -> LanguageModel:
-    """Fit a model to the `text` and `lang` of at most `max_examples` rows for each language.
+    """Fit a model to the `text` and `lang` of the rows.
 
-    The examples are chosen by a hash of id and text. Rows with a null language, or without a
-    letter, are passed over. More than `MAX_LANGUAGES` languages are refused.
+    How rare each n-gram is, and how far texts usually lie from their language, is measured on all
+    rows. Only the centroids come from a sample: at most `max_examples` rows for each language,
+    chosen by a hash of id and text. Rows with a null language, or without a letter, are passed
+    over. More than `MAX_LANGUAGES` languages are refused.
     """
-    spark = docs.sparkSession
-    with Staging(spark, "language-model") as staging:
-        sample = _sample(docs, max_examples)
-        examples = staging.table(sample.mapInArrow(_encode, "lang string, ngrams binary"))
-        tallies = examples.groupBy("lang").applyInArrow(_tally, "n long, holders binary").collect()
-        holders = (np.frombuffer(row.holders, np.int64) for row in tallies)
-        rarity = inverse_frequency(sum(holders, np.zeros(_FEATURES)), sum(row.n for row in tallies))
+    sample = _sample(docs, max_examples)
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    with Staging(docs.sparkSession, "language-model") as staging:
+        rarity = _measure_rarity(staging, labelled)
 
         def fit(rows: pa.Table) -> pa.Table:
             return _fit_language(rows, rarity, centroids_per_language)
 
-        schema = "lang string, centroid binary, floor double, slope double"
-        fitted = sorted(examples.groupBy("lang").applyInArrow(fit, schema).collect())
-    centroids = np.frombuffer(b"".join(row.centroid for row in fitted), np.float32)
-    return LanguageModel(
-        rarity,
-        np.ascontiguousarray(centroids.reshape(-1, _FEATURES).T),
-        tuple(row.lang for row in fitted),
-        np.array([(row.floor, row.slope) for row in fitted]),
-    )
+        examples = staging.table(sample.mapInArrow(_encode, "lang string, ngrams binary"))
+        fitted = examples.groupBy("lang").applyInArrow(fit, "lang string, centroid binary")
+        fitted = sorted(fitted.collect())
+        vectors = np.frombuffer(b"".join(row.centroid for row in fitted), np.float32)
+        centroids = np.ascontiguousarray(vectors.reshape(-1, _FEATURES).T)
+        model = LanguageModel(rarity, centroids, tuple(row.lang for row in fitted), spreads={})
+        return replace(model, spreads=_measure_spreads(staging, labelled, model))
+
+
+def _measure_rarity(staging: Staging, docs: DataFrame) -> np.ndarray:
+    tallies = docs.select(_readable()).mapInArrow(_tally, "column long, n long")
+    totals = staging.table(tallies.groupBy("column").agg(F.sum("n").alias("n"))).toArrow()
+    holders = np.zeros(_FEATURES + 1)
+    holders[totals["column"].to_numpy()] = totals["n"].to_numpy()
+    return inverse_frequency(holders[:-1], holders[-1])
+
+
+def _measure_spreads(
+    staging: Staging, docs: DataFrame, model: LanguageModel
+) -> dict[str, tuple[float, float]]:
+    """Fit each language's floor and slope to all distinct texts that are rightly given to it.
+
+    The floor comes from the longer half of them. Medians keep junk from moving either.
+    """
+    found = with_fields(docs.select("lang", "text"), model.nearest(docs.sparkSession))
+    named = found.where("lang_pred = lang AND score > 0")
+    texts = named.groupBy("lang_pred", F.xxhash64("text").alias("digest"), "n_ngrams")
+    texts = staging.table(texts.agg((F.max("score") ** -2).alias("distance")))
+
+    distance, n_ngrams, languages = F.col("distance"), F.col("n_ngrams"), texts.groupBy("lang_pred")
+    medians = languages.agg(F.array(_median((distance - 1) * n_ngrams), F.median(n_ngrams)))
+    own = constant(dict(medians.collect()), "map<string, array<double>>")[F.col("lang_pred")]
+    slope, is_long = own[0], n_ngrams >= own[1]
+    floor = _median(F.when(is_long, F.greatest(distance - slope / n_ngrams, F.lit(1.0))))
+    return {row[0]: row[1:] for row in languages.agg(floor, F.first(slope)).collect()}
+
+
+def _median(values: Column) -> Column:
+    """Round to steps of 1% first, so that the aggregate holds a few thousand values at most."""
+    return F.median(F.expm1(F.round(F.log1p(values), 2)))
 
 
 def _readable() -> Column:
@@ -133,8 +175,13 @@ def _sample(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _count_ngrams(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """Count the hashed byte n-grams that start in a word, or at the space before one."""
-    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), "   ", "")
+    """Count the hashed byte n-grams that start in a word, or at the space before one.
+
+    Codes are left out, unless a text has no other letters.
+    """
+    words = pc.replace_substring_regex(texts, _CODE, " ")
+    words = pc.if_else(pc.match_substring_regex(words, _LETTER), words, texts)
+    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(words), "   ", "")
     data = Ragged.from_arrow(padded)
     fours = loads(translate(data.values, _LETTERS_ONLY), 4).copy()
     # This mask is zero for two spaces, and also for a space and the zero after the last text.
@@ -159,25 +206,23 @@ def _decode(ngrams: pa.ChunkedArray) -> tuple[Ragged, np.ndarray]:
     return encoded.with_values(columns.astype(np.int32)), counts.astype(np.float32)
 
 
-def _tally(rows: pa.Table) -> pa.Table:
-    holders = np.bincount(_decode(rows["ngrams"])[0].values, minlength=_FEATURES)
-    return pa.table({"n": [len(rows)], "holders": [holders.tobytes()]})
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the texts that hold each n-gram, and in one more column all texts."""
+    holders = np.zeros(_FEATURES + 1, np.int64)
+    for batch in batches:
+        holders[-1] += len(batch)
+        for columns, _ in map(_count_ngrams, slices(batch["text"])):
+            holders += np.bincount(columns.values, minlength=len(holders))
+    yield pa.record_batch({"column": np.flatnonzero(holders), "n": holders[holders > 0]})
 
 
 def _fit_language(rows: pa.Table, rarity: np.ndarray, n_clusters: int) -> pa.Table:
     """Cluster one language's distinct examples, in an order that depends only on their texts."""
     vectors = SparseRows.tf_idf(*_decode(rows["ngrams"].unique().sort()), rarity)
-    sizes = vectors.columns.sizes
     clusters = np.arange(len(vectors)) % n_clusters
     for _ in range(_KMEANS_PASSES):
         sums = vectors.sum_by(clusters, n_clusters, _FEATURES)[:, np.unique(clusters)]
         centroids = np.ascontiguousarray(sums / np.linalg.norm(sums, axis=0), np.float32)
-        cosines = vectors @ centroids
-        clusters = cosines.argmax(axis=1)
-
-    # The floor comes from the longer half of the examples. Medians keep junk from moving either.
-    distances = cosines.max(axis=1) ** -2
-    slope = max(np.median((distances - 1) * sizes), 0.0)
-    floor = max(np.median((distances - slope / sizes)[sizes >= np.median(sizes)]), 1.0)
-    shared = {"lang": rows["lang"][0].as_py(), "floor": floor, "slope": slope}
-    return pa.Table.from_pylist([{**shared, "centroid": each.tobytes()} for each in centroids.T])
+        clusters = (vectors @ centroids).argmax(axis=1)
+    fitted = [centroid.tobytes() for centroid in centroids.T]
+    return pa.table({"lang": pa.repeat(rows["lang"][0], len(fitted)), "centroid": fitted})

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from rillworks.llm.language_id import train_language_model
 from rillworks.llm.quality_classifier import train_quality_model
 from rillworks.llm.quality_rules import clean_lines
@@ -85,6 +87,23 @@ def test_languages_are_named_and_strangers_rejected(documents):
     assert stranger[2] and model.languages.count("north") > 1
 
 
+def test_codes_do_not_count_against_a_short_text(documents):
+    # The key and the address are made up for the test.
+    short = prose(200, 4)
+    texts = {1: short, 2: f"{short} QZXJ7WFQPZMXJCWB qzx.wf@example.org", 3: "skyr7"}
+    model = train_language_model(documents((n, prose(n), "north") for n in range(50)))
+    plain, coded, only_code = rows_of(model.identify(documents(texts)), "doc_id", "score")
+    assert plain[1] == pytest.approx(coded[1]) and only_code[1] > 0
+
+
+def test_rarity_and_usual_distances_come_from_all_rows_not_from_the_sample(documents):
+    docs = documents((n, prose(n, 5 + n), "north") for n in range(100))
+    of_two, of_all = (train_language_model(docs, max_examples=size) for size in (2, 100))
+    assert (of_two.rarity == of_all.rarity).all()
+    assert of_two.spreads["north"][1] > of_all.spreads["north"][1] > 0
+    assert of_two.identify(docs).where("rejected").isEmpty()
+
+
 def test_of_equally_near_languages_the_first_wins(documents):
     docs = documents([(1, prose(0), "b"), (2, prose(0), "a")])
     assert rows_of(train_language_model(docs).identify(docs), "lang_pred") == [("a",), ("a",)]
