@@ -5,13 +5,13 @@ document once are `exp(tilt * size)`, cut off at the most copies allowed. The ti
 source, minimise a convex dual. So a source that must grow repeats its long documents first, and one
 that must shrink gives them up first, which changes the fewest documents.
 
-All steps are Spark expressions, and nothing is collected, not even the list of sources.
+All steps are Spark expressions. Not even the list of sources is collected, or held by one task.
 """
 
 from collections.abc import Callable
 from math import log
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rillworks.llm.columns import columns_except, uniform
@@ -30,19 +30,31 @@ def share_by_weight(sources: DataFrame, scale: float, max_copies: int) -> DataFr
     No target exceeds `max_copies` times its source's size; the excess goes to the other sources,
     again by weight. A null or negative weight counts as 0.
     """
+    sources = settle(sources, "weighted-sources")
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    limit = max_copies * F.col("source_size").cast("double")
-    # Sources fill up in this order. Each row tries the level that holds if all before it are full.
-    order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-    everyone = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    limit = max_copies * F.col("source_size")
+
+    def reshared(level: float) -> float:
+        """Return the words per weight that the sources which are full at a level leave over."""
+        is_full = limit <= weight * level
+        words_left = scale * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0))
+        weight_left = _exact_sum(F.when(~is_full, weight), places=18)
+        return sources.agg(F.try_divide(words_left, weight_left)).first()[0] or 0.0
+
+    # These are Newton steps on a concave function with corners, so they rise and end exactly.
+    level = 0.0
+    while (higher := reshared(level)) > level:
+        level = higher
+    return sources.withColumn("target", F.least(limit, weight * level))
 
-    def before(value: Column) -> Column:
-        return F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, 0)) - value
 
-    words_left = scale * F.sum("source_size").over(everyone) - before(limit)
-    level = F.try_divide(words_left, F.sum(weight).over(everyone) - before(weight))
-    tried = sources.withColumn("target", F.coalesce(level, F.lit(0.0)))
-    return tried.withColumn("target", F.least(limit, weight * F.max("target").over(everyone)))
+def rank_sources(sources: DataFrame) -> DataFrame:
+    """Add `rank`, which numbers distinct sources from 1 in code-point order, with null last."""
+    order = F.col("source").asc_nulls_last()
+    ranges = sources.repartitionByRange(shuffle_tasks(sources.sparkSession), order)
+    ranged = settle(ranges.withColumn("range", F.spark_partition_id()), "ranged-sources")
+    ones = ranged.withColumn("rank", F.lit(1))
+    return accumulate(ones, [], F.col("range"), [order], sums=["rank"]).drop("range")
 
 
 def balance(
@@ -163,9 +175,9 @@ def _solve_tilts(
     raise ArithmeticError(f"the rates did not come within {tolerance} of their targets")
 
 
-def _exact_sum(values: Column) -> Column:
+def _exact_sum(values: Column, places: int = 9) -> Column:
     """Add up as decimals, so that the order in which tasks finish cannot change the sum."""
-    return F.sum(values.cast("decimal(38, 9)")).cast("double")
+    return F.sum(values.cast(f"decimal(38, {places})")).cast("double")
 
 
 def _by_source(rows: DataFrame, *more: str) -> GroupedData:

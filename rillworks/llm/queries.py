@@ -5,13 +5,13 @@ The folder holds `documents.parquet` and, for the quality classifier, `labels.pa
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.llm.columns import total, word_count
 from rillworks.llm.jaccard_join import link_similar_documents
 from rillworks.llm.language_id import train_language_model
-from rillworks.llm.mixing import balance, share_by_weight
+from rillworks.llm.mixing import balance, rank_sources, share_by_weight
 from rillworks.llm.packing import pack_best_fit
 from rillworks.llm.quality_classifier import train_quality_model
 from rillworks.llm.quality_rules import clean_lines
@@ -48,9 +48,9 @@ def surrogate_key(spark: SparkSession) -> str:
 
 def source_targets(sources: DataFrame) -> DataFrame:
     """Share 150% of all words among the sources, weighted 3, 1, 2 in turn and at most doubled."""
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.lit(SOURCE_WEIGHTS)[turn % len(SOURCE_WEIGHTS)]
-    return share_by_weight(sources.withColumn("weight", weight), MIX_SCALE, MAX_COPIES)
+    weight = F.lit(SOURCE_WEIGHTS)[(F.col("rank") - 1) % len(SOURCE_WEIGHTS)]
+    weighted = rank_sources(sources).withColumn("weight", weight)
+    return share_by_weight(weighted, MIX_SCALE, MAX_COPIES)
 
 
 def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,32 @@ def test_what_a_full_source_cannot_take_goes_to_the_others_by_weight(spark):
     assert dict(targets) == {"a": 20, "b": 130, "c": 120, "d": 0, "e": 0, None: 130}
 
 
+def test_thousands_of_sources_get_the_targets_of_sharing_out_by_hand(spark):
+    dice = random.Random(1)
+    names = [*sorted(f"{dice.choice('aZé😀ｚ')}{number}" for number in range(3_000)), None]
+    sizes = {name: int(dice.lognormvariate(5, 2)) for name in names}
+    unfilled = {name: (3, 1, 2)[at % 3] for at, name in enumerate(names)}
+    words, expected = 1.5 * sum(sizes.values()), {}
+    while True:
+        level = words / sum(unfilled.values())
+        expected |= {name: min(2 * sizes[name], own * level) for name, own in unfilled.items()}
+        full = {name for name, own in unfilled.items() if own * level > 2 * sizes[name]}
+        if not full:
+            break
+        words -= sum(expected[name] for name in full)
+        unfilled = {name: own for name, own in unfilled.items() if name not in full}
+
+    sources = spark.createDataFrame(sizes.items(), "source string, source_size long")
+    assert dict(rows_of(source_targets(sources), "source", "target")) == pytest.approx(expected)
+
+
+def test_sources_that_cannot_supply_the_mix_all_give_their_most(spark):
+    rows = [("a", 10, 0.25), ("b", 200, 0.5), ("c", 5, None)]
+    sources = spark.createDataFrame(rows, "source string, source_size long, weight double")
+    targets = rows_of(share_by_weight(sources, scale=9.0, max_copies=2), "source", "target")
+    assert dict(targets) == {"a": 20, "b": 400, "c": 0}
+
+
 def test_tilted_rates_meet_the_targets_and_copies_come_close(spark):
     dice, factors = random.Random(0), {"a": 0.02, "b": 0.7, "c": 1, "d": 1.97, "e": 5, None: 1.4}
     sources = [*factors, "b", "b", "unwanted"] * 300
