@@ -19,6 +19,9 @@ GIVEN_NAMES = {
 # Forms of address that a family name follows.
 _TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
+# Words that may open a family name, and stay as they are.
+_PARTICLES = ("da", "de", "de la", "del", "di", "van", "van den", "van der", "von")
+
 # A character is replaced by one from its own alphabet, which keeps script and sound.
 DIGITS = "0123456789"
 HEXADECIMAL = (DIGITS, "abcdef")
@@ -41,6 +44,8 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GROUP = "[0-9A-Fa-f]{1,4}"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _INTRODUCTION = rf"(?:{_GIVEN}|(?:{'|'.join(_TITLES)})\.?) "
+_MIDDLE_NAME = r"(?:\p{Lu}(?:\.|\p{Ll}{1,15}) )?"
+_PARTICLE = f"(?:(?:{'|'.join(_PARTICLES)}) )?"
 _WORD_START = r"(?=\p{Lu})(?<!\p{L})"
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?+(?!\p{L})"
 _SECRET_NAMES = "token|secret|password|passwd|api[_-]?key|access[_-]?key"
@@ -104,11 +109,12 @@ KINDS = (
         head="[a-z]{2}",
     ),
     Kind("api_key", rf"(?:{_KEY_PREFIXES})[\w-]{{16,255}}+", head=_KEY_PREFIXES.lower()),
-    Kind("given_name", _GIVEN, _WORD_START, f"(?= {_CAPITALISED})"),
+    Kind("given_name", _GIVEN, _WORD_START, f"(?= {_MIDDLE_NAME}{_PARTICLE}{_CAPITALISED})"),
     Kind(
         "family_name",
         _CAPITALISED,
-        before=rf"{_WORD_START}(?<=(?<!\p{{L}})(?=\p{{Lu}}){_INTRODUCTION})",
+        before=rf"{_WORD_START}(?<=(?<!\p{{L}})(?=\p{{Lu}}){_INTRODUCTION}"
+        f"{_MIDDLE_NAME}{_PARTICLE})",
         # Endings that show gender.
         tail="(?<=..)(?:[ое]ва?|ина?|ский|ская|ος|ου|ης|ová|sk[ia]|dóttir|sson)",
     ),
@@ -125,4 +131,4 @@ _ALTERNATIVES = "|".join(f"{kind.before}(?:{kind.shape}){kind.after}" for kind i
 MENTION = f"{_OPEN}(?:{_ALTERNATIVES})"
 
 # Every text with a mention has one of these, and they are far quicker to look for.
-HINTS = ("[0-9@=:_-]", "AKIA", rf"{_WORD_START}{_INTRODUCTION}\p{{Lu}}")
+HINTS = ("[0-9@=:_-]", "AKIA", rf"{_WORD_START}{_INTRODUCTION}{_PARTICLE}\p{{Lu}}")

@@ -3,6 +3,7 @@
 Texts without a mention pass straight through. The mentions of the others are reduced to distinct
 entities, each entity gets a surrogate that is checked against all others, and the texts are put
 together again. So a text still reads naturally, and who is who survives across the corpus.
+Tables that hold real mentions are removed before the result is returned.
 """
 
 import hashlib
@@ -39,7 +40,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in `text`, and add `entities`: each one's `kind` and `surrogate`.
 
     `entities.KINDS` lists what is found. A surrogate keeps its mention's length, punctuation, case
-    and script; a given name keeps its gender, an address is valid and a card passes the Luhn test.
+    and script; a given name keeps its gender, and addresses, cards and IBANs are valid ones.
     An entity has one surrogate throughout, however it is cased or punctuated, and a name once found
     is also replaced where it stands alone in that text. Different entities get different
     surrogates, none of them a real entity of the corpus, but for given names, which trade places.
@@ -60,21 +61,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         F.struct(*others).alias("row"),
         F.regexp_extract_all(text, F.lit(MENTION), 0).alias("mentions"),
     )
-    found = settle(found, "personal-data")
-    mentions = _identify(found.select("row_no", F.posexplode("mentions").alias("at", "mention")))
 
     with Staging(docs.sparkSession, "surrogates") as staging:
+        found = staging.table(found)
+        listed = found.select("row_no", F.posexplode("mentions").alias("at", "mention"))
+        mentions = _identify(listed)
         entities = staging.table(mentions.select("kind", "identity").distinct())
         assigned = mentions.join(_assign(staging, entities, key), ["kind", "identity"])
         change = F.struct("at", "kind", "mention", _in_format_of_mention().alias("surrogate"))
         in_order = F.sort_array(F.collect_list(change)).alias("changes")
-        changes = settle(assigned.groupBy("row_no").agg(in_order), "replacements")
+        changed = found.join(staging.table(assigned.groupBy("row_no").agg(in_order)), "row_no")
+
+        row = F.col("row").withField("text", _rewrite(F.col("row.text"), F.col("changes")))
+        shown = F.transform("changes", lambda change: change.dropFields("at", "mention"))
+        rewritten = settle(changed.select(row.alias("row"), shown.alias("entities")), "disguised")
 
-    listed = F.transform("changes", lambda change: change.dropFields("at", "mention"))
-    rewritten = found.join(changes, "row_no").select(
-        F.col("row").withField("text", _rewrite(F.col("row.text"), F.col("changes"))).alias("row"),
-        listed.alias("entities"),
-    )
     untouched = docs.where(~affected).select(*others, F.array().alias("entities"))
     return rewritten.select("row.*", "entities").union(untouched)
 
@@ -140,6 +141,7 @@ def _draw(key: str, attempt: int) -> Column:
         return (
             F.when(is_address, _address(identity, seed, same_widths=not growth))
             .when(kind == "card", let(scrambled, _with_check_digit))
+            .when(kind == "iban", let(scrambled, _with_iban_check))
             .otherwise(scrambled)
         )
 
@@ -190,6 +192,18 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(payload, check.cast("string"))
 
 
+def _with_iban_check(iban: Column) -> Column:
+    """Replace the two digits after the country by those that the test modulo 97 asks for."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    country, account = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))
+    remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), append)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
 def _in_format_of_mention() -> Column:
     """Give the surrogate the punctuation, or else the capitals, of this one mention."""
     mention, surrogate, one = F.col("mention"), F.col("candidate"), F.lit(1)

@@ -2,7 +2,9 @@
 
 import re
 from ipaddress import ip_address
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ TEXTS = {
     20: "Mary Quill met Mr. Quill and Иван Петров. Quill says Mary knows Анна Петрова.",
     21: "Write to JO.DOE7@MAIL.EXAMPLE.ORG, or pay with 4111-1111-1111-1112, Mrs. Quill.",
     22: HARMLESS,
+    23: "John F. Brindle, Carmen Olmedo Tarragó and Dr. van der Sloot saw the Old Mill.",
 }
 
 
@@ -57,6 +60,8 @@ def test_surrogates_are_valid_values_of_their_kind(surrogates):
     assert surrogates["phone"].startswith("+1 (") and surrogates["email"].endswith(".org")
     digits = [int(digit) for digit in reversed(surrogates["card"].replace(" ", ""))]
     assert (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+    iban = surrogates["iban"].replace(" ", "")
+    assert int("".join(str(int(each, 36)) for each in iban[4:] + iban[:4])) % 97 == 1
 
 
 def test_names_keep_gender_script_and_who_is_who(replaced):
@@ -67,6 +72,21 @@ def test_names_keep_gender_script_and_who_is_who(replaced):
     assert not {mary, quill, ivan, petrov, anna} & set(re.findall(r"\w+", TEXTS[20]))
 
 
+def test_a_family_name_is_found_after_an_initial_a_particle_or_another_name(replaced):
+    kept = set(re.findall(r"\w+", TEXTS[23])) & set(re.findall(r"\w+", replaced[23].text))
+    assert kept == {"F", "and", "Dr", "van", "der", "saw", "the", "Old", "Mill"}
+
+
+def test_no_real_mention_stays_in_the_shared_folder(spark, documents):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.iterdir())
+    replace_personal_data(documents({0: TEXTS[0]}), "key")
+    folders = set(shared.iterdir()) - earlier
+    files = [file for folder in folders for file in folder.rglob("part-*.parquet")]
+    stored = str([pq.read_table(file).to_pylist() for file in files]).lower()
+    assert "@" in stored and MENTIONS["email"].lower() not in stored
+
+
 def test_an_entity_has_one_surrogate_however_it_is_written(replaced, surrogates):
     assert surrogates["email"].upper() in replaced[21].text
     assert surrogates["card"].replace(" ", "-") in replaced[21].text
