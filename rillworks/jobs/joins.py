@@ -1,7 +1,9 @@
 """The watermarked join of two streams: a sex event is paired with the age events that answer it.
 
 The events that could still be matched are a table that each batch renews. Unlike a stream's state,
-that is not tied to a layout, so each batch spreads its own busy names over many tasks.
+that is not tied to a layout, so each batch spreads its own busy names over many tasks. The join
+does not wait for them: those of new events are found while they are parsed, and those of held
+events while the batch before is still writing its pairs.
 """
 
 from collections.abc import Callable
@@ -15,7 +17,9 @@ from rillworks.feeds import AGE_EVENTS, SEX_EVENTS
 from rillworks.functions.times import LOCAL_ZONE, MINUTE, moved
 from rillworks.operators.frames import union_all
 from rillworks.operators.interval_joins import GrowingJoin, IntervalJoin, require_bound
+from rillworks.operators.skew import HotKeys, KeySketch, hot_in_either
 from rillworks.persons import ANSWER_TIME, PAIRS, age_side, sex_side
+from rillworks.session import shuffle_tasks
 from rillworks.sources.inputs import LineStream
 from rillworks.streaming.batches import TimedBatch, side_by_side
 from rillworks.streaming.intake import each_checked_batch, on_time
@@ -39,6 +43,10 @@ class Pairing:
             raise ValueError(f"unknown kind of join: {how!r}")
         self._job, self._how, self._within, self._delay = job, how, within, delay
         self._held = SnapshotTable(job.checkpoint / "held_events", PAIRS)
+        self._hot_held: list[HotKeys] | None = None
+        self._sketch = KeySketch(shuffle_tasks(job.spark))
+        names = (F.when(F.col(time).isNotNull(), F.col("name")) for time in ("ts1", "ts2"))
+        self._name_sketches = [self._sketch.of(name) for name in names]
         self.table = job.table(LogTable, "pairs" if how == "inner" else f"{how}_pairs", PAIRS)
 
     def follow(
@@ -55,14 +63,23 @@ class Pairing:
 
         feeds, name = {SEX_EVENTS: sex_lines, AGE_EVENTS: age_lines}, self.table.location.name
         label = JOIN_STREAM if self._how == "inner" else None
-        each_checked_batch(self._job, name, handle, feeds, self._delay, label)
+        each_checked_batch(self._job, name, handle, feeds, self._delay, label, self._name_sketches)
+
+    def _hot_names(self, events: DataFrame) -> list[HotKeys]:
+        return [self._sketch.hot_keys(side) for side in events.agg(*self._name_sketches).first()]
+
+    def _hold(self, events: DataFrame, batch_id: int) -> None:
+        self._held.write(events, batch_id)
+        self._hot_held = self._hot_names(self._held.read_batch(batch_id))
 
     def _join(self, batch: TimedBatch, lines: DataFrame) -> None:
         sexes = sex_side(on_time(batch, lines, SEX_EVENTS))
         ages = age_side(on_time(batch, lines, AGE_EVENTS))
         held = self._held.read(before=batch.id)
         new = IntervalJoin(sexes, ages, "name", self._within)
-        join = GrowingJoin(new, sexes.share_of(held), ages.share_of(held))
+        hot_new = map(self._sketch.hot_keys, batch.figures)
+        hot = list(map(hot_in_either, hot_new, self._hot_held or self._hot_names(held)))
+        join = GrowingJoin(new, sexes.share_of(held), ages.share_of(held), hot)
 
         def runs_out(time: Column) -> Column:
             return batch.next_watermark.has_passed(time) & ~batch.watermark.has_passed(time)
@@ -79,7 +96,7 @@ class Pairing:
         side_by_side(
             self._job.spark,
             lambda: self.table.write(union_all(rows), batch.id),
-            lambda: self._held.write(still_held, batch.id),
+            lambda: self._hold(still_held, batch.id),
         )
 
 

@@ -5,6 +5,7 @@ time is cut into slots and a hot key into lanes, and a row is copied to every sl
 which a partner could lie.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -29,8 +30,12 @@ from rillworks.session import shuffle_tasks
 _INTERVALS_PER_SLOT = 4
 
 # Two copies meet if they agree in these columns.
-_LEFT_PLACE = ("_left_key", "_left_slot", "_left_lane", "_left_partner_lane")
-_RIGHT_PLACE = ("_right_key", "_right_slot", "_right_partner_lane", "_right_lane")
+_PLACE = (
+    ("_left_key", "_right_key"),
+    ("_left_slot", "_right_slot"),
+    ("_left_lane", "_right_partner_lane"),
+    ("_left_partner_lane", "_right_lane"),
+)
 
 
 def require_bound(within: timedelta | None) -> None:
@@ -80,23 +85,29 @@ class IntervalJoin:
         rest = [column for column in (*left, *right) if column.name != self.key]
         return StructType([left[self.key], *rest])
 
-    def pairs(self, unbounded_state: bool = False) -> DataFrame:
-        """Return the matches. Without watermarks, that takes a state that only ever grows."""
+    def pairs(
+        self, unbounded_state: bool = False, also_equal: Sequence[tuple[str, str]] = ()
+    ) -> DataFrame:
+        """Return the matches. Without watermarks, that takes a state that only ever grows.
+
+        `also_equal` names further left and right columns in which a match must agree.
+        """
         forgets = not (self.left.keeps_rows_forever() or self.right.keeps_rows_forever())
         if not (forgets or unbounded_state):
             raise ValueError("a join without watermarks never forgets; pass unbounded_state=True")
         # A pair meets in the slot of its left row.
         left = self._copies(self.left, self.right, "_left", look_back=timedelta(0))
         right = self._copies(self.right, self.left, "_right", look_back=self.within)
+        place = [*_PLACE, *also_equal]
         if (self.left.hot or self.right.hot) and not left.isStreaming:
             # Spark would size the tasks by their input, blind to how many pairs a hot key makes.
             tasks = shuffle_tasks(left.sparkSession)
-            left = left.repartition(tasks, *_LEFT_PLACE).hint("merge")
-            right = right.repartition(tasks, *_RIGHT_PLACE)
+            left = left.repartition(tasks, *(ours for ours, _ in place)).hint("merge")
+            right = right.repartition(tasks, *(theirs for _, theirs in place))
 
         start, time = F.col(self.left.time), F.col(self.right.time)
-        meet = [F.col(ours) == F.col(theirs) for ours, theirs in zip(_LEFT_PLACE, _RIGHT_PLACE)]
-        joined = left.join(right, [*meet, time >= start, time <= start + self.within])
+        meet = F.expr(" AND ".join(map(" = ".join, place)))
+        joined = left.join(right, [meet, time >= start, time <= start + self.within])
         return joined.withColumnRenamed("_left_key", self.key).select(*self.schema.names)
 
     def _copies(self, side: Side, other: Side, prefix: str, look_back: timedelta) -> DataFrame:
@@ -123,24 +134,33 @@ class IntervalJoin:
 class GrowingJoin:
     """One step in the join of two growing tables: the `new` rows, and each side's older ones.
 
-    Hot keys are found afresh in these very rows, so a key is spread as soon as it turns hot.
+    Hot keys are found afresh in these very rows, so a key is spread as soon as it turns hot. A
+    caller that has already found those of the left and of the right rows passes them as `hot`.
     """
 
-    def __init__(self, new: IntervalJoin, old_left: DataFrame, old_right: DataFrame):
-        self._new, self._old_left = new, old_left
+    def __init__(
+        self,
+        new: IntervalJoin,
+        old_left: DataFrame,
+        old_right: DataFrame,
+        hot: Sequence[HotKeys] | None = None,
+    ):
+        self._new, self._old_left, self._old_right = new, old_left, old_right
         self._all_left = new.left.rows.unionByName(old_left)
         self._all_right = new.right.rows.unionByName(old_right)
-        self._hot = hot_keys_of_each([self._all_left, self._all_right], new.key)
+        self._hot = hot or hot_keys_of_each([self._all_left, self._all_right], new.key)
 
     def new_pairs(self) -> DataFrame:
-        """Return the matches in which at least one row is new."""
+        """Return the matches in which at least one row is new. Two old rows are never compared."""
         new, (hot_left, hot_right) = self._new, self._hot
-
-        def pairs(lefts: DataFrame, rights: DataFrame) -> DataFrame:
-            sides = Side(lefts, new.left.time, hot_left), Side(rights, new.right.time, hot_right)
-            return IntervalJoin(*sides, new.key, new.within).pairs()
-
-        return pairs(new.left.rows, self._all_right).union(pairs(self._old_left, new.right.rows))
+        lefts = new.left.rows.selectExpr("*", "false AS _old").unionByName(
+            self._old_left.selectExpr("*", "true AS _old")
+        )
+        rights = new.right.rows.selectExpr("*", "explode(array(false, true)) AS _for_old")
+        rights = rights.unionByName(self._old_right.selectExpr("*", "false AS _for_old"))
+        sides = Side(lefts, new.left.time, hot_left), Side(rights, new.right.time, hot_right)
+        pairs = IntervalJoin(*sides, new.key, new.within).pairs(also_equal=[("_old", "_for_old")])
+        return pairs.drop("_old", "_for_old")
 
     def unmatched_left(self, among: Column) -> DataFrame:
         """Return the left rows that meet a condition and have no partner."""

@@ -6,8 +6,9 @@ these. Joined on key and lane, every pair still meets exactly once.
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rillworks.operators.frames import union_all
@@ -25,6 +26,30 @@ _LEAST_HOT_ROWS = 5_000
 _TRACKED_PER_HOT_KEY = 20
 
 
+@dataclass(frozen=True)
+class KeySketch:
+    """An aggregate that shows the keys too busy for one of `tasks`. It can share another's pass."""
+
+    tasks: int
+
+    @property
+    def _most_hot(self) -> int:
+        return max(round(1 / _HOT_SHARE), self.tasks)
+
+    def of(self, key: Column) -> Column:
+        text, most = key.cast("string"), self._most_hot
+        sizes = F.lit(most), F.lit(min(_TRACKED_PER_HOT_KEY * most, 1_000_000))
+        return F.struct(F.count(text), F.call_function("approx_top_k", text, *sizes))
+
+    def hot_keys(self, sketched: Row) -> HotKeys:
+        total, busiest = sketched
+        return {
+            value: max(_LEAST_LANES, math.ceil(_LEAST_LANES * self.tasks * count / total))
+            for value, count in busiest
+            if value is not None and count >= max(total / self._most_hot, _LEAST_HOT_ROWS)
+        }
+
+
 def find_hot_keys(rows: DataFrame, key: str, tasks: int | None = None) -> HotKeys:
     """Return the keys that are too busy for one of `tasks`, each with enough lanes to even it out.
 
@@ -38,22 +63,15 @@ def hot_keys_of_each(
     tables: Sequence[DataFrame], key: str, tasks: int | None = None
 ) -> list[HotKeys]:
     """Find the hot keys of several tables in a single pass."""
-    tasks = tasks or shuffle_tasks(tables[0].sparkSession)
-    most = max(round(1 / _HOT_SHARE), tasks)
-    keys = union_all(
-        rows.select(F.col(key).cast("string").alias(f"key{no}")) for no, rows in enumerate(tables)
-    )
-    tracked = min(_TRACKED_PER_HOT_KEY * most, 1_000_000)
-    sketch = f"struct(count({{0}}), approx_top_k({{0}}, {most}, {tracked}))"
-    sketches = keys.selectExpr(*map(sketch.format, keys.columns))
-    return [
-        {
-            value: max(_LEAST_LANES, math.ceil(_LEAST_LANES * tasks * count / total))
-            for value, count in busiest
-            if value is not None and count >= max(total / most, _LEAST_HOT_ROWS)
-        }
-        for total, busiest in sketches.first()
-    ]
+    sketch = KeySketch(tasks or shuffle_tasks(tables[0].sparkSession))
+    keys = union_all(rows.select(F.col(key).alias(f"key{no}")) for no, rows in enumerate(tables))
+    sketches = keys.agg(*(sketch.of(F.col(name)) for name in keys.columns))
+    return [sketch.hot_keys(each) for each in sketches.first()]
+
+
+def hot_in_either(one: HotKeys, other: HotKeys) -> HotKeys:
+    """Return enough lanes for two tables together: no key has a greater share of both."""
+    return {value: max(one.get(value, 1), other.get(value, 1)) for value in {**one, **other}}
 
 
 def is_hot(key: str, hot: HotKeys) -> Column:

@@ -21,11 +21,15 @@ from rillworks.streaming.watermarks import Watermark, WatermarkLedger
 
 @dataclass(frozen=True)
 class TimedBatch:
-    """A batch's number, the watermark that judges its rows, and the one that it leaves behind."""
+    """A batch's number, the watermark that judges its rows, and the one that it leaves behind.
+
+    `figures` holds the values of any further aggregates that the job has asked for.
+    """
 
     id: int
     watermark: Watermark
     next_watermark: Watermark
+    figures: Sequence = ()
 
 
 def each_batch(
@@ -82,22 +86,24 @@ def each_timed_batch(
     times: Mapping[str, Column],
     delay: timedelta,
     label: str | None = None,
+    figures: Sequence[Column] = (),
 ) -> None:
     """Like `each_batch`, but the handler gets a `TimedBatch` in place of the bare number.
 
     `times` gives each feed's event time in the first stream, null in the rows of other feeds.
+    `figures` are aggregates of that stream, computed in the same pass as its greatest times.
     """
     ledger = WatermarkLedger(job.checkpoint / f"{name}_watermarks", list(times), delay)
 
-    def timed(batch_id: int, greatest: Sequence[int | None], frames: Sequence[DataFrame]) -> None:
+    def timed(batch_id: int, measured: Sequence, frames: Sequence[DataFrame]) -> None:
         watermark = ledger.before(batch_id)
-        next_watermark = watermark.after(dict(zip(times, greatest)))
+        next_watermark = watermark.after(dict(zip(times, measured)))
         ledger.note(batch_id, next_watermark)
         job.announce_watermark(batch_id, watermark.micros)
-        handle(TimedBatch(batch_id, watermark, next_watermark), *frames)
+        handle(TimedBatch(batch_id, watermark, next_watermark, measured[len(times) :]), *frames)
 
-    figures = [F.max(F.unix_micros(time)) for time in times.values()]
-    _each_measured_batch(job, name, timed, streams, figures, "append", label)
+    greatest = [F.max(F.unix_micros(time)) for time in times.values()]
+    _each_measured_batch(job, name, timed, streams, [*greatest, *figures], "append", label)
 
 
 def _each_measured_batch(
@@ -144,6 +150,8 @@ class _Bundle:
         )
 
     def split(self, batch: DataFrame) -> list[DataFrame]:
+        if len(self._columns) == 1:
+            return [batch.drop(self._tag)]
         return [
             batch.where(F.col(self._tag) == no).select(*self._aliases(no)).toDF(*columns)
             for no, columns in enumerate(self._columns)

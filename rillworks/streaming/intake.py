@@ -4,11 +4,11 @@ Malformed lines fail the job, are skipped, or land in `quarantine_<feed>` in its
 stored by the job's own stream, batch by batch, so a source never gets a second reader.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.locations import Location
@@ -85,6 +85,7 @@ def each_checked_batch(
     feeds: Mapping[LineFormat, DataFrame],
     delay: timedelta,
     label: str | None = None,
+    figures: Sequence[Column] = (),
 ) -> None:
     """Call `handle(batch, lines)` with the feeds' lines, parsed once, under their joint watermark.
 
@@ -108,7 +109,9 @@ def each_checked_batch(
 
     stream = union_all(checked(each).withColumn("feed", F.lit(each.feed)) for each in feeds)
     times = {each.feed: F.when(F.col("feed") == each.feed, F.col(each.time)) for each in feeds}
-    each_timed_batch(job, name, store, stream, times=times, delay=delay, label=label)
+    each_timed_batch(
+        job, name, store, stream, times=times, delay=delay, label=label, figures=figures
+    )
 
 
 def on_time(batch: TimedBatch, lines: DataFrame, line_format: LineFormat) -> DataFrame:

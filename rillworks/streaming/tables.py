@@ -8,9 +8,11 @@ removes outdated folders only if it wrote them itself, in the current run.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rillworks.locations import Location
@@ -174,10 +176,13 @@ class LogTable(Result):
                 chosen.append(span)
         return chosen
 
+    @cached_property
+    def _declared(self) -> list[Column]:
+        return [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
+
     def _draft(self, rows: DataFrame) -> Location:
         draft = self.location.draft()
-        declared = [rows[field.name].cast(field.dataType.simpleString()) for field in self.schema]
-        rows = rows.select(*declared)
+        rows = rows.select(*self._declared)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)
         rows.write.partitionBy(*self._partition_by).parquet(draft.path)

@@ -164,6 +164,18 @@ def test_a_name_that_turns_hot_in_the_third_batch_is_spread_over_tasks(
     assert sum(per_task) == 6_000 and max(per_task) < 5_500
 
 
+def test_a_name_that_is_hot_only_among_held_events_is_spread_over_tasks(
+    live_job, inbox, other_inbox
+):
+    sexes, ages = inbox, other_inbox
+    pairs = joins.pair_person_events(live_job, sexes.stream(), ages.stream())
+    trickle = "\n".join(["ada,female,@10:00:00"] * 3_000)
+    steps = [(sexes, trickle), (sexes, trickle), (ages, "ada,30,@10:05:00")]
+    changes(live_job, pairs, steps, "name")
+    per_task = [count for _, count in pairs.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 6_000 and max(per_task) < 5_500
+
+
 def test_the_join_judges_lines_to_the_microsecond_and_none_in_its_first_batch(
     live_job, inbox, other_inbox
 ):
